@@ -1,0 +1,101 @@
+"""Yearly delay totals that follow corrections without a pass over untouched flights.
+
+The summary holds a count and a sum per carrier code and year, which unlike a mean can be
+adjusted exactly: what a changed flight contributed is taken out, and what it contributes now is
+put in. Names are looked up on reading, so a new carrier register needs no recomputation.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.aggregates import truncated_mean_millis
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.messages import MESSAGE_ORDER, latest_messages, not_withdrawn
+from skyledger.operators.parsing import with_valid_year
+from skyledger.operators.registers import UNITED_STATES, airline_names, totals_by_register
+from skyledger.plans.reports.delays import FLIGHT_COLUMNS, delay_totals
+from skyledger.sinks.tables import AppendTable, SnapshotTable
+from skyledger.sources.tables import read_tables
+from skyledger.workspace import new_folder
+
+KEY = ("carrier_code", "flight_year")
+
+
+class DelaySummary:
+    """The summary of ``archive``, stored in ``folder`` with a log of the messages applied.
+
+    Version 0 is the archive itself. Version n includes the log's entries 1 to n.
+    """
+
+    def __init__(self, archive: DataFrame, folder: str):
+        self._archive = archive
+        self._totals = SnapshotTable(archive.sparkSession, f"{folder}/totals")
+        self._log = AppendTable(archive.sparkSession, f"{folder}/messages")
+
+    def build(self) -> None:
+        """Summarise the archive, unless that has been done already."""
+        totals = delay_totals(with_valid_year(self._archive), *KEY)
+        self._totals.publish(totals.where("flights > 0").drop("unreadable"), version=0)
+
+    def apply(self, updates: DataFrame) -> None:
+        """Adjust the totals for these messages. Repeated and outdated ones cancel out."""
+        messages = updates.select("flight_id", *MESSAGE_ORDER, "kind", *FLIGHT_COLUMNS)
+        entry = max(self._log.versions(), default=0) + 1
+        self._log.append(latest_messages(messages), entry)
+
+        applied = self._totals.versions()[-1]
+        changes = with_valid_year(self._signed_changes(applied, entry))
+        adjustments = delay_totals(changes, *KEY, "sign").selectExpr(
+            *KEY, "sign * flights AS flights", "sign * delay_s AS delay_s"
+        )
+        totals = (
+            self._totals.read_versions(applied)
+            .unionByName(adjustments)
+            .groupBy(*KEY)
+            .agg(F.sum("flights").alias("flights"), F.sum("delay_s").alias("delay_s"))
+        )
+        self._totals.publish(totals.where("flights > 0"), entry)
+
+    def compare(self, airlines: DataFrame, country: str = UNITED_STATES) -> DataFrame:
+        """Flights and mean delay per airline and year, in the archive and as they stand now."""
+        measures = ["flights_before", "before_s", "flights_after", "after_s"]
+        before = self._totals.read_versions(0).selectExpr(*KEY, "flights", "delay_s", "0", "0")
+        after = self._totals.read().selectExpr(*KEY, "0", "0", "flights", "delay_s")
+        both = before.union(after).toDF(*KEY, *measures)
+        names = airline_names(airlines, country)
+        return totals_by_register(both, names, "carrier_code", measures).select(
+            "airline",
+            "flight_year",
+            "flights_before",
+            truncated_mean_millis("before_s", "flights_before").alias("avg_before_ms"),
+            "flights_after",
+            truncated_mean_millis("after_s", "flights_after").alias("avg_after_ms"),
+        )
+
+    def _signed_changes(self, applied: int, entry: int) -> DataFrame:
+        """The rows that leave (``sign`` -1) and enter (+1) between two log entries."""
+        pending = self._log.read_versions(*range(applied + 1, entry + 1))
+        touched = pending.select("flight_id")
+        earlier = self._log.read_versions(*range(1, applied + 1)) if applied else pending.limit(0)
+        superseded = latest_messages(earlier.join(touched, "flight_id", "left_semi"))
+        current = latest_messages(superseded.union(pending))
+        first_changed = touched.join(superseded, "flight_id", "left_anti")
+        archived = join_lookup(self._archive, first_changed, ["flight_id"], "left_semi")
+
+        def signed(rows: DataFrame, sign: int) -> DataFrame:
+            return rows.select(*FLIGHT_COLUMNS, F.lit(sign).alias("sign"))
+
+        leaving = signed(archived, -1).union(signed(not_withdrawn(superseded), -1))
+        return leaving.union(signed(not_withdrawn(current), 1))
+
+
+def refresh_average_delay(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Update the stored yearly mean delays of US airlines from the changed flights alone."""
+    output = output or new_folder(spark, "refresh_average_delay")
+    flights, updates, airlines = read_tables(spark, tables, "flights", "flight_updates", "airlines")
+    summary = DelaySummary(flights, output)
+    summary.build()
+    summary.apply(updates)
+    return summary.compare(airlines)
