@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import year_text
 from skyledger.functions.text import filled
 
 
+def is_one_of(column: str, numbers: Iterable[int]) -> Column:
+    """Like ``Column.isin``, which is slow to build for thousands of values."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def non_empty(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows with a value in all the columns. Blanks and placeholders are values."""
     return rows.where(filled(*columns))

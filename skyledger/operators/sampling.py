@@ -37,11 +37,12 @@ def stratified_sample(rows: DataFrame, stratum: Column, one_in: int, seed: int)
     Strata are never sorted: a count of tickets per bucket tells which buckets win outright, and
     only the one bucket in which the quota runs out is ranked.
     """
-    # The hash skips nulls, so their places are hashed as well.
+    # The hash skips nulls, so their places are hashed too. A struct lets a null stratum join.
     content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
     tickets = (
         number_copies(rows)
-        .withColumns({"_stratum": stratum, "_ticket": F.expr(f"xxhash64({seed}, _copy, {content})")})
+        .withColumn("_stratum", F.struct(stratum))
+        .withColumn("_ticket", F.expr(f"xxhash64({seed}, _copy, {content})"))
         .withColumn("_bucket", F.shiftright("_ticket", 64 - BUCKET_BITS))
     )
 

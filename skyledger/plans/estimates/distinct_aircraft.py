@@ -30,13 +30,14 @@ def yearly_sketches(flights: DataFrame) -> DataFrame:
 
 def estimated_tails(sketches: DataFrame) -> DataFrame:
     """Estimates per airport and year, and for the period ``all`` from the years' sketches."""
+    merged = F.hll_union_agg("sketch")
+    # A sketch that was never merged estimates in a way that depends on the order of its input.
+    # Merging it with itself makes the estimate depend on the set of tails alone.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         sketches.withColumn("period", F.explode(F.array("period", F.lit("all"))))
         .groupBy("origin", "period")
-        .agg(
-            F.sum("departures").alias("departures"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("tails"),
-        )
+        .agg(F.sum("departures").alias("departures"), estimate.alias("tails"))
     )
 
 

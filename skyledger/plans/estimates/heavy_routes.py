@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.filters import departed, on_a_route
+from skyledger.operators.filters import departed, is_one_of, on_a_route
 from skyledger.operators.ranking import count_by
 from skyledger.sources.tables import read_table
 
@@ -22,9 +22,8 @@ def heavy_routes(flights: DataFrame, one_in: int = 500) -> DataFrame:
     legs = departed(on_a_route(flights)).select(*ROUTE, F.xxhash64(*ROUTE).alias("route_hash"))
     candidates = legs.freqItems(["route_hash"], support=1 / (2 * one_in)).first()[0]
 
-    is_candidate = F.expr(f"route_hash IN ({', '.join(map(str, candidates)) or 'NULL'})")
     counts = count_by(
-        legs.withColumn("is_candidate", is_candidate),
+        legs.withColumn("is_candidate", is_one_of("route_hash", candidates)),
         [F.expr(f"if(is_candidate, {name}, NULL) AS {name}") for name in ROUTE],
         "departures",
     )

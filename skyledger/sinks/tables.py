@@ -10,12 +10,12 @@ writer at a time and never delete anything.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyledger.sources.filesystem import finished_subfolders, is_finished
+from skyledger.sources.filesystem import MARK_SUCCESS, finished_subfolders, is_finished
 
 
 def write_table(
@@ -34,10 +34,13 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-@dataclass(frozen=True)
 class _VersionedFolder:
-    spark: SparkSession
-    path: str
+    """Numbered writes under one path. With a ``schema``, a table without any reads as empty."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+        self.spark = spark
+        self.path = path
+        self._schema = schema
 
     def versions(self) -> list[int]:
         """The numbers of the finished writes, in ascending order."""
@@ -46,15 +49,17 @@ class _VersionedFolder:
 
     def read_versions(self, *versions: int) -> DataFrame:
         """The rows of the given writes."""
-        if not versions:
+        if not versions and self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.parquet(*map(self._folder, versions))
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(*map(self._folder, versions))
 
     def _write(self, rows: DataFrame, version: int | None) -> int:
         if version is None:
             version = max(self.versions(), default=-1) + 1
         if not is_finished(self.spark, self._folder(version)):
-            rows.write.mode("overwrite").parquet(self._folder(version))
+            rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(version))
+            self._schema = rows.schema
         return version
 
     def _folder(self, version: int) -> str:

@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.text import report_line
 from skyledger.operators.ranking import number_rows
-from skyledger.sources.csv_files import opens_task
+from skyledger.sources.csv_files import opens_task, stored_line
+from skyledger.sources.filesystem import MARK_SUCCESS
 
 
 def write_report(sorted_rows: DataFrame, key: str, value: str, path: str) -> None:
     """Write ``key<TAB>value`` lines in the order of the rows, replacing an earlier report."""
-    sorted_rows.select(report_line(key, value)).write.mode("overwrite").text(path, lineSep="\n")
+    lines = sorted_rows.select(report_line(key, value))
+    lines.write.mode("overwrite").options(**MARK_SUCCESS).text(path, lineSep="\n")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +33,5 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def write_csv_lines(lines: DataFrame, layout: StructType, path: str) -> None:
     """Write the column ``line`` as CSV part files that each start with the layout's header."""
     header = F.when(opens_task(), ",".join(layout.names) + "\n")
-    # Readers take one carriage return at the end of a line as part of the line ending.
-    guard = F.when(F.col("line").endswith("\r"), "\r")
-    text = lines.select(F.concat_ws("", header, "line", guard))
+    text = lines.select(F.concat_ws("", header, stored_line()))
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")

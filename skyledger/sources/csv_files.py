@@ -44,6 +44,11 @@ def line_text() -> Column:
     return F.expr("if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line")
 
 
+def stored_line() -> Column:
+    """The text to write for ``line`` so that :func:`line_text` gives it back unchanged."""
+    return F.expr("if(endswith(line, chr(13)), line || chr(13), line) AS value")
+
+
 def read_lines(
     spark: SparkSession, path: str, skip_header: bool = True, split_bytes: int | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.session import run_together
 from skyledger.sinks.text_files import write_csv_lines
-from skyledger.sources.csv_files import AIRCRAFT_FILE, AIRLINES_FILE, FLIGHTS_FILE
+from skyledger.sources.csv_files import AIRCRAFT_FILE, AIRLINES_FILE, FLIGHTS_FILE, stored_line
 from skyledger.sources.schemas import AIRCRAFT, AIRLINES, FLIGHTS
 from skyledger.sources.tables import read_table
 from skyledger.workspace import scratch_folder
@@ -68,7 +68,7 @@ def land_files(
         headers.unionByName(data_lines(parts), allowMissingColumns=True)
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
-        .select("file_id", "part", "line")
+        .select("file_id", "part", stored_line())
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy("file_id", "part")

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 # Spark writes this file into an output folder after all of the data has been committed.
 SUCCESS_MARKER = "_SUCCESS"
+# Writer options that make sure of it, since some clusters turn the marker off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

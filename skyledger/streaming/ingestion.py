@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.operators.filters import is_one_of
 from skyledger.session import run_together
 from skyledger.sinks.tables import AppendTable
 from skyledger.sources import csv_files
@@ -22,41 +23,38 @@ from skyledger.streaming.runner import AVAILABLE_NOW, DELIVERIES, Trigger
 from skyledger.workspace import new_folder, scratch_folder
 
 MAX_FILES_PER_BATCH = 10_000
+LOG = "file_id long, accepted long, rejected long, departures long"
 FIELDS_NEEDED = csv_files.fields_needed(FLIGHTS, csv_files.REPORT_FLIGHT_COLUMNS)
 
 
 def _load_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
     """Append a batch's records, rejected lines and counts, all under the batch's number."""
     spark = batch.sparkSession
-    lines = batch.withColumn("row_id", F.monotonically_increasing_id()).persist()
-    try:
-        # There is one header per file, and MAX_FILES_PER_BATCH bounds those.
-        headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("row_id"))
-        header_ids = ", ".join(["-1", *(str(row_id) for _, row_id in headers.collect())])
-        verdict = (
-            F.when(F.expr(f"row_id IN ({header_ids})"), "header")
-            .when(F.size("fields") >= FIELDS_NEEDED, "accepted")
-            .otherwise("rejected")
-        )
-        judged = csv_files.with_fields(lines).select(
-            "file_id", "line", verdict.alias("verdict"), *csv_files.named_fields(FLIGHTS, FLIGHTS.names)
-        )
-        outputs = {
-            "flights": judged.where("verdict = 'accepted'").select("file_id", *FLIGHTS.names),
-            "quarantine": judged.where("verdict = 'rejected'").select("file_id", "line"),
-            "log": judged.groupBy("file_id").agg(
-                F.expr("count_if(verdict = 'accepted') AS accepted"),
-                F.expr("count_if(verdict = 'rejected') AS rejected"),
-                F.expr("count_if(verdict = 'accepted' AND actual_departure <> '') AS departures"),
-            ),
-        }
-        appends = [
-            partial(AppendTable(spark, f"{folder}/{name}").append, rows, batch_id)
-            for name, rows in outputs.items()
-        ]
-        run_together(spark, *appends)
-    finally:
-        lines.unpersist()
+    lines = batch.withColumn("row_id", F.monotonically_increasing_id())
+    # There is one header per file, and MAX_FILES_PER_BATCH bounds those.
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("row_id"))
+    verdict = (
+        F.when(is_one_of("row_id", [row_id for _, row_id in headers.collect()]), "header")
+        .when(F.size("fields") >= FIELDS_NEEDED, "accepted")
+        .otherwise("rejected")
+    )
+    judged = csv_files.with_fields(lines).select(
+        "file_id", "line", verdict.alias("verdict"), *csv_files.named_fields(FLIGHTS, FLIGHTS.names)
+    )
+    outputs = {
+        "flights": judged.where("verdict = 'accepted'").select("file_id", *FLIGHTS.names),
+        "quarantine": judged.where("verdict = 'rejected'").select("file_id", "line"),
+        "log": judged.groupBy("file_id").agg(
+            F.expr("count_if(verdict = 'accepted') AS accepted"),
+            F.expr("count_if(verdict = 'rejected') AS rejected"),
+            F.expr("count_if(verdict = 'accepted' AND actual_departure <> '') AS departures"),
+        ),
+    }
+    appends = [
+        partial(AppendTable(spark, f"{folder}/{name}").append, rows, batch_id)
+        for name, rows in outputs.items()
+    ]
+    run_together(spark, *appends)
 
 
 def start_file_ingestion(
@@ -75,7 +73,7 @@ def start_file_ingestion(
 
 def read_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_id, accepted, rejected, departures)`` for every file loaded so far."""
-    log = AppendTable(spark, f"{folder}/log").read()
+    log = AppendTable(spark, f"{folder}/log", LOG).read()
     return log.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in log.columns[1:]])
 
 

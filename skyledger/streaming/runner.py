@@ -37,8 +37,23 @@ def start_batches(
     checkpoint: str,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Pass every batch to ``handle``, which must tolerate getting the last one again."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    """Pass every batch to ``handle``, which must tolerate getting the last one again.
+
+    A batch is computed in full first. State is saved only for the partitions that are read, and
+    a handler may well skip a batch that it has written before.
+    """
+
+    def compute_and_handle(batch: DataFrame, batch_id: int) -> None:
+        # This merges no partitions. It hides the batch's sort order, which may name a column
+        # that the batch no longer has, and Spark 4.1 then fails to read it from the cache.
+        cached = batch.coalesce(2**31 - 1).persist()
+        try:
+            cached.write.format("noop").mode("append").save()
+            handle(cached, batch_id)
+        finally:
+            cached.unpersist()
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(compute_and_handle)
     with temporary_settings(rows.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
