@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from skyledger.definitions import sql_definition
 from skyledger.sources.schemas import TABLES
-from pathlib import Path
 
 
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
@@ -56,7 +56,7 @@ def _same(left: object, right: object) -> bool:
 def assert_matches_definition(result: DataFrame, name: str, tables: str) -> int:
     """Check names, types and rows in any order, and return the number of rows."""
     with connect(tables) as connection:
-        expected = connection.execute(sql_definition(name)).to_arrow_table()
+        expected = connection.sql(sql_definition(name)).to_arrow_table()
     actual = result.toArrow()
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
