@@ -33,11 +33,11 @@ def clock_seconds(column: str) -> Column:
     """Seconds since midnight, or null if the clock is unreadable.
 
     ``24:00:00``, ``25:61:00``, ``7:5:0`` and ``10:00:00 PM`` (ten hours) are all readable.
-    Nearly every clock is a plain ``HH:mm:ss``, and cutting those by position is several times
-    faster than extracting three groups.
+    Nearly every clock is a plain ``HH:mm:ss``, and cutting those by byte position is several
+    times faster than extracting three groups.
     """
     by_position = " + ".join(
-        f"bigint(substring(`{column}`, {3 * field + 1}, 2)) * {unit}"
+        f"bigint(string(substring(binary(`{column}`), {3 * field + 1}, 2))) * {unit}"
         for field, unit in enumerate(_FIELD_UNITS)
     )
     by_pattern = " + ".join(
@@ -59,11 +59,6 @@ def clock_millis(column: str, strict: bool = False) -> Column:
     return F.coalesce(millis, F.raise_error(complaint))
 
 
-def clock_difference_millis(actual: str, scheduled: str, strict: bool = False) -> Column:
-    """Actual minus scheduled clock. Midnight is not corrected: 00:10 less 23:50 is -23h 40min."""
-    return clock_millis(actual, strict) - clock_millis(scheduled, strict)
-
-
 def within_half_a_day(seconds: Column) -> Column:
     """Shift a difference of clocks by whole days into [-12h, 12h)."""
     return F.pmod(seconds + DAY // 2, F.lit(DAY)) - DAY // 2

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import DAY, HOUR, period_index
+from skyledger.workspace import checkpoint
 
 
 def _blocks_reaching(moment: str, reach: int) -> Column:
@@ -42,18 +43,35 @@ def with_forward_sum(
     )
 
 
+def _touching_another(periods: DataFrame, key: str) -> DataFrame:
+    """The periods that overlap at least one other, found by a sweep over each day of a key."""
+    days = F.sequence(period_index(F.col("start"), DAY), period_index(F.col("end") - 1, DAY))
+    sweep = Window.partitionBy(key, "_day").orderBy("start")
+    latest_end = F.max("end").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    touching = (latest_end > F.col("start")) | (F.lead("start").over(sweep) < F.col("end"))
+    return (
+        periods.where("end > start")
+        .withColumn("_day", F.explode(days))
+        .withColumn("_touching", touching)
+        .where("_touching")
+        .select(*periods.columns)
+        .distinct()
+    )
+
+
 def overlapping_periods(periods: DataFrame, key: str, bucket: int = HOUR) -> DataFrame:
     """Pair the periods ``(key, id, start, end)`` of one key that overlap and differ in ``id``.
 
-    Returns ``(key, id_a, id_b, overlap)`` with ``id_a < id_b``. Two periods overlap if one
-    starts while the other runs, so each period meets only the starts in the buckets it covers,
-    and the work follows the number of overlaps instead of the square of the key's rows.
+    Returns ``(key, id_a, id_b, overlap)`` with ``id_a < id_b``. Periods that overlap nothing,
+    normally almost all, are ruled out first. Two periods overlap if one starts while the other
+    runs, so each remaining period meets only the starts in the buckets it covers, and the work
+    follows the number of overlaps instead of the square of the key's rows.
     """
-    lasting = periods.where("end > start")
+    suspects = checkpoint(_touching_another(periods, key))
     first = period_index(F.col("start"), bucket)
     last = period_index(F.col("end") - 1, bucket)
-    running = lasting.withColumn("bucket", F.explode(F.sequence(first, last))).alias("a")
-    starting = lasting.withColumn("bucket", first).alias("b")
+    running = suspects.withColumn("bucket", F.explode(F.sequence(first, last))).alias("a")
+    starting = suspects.withColumn("bucket", first).alias("b")
     return (
         running.join(starting, [key, "bucket"])
         .where("a.id <> b.id AND (a.start, a.id) < (b.start, b.id) AND b.start < a.end")
@@ -75,32 +93,31 @@ def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) ->
     * ``pairs``: those with ``probe.x <= point.x <= probe.x + reach``, and
     * ``pairs_below``: those among them with ``point.y < probe.y``.
 
-    The distinct x of a day's points are numbered, which makes a probe's reach a range of
-    numbers. Any such range is the union of a few aligned cells of 1, 2, 4, ... numbers, at most
-    two of each size. Probes go to their cells and points to the one cell of each size that holds
-    them; within a cell every point is in reach of every probe, and a running sum along y does
-    the rest. That is O(n log n) however dense a key is.
+    A day's points are numbered along x, which makes a probe's reach a range of numbers. Any such
+    range is the union of a few aligned cells of 1, 2, 4, ... numbers, at most two of each size.
+    Probes go to their cells and points to the one cell of each size that holds them; within a
+    cell every point is in reach of every probe, and a running sum along y does the rest. That
+    is O(n log n) rows however dense a key is.
     """
     day = [*keys, "_day"]
     timeline = Window.partitionBy(*day).orderBy("x")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    last_point = F.expr("max(if(points > 0, x, NULL))").over(earlier)
+    own_day = F.col("_day") == period_index(F.col("x"), DAY)
+    # A probe covers the numbers [low, high). Any probe that reaches a point lies within
+    # [lowest, high) of that point, which limits the sizes of cell that the point is needed in.
+    numbering = {
+        "number": F.sum("is_point").over(timeline.rowsBetween(Window.unboundedPreceding, 0)) - 1,
+        "lowest": _total_up_to("is_point", timeline, -reach - 1),
+        "low": _total_up_to("is_point", timeline, -1),
+        "high": _total_up_to("is_point", timeline, reach),
+        "last_probe": F.expr("max(if(probes > 0, x, NULL))").over(timeline),
+    }
     numbered = (
         events.withColumn("_day", _blocks_reaching("x", reach))
-        .withColumn("probes", F.when(F.col("_day") == period_index(F.col("x"), DAY), F.col("probes")))
-        .withColumn("last_point", last_point)
-        .withColumn("new_x", F.expr("int(points > 0 AND x IS DISTINCT FROM last_point)"))
-        .withColumns(
-            {
-                "low": _total_up_to("new_x", timeline, -1),
-                "high": _total_up_to("new_x", timeline, reach),
-                "last_probe": F.expr("max(if(probes > 0, x, NULL))").over(timeline),
-            }
-        )
-        .withColumn("widest", F.expr("max(if(probes > 0, high - low, 0))").over(timeline))
+        .withColumns({"probes": F.when(own_day, F.col("probes")), "is_point": F.expr("int(points > 0)")})
+        .withColumns(numbering)
         .where(f"(probes > 0 AND high > low) OR (points > 0 AND x - last_probe <= {reach})")
+        .withColumn("widest", F.expr("high - if(points > 0, lowest, low)"))
     )
-    # A probe covers the numbers [low, high), and low is also the number of a point's own x.
     in_cells = (
         numbered.withColumn("level", F.expr("explode(sequence(0, length(bin(widest)) - 1))"))
         .selectExpr("*", "-shiftright(-low, level) AS head", "shiftright(high, level) AS tail")
@@ -111,7 +128,7 @@ def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) ->
             """stack(3,
                 head, if(head < tail AND head % 2 = 1, probes, 0L), 0L,
                 tail - 1, if(head < tail AND tail % 2 = 1, probes, 0L), 0L,
-                shiftright(low, level), 0L, bigint(points)
+                shiftright(number, level), 0L, bigint(points)
             ) AS (cell, probes, points)""",
         )
         .where("probes > 0 OR points > 0")

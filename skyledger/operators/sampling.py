@@ -55,7 +55,7 @@ def stratified_sample(rows: DataFrame, stratum: Column, one_in: int, seed: int)
         .where("_wanted > 0")
     )
 
-    candidates = join_lookup(tickets, winning_buckets, ["_stratum", "_bucket"])
+    candidates = checkpoint(join_lookup(tickets, winning_buckets, ["_stratum", "_bucket"]))
     by_ticket = Window.partitionBy("_stratum", "_bucket").orderBy("_ticket", *rows.columns)
     last_drawn = (
         candidates.where("_wanted < _size")

@@ -15,7 +15,6 @@ from skyledger.operators.registers import of_registered_aircraft
 from skyledger.operators.sequences import consecutive_pairs
 from skyledger.sources.schemas import DEPARTURE_CLOCKS, SCHEDULED_CLOCKS
 from skyledger.sources.tables import read_tables
-from skyledger.workspace import checkpoint
 
 
 def ground_times(flights: DataFrame, aircraft: DataFrame, longest_s: int = 6 * HOUR) -> DataFrame:
@@ -102,7 +101,7 @@ def double_bookings(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
         timing.due_in().alias("end"),
     )
     return (
-        overlapping_periods(checkpoint(periods.distinct()), "tail_number")
+        overlapping_periods(periods.distinct(), "tail_number")
         .groupBy("tail_number", "id_a", "id_b")
         .agg(F.max("overlap").alias("overlap_s"))
         .withColumnsRenamed({"id_a": "flight_id_a", "id_b": "flight_id_b"})

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.clocks import clock_difference_millis, clock_millis
+from skyledger.functions.clocks import MILLIS_PER_SECOND, clock_millis
 from skyledger.functions.dates import year_text
 from skyledger.functions.text import report_line, type_label
+from skyledger.functions.timing import arrival_difference, departure_difference
+from skyledger.operators.parsing import with_clocks
 from skyledger.plans import DEFAULT_YEAR
 from skyledger.plans.delays.drill_down import flight_delays
 from skyledger.plans.reports.aircraft import popular_types
@@ -28,10 +30,10 @@ def clock_to_millis(spark: SparkSession, tables: str, strict: bool = False) -> D
 
 def clock_difference(spark: SparkSession, tables: str) -> DataFrame:
     """Subtract each flight's scheduled clocks from its actual ones, in signed milliseconds."""
-    return read_table(spark, tables, "flights").select(
+    return with_clocks(read_table(spark, tables, "flights")).select(
         "flight_id",
-        clock_difference_millis("actual_departure", "scheduled_departure").alias("departure_ms"),
-        clock_difference_millis("actual_arrival", "scheduled_arrival").alias("arrival_ms"),
+        (departure_difference() * MILLIS_PER_SECOND).alias("departure_ms"),
+        (arrival_difference() * MILLIS_PER_SECOND).alias("arrival_ms"),
     )
 
 

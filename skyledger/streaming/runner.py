@@ -25,6 +25,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    # Counting the state's rows for the progress report would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     # Merges a busy key's sessions before the shuffle instead of after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
 }
@@ -112,11 +114,15 @@ def replay(
     """
     spark = rows.sparkSession
     parts, total = cut_into_deliveries(rows, order, deliveries)
-    sizing = {"spark.sql.shuffle.partitions": state_partitions(spark, total)}
+    settings = {
+        "spark.sql.shuffle.partitions": state_partitions(spark, total),
+        # What a watermark has closed can wait for the next delivery, which follows at once.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
     with scratch_folder(spark, "landing") as landing:
         stream = spark.readStream.schema(rows.schema).parquet(landing)
         for part in parts:
             part.write.mode("append").parquet(landing)
-            with temporary_settings(spark, sizing):
+            with temporary_settings(spark, settings):
                 queries = start(stream)
             await_all(queries)
