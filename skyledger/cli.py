@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from skyledger.jobs import all_jobs
+from skyledger.plans.loading.importing import import_delivery
 from skyledger.plans.reports.aircraft import write_popular_aircraft
 from skyledger.plans.reports.airports import write_top_airports
 from skyledger.plans.reports.delays import write_average_delay
 from skyledger.plans.reports.suite import write_report_suite
 from skyledger.session import build_session
 from skyledger.sinks.tables import write_table
+from skyledger.streaming.following import FILE_INGESTION, LIVE_JOBS, follow
+from skyledger.streaming.runner import await_all
 
 REPORTS = {
     "top-airports": (write_top_airports, "the three airports with most departures in a year"),
@@ -22,51 +28,97 @@ REPORTS = {
     "popular-aircraft": (write_popular_aircraft, "each US airline's five most flown types"),
     "all-reports": (write_report_suite, "all three reports, skipping those already finished"),
 }
+# How to read the text given for a job's parameter, by the type of the parameter's default.
+_READERS = {
+    bool: lambda text: {"true": True, "false": False}[text],
+    int: int,
+    tuple: lambda text: tuple(text.split(",")),
+    datetime.date: datetime.date.fromisoformat,
+}
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _call(function: Callable[..., object], **options: object) -> None:
+    function(_session(), **options)
+
+
+def _list_jobs() -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(
+    job: str, tables: str, parameters: Sequence[str] = (), save: str | None = None, **given: str
+) -> None:
+    function = all_jobs()[job]
+    signature = inspect.signature(function).parameters
+    arguments = {}
+    for name, text in [*given.items(), *(pair.partition("=")[::2] for pair in parameters)]:
+        try:
+            arguments[name] = _READERS.get(type(signature[name].default), str)(text)
+        except (KeyError, ValueError):
+            raise SystemExit(f"skyledger: {job} does not take {name}={text}") from None
+    result = function(_session(), tables, **arguments)
+    if save:
+        write_table(result, save)
+    else:
+        result.show(truncate=False)
+
+
+def _follow(**options: str) -> None:
+    await_all(follow(_session(), **options))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("skyledger", description="Airline on-time analytics.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable[..., None], summary: str) -> Callable[..., object]:
+        added = commands.add_parser(name, help=summary, argument_default=argparse.SUPPRESS)
+        added.set_defaults(action=action)
+        return added.add_argument
 
     for name, (write, summary) in REPORTS.items():
-        report = commands.add_parser(name, help=f"from CSV files, write {summary}")
+        option = command(name, partial(_call, write), f"from CSV files, write {summary}")
         if "year" in inspect.signature(write).parameters:
-            report.add_argument("--year", required=True)
-        report.add_argument("--size", required=True, help="label of the flights file and report")
-        report.add_argument("--inpath", required=True, dest="input_prefix")
-        report.add_argument("--outpath", required=True, dest="output_prefix")
-
-    commands.add_parser("jobs", help="list the jobs that run on a folder of Parquet tables")
-    run = commands.add_parser("run", help="run one of those jobs")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--tables", required=True, help="folder with flights.parquet and the others")
-    run.add_argument("--year", help="for jobs about one year")
-    run.add_argument("--output", help="for jobs that keep tables or files of their own")
-    run.add_argument("--save", help="write the result here as Parquet instead of showing its start")
+            option("--year", required=True)
+        option("--size", required=True, help="label of the flights file and the report")
+        option("--inpath", required=True, dest="input_prefix")
+        option("--outpath", required=True, dest="output_prefix")
+        if write is write_report_suite:
+            option("--restart", action="store_false", dest="resume", help="redo finished reports")
+
+    option = command("import", partial(_call, import_delivery), "store CSV files as tables")
+    option("--size", required=True, help="label of the flights file")
+    option("--inpath", required=True, dest="input_prefix")
+    option("--tables", required=True, help="folder to write the Parquet tables to")
+    option("--start-archive", action="store_true", help="also create the archive and registers")
+
+    command("jobs", _list_jobs, "list the jobs that run on a folder of Parquet tables")
+    option = command("run", _run, "run one of those jobs")
+    option("job", choices=all_jobs(), metavar="JOB")
+    option("--tables", required=True, help="folder with flights.parquet and the others")
+    option("--year", help="for jobs about one year")
+    option("--output", help="for jobs that keep tables or files of their own")
+    option("--set", action="append", dest="parameters", metavar="NAME=VALUE", help="any other")
+    option("--save", help="write the result here as Parquet instead of showing its start")
+
+    option = command("follow", _follow, "keep a result current as files arrive in a folder")
+    option("name", choices=[*LIVE_JOBS, FILE_INGESTION])
+    option("--landing", required=True, help="folder in which the files arrive")
+    option("--output", required=True, help="folder for the job's tables and checkpoints")
+    option("--tables", help="folder with the registers, for jobs that use them")
+    option("--year", help="for the mean delay")
+    option("--every", help="keep running and look for files this often, such as '1 minute'")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The master and all Spark settings come from ``spark-submit``."""
-    parser = _parser()
-    options = {key: value for key, value in vars(parser.parse_args(arguments)).items() if value is not None}
-    command = options.pop("command")
-
-    def session() -> SparkSession:
-        return SparkSession.getActiveSession() or build_session()
-
-    if command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-    elif command == "run":
-        job, save = all_jobs()[options.pop("job")], options.pop("save", None)
-        for unknown in set(options) - set(inspect.signature(job).parameters):
-            parser.error(f"{job.__name__} does not take --{unknown}")
-        result = job(session(), **options)
-        if save:
-            write_table(result, save)
-        else:
-            result.show(truncate=False)
-    else:
-        write, _ = REPORTS[command]
-        write(session(), **options)
+    options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    options.pop("action")(**options)

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import MILLIS_PER_SECOND
 
+_LOW_BITS = 22
 
-def exact_sum(whole_numbers: Column) -> Column:
-    """Sum into 30 digits. Clocks may have nine-digit hours, which can overflow a 64-bit sum."""
-    return F.sum(whole_numbers.cast("decimal(20, 0)"))
+
+def exact_sum(seconds: Column) -> Column:
+    """Sum into a wide decimal, as clocks with nine-digit hours can overflow a 64-bit sum.
+
+    The high and low bits are added apart as plain integers, which is much faster than adding
+    decimals and has room for two trillion of the largest possible delays.
+    """
+    high = F.sum(F.shiftright(seconds, _LOW_BITS))
+    low = F.sum(seconds.bitwiseAND(2**_LOW_BITS - 1))
+    return high.cast("decimal(19, 0)") * 2**_LOW_BITS + low
 
 
 def truncated_mean_millis(total_seconds: str, count: str) -> Column:

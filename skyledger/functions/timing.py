@@ -44,6 +44,11 @@ def block_time() -> Column:
     return within_a_day(F.expr("actual_arrival_s - actual_departure_s"))
 
 
+def scheduled_time() -> Column:
+    """Time from scheduled departure to scheduled arrival, taken to be less than a day."""
+    return within_a_day(F.expr("scheduled_arrival_s - scheduled_departure_s"))
+
+
 def due_off() -> Column:
     """Scheduled moment of departure: the date's midnight plus the scheduled clock."""
     return F.expr(f"bigint(unix_date(flight_day)) * {DAY} + scheduled_departure_s")
@@ -51,7 +56,7 @@ def due_off() -> Column:
 
 def due_in() -> Column:
     """Scheduled moment of arrival: the first time from departure on that shows its clock."""
-    return due_off() + within_a_day(F.expr("scheduled_arrival_s - scheduled_departure_s"))
+    return due_off() + scheduled_time()
 
 
 def actual_off() -> Column:

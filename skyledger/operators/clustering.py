@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.iteration import passes
+
 Point = list[float]
 
 
@@ -44,7 +46,7 @@ def k_means(
     """
     mean = ", ".join(f"sum(cast(`{vector}`[{i}] AS DECIMAL(28, 15)))" for i in range(dimensions))
     centres = [[0.0] * dimensions]
-    while True:
+    for _ in passes("k-means"):
         assigned = _assign(points, vector, centres)
         clusters = sorted(
             assigned.groupBy("cluster")
@@ -65,5 +67,6 @@ def k_means(
         ):
             centres = means
         else:
-            distance = _distances(vector, means or centres)[F.col("cluster")]
-            return assigned.select(*points.columns, "cluster", distance.alias("centre_distance")), means
+            break
+    distance = _distances(vector, means or centres)[F.col("cluster")]
+    return assigned.select(*points.columns, "cluster", distance.alias("centre_distance")), means

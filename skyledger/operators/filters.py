@@ -27,10 +27,15 @@ def in_country(airlines: DataFrame, country: str) -> DataFrame:
     return airlines.where(F.col("country") == country)
 
 
-def in_year(flights: DataFrame, year: int | str) -> DataFrame:
-    """Flights whose date, up to its first hyphen, equals the year as text."""
+def is_in_year(year: int | str) -> Column:
+    """Whether a flight's date, up to its first hyphen, equals the year as text."""
     # The prefix test is implied by the other one, but unlike it reaches the Parquet reader.
-    return flights.where(F.col("flight_date").startswith(str(year)) & (year_text() == str(year)))
+    return F.col("flight_date").startswith(str(year)) & (year_text() == str(year))
+
+
+def in_year(flights: DataFrame, year: int | str) -> DataFrame:
+    """The flights of one year, by :func:`is_in_year`."""
+    return flights.where(is_in_year(year))
 
 
 def departed(flights: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ join key, as lookup tables usually are, or when the next step could reuse the pa
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from skyledger.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_BYTES_SETTING = "spark.skyledger.maxBroadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.skyledger.rowsPerTask"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -62,6 +65,10 @@ class HotKeys:
         )
         return cls(keys, checkpoint(lanes))
 
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether a row's key is heavy."""
+        return self._with_lanes(rows).withColumn(name, F.isnotnull("_lanes")).drop("_lanes")
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row in one lane of its key.
 
@@ -101,4 +108,5 @@ def join_lookup(
         raise ValueError(f"unsupported join type {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    logger.info("the lookup on %s is too large to broadcast and is shuffled", ", ".join(keys))
     return salted_join(rows, lookup, keys, how)

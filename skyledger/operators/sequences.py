@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from skyledger.operators.ranking import SLICE, ordered_slices
 
 
-def consecutive_pairs(rows: DataFrame, key: str, order: Sequence[str], block: Column) -> DataFrame:
-    """Every row but the first of its key, with the ``order`` columns of the one before it.
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], block: Column) -> DataFrame:
+    """Add ``previous``, the ``order`` columns of the key's row before; null for its first row.
 
-    They arrive as the struct ``previous``. ``block`` cuts a key's rows into stretches, such as
-    days, and must never decrease along the order. Neighbours are found within each stretch; only
-    the first and last row of a stretch take part in the step that sees a whole key.
+    ``block`` cuts a key's rows into stretches, such as days, and must never decrease along the
+    order. Neighbours are found within each stretch; only the first and last row of a stretch
+    take part in the step that sees a whole key.
     """
     before = F.lag(F.struct(*order))
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
@@ -26,7 +26,7 @@ def consecutive_pairs(rows: DataFrame, key: str, order: Sequence[str], block: Co
     across = (
         marked.where("previous IS NULL OR _has_next IS NULL")
         .withColumn("_earlier", before.over(Window.partitionBy(key).orderBy(*order)))
-        .where("previous IS NULL AND _earlier IS NOT NULL")
+        .where("previous IS NULL")
     )
     return inside.select(*rows.columns, "previous").union(across.select(*rows.columns, "_earlier"))
 

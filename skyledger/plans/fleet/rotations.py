@@ -1,4 +1,4 @@
-"""Following each registered aircraft from one leg to the next."""
+"""Each registered aircraft's scheduled day: how delay runs through it, and where legs clash."""
 
 from __future__ import annotations
 
@@ -6,48 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import timing
-from skyledger.functions.clocks import DAY, HOUR, period_index
 from skyledger.functions.text import or_empty
 from skyledger.operators.filters import departed
 from skyledger.operators.intervals import overlapping_periods
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
 from skyledger.operators.registers import of_registered_aircraft
-from skyledger.operators.sequences import consecutive_pairs
 from skyledger.sources.schemas import DEPARTURE_CLOCKS, SCHEDULED_CLOCKS
 from skyledger.sources.tables import read_tables
 
 
-def ground_times(flights: DataFrame, aircraft: DataFrame, longest_s: int = 6 * HOUR) -> DataFrame:
-    """Number, minimum and mean of the turns at each airport.
-
-    A turn is the time between a leg's actual arrival and the actual departure of the aircraft's
-    next leg from the same airport. Longer stays than ``longest_s`` are rests, not turns.
-    """
-    legs = (
-        with_readable_clocks(with_valid_day(of_registered_aircraft(flights, aircraft)))
-        .select(
-            "tail_number",
-            timing.actual_off().alias("left_at"),
-            timing.actual_in().alias("landed_at"),
-            or_empty("origin"),
-            or_empty("destination"),
-        )
-        .distinct()
-    )
-    order = ["left_at", "landed_at", "origin", "destination"]
-    return (
-        consecutive_pairs(legs, "tail_number", order, period_index(F.col("left_at"), DAY))
-        .withColumn("ground_s", F.expr("left_at - previous.landed_at"))
-        .where(f"origin <> '' AND origin = previous.destination AND ground_s BETWEEN 0 AND {longest_s}")
-        .groupBy(F.col("origin").alias("airport"))
-        .agg(
-            F.count("*").alias("turns"),
-            F.min("ground_s").alias("min_ground_s"),
-            F.expr("sum(ground_s) / count(*) AS mean_ground_s"),
-        )
-    )
-
-
 def delay_chains(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Runs of two or more late legs of an aircraft's day, each leaving where the last one landed.
 
@@ -91,28 +58,23 @@ def delay_chains(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
 def double_bookings(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Pairs of departed flights whose scheduled periods overlap on one aircraft.
 
-    ``overlap_s`` is the longest overlap, should the two ids have been filed several times.
+    ``overlap_s`` is the longest overlap, should the two ids have been filed several times. Of an
+    id's filings with the same start, therefore, only the longest needs to be compared.
     """
     dated = with_valid_day(of_registered_aircraft(departed(flights), aircraft))
-    periods = with_readable_clocks(dated, SCHEDULED_CLOCKS).select(
-        "tail_number",
-        F.col("flight_id").alias("id"),
-        timing.due_off().alias("start"),
-        timing.due_in().alias("end"),
+    periods = (
+        with_readable_clocks(dated, SCHEDULED_CLOCKS)
+        .groupBy("tail_number", F.col("flight_id").alias("id"), timing.due_off().alias("start"))
+        .agg(F.max(timing.due_in()).alias("end"))
     )
     return (
-        overlapping_periods(periods.distinct(), "tail_number")
+        overlapping_periods(periods, "tail_number")
         .groupBy("tail_number", "id_a", "id_b")
         .agg(F.max("overlap").alias("overlap_s"))
         .withColumnsRenamed({"id_a": "flight_id_a", "id_b": "flight_id_b"})
     )
 
 
-def aircraft_turnarounds(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure how long aircraft stay on the ground between legs at each airport."""
-    return ground_times(*read_tables(spark, tables, "flights", "aircraft"))
-
-
 def knock_on_delay_chains(spark: SparkSession, tables: str) -> DataFrame:
     """Trace runs of late departures through an aircraft's day back to the leg that began them."""
     return delay_chains(*read_tables(spark, tables, "flights", "aircraft"))

@@ -1,4 +1,4 @@
-"""How much each registered aircraft flies, and for whom."""
+"""How much aircraft fly, for whom, and how many of them are needed at once."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.aggregates import most_frequent
-from skyledger.functions.timing import block_time
+from skyledger.functions.clocks import DAY, period_index, utc_day
+from skyledger.functions.timing import actual_off, block_time
 from skyledger.operators.filters import non_empty
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
 from skyledger.operators.ranking import count_by
 from skyledger.operators.registers import registered_summaries
 from skyledger.sources.schemas import ACTUAL_CLOCKS
-from skyledger.sources.tables import read_tables
+from skyledger.sources.tables import read_table, read_tables
 
 
 def monthly_use(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -59,6 +60,41 @@ def operator_spells(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     return registered_summaries(spells, aircraft)
 
 
+def daily_peaks(flights: DataFrame) -> DataFrame:
+    """The most flights that each carrier had under way at once on each UTC day, and when first.
+
+    A flight is under way from its actual departure until just before its arrival. One that
+    crosses midnight starts anew in the next day, so days are independent of each other and a
+    window holds at most a row per second.
+    """
+    clocks = ["scheduled_departure", *ACTUAL_CLOCKS]
+    end = actual_off() + block_time()
+    changes = (
+        with_readable_clocks(with_valid_day(non_empty(flights, "carrier_code")), clocks)
+        .select("carrier_code", actual_off().alias("start"), end.alias("end"))
+        .where("end > start")
+        .withColumn("midnight", period_index(F.col("end"), DAY) * DAY)
+        .selectExpr(
+            "carrier_code",
+            "stack(3, start, 1, midnight, int(midnight > start), end, -1) AS (moment, change)",
+        )
+        .where("change <> 0")
+        .groupBy("carrier_code", "moment")
+        .agg(F.sum("change").alias("change"))
+    )
+    day_so_far = Window.partitionBy("carrier_code", "traffic_day").orderBy("moment")
+    return (
+        changes.withColumn("traffic_day", utc_day(F.col("moment")))
+        .withColumn("under_way", F.sum("change").over(day_so_far))
+        .where("under_way > 0")
+        .groupBy("carrier_code", "traffic_day")
+        .agg(
+            F.max("under_way").alias("peak_flights"),
+            F.timestamp_seconds(most_frequent("moment", "under_way")).alias("peak_at"),
+        )
+    )
+
+
 def aircraft_utilization(spark: SparkSession, tables: str) -> DataFrame:
     """Report how much each registered aircraft flew per month."""
     return monthly_use(*read_tables(spark, tables, "flights", "aircraft"))
@@ -67,3 +103,8 @@ def aircraft_utilization(spark: SparkSession, tables: str) -> DataFrame:
 def aircraft_operator_spells(spark: SparkSession, tables: str) -> DataFrame:
     """Reconstruct from the flights which carrier operated each aircraft, and when."""
     return operator_spells(*read_tables(spark, tables, "flights", "aircraft"))
+
+
+def carrier_peak_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Find each carrier's most simultaneous flights per day, the least fleet that could fly them."""
+    return daily_peaks(read_table(spark, tables, "flights"))

@@ -5,40 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import join_lookup
 from skyledger.session import run_together
 from skyledger.sinks.tables import AppendTable, write_table
-from skyledger.sources.csv_files import field_count, parse_lines
-from skyledger.sources.deliveries import data_lines
+from skyledger.sources.csv_files import field_count
+from skyledger.sources.deliveries import STARTS_WITH_ID, data_lines, delivered_ids, flight_records
 from skyledger.sources.schemas import FLIGHTS
 from skyledger.sources.tables import read_tables
-from skyledger.workspace import new_folder
+from skyledger.workspace import checkpoint, new_folder
 
-STARTS_WITH_ID = r"^[0-9]{1,18},"
-WHOLE_NUMBER = r"^-?[0-9]{1,9}\z"
 
-
-def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the typed flight records of a line table, and the lines that are not records.
-
-    A record has all twelve fields and a numeric id. A distance that is no number becomes null.
-    """
-    lines = data_lines(lines)
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that are not records, for want of a numeric id or of a field."""
     has_id = F.col("line").rlike(STARTS_WITH_ID)
-    distance = F.col("distance")
-    records = parse_lines(lines.where(has_id), FLIGHTS, FLIGHTS.names).withColumns(
-        {
-            "flight_id": F.col("flight_id").try_cast("long"),
-            "distance": F.when(distance.rlike(WHOLE_NUMBER), distance.try_cast("int")),
-        }
-    )
-    return records, lines.where(~has_id | (field_count() < len(FLIGHTS)))
+    return data_lines(lines).where(~has_id | (field_count() < len(FLIGHTS)))
+
 
+def unseen_records(lines: DataFrame, archive: DataFrame) -> DataFrame:
+    """The distinct records of a line table whose ``flight_id`` is not in the archive.
 
-def unseen_records(records: DataFrame, archive: DataFrame) -> DataFrame:
-    """The distinct records whose ``flight_id`` is not in the archive."""
-    known = archive.select("flight_id").distinct()
-    return salted_join(records, known, ["flight_id"], "left_anti").distinct()
+    Only the archive's ids are read, and they are not shuffled as long as the delivery is small.
+    """
+    key = ["flight_id"]
+    delivered = checkpoint(delivered_ids(lines))
+    restated = checkpoint(join_lookup(archive.select(key), delivered, key, "left_semi").distinct())
+    return join_lookup(flight_records(lines), restated, key, "left_anti").distinct()
 
 
 def append_delivery(archive: AppendTable, lines: DataFrame, quarantine: str) -> DataFrame:
@@ -47,11 +38,10 @@ def append_delivery(archive: AppendTable, lines: DataFrame, quarantine: str) ->
     They become visible all at once, so a repeated or restarted run finds either all of them or
     none in the archive, and adds nothing twice.
     """
-    records, rejected = split_records(lines)
     version, _ = run_together(
         archive.spark,
-        lambda: archive.append(unseen_records(records, archive.read())),
-        lambda: write_table(rejected, quarantine),
+        lambda: archive.append(unseen_records(lines, archive.read())),
+        lambda: write_table(malformed_lines(lines), quarantine),
     )
     return archive.read_versions(version)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.messages import latest_messages, not_withdrawn
-from skyledger.sinks.tables import SnapshotTable
+from skyledger.sinks.tables import UpsertTable
 from skyledger.sources.schemas import FLIGHT_UPDATES, FLIGHTS
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import new_folder
@@ -20,26 +20,30 @@ from skyledger.workspace import new_folder
 PROVENANCE = ("update_id", "issued_at", "kind")
 
 
-def store_archive(table: SnapshotTable, flights: DataFrame) -> None:
+def merged_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The stored archive. Applying a batch of the feed writes only the flights that it mentions."""
+    return UpsertTable(spark, path, ["flight_id"])
+
+
+def store_archive(table: UpsertTable, flights: DataFrame) -> None:
     """Start the table as a copy of the archive, unless it has been started already."""
     no_message = {name: F.lit(None).cast(FLIGHT_UPDATES[name].dataType) for name in PROVENANCE}
-    table.publish(flights.withColumns(no_message), version=0)
+    table.create(flights.withColumns(no_message))
 
 
-def apply_updates(table: SnapshotTable, updates: DataFrame) -> None:
-    """Publish a new version in which every updated flight has its newest message as its row.
+def apply_updates(table: UpsertTable, updates: DataFrame) -> None:
+    """Give every flight in ``updates`` its newest message as its only row.
 
-    Readers see the previous version until the new one is complete.
+    Readers see the table as it was until all of the change has been written.
     """
-    stored = table.read()
-    updated_ids = updates.select("flight_id").distinct()
-    archived = stored.where("update_id IS NULL")
-    untouched = join_lookup(archived, updated_ids, ["flight_id"], "left_anti")
-    messages = stored.where("update_id IS NOT NULL").union(updates.select(*stored.columns))
-    table.publish(untouched.unionByName(latest_messages(messages)))
+    # Parquet skips the archive's own rows, whose update_id is null throughout.
+    applied = table.read().where("update_id IS NOT NULL")
+    mentioned = updates.select("flight_id").distinct()
+    rivals = applied.join(mentioned, "flight_id", "left_semi")
+    table.upsert(latest_messages(rivals.union(updates.select(*rivals.columns))))
 
 
-def current_flights(table: SnapshotTable) -> DataFrame:
+def current_flights(table: UpsertTable) -> DataFrame:
     """The flights of the table, each with the ``update_id`` it came from, if any."""
     return not_withdrawn(table.read()).select(*FLIGHTS.names, "update_id")
 
@@ -48,7 +52,7 @@ def merge_flight_updates(spark: SparkSession, tables: str, output: str | None =
     """Apply new, corrected and withdrawn records from the feed to a copy of the archive."""
     output = output or new_folder(spark, "merge_flight_updates")
     flights, updates = read_tables(spark, tables, "flights", "flight_updates")
-    table = SnapshotTable(spark, f"{output}/flights")
+    table = merged_table(spark, f"{output}/flights")
     store_archive(table, flights)
     apply_updates(table, updates)
     return current_flights(table)

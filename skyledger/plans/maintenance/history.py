@@ -9,7 +9,7 @@ from skyledger.functions.text import or_empty
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.messages import IS_WITHDRAWAL, MESSAGE_ORDER
 from skyledger.operators.sequences import state_versions
-from skyledger.sinks.tables import AppendTable, SnapshotTable
+from skyledger.sinks.tables import AppendTable, UpsertTable
 from skyledger.sources.tables import read_table
 from skyledger.workspace import new_folder
 
@@ -32,23 +32,22 @@ def update_history(messages: DataFrame, folder: str) -> DataFrame:
     """Work more messages into the history kept in ``folder``, and return the whole history.
 
     A late message can split a period, or turn an earlier repetition into a change. All messages
-    are therefore logged, and the flights with new ones are rebuilt from the log. A version of
-    the history carries the number of the last log entry in it, so entries left over by a stopped
-    run are picked up by the next.
+    are therefore logged, and only the flights with new ones are rebuilt from the log and written.
+    A write to the history carries the number of the last log entry in it, so entries left over by
+    a stopped run are picked up by the next.
     """
     spark = messages.sparkSession
     log = AppendTable(spark, f"{folder}/messages")
-    history = SnapshotTable(spark, f"{folder}/history")
+    history = UpsertTable(spark, f"{folder}/history", ["flight_id"])
     entry = log.append(messages.select("flight_id", *MESSAGE_ORDER, "kind", *TRACKED_TEXT))
 
-    if published := history.versions():
-        pending = log.read_versions(*range(published[-1] + 1, entry + 1))
-        touched = pending.select("flight_id").distinct()
-        rebuilt = record_versions(join_lookup(log.read(), touched, ["flight_id"], "left_semi"))
-        kept = join_lookup(history.read(), touched, ["flight_id"], "left_anti")
-        history.publish(kept.unionByName(rebuilt), entry)
+    included = history.latest_version()
+    if included < 0:
+        history.create(record_versions(log.read()), entry)
     else:
-        history.publish(record_versions(log.read()), entry)
+        touched = log.read_versions(*range(included + 1, entry + 1)).select("flight_id").distinct()
+        logged = join_lookup(log.read(), touched, ["flight_id"], "left_semi")
+        history.upsert(record_versions(logged), entry)
     return history.read()
 
 

@@ -1,49 +1,57 @@
-"""Upserting a new edition of the aircraft register into the stored one."""
+"""Upserting a new edition of the aircraft or carrier register into the stored one.
+
+Keys that an edition no longer lists are retained, because archived flights still refer to them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.registers import aircraft_types
+from skyledger.functions.text import or_empty
+from skyledger.operators.filters import non_empty
 from skyledger.sinks.tables import SnapshotTable
 from skyledger.sources.csv_files import AIRCRAFT_TYPE_COLUMNS, parse_lines
 from skyledger.sources.deliveries import data_lines
-from skyledger.sources.schemas import AIRCRAFT
+from skyledger.sources.schemas import AIRCRAFT, AIRLINES
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import new_folder
 
 
-def merge_editions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Give each tail its types from the new edition if it is there, else from the old one.
+def merge_editions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Give each key its entries from the new edition if it is there, else from the old one.
 
     ``outcome`` is ``added``, ``retained``, ``same`` or ``changed``. Repeated rows are collapsed
-    first, so the window holds only a tail's distinct types.
+    first, so the window holds only the distinct entries of a key.
     """
+
+    def entries(edition: DataFrame, is_new: bool) -> DataFrame:
+        listed = non_empty(edition, key).select(*map(or_empty, new.columns))
+        return listed.withColumn("is_new", F.lit(is_new))
+
     listings = (
-        aircraft_types(old)
-        .withColumn("is_new", F.lit(False))
-        .union(aircraft_types(new).withColumn("is_new", F.lit(True)))
-        .groupBy(*AIRCRAFT_TYPE_COLUMNS)
+        entries(old, is_new=False)
+        .union(entries(new, is_new=True))
+        .groupBy(*new.columns)
         .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new"))
     )
-    tail = Window.partitionBy("tail_number")
+    same_key = Window.partitionBy(key)
     outcome = (
-        F.when(~F.bool_or("in_old").over(tail), "added")
-        .when(~F.bool_or("in_new").over(tail), "retained")
-        .when(F.expr("bool_and(in_old AND in_new)").over(tail), "same")
+        F.when(~F.bool_or("in_old").over(same_key), "added")
+        .when(~F.bool_or("in_new").over(same_key), "retained")
+        .when(F.expr("bool_and(in_old AND in_new)").over(same_key), "same")
         .otherwise("changed")
     )
     return (
         listings.withColumn("outcome", outcome)
         .where("in_new OR outcome = 'retained'")
-        .select(*AIRCRAFT_TYPE_COLUMNS, "outcome")
+        .select(*new.columns, "outcome")
     )
 
 
-def apply_edition(register: SnapshotTable, edition: DataFrame) -> DataFrame:
+def apply_edition(register: SnapshotTable, edition: DataFrame, key: str) -> DataFrame:
     """Publish the merge of the stored register and an edition, and return it as read back."""
-    register.publish(merge_editions(register.read(), edition))
+    register.publish(merge_editions(register.read(), edition, key))
     return register.read()
 
 
@@ -55,4 +63,17 @@ def merge_aircraft_register(
     aircraft, lines = read_tables(spark, tables, "aircraft", "aircraft_lines")
     register = SnapshotTable(spark, f"{output}/aircraft")
     register.publish(aircraft.select(*AIRCRAFT_TYPE_COLUMNS), version=0)
-    return apply_edition(register, parse_lines(data_lines(lines), AIRCRAFT, AIRCRAFT_TYPE_COLUMNS))
+    edition = parse_lines(data_lines(lines), AIRCRAFT, AIRCRAFT_TYPE_COLUMNS)
+    return apply_edition(register, edition, "tail_number")
+
+
+def merge_airline_register(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Upsert the delivered carrier register into a copy of the stored one, marking changes."""
+    output = output or new_folder(spark, "merge_airline_register")
+    airlines, lines = read_tables(spark, tables, "airlines", "airline_lines")
+    register = SnapshotTable(spark, f"{output}/airlines")
+    register.publish(airlines, version=0)
+    edition = parse_lines(data_lines(lines), AIRLINES, AIRLINES.names)
+    return apply_edition(register, edition, "carrier_code")

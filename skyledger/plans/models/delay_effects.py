@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.timing import departure_delay
 from skyledger.operators.filters import non_empty
 from skyledger.operators.graphs import Graph, open_graph, own
+from skyledger.operators.iteration import passes
 from skyledger.operators.parsing import with_readable_clocks
 from skyledger.session import in_session
 from skyledger.sources.schemas import DEPARTURE_CLOCKS
@@ -48,7 +49,7 @@ def _solve(graph: Graph, nodes: DataFrame, penalty: float, tolerance: float) ->
     scale = f"(flights + {penalty}D)"
     carried = {name: own(name) for name in ("flights", "effect", "residual", "direction")}
     nodes = nodes.selectExpr("*", f"residual / {scale} AS direction")
-    while True:
+    for _ in passes("delay effects"):
         response = f"sum(n * direction) + {penalty}D * {own('direction')}"
         nodes, measured = checkpoint_and_measure(
             graph.gather(nodes, response=response, **carried),
@@ -59,7 +60,7 @@ def _solve(graph: Graph, nodes: DataFrame, penalty: float, tolerance: float) ->
             square=f"sum(response * response / {scale})",
         )
         if measured["worst"] <= penalty * tolerance:
-            return nodes
+            break
         # Expanding the square gives the next error now, and saves measuring it separately.
         error = measured["error"]
         step = error / measured["curvature"]
@@ -72,6 +73,7 @@ def _solve(graph: Graph, nodes: DataFrame, penalty: float, tolerance: float) ->
             f"{next_residual} AS residual",
             f"{next_residual} / {scale} + {max(next_error, 0) / error}D * direction AS direction",
         )
+    return nodes
 
 
 def delay_effects(flights: DataFrame, penalty: float = 100.0, tolerance_s: float = 0.5) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.filters import departed, on_a_route
 from skyledger.operators.graphs import Graph, open_graph, own
+from skyledger.operators.iteration import passes
 from skyledger.operators.ranking import count_by
 from skyledger.session import in_session
 from skyledger.sources.tables import read_table
@@ -59,7 +60,7 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             .withColumns({"guess": start, "last_guess": start})
         )
         last_change = math.inf
-        while True:
+        for _ in passes("PageRank"):
             for _ in range(STEPS_PER_PASS):
                 nodes = _step(graph, nodes, damping, momentum)
             nodes, measured = checkpoint_and_measure(

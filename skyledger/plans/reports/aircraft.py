@@ -55,6 +55,12 @@ def type_lists(per_type: DataFrame, n: int = 5) -> DataFrame:
     return ranked_list(leading_types(per_type, n), ["airline"], type_label(), "labels")
 
 
+def printed_lists(per_type: DataFrame, n: int = 5) -> DataFrame:
+    """``(airline, aircraft_types)``: the :func:`type_lists` as the text ``[a,b,c]``."""
+    lists = type_lists(per_type, n)
+    return lists.select("airline", bracketed_list("labels").alias("aircraft_types"))
+
+
 def popular_types(
     flights: DataFrame,
     airlines: DataFrame,
@@ -62,10 +68,16 @@ def popular_types(
     n: int = 5,
     country: str = UNITED_STATES,
 ) -> DataFrame:
-    """``(airline, aircraft_types)`` for a country's airlines, the types as ``[a,b,c]``."""
+    """The :func:`printed_lists` of a country's airlines, from their flights."""
     per_type = flights_per_type(flights_per_tail(flights), airlines, aircraft, country)
-    lists = type_lists(per_type, n)
-    return lists.select("airline", bracketed_list("labels").alias("aircraft_types"))
+    return printed_lists(per_type, n)
+
+
+def publish(lists: DataFrame, path: str) -> DataFrame:
+    """Write :func:`printed_lists` by name as the report at ``path`` and return its rows."""
+    report = number_rows(lists, ["airline"]).select("place", "airline", "aircraft_types")
+    write_report(report, "airline", "aircraft_types", path)
+    return report
 
 
 def write_popular_aircraft(
@@ -80,10 +92,7 @@ def write_popular_aircraft(
     flights = read_flights(spark, input_prefix, size, FLIGHT_COLUMNS)
     airlines, aircraft = read_airlines(spark, input_prefix), read_aircraft(spark, input_prefix)
     lists = popular_types(flights, airlines, aircraft, n, country)
-    report = number_rows(lists, ["airline"]).select("place", "airline", "aircraft_types")
-    path = output_prefix + POPULAR_AIRCRAFT_REPORT.format(size=size)
-    write_report(report, "airline", "aircraft_types", path)
-    return report
+    return publish(lists, output_prefix + POPULAR_AIRCRAFT_REPORT.format(size=size))
 
 
 def popular_aircraft(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

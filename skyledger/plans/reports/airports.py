@@ -33,10 +33,21 @@ def departures_by_airport(flights: DataFrame, year: int | str) -> DataFrame:
     return count_by(departure_origins(flights, year), ["origin"], "departures")
 
 
+def leading_airports(counts: DataFrame, k: int = 3) -> DataFrame:
+    """Turn :func:`departures_by_airport` into the first ``k`` of ``(place, origin, departures)``."""
+    return first_places(counts, busiest_first(), k).select("place", "origin", "departures")
+
+
 def busiest_airports(flights: DataFrame, year: int | str, k: int = 3) -> DataFrame:
     """``(place, origin, departures)`` of the year's ``k`` busiest airports, in order."""
-    leaders = first_places(departures_by_airport(flights, year), busiest_first(), k)
-    return leaders.select("place", "origin", "departures")
+    return leading_airports(departures_by_airport(flights, year), k)
+
+
+def publish(leaders: DataFrame, path: str) -> DataFrame:
+    """Write :func:`leading_airports` as the report at ``path`` and return its rows."""
+    report = checkpoint(leaders)
+    write_report(report, "origin", "departures", path)
+    return report
 
 
 def write_top_airports(
@@ -49,10 +60,8 @@ def write_top_airports(
 ) -> DataFrame:
     """Read a delivery's flights, write ``origin<TAB>departures`` lines and return the rows."""
     flights = read_flights(spark, input_prefix, size, FLIGHT_COLUMNS, containing=f",{year}")
-    report = checkpoint(busiest_airports(flights, year, k))
     path = output_prefix + TOP_AIRPORTS_REPORT.format(size=size)
-    write_report(report, "origin", "departures", path)
-    return report
+    return publish(busiest_airports(flights, year, k), path)
 
 
 def top_airports(

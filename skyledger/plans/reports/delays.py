@@ -26,49 +26,67 @@ from skyledger.sources.schemas import CLOCKS
 from skyledger.workspace import new_folder
 
 FLIGHT_COLUMNS = ("carrier_code", "flight_date", *CLOCKS)
+MEASURES = ("flights", "unreadable", "delay_s")
 
 
-def delay_totals(flights: DataFrame, *keys: str) -> DataFrame:
-    """Sum up the completed flights per key, in a batch or a stream.
+def delay_measures(is_completed: Column) -> list[Column]:
+    """Aggregates over flights that have their clocks parsed.
 
     ``flights`` counts those with four readable clocks, ``delay_s`` adds their delays and
-    ``unreadable`` counts the rest.
+    ``unreadable`` counts the other completed ones.
     """
-    return (
-        with_clocks(completed(flights))
-        .withColumn("delay_s", report_delay())
-        .groupBy(*keys)
-        .agg(
-            F.count("delay_s").alias("flights"),
-            F.count_if(F.isnull("delay_s")).alias("unreadable"),
-            exact_sum(F.col("delay_s")).alias("delay_s"),
-        )
-    )
+    delay = report_delay()
+    return [
+        F.count(delay).alias("flights"),
+        F.count_if(is_completed & delay.isNull()).alias("unreadable"),
+        exact_sum(delay).alias("delay_s"),
+    ]
+
+
+def delay_totals(flights: DataFrame, *keys: str) -> DataFrame:
+    """The :func:`delay_measures` of the completed flights per key, in a batch or a stream."""
+    return with_clocks(completed(flights)).groupBy(*keys).agg(*delay_measures(F.lit(True)))
 
 
 def airline_means(totals: DataFrame, names: DataFrame) -> DataFrame:
     """Pool :func:`delay_totals` by the names of their carrier codes and add ``avg_delay_ms``."""
-    pooled = totals_by_register(totals, names, "carrier_code", ["flights", "unreadable", "delay_s"])
+    pooled = totals_by_register(totals, names, "carrier_code", MEASURES)
     mean = truncated_mean_millis("delay_s", "flights")
     return pooled.withColumn("avg_delay_ms", mean).drop("delay_s")
 
 
-def mean_delays(
-    flights: DataFrame, airlines: DataFrame, year: int | str, country: str = UNITED_STATES
+def complete_means(
+    totals: DataFrame, airlines: DataFrame, country: str = UNITED_STATES
 ) -> DataFrame:
-    """``(airline, avg_delay_ms)`` over the year's completed flights of a country's airlines.
+    """Turn the :func:`delay_totals` of carriers into a country's ``(airline, avg_delay_ms)``.
 
-    An unreadable clock on one of those flights fails the job, since the mean would be
+    An unreadable clock on a flight of those airlines fails the job, since the mean would be
     incomplete. On any other flight it does no harm.
     """
-    totals = delay_totals(in_year(flights, year), "carrier_code")
-    complaint = F.format_string("%d flights of %s have an unreadable clock", "unreadable", "airline")
+    message = F.format_string("%d flights of %s have an unreadable clock", "unreadable", "airline")
     checked = F.when(F.col("unreadable") == 0, F.col("avg_delay_ms"))
     return airline_means(totals, airline_names(airlines, country)).select(
-        "airline", checked.otherwise(F.raise_error(complaint)).alias("avg_delay_ms")
+        "airline", checked.otherwise(F.raise_error(message)).alias("avg_delay_ms")
     )
 
 
+def mean_delays(
+    flights: DataFrame, airlines: DataFrame, year: int | str, country: str = UNITED_STATES
+) -> DataFrame:
+    """The :func:`complete_means` over the year's completed flights."""
+    return complete_means(delay_totals(in_year(flights, year), "carrier_code"), airlines, country)
+
+
+def publish(means: DataFrame, path: str) -> DataFrame:
+    """Write :func:`complete_means` by name as the report at ``path`` and return its rows.
+
+    The means are computed before anything is written, so a failure leaves an earlier report.
+    """
+    report = number_rows(means, ["airline"]).select("place", "airline", "avg_delay_ms")
+    write_report(report, "airline", "avg_delay_ms", path)
+    return report
+
+
 def write_average_delay(
     spark: SparkSession,
     year: int | str,
@@ -77,16 +95,10 @@ def write_average_delay(
     output_prefix: str,
     country: str = UNITED_STATES,
 ) -> DataFrame:
-    """Read a delivery, write ``airline<TAB>avg_delay_ms`` lines by name and return the rows.
-
-    The means are complete before anything is written, so a failure leaves an earlier report.
-    """
+    """Read a delivery, write ``airline<TAB>avg_delay_ms`` lines by name and return the rows."""
     flights = read_flights(spark, input_prefix, size, FLIGHT_COLUMNS, containing=f",{year}")
     means = mean_delays(flights, read_airlines(spark, input_prefix), year, country)
-    report = number_rows(means, ["airline"]).select("place", "airline", "avg_delay_ms")
-    path = output_prefix + AVERAGE_DELAY_REPORT.format(size=size)
-    write_report(report, "airline", "avg_delay_ms", path)
-    return report
+    return publish(means, output_prefix + AVERAGE_DELAY_REPORT.format(size=size))
 
 
 def average_delay(

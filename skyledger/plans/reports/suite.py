@@ -1,27 +1,89 @@
-"""All three reports of a delivery in one run that can be resumed."""
+"""All three reports of a delivery from a single pass over its flights, in a run that can resume."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import logging
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans import DEFAULT_YEAR
-from skyledger.plans.reports import (
-    AVERAGE_DELAY_REPORT,
-    POPULAR_AIRCRAFT_REPORT,
-    TOP_AIRPORTS_REPORT,
-)
-from skyledger.plans.reports.aircraft import write_popular_aircraft
-from skyledger.plans.reports.airports import write_top_airports
-from skyledger.plans.reports.delays import write_average_delay
+from skyledger.functions.text import filled, or_empty
+from skyledger.operators.filters import is_in_year, non_empty
+from skyledger.operators.parsing import with_clocks
+from skyledger.plans import DEFAULT_YEAR, reports
+from skyledger.plans.reports import aircraft, airports, delays
 from skyledger.session import run_together
 from skyledger.sinks.text_files import read_report
+from skyledger.sources.csv_files import read_aircraft, read_airlines, read_flights
 from skyledger.sources.deliveries import FULL_SIZE, LINE_TABLES, unpacked_delivery
-from skyledger.sources.filesystem import is_finished
-from skyledger.workspace import new_folder
+from skyledger.sources.filesystem import is_finished, mark_finished
+from skyledger.sources.schemas import CLOCKS
+from skyledger.workspace import checkpoint, new_folder
+
+logger = logging.getLogger(__name__)
+
+REPORT_FILES = {
+    "top_airports": reports.TOP_AIRPORTS_REPORT,
+    "average_delay": reports.AVERAGE_DELAY_REPORT,
+    "popular_aircraft": reports.POPULAR_AIRCRAFT_REPORT,
+}
+
+
+def shared_totals(flights: DataFrame, year: int | str) -> DataFrame:
+    """All that the reports need of the flights: a row per origin and a row per carrier and tail.
+
+    Every report counts a line only if the last field it needs is filled. With null for the
+    fields that a line lacks, each therefore keeps its own rule for short lines.
+    """
+    departed = is_in_year(year) & filled("actual_departure")
+    marked = (
+        flights.withColumns({"origin": or_empty("origin"), "departed": departed})
+        .withColumn("completed", F.col("departed") & filled("actual_arrival"))
+        .withColumns({clock: F.when(F.col("completed"), F.col(clock)) for clock in CLOCKS})
+    )
+    return (
+        with_clocks(marked)
+        .groupingSets([["origin"], aircraft.FLIGHT_COLUMNS], "origin", *aircraft.FLIGHT_COLUMNS)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if("departed").alias("departures"),
+            *delays.delay_measures(F.col("completed")),
+        )
+    )
+
+
+def _publish(report: str, totals: DataFrame, input_prefix: str, path: str) -> None:
+    """Finish one report from the :func:`shared_totals` and the registers."""
+    spark = totals.sparkSession
+    if report == "top_airports":
+        counts = totals.where("origin IS NOT NULL AND departures > 0")
+        airports.publish(airports.leading_airports(counts), path)
+    elif report == "average_delay":
+        per_carrier = (
+            totals.where("carrier_code IS NOT NULL AND flights + unreadable > 0")
+            .groupBy("carrier_code")
+            .agg(*[F.sum(name).alias(name) for name in delays.MEASURES])
+        )
+        airlines = read_airlines(spark, input_prefix)
+        delays.publish(delays.complete_means(per_carrier, airlines), path)
+    else:
+        per_tail = non_empty(totals, "tail_number").selectExpr(
+            *aircraft.FLIGHT_COLUMNS, "records AS flights"
+        )
+        registers = read_airlines(spark, input_prefix), read_aircraft(spark, input_prefix)
+        per_type = aircraft.flights_per_type(per_tail, *registers)
+        aircraft.publish(aircraft.printed_lists(per_type), path)
+
+
+def _read_back(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    def lines_of(report: str) -> DataFrame:
+        return read_report(spark, paths[report]).select(F.lit(report).alias("report"), "*")
+
+    lines = run_together(spark, *(partial(lines_of, report) for report in paths))
+    return reduce(DataFrame.unionByName, lines)
 
 
 def write_report_suite(
@@ -31,28 +93,30 @@ def write_report_suite(
     input_prefix: str,
     output_prefix: str,
     resume: bool = True,
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Write the three reports side by side and return ``(report, line_no, line)`` as read back.
+    """Write the three reports and return ``(report, line_no, line)`` as read back.
 
-    A report counts as finished once Spark has committed all of it, and a resumed run leaves
-    finished reports alone. Report names do not include the year or the input, so give each year
-    and delivery its own output prefix, or pass ``resume=False`` to replace what is there.
+    A finished report is marked with its year and ``delivery``, by default the input prefix. A
+    resumed run leaves the reports with its own mark alone and replaces all others. Pass
+    ``resume=False`` if the files of a delivery have changed under the same name.
     """
-    paths = (size, input_prefix, output_prefix)
-
-    def produce(report: str, file_name: str, write: Callable[..., DataFrame]) -> DataFrame:
-        path = output_prefix + file_name.format(size=size)
-        if not (resume and is_finished(spark, path)):
-            write(*paths)
-        return read_report(spark, path).select(F.lit(report).alias("report"), "line_no", "line")
-
-    reports = [
-        ("top_airports", TOP_AIRPORTS_REPORT, partial(write_top_airports, spark, year)),
-        ("average_delay", AVERAGE_DELAY_REPORT, partial(write_average_delay, spark, year)),
-        ("popular_aircraft", POPULAR_AIRCRAFT_REPORT, partial(write_popular_aircraft, spark)),
-    ]
-    lines = run_together(spark, *(partial(produce, *report) for report in reports))
-    return reduce(DataFrame.unionByName, lines)
+    paths = {name: output_prefix + file.format(size=size) for name, file in REPORT_FILES.items()}
+    run = hashlib.sha256(f"{year} {delivery or input_prefix}".encode()).hexdigest()
+    marker = f"_FINISHED_{run[:16]}"
+    pending = [name for name in paths if not (resume and is_finished(spark, paths[name], marker))]
+    logger.info("reports to produce: %s", ", ".join(pending) or "none")
+
+    if pending:
+        flights = read_flights(spark, input_prefix, size, keep_short=True)
+        totals = checkpoint(shared_totals(flights, year))
+
+        def produce(report: str) -> None:
+            _publish(report, totals, input_prefix, paths[report])
+            mark_finished(spark, paths[report], marker)
+
+        run_together(spark, *(partial(produce, report) for report in pending))
+    return _read_back(spark, paths)
 
 
 def report_suite(
@@ -61,4 +125,4 @@ def report_suite(
     """Produce all three text reports in one run, which resumes if given the same output again."""
     output = output or new_folder(spark, "report_suite")
     with unpacked_delivery(spark, tables, *LINE_TABLES) as prefix:
-        return write_report_suite(spark, year, FULL_SIZE, prefix, f"{output}/{year}/")
+        return write_report_suite(spark, year, FULL_SIZE, prefix, f"{output}/", delivery=tables)

@@ -33,8 +33,9 @@ def build_session(master: str | None = None, settings: Settings | None = None) -
 
 def tuned_session(spark: SparkSession, settings: Settings) -> SparkSession:
     """Return a copy of the session with other SQL settings, leaving the caller's untouched."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in settings.items():
+    copy = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
         copy.conf.set(name, value)
     return copy
 

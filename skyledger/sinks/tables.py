@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.joins import join_lookup
 from skyledger.sources.filesystem import MARK_SUCCESS, finished_subfolders, is_finished
 
 
@@ -47,6 +48,10 @@ class _VersionedFolder:
         names = finished_subfolders(self.spark, self.path)
         return sorted(int(name) for name in names if name.isdigit())
 
+    def latest_version(self) -> int:
+        """The number of the last finished write, or -1 if there is none."""
+        return max(self.versions(), default=-1)
+
     def read_versions(self, *versions: int) -> DataFrame:
         """The rows of the given writes."""
         if not versions and self._schema is None:
@@ -56,7 +61,7 @@ class _VersionedFolder:
 
     def _write(self, rows: DataFrame, version: int | None) -> int:
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = self.latest_version() + 1
         if not is_finished(self.spark, self._folder(version)):
             rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(version))
             self._schema = rows.schema
@@ -91,10 +96,11 @@ class AppendTable(_VersionedFolder):
 
 
 class UpsertTable:
-    """A table with one row per key, kept as a snapshot and the changes made since.
+    """A table kept as a snapshot and the changes made since, so a write costs only its own rows.
 
-    An upsert writes only its changes. Every ``compact_after`` upserts they are folded into a
-    new snapshot, which keeps reads from slowing down.
+    A change replaces all rows of the keys it mentions, and keys must not be null. Reading joins
+    the snapshot to the changed keys. Once ``compact_after`` changes have gathered they are
+    folded into a new snapshot, which keeps that join small.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 50):
@@ -103,24 +109,47 @@ class UpsertTable:
         self._key = list(key)
         self._compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, version: int, delete_when: str = "false") -> None:
-        """Insert or replace ``rows``, one per key, and delete those that meet the condition."""
-        change = rows.selectExpr("*", f"bigint({version}) AS _version", f"{delete_when} AS _deleted")
-        self._changes.append(change, version)
-        if (version + 1) % self._compact_after == 0:
-            self._snapshots.publish(self._current(), self._changes.versions()[-1])
+    def latest_version(self) -> int:
+        """The number of the last finished write, or -1 if there is none."""
+        return max(self._snapshots.latest_version(), self._changes.latest_version())
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current().drop("_version", "_deleted")
+    def create(self, rows: DataFrame, version: int = 0) -> None:
+        """Start the table with these rows, unless it has been written to already."""
+        if self.latest_version() < 0:
+            self._snapshots.publish(rows, version)
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, delete_when: str = "false"
+    ) -> None:
+        """Insert or replace the keys of ``rows``, and delete those that meet the condition."""
+        if version is None:
+            version = self.latest_version() + 1
+        marks = {"_version": F.lit(version).cast("long"), "_deleted": F.expr(delete_when)}
+        self._changes.append(rows.withColumns(marks), version)
+        if len(self._pending()) >= self._compact_after:
+            self.compact()
 
-    def _current(self) -> DataFrame:
-        base = max(self._snapshots.versions(), default=-1)
-        newer = [version for version in self._changes.versions() if version > base]
-        if not newer:
+    def compact(self) -> None:
+        """Fold all changes into a new snapshot, which any Parquet reader can use as it is."""
+        self._snapshots.publish(self.read(), self.latest_version())
+
+    def read(self) -> DataFrame:
+        """The current rows of every key."""
+        pending = self._pending()
+        if not pending:
             return self._snapshots.read()
-        rows = self._changes.read_versions(*newer)
-        if base >= 0:
-            rows = rows.unionByName(self._snapshots.read_versions(base))
-        latest = F.max_by(F.struct(*rows.columns), "_version").alias("latest")
-        return rows.groupBy(*self._key).agg(latest).select("latest.*").where("NOT _deleted")
+
+        changes = self._changes.read_versions(*pending)
+        columns = changes.drop("_version", "_deleted").columns
+        newest = changes.groupBy(*self._key).agg(F.max("_version").alias("_version"))
+        if len(pending) > 1:
+            changes = join_lookup(changes, newest, newest.columns, "left_semi")
+        changed = changes.where("NOT _deleted").select(*columns)
+        if self._snapshots.latest_version() < 0:
+            return changed
+        kept = join_lookup(self._snapshots.read(), newest.drop("_version"), self._key, "left_anti")
+        return changed.unionByName(kept)
+
+    def _pending(self) -> list[int]:
+        folded = self._snapshots.latest_version()
+        return [version for version in self._changes.versions() if version > folded]

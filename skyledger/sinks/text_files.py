@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.text import report_line
 from skyledger.operators.ranking import number_rows
-from skyledger.sources.csv_files import opens_task, stored_line
+from skyledger.sources.csv_files import row_in_task, stored_line
 from skyledger.sources.filesystem import MARK_SUCCESS
 
+logger = logging.getLogger(__name__)
+
 
 def write_report(sorted_rows: DataFrame, key: str, value: str, path: str) -> None:
     """Write ``key<TAB>value`` lines in the order of the rows, replacing an earlier report."""
     lines = sorted_rows.select(report_line(key, value))
     lines.write.mode("overwrite").options(**MARK_SUCCESS).text(path, lineSep="\n")
+    logger.info("wrote %s", path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +37,6 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv_lines(lines: DataFrame, layout: StructType, path: str) -> None:
     """Write the column ``line`` as CSV part files that each start with the layout's header."""
-    header = F.when(opens_task(), ",".join(layout.names) + "\n")
+    header = F.when(row_in_task() == 0, ",".join(layout.names) + "\n")
     text = lines.select(F.concat_ws("", header, stored_line()))
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")

@@ -13,14 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.parsing import with_computed
+from skyledger.operators.ranking import count_by, number_rows
 from skyledger.session import in_session, tuned_session
 from skyledger.sources.filesystem import stored_bytes
 from skyledger.sources.schemas import AIRCRAFT, AIRLINES, CLOCKS, FLIGHTS
+from skyledger.workspace import checkpoint
 
 # Names of a delivery's inputs under its prefix. Each may be one file or a folder of files.
 FLIGHTS_FILE = "ontimeperformance_flights_{size}.csv"
@@ -34,9 +37,9 @@ MIN_SPLIT_BYTES = 2 << 20
 MAX_SPLIT_BYTES = 128 << 20
 
 
-def opens_task() -> Column:
-    """Whether a row is the first of its task; the low 33 bits of the id count a task's rows."""
-    return F.monotonically_increasing_id() % (1 << 33) == 0
+def row_in_task() -> Column:
+    """The number of a row within its task, from 0, which the low 33 bits of Spark's id hold."""
+    return F.monotonically_increasing_id() % (1 << 33)
 
 
 def line_text() -> Column:
@@ -49,14 +52,12 @@ def stored_line() -> Column:
     return F.expr("if(endswith(line, chr(13)), line || chr(13), line) AS value")
 
 
-def read_lines(
-    spark: SparkSession, path: str, skip_header: bool = True, split_bytes: int | None = None
-) -> DataFrame:
-    """Read the lines of a file or folder into the column ``line``, in one pass and no shuffle.
+def _read_splits(spark: SparkSession, path: str, split_bytes: int | None) -> DataFrame:
+    """``(file_path, split_start, row_in_split, line)`` for a file or a folder of files.
 
     Large files are cut into splits of ``split_bytes``. Spark would pack several small files
-    into one task; pricing each file at a whole split prevents that, so a file's header is
-    always the first row of the task that reads the file's start.
+    into one task. Pricing each file at a whole split prevents that, so a task reads exactly one
+    split and can number its lines without a shuffle.
     """
     reader = tuned_session(spark, {"spark.sql.files.maxPartitionNum": 2**31 - 1})
     text = reader.read.text(path, lineSep="\n", recursiveFileLookup=True)
@@ -66,10 +67,41 @@ def read_lines(
     reader.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     reader.conf.set("spark.sql.files.openCostInBytes", split_bytes)
 
+    placed = text.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split_start"),
+        row_in_task().alias("row_in_split"),
+        line_text(),
+    )
+    return in_session(placed, spark)
+
+
+def read_lines(
+    spark: SparkSession, path: str, skip_header: bool = True, split_bytes: int | None = None
+) -> DataFrame:
+    """Read the lines of a file or folder into the column ``line``, in one pass and no shuffle."""
+    lines = _read_splits(spark, path, split_bytes)
     if skip_header:
-        is_header = opens_task() & (F.col("_metadata.file_block_start") == 0)
-        text = text.select("value", is_header.alias("is_header")).where("NOT is_header")
-    return in_session(text.select(line_text()), spark)
+        lines = lines.where("split_start > 0 OR row_in_split > 0")
+    return lines.select("line")
+
+
+def read_numbered_lines(
+    spark: SparkSession, path: str, split_bytes: int | None = None
+) -> DataFrame:
+    """Read ``(file_id, line_no, line)``, numbering the files by name and their lines from 1.
+
+    A first pass counts the lines of each split, so no file has to go through a single task.
+    """
+    lines = _read_splits(spark, path, split_bytes)
+    split = ["file_path", "split_start"]
+    sizes = checkpoint(count_by(lines, split, "size"))
+    files = number_rows(sizes.select("file_path").distinct(), ["file_path"], "file_id")
+    up_to_here = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
+    starts = sizes.select(*split, (up_to_here - F.col("size") + 1).alias("first_line_no"))
+    return join_lookup(lines, starts.join(files, "file_path"), split).selectExpr(
+        "bigint(file_id) AS file_id", "first_line_no + row_in_split AS line_no", "line"
+    )
 
 
 def fields_needed(layout: StructType, columns: Sequence[str]) -> int:
@@ -82,9 +114,9 @@ def field_count() -> Column:
     return F.expr("octet_length(line) - octet_length(replace(line, ',', '')) + 1")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the array of everything between the commas of ``line``."""
-    return with_computed(lines, "fields", F.split("line", ",", -1))
+def with_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add ``fields``: the first ``count`` fields of ``line``, and any rest as one more."""
+    return with_computed(lines, "fields", F.split("line", ",", count + 1))
 
 
 def named_fields(layout: StructType, columns: Sequence[str]) -> list[Column]:
@@ -99,10 +131,17 @@ def masked_columns(layout: StructType, mask: str) -> list[str]:
     return [name for name, flag in zip(layout.names, mask) if flag == "1"]
 
 
-def parse_lines(lines: DataFrame, layout: StructType, columns: Sequence[str]) -> DataFrame:
-    """Cut lines into the named text columns and drop the lines that end too early."""
-    long_enough = F.size("fields") >= fields_needed(layout, columns)
-    return with_fields(lines).where(long_enough).select(*named_fields(layout, columns))
+def parse_lines(
+    lines: DataFrame, layout: StructType, columns: Sequence[str], keep_short: bool = False
+) -> DataFrame:
+    """Cut lines into the named text columns.
+
+    Lines that end too early are dropped, or with ``keep_short`` get null for what they lack.
+    """
+    needed = fields_needed(layout, columns)
+    cut = with_fields(lines, needed)
+    kept = cut if keep_short else cut.where(F.size("fields") >= needed)
+    return kept.select(*named_fields(layout, columns))
 
 
 def read_flights(
@@ -111,6 +150,7 @@ def read_flights(
     size: str,
     columns: Sequence[str] = REPORT_FLIGHT_COLUMNS,
     containing: str | None = None,
+    keep_short: bool = False,
 ) -> DataFrame:
     """Read the flights input that the size label names. No ``/`` is added to the prefix.
 
@@ -120,7 +160,7 @@ def read_flights(
     lines = read_lines(spark, prefix + FLIGHTS_FILE.format(size=size))
     if containing is not None:
         lines = lines.where(F.col("line").contains(containing))
-    return parse_lines(lines, FLIGHTS, columns)
+    return parse_lines(lines, FLIGHTS, columns, keep_short)
 
 
 def read_airlines(spark: SparkSession, prefix: str) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from skyledger.session import run_together
 from skyledger.sinks.text_files import write_csv_lines
-from skyledger.sources.csv_files import AIRCRAFT_FILE, AIRLINES_FILE, FLIGHTS_FILE, stored_line
+from skyledger.sources.csv_files import (
+    AIRCRAFT_FILE,
+    AIRLINES_FILE,
+    FLIGHTS_FILE,
+    parse_lines,
+    stored_line,
+)
 from skyledger.sources.schemas import AIRCRAFT, AIRLINES, FLIGHTS
 from skyledger.sources.tables import read_table
 from skyledger.workspace import scratch_folder
@@ -21,12 +27,16 @@ from skyledger.workspace import scratch_folder
 FULL_SIZE = "full"
 LINES_PER_PART = 1_000_000
 
-_INPUTS = {
-    "flight_lines": (FLIGHTS_FILE.format(size=FULL_SIZE), FLIGHTS),
+# For each line table, the input that it holds and the layout of its lines.
+INPUTS = {
+    "flight_lines": (FLIGHTS_FILE, FLIGHTS),
     "airline_lines": (AIRLINES_FILE, AIRLINES),
     "aircraft_lines": (AIRCRAFT_FILE, AIRCRAFT),
 }
-LINE_TABLES = tuple(_INPUTS)
+LINE_TABLES = tuple(INPUTS)
+
+STARTS_WITH_ID = r"^[0-9]{1,18},"
+WHOLE_NUMBER = r"^-?[0-9]{1,9}\z"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -34,6 +44,28 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no <> 1")
 
 
+def delivered_ids(lines: DataFrame) -> DataFrame:
+    """The distinct numeric ids that data lines start with, found without splitting the lines."""
+    with_id = data_lines(lines).where(F.col("line").rlike(STARTS_WITH_ID))
+    flight_id = F.substring_index("line", ",", 1).try_cast("long")
+    return with_id.select(flight_id.alias("flight_id")).distinct()
+
+
+def flight_records(lines: DataFrame, keep_short: bool = False) -> DataFrame:
+    """The data lines that have a numeric id and all twelve fields, typed like the archive.
+
+    A distance that is no number becomes null. With ``keep_short``, so do missing fields.
+    """
+    with_id = data_lines(lines).where(F.col("line").rlike(STARTS_WITH_ID))
+    distance = F.col("distance")
+    return parse_lines(with_id, FLIGHTS, FLIGHTS.names, keep_short).withColumns(
+        {
+            "flight_id": F.col("flight_id").try_cast("long"),
+            "distance": F.when(distance.rlike(WHOLE_NUMBER), distance.try_cast("int")),
+        }
+    )
+
+
 @contextmanager
 def unpacked_delivery(spark: SparkSession, tables: str, *line_tables: str) -> Iterator[str]:
     """Write the named line tables out as CSV inputs and yield their input prefix.
@@ -43,8 +75,9 @@ def unpacked_delivery(spark: SparkSession, tables: str, *line_tables: str) -> It
     """
 
     def unpack(name: str, prefix: str) -> None:
-        file_name, layout = _INPUTS[name]
-        write_csv_lines(data_lines(read_table(spark, tables, name)), layout, prefix + file_name)
+        file_name, layout = INPUTS[name]
+        lines = data_lines(read_table(spark, tables, name))
+        write_csv_lines(lines, layout, prefix + file_name.format(size=FULL_SIZE))
 
     with scratch_folder(spark, "delivery") as folder:
         run_together(spark, *(partial(unpack, name, f"{folder}/") for name in line_tables))
@@ -54,7 +87,7 @@ def unpacked_delivery(spark: SparkSession, tables: str, *line_tables: str) -> It
 def land_files(
     lines: DataFrame, layout: StructType, folder: str, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Add the files of a line table to a folder, each under ``file_id=<id>``.
+    """Write the files of a line table to a folder, each under ``file_id=<id>``.
 
     A long file lands as several parts, and every part starts with a header.
     """
@@ -69,7 +102,8 @@ def land_files(
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
         .select("file_id", "part", stored_line())
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", 0)
         .partitionBy("file_id", "part")
         .text(folder)

@@ -1,4 +1,4 @@
-"""File listings on any file system that Spark can read."""
+"""File listings and markers on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -17,10 +17,16 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has written the folder to its end."""
-    filesystem, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    return filesystem.exists(marker)
+def is_finished(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> bool:
+    """Whether the folder holds the marker that says it was written to its end."""
+    filesystem, located = locate(spark, f"{folder}/{marker}")
+    return filesystem.exists(located)
+
+
+def mark_finished(spark: SparkSession, folder: str, marker: str) -> None:
+    """Put an empty file into the folder. Readers pass over it if its name starts with ``_``."""
+    filesystem, located = locate(spark, f"{folder}/{marker}")
+    filesystem.create(located).close()
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:

@@ -19,7 +19,8 @@ SELECT *,
        (arrival_difference % 86400 + 129600) % 86400 - 43200 AS arrival_delay,
        ((clocks[4] - clocks[3]) % 86400 + 86400) % 86400 AS block_time,
        (flight_day - DATE '1970-01-01') * 86400 + clocks[1] AS due_off,
-       due_off + ((clocks[2] - clocks[1]) % 86400 + 86400) % 86400 AS due_in,
+       ((clocks[2] - clocks[1]) % 86400 + 86400) % 86400 AS scheduled_time,
+       due_off + scheduled_time AS due_in,
        due_off + departure_delay AS actual_off,
        due_in + arrival_delay AS actual_in
 FROM (

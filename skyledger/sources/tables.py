@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources.schemas import TABLES
 
 
+def table_path(tables: str, name: str) -> str:
+    """Where a table lies in a table folder. It may be one file or a folder of files."""
+    return f"{tables}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read ``<tables>/<name>.parquet``, a file or a folder of files, with its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{tables}/{name}.parquet")
+    """Read one table with its fixed schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(tables, name))
 
 
 def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:

@@ -3,5 +3,5 @@
 Each ``start_*`` function takes a streaming DataFrame from any source and a folder for its
 checkpoints and tables, and returns the running queries. Started again on the same folder, it goes
 on where it stopped. The ``stream_*`` jobs replay a stored table through them, for backfills and
-rehearsals, and return the final result.
+rehearsals, and return the final result. They too resume if given the same ``output`` again.
 """

@@ -67,10 +67,10 @@ def read_sessions(aircraft: DataFrame, folder: str, include_open: bool = True) -
 
 
 def stream_aircraft_sessions(
-    spark: SparkSession, tables: str, deliveries: int = DELIVERIES
+    spark: SparkSession, tables: str, deliveries: int = DELIVERIES, output: str | None = None
 ) -> DataFrame:
     """Group each aircraft's live movements into working sessions separated by rests."""
-    folder = new_folder(spark, "stream_aircraft_sessions")
+    folder = output or new_folder(spark, "stream_aircraft_sessions")
     aircraft = read_table(spark, tables, "aircraft")
-    replay_feed(spark, tables, partial(start_sessions, aircraft=aircraft, folder=folder), deliveries)
+    replay_feed(spark, tables, folder, partial(start_sessions, aircraft=aircraft), deliveries)
     return read_sessions(aircraft, folder)

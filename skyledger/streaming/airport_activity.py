@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,9 +45,9 @@ def start_airport_windows(
 
 
 def stream_airport_windows(
-    spark: SparkSession, tables: str, deliveries: int = DELIVERIES
+    spark: SparkSession, tables: str, deliveries: int = DELIVERIES, output: str | None = None
 ) -> DataFrame:
     """Watch departures and cancellations per airport over a sliding hour of event time."""
-    folder = new_folder(spark, "stream_airport_windows")
-    replay_feed(spark, tables, partial(start_airport_windows, folder=folder), deliveries)
+    folder = output or new_folder(spark, "stream_airport_windows")
+    replay_feed(spark, tables, folder, start_airport_windows, deliveries)
     return windows_table(spark, folder).read()

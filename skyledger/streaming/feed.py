@@ -8,7 +8,7 @@ results do not depend on where batches begin and end.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clocks import HOUR
 from skyledger.sources.tables import read_table
-from skyledger.streaming.runner import Trigger, replay, start_appending
+from skyledger.streaming.runner import Start, Trigger, replay, start_appending
 
 ALLOWED_LAG_S = 6 * HOUR
 # Spark treats a row exactly at the watermark as late, hence the extra second.
@@ -44,16 +44,12 @@ def timely_messages(updates: DataFrame, kinds: Sequence[str], *columns: str) ->
 
 def start_setting_aside(updates: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
     """Append every delivery of an untimely message to the table ``set_aside`` in ``folder``."""
-    untimely = updates.where(~is_timely())
-    return start_appending(untimely, f"{folder}/set_aside", f"{folder}/set_aside_checkpoint", trigger)
+    table = f"{folder}/set_aside"
+    return start_appending(updates.where(~is_timely()), table, f"{table}_checkpoint", trigger)
 
 
 def replay_feed(
-    spark: SparkSession,
-    tables: str,
-    start: Callable[[DataFrame], Sequence[StreamingQuery]],
-    deliveries: int,
+    spark: SparkSession, tables: str, folder: str, start: Start, deliveries: int
 ) -> None:
     """Replay the stored feed through a job, in order of receipt."""
-    updates = read_table(spark, tables, "flight_updates")
-    replay(updates, F.unix_seconds("received_at"), start, deliveries)
+    replay(read_table(spark, tables, "flight_updates"), "received_at", folder, start, deliveries)

@@ -35,8 +35,10 @@ def start_flight_board(
     return [start_batches(current, "update", apply, f"{folder}/checkpoint", trigger)]
 
 
-def stream_flight_board(spark: SparkSession, tables: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_flight_board(
+    spark: SparkSession, tables: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """Keep each flight's latest status from a feed that repeats and reorders messages."""
-    folder = new_folder(spark, "stream_flight_board")
-    replay_feed(spark, tables, partial(start_flight_board, folder=folder), deliveries)
+    folder = output or new_folder(spark, "stream_flight_board")
+    replay_feed(spark, tables, folder, start_flight_board, deliveries)
     return board_table(spark, folder).read()

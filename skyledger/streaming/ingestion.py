@@ -11,50 +11,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.filters import is_one_of
 from skyledger.session import run_together
 from skyledger.sinks.tables import AppendTable
 from skyledger.sources import csv_files
 from skyledger.sources.deliveries import land_files
 from skyledger.sources.schemas import FLIGHTS
 from skyledger.sources.tables import read_table
-from skyledger.streaming import runner
-from skyledger.streaming.runner import AVAILABLE_NOW, DELIVERIES, Trigger
-from skyledger.workspace import new_folder, scratch_folder
+from skyledger.streaming.runner import AVAILABLE_NOW, DELIVERIES, Trigger, replay_files
+from skyledger.workspace import checkpoint, new_folder
 
 MAX_FILES_PER_BATCH = 10_000
+TABLES = ("flights", "quarantine", "log")
 LOG = "file_id long, accepted long, rejected long, departures long"
 FIELDS_NEEDED = csv_files.fields_needed(FLIGHTS, csv_files.REPORT_FLIGHT_COLUMNS)
 
 
 def _load_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
-    """Append a batch's records, rejected lines and counts, all under the batch's number."""
+    """Append a batch's records and rejected lines, and then log what has been stored.
+
+    All three writes carry the batch's number, so a repeated batch only completes them.
+    """
     spark = batch.sparkSession
+    flights, quarantine, log = (AppendTable(spark, f"{folder}/{name}") for name in TABLES)
     lines = batch.withColumn("row_id", F.monotonically_increasing_id())
+    headers = checkpoint(
+        lines.where("file_block_start = 0")
+        .groupBy("file_id", "file_hash")
+        .agg(F.min("row_id").alias("row_id"))
+    )
     # There is one header per file, and MAX_FILES_PER_BATCH bounds those.
-    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("row_id"))
-    verdict = (
-        F.when(is_one_of("row_id", [row_id for _, row_id in headers.collect()]), "header")
-        .when(F.size("fields") >= FIELDS_NEEDED, "accepted")
-        .otherwise("rejected")
+    body = lines.join(F.broadcast(headers), "row_id", "left_anti")
+
+    accepted = (
+        csv_files.with_fields(body, len(FLIGHTS))
+        .where(F.size("fields") >= FIELDS_NEEDED)
+        .select("file_id", *csv_files.named_fields(FLIGHTS, FLIGHTS.names))
+    )
+    rejected = body.where(csv_files.field_count() < FIELDS_NEEDED).select("file_id", "line")
+    run_together(
+        spark,
+        lambda: flights.append(accepted, batch_id),
+        lambda: quarantine.append(rejected, batch_id),
     )
-    judged = csv_files.with_fields(lines).select(
-        "file_id", "line", verdict.alias("verdict"), *csv_files.named_fields(FLIGHTS, FLIGHTS.names)
+
+    departed = "if(actual_departure <> '', 1, 0)"
+    tallies = (
+        headers.selectExpr("file_id", "0 AS accepted", "0 AS rejected", "0 AS departures")
+        .union(flights.read_versions(batch_id).selectExpr("file_id", "1", "0", departed))
+        .union(quarantine.read_versions(batch_id).selectExpr("file_id", "0", "1", "0"))
     )
-    outputs = {
-        "flights": judged.where("verdict = 'accepted'").select("file_id", *FLIGHTS.names),
-        "quarantine": judged.where("verdict = 'rejected'").select("file_id", "line"),
-        "log": judged.groupBy("file_id").agg(
-            F.expr("count_if(verdict = 'accepted') AS accepted"),
-            F.expr("count_if(verdict = 'rejected') AS rejected"),
-            F.expr("count_if(verdict = 'accepted' AND actual_departure <> '') AS departures"),
-        ),
-    }
-    appends = [
-        partial(AppendTable(spark, f"{folder}/{name}").append, rows, batch_id)
-        for name, rows in outputs.items()
-    ]
-    run_together(spark, *appends)
+    log.append(_per_file(tallies), batch_id)
+
+
+def _per_file(tallies: DataFrame) -> DataFrame:
+    counts = tallies.drop("file_id").columns
+    return tallies.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def start_file_ingestion(
@@ -65,25 +76,33 @@ def start_file_ingestion(
         spark.readStream.schema("value string, file_id long")
         .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         .text(landing, lineSep="\n")
-        .select("file_id", csv_files.line_text(), "_metadata.file_path", "_metadata.file_block_start")
+        .select(
+            "file_id",
+            csv_files.line_text(),
+            F.xxhash64("_metadata.file_path").alias("file_hash"),
+            "_metadata.file_block_start",
+        )
     )
-    load = partial(_load_batch, folder)
-    return [runner.start_batches(lines, "append", load, f"{folder}/checkpoint", trigger)]
+    writer = lines.writeStream.foreachBatch(partial(_load_batch, folder)).trigger(**trigger)
+    return [writer.option("checkpointLocation", f"{folder}/checkpoint").start()]
 
 
 def read_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_id, accepted, rejected, departures)`` for every file loaded so far."""
-    log = AppendTable(spark, f"{folder}/log", LOG).read()
-    return log.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in log.columns[1:]])
+    return _per_file(AppendTable(spark, f"{folder}/log", LOG).read())
 
 
-def stream_flight_files(spark: SparkSession, tables: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_flight_files(
+    spark: SparkSession, tables: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """Ingest the flight CSV files as they arrive, each exactly once, and return the load log."""
-    folder = new_folder(spark, "stream_flight_files")
-    lines = read_table(spark, tables, "flight_lines")
-    parts, _ = runner.cut_into_deliveries(lines, F.col("file_id"), deliveries)
-    with scratch_folder(spark, "landing") as landing:
-        for part in parts:
-            land_files(part, FLIGHTS, landing)
-            runner.await_all(start_file_ingestion(spark, landing, folder))
+    folder = output or new_folder(spark, "stream_flight_files")
+    replay_files(
+        read_table(spark, tables, "flight_lines"),
+        "file_id",
+        folder,
+        land=lambda lines, path: land_files(lines, FLIGHTS, path),
+        start=lambda landing: start_file_ingestion(spark, landing, folder),
+        deliveries=deliveries,
+    )
     return read_load_log(spark, folder)

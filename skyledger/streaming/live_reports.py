@@ -7,6 +7,7 @@ published, with the very functions that the batch reports use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,14 @@ from skyledger.plans.reports import airports as airport_report
 from skyledger.plans.reports import delays as delay_report
 from skyledger.sinks.tables import SnapshotTable, UpsertTable
 from skyledger.sources.tables import read_table, read_tables
-from skyledger.streaming.runner import AVAILABLE_NOW, DELIVERIES, Trigger, replay, start_batches
+from skyledger.streaming.runner import (
+    AVAILABLE_NOW,
+    DELIVERIES,
+    Start,
+    Trigger,
+    replay,
+    start_batches,
+)
 from skyledger.workspace import new_folder
 
 
@@ -94,33 +102,43 @@ def start_popular_aircraft(
     return [start_batches(per_tail, "complete", publish, f"{folder}/checkpoint", trigger)]
 
 
-def stream_top_airports(spark: SparkSession, tables: str, deliveries: int = DELIVERIES) -> DataFrame:
+def _replay_flights(
+    flights: DataFrame, columns: Sequence[str], folder: str, start: Start, deliveries: int
+) -> None:
+    replay(flights.select("flight_id", *columns), "flight_id", folder, start, deliveries)
+
+
+def stream_top_airports(
+    spark: SparkSession, tables: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """Keep every year's three busiest airports current as flight records arrive."""
-    folder = new_folder(spark, "stream_top_airports")
-    flights = read_table(spark, tables, "flights").select("flight_id", *airport_report.FLIGHT_COLUMNS)
-    replay(flights, F.col("flight_id"), partial(start_top_airports, folder=folder), deliveries)
+    folder = output or new_folder(spark, "stream_top_airports")
+    flights = read_table(spark, tables, "flights")
+    _replay_flights(flights, airport_report.FLIGHT_COLUMNS, folder, start_top_airports, deliveries)
     return ranking_table(spark, folder).read()
 
 
 def stream_average_delay(
-    spark: SparkSession, tables: str, year: int | str = DEFAULT_YEAR, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    tables: str,
+    year: int | str = DEFAULT_YEAR,
+    deliveries: int = DELIVERIES,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep each US airline's mean delay for a year current as flight records arrive."""
-    folder = new_folder(spark, "stream_average_delay")
+    folder = output or new_folder(spark, "stream_average_delay")
     flights, airlines = read_tables(spark, tables, "flights", "airlines")
-    flights = flights.select("flight_id", *delay_report.FLIGHT_COLUMNS)
-    start = partial(start_average_delay, airlines=airlines, folder=folder, year=year)
-    replay(flights, F.col("flight_id"), start, deliveries)
+    start = partial(start_average_delay, airlines=airlines, year=year)
+    _replay_flights(flights, delay_report.FLIGHT_COLUMNS, folder, start, deliveries)
     return means_table(spark, folder).read()
 
 
 def stream_popular_aircraft(
-    spark: SparkSession, tables: str, deliveries: int = DELIVERIES
+    spark: SparkSession, tables: str, deliveries: int = DELIVERIES, output: str | None = None
 ) -> DataFrame:
     """Keep each US airline's five most flown types current as flight records arrive."""
-    folder = new_folder(spark, "stream_popular_aircraft")
+    folder = output or new_folder(spark, "stream_popular_aircraft")
     flights, airlines, aircraft = read_tables(spark, tables, "flights", "airlines", "aircraft")
-    flights = flights.select("flight_id", *aircraft_report.FLIGHT_COLUMNS)
-    start = partial(start_popular_aircraft, airlines=airlines, aircraft=aircraft, folder=folder)
-    replay(flights, F.col("flight_id"), start, deliveries)
+    start = partial(start_popular_aircraft, airlines=airlines, aircraft=aircraft)
+    _replay_flights(flights, aircraft_report.FLIGHT_COLUMNS, folder, start, deliveries)
     return ranking_table(spark, folder).read()

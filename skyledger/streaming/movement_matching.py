@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,9 +71,9 @@ def read_matches(spark: SparkSession, folder: str, include_waiting: bool = True)
 
 
 def stream_departure_arrival_match(
-    spark: SparkSession, tables: str, deliveries: int = DELIVERIES
+    spark: SparkSession, tables: str, deliveries: int = DELIVERIES, output: str | None = None
 ) -> DataFrame:
     """Pair live departures with their arrivals, and show those that never report arriving."""
-    folder = new_folder(spark, "stream_departure_arrival_match")
-    replay_feed(spark, tables, partial(start_matching, folder=folder), deliveries)
+    folder = output or new_folder(spark, "stream_departure_arrival_match")
+    replay_feed(spark, tables, folder, start_matching, deliveries)
     return read_matches(spark, folder)

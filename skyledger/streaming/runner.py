@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.session import in_session, temporary_settings, tuned_session
-from skyledger.workspace import scratch_folder
+from skyledger.sinks.tables import SnapshotTable, write_table
+from skyledger.sources.filesystem import is_finished, mark_finished
 
+logger = logging.getLogger(__name__)
+
+Start = Callable[..., Sequence[StreamingQuery]]
 # Keyword arguments for DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
@@ -30,6 +35,8 @@ STATE_SETTINGS = {
     # Merges a busy key's sessions before the shuffle instead of after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
 }
+_LANDED = "_LANDED"
+_PROCESSED = "_PROCESSED"
 
 
 def start_batches(
@@ -83,46 +90,76 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def cut_into_deliveries(rows: DataFrame, order: Column, count: int) -> tuple[list[DataFrame], int]:
-    """Split rows into consecutive ranges of the number ``order``; also return the row count."""
+def _cut_into_deliveries(
+    rows: DataFrame, order: str, count: int, plan: SnapshotTable
+) -> tuple[list[DataFrame], int]:
+    """Split rows into consecutive ranges of a number or timestamp; also return the row count.
+
+    The bounds are estimates, so they are kept in ``plan`` for a resumed run to use the same.
+    """
     shares = [index / count for index in range(count)]
-    total, quantiles = rows.select(F.count("*"), F.percentile_approx(order, shares, 100)).first()
-    bounds = [None, *sorted(set(quantiles or ()))[1:], None]
+    estimate = F.percentile_approx(F.col(order).cast("long"), shares, 100)
+    plan.publish(rows.select(F.count("*").alias("rows"), estimate.alias("bounds")), version=0)
+    total, quantiles = plan.read().first()
+
+    kind = rows.schema[order].dataType
+    bounds = [F.lit(bound).cast(kind) for bound in sorted(set(quantiles or ()))[1:]]
     deliveries = []
-    for lower, upper in pairwise(bounds):
-        delivery = rows if lower is None else rows.where(order >= lower)
-        deliveries.append(delivery if upper is None else delivery.where(order < upper))
+    for lower, upper in pairwise([None, *bounds, None]):
+        delivery = rows if lower is None else rows.where(F.col(order) >= lower)
+        deliveries.append(delivery if upper is None else delivery.where(F.col(order) < upper))
     return deliveries, total
 
 
-def state_partitions(spark: SparkSession, rows: int) -> int:
+def _state_partitions(spark: SparkSession, rows: int) -> int:
     """Partitions for a stream of known length. Each costs a commit per batch, full or not."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(rows // ROWS_PER_STATE_PARTITION + 1, configured)
 
 
-def replay(
+def replay_files(
     rows: DataFrame,
-    order: Column,
-    start: Callable[[DataFrame], Sequence[StreamingQuery]],
+    order: str,
+    folder: str,
+    land: Callable[[DataFrame, str], object],
+    start: Callable[[str], Sequence[StreamingQuery]],
     deliveries: int = DELIVERIES,
 ) -> None:
     """Feed all rows to a streaming job as several deliveries of files, in ascending ``order``.
 
-    The job is started for each delivery and ends when it has caught up, as a scheduled stream
-    does, so every delivery but the first resumes from the checkpoint.
+    ``land`` writes a delivery to a subfolder of the landing folder, which ``start`` is given to
+    watch. The job is started for each delivery and ends when it has caught up, as a scheduled
+    stream does. Progress is marked in ``folder``, so a stopped replay goes on where it was.
     """
     spark = rows.sparkSession
-    parts, total = cut_into_deliveries(rows, order, deliveries)
+    plan = SnapshotTable(spark, f"{folder}/deliveries")
+    parts, total = _cut_into_deliveries(rows, order, deliveries, plan)
     settings = {
-        "spark.sql.shuffle.partitions": state_partitions(spark, total),
+        "spark.sql.shuffle.partitions": _state_partitions(spark, total),
         # What a watermark has closed can wait for the next delivery, which follows at once.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
     }
-    with scratch_folder(spark, "landing") as landing:
-        stream = spark.readStream.schema(rows.schema).parquet(landing)
-        for part in parts:
-            part.write.mode("append").parquet(landing)
-            with temporary_settings(spark, settings):
-                queries = start(stream)
-            await_all(queries)
+    for number, part in enumerate(parts, 1):
+        delivery = f"{folder}/landing/delivery={number}"
+        if is_finished(spark, delivery, _PROCESSED):
+            continue
+        if not is_finished(spark, delivery, _LANDED):
+            land(part, delivery)
+            mark_finished(spark, delivery, _LANDED)
+        with temporary_settings(spark, settings):
+            queries = start(f"{folder}/landing")
+        await_all(queries)
+        mark_finished(spark, delivery, _PROCESSED)
+        logger.info("processed delivery %d of %d in %s", number, len(parts), folder)
+
+
+def replay(
+    rows: DataFrame, order: str, folder: str, start: Start, deliveries: int = DELIVERIES
+) -> None:
+    """:func:`replay_files` as Parquet, for a job that is started on a stream and ``folder``."""
+
+    def watch(landing: str) -> Sequence[StreamingQuery]:
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        return start(reader.parquet(landing, recursiveFileLookup=True), folder=folder)
+
+    replay_files(rows, order, folder, write_table, watch, deliveries)

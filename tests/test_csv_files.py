@@ -57,6 +57,19 @@ def test_lines_are_read_untouched_also_from_compressed_files(spark, tmp_path, en
     assert lines_in(spark, tmp_path) == sorted(AWKWARD_LINES * 2)
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_lines_are_numbered_across_the_splits_of_each_file(request, session, tmp_path):
+    files = {"b.csv": [f"line {number}" for number in range(2000)], "a.csv": AWKWARD_LINES}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    spark = request.getfixturevalue(session)
+    assert rows_of(csv_files.read_numbered_lines(spark, str(tmp_path), split_bytes=1000)) == [
+        (file_id, line_no, line)
+        for file_id, name in enumerate(sorted(files), 1)
+        for line_no, line in enumerate(files[name], 1)
+    ]
+
+
 def test_written_lines_come_back_the_same(spark, tmp_path):
     body = [*AWKWARD_LINES, "ends in\r"] * 3
     limited = tuned_session(spark, {"spark.sql.files.maxRecordsPerFile": 2})

@@ -1,10 +1,12 @@
 """Repeating, reordering and resuming the jobs that keep tables up to date."""
 
+from functools import partial
+
 import pytest
 
-from skyledger.plans.maintenance import appending, flight_merge, history, register_merge
-from skyledger.plans.maintenance.delay_summary import DelaySummary
-from skyledger.sinks.tables import AppendTable, SnapshotTable
+from skyledger.plans.maintenance import appending, flight_merge, history, refreshing, register_merge
+from skyledger.plans.maintenance.summaries import FlightSummary
+from skyledger.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from skyledger.sources.tables import read_table, read_tables
 from tests.builders import csv_line, file_lines, flight, frame, message, rows_of
 from tests.comparison import assert_matches_definition
@@ -17,13 +19,13 @@ def batches(spark, odd_tables):
     return [updates.where(f"update_id % 3 = {rest}") for rest in (2, 0, 1)]
 
 
-def stop_before_publishing(monkeypatch, action):
+def stop_before(monkeypatch, table_type, method, action):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
 
         def stop(*_):
             raise InterruptedError
 
-        patch.setattr(SnapshotTable, "publish", stop)
+        patch.setattr(table_type, method, stop)
         action()
 
 
@@ -44,14 +46,28 @@ def test_appending_twice_adds_nothing_twice(spark, tmp_path):
 
 
 def test_merging_in_any_batches_and_twice_gives_the_same_table(spark, odd_tables, batches, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path))
+    table = flight_merge.merged_table(spark, str(tmp_path))
     flight_merge.store_archive(table, read_table(spark, odd_tables, "flights"))
     for batch in [*batches, batches[0]]:
         flight_merge.apply_updates(table, batch)
+        if batch is batches[1]:
+            table.compact()
     merged = flight_merge.current_flights(table)
     assert_matches_definition(merged, "merge_flight_updates", odd_tables)
 
 
+def test_a_merge_writes_only_the_flights_it_mentions(spark, tmp_path):
+    table = flight_merge.merged_table(spark, str(tmp_path))
+    flight_merge.store_archive(table, frame(spark, "flights", [flight(n) for n in (1, 1, 2, 3)]))
+    for update in (message(1, 1, "corrected", 0), message(2, 2, "withdrawn", 0)):
+        flight_merge.apply_updates(table, frame(spark, "flight_updates", [update]))
+
+    assert SnapshotTable(spark, f"{tmp_path}/snapshots").versions() == [0]
+    assert AppendTable(spark, f"{tmp_path}/changes").read().count() == 2
+    merged = flight_merge.current_flights(table).select("flight_id", "update_id")
+    assert rows_of(merged) == [(1, 1), (3, None)]
+
+
 def test_a_late_message_revises_periods_already_written(spark, tmp_path):
     def tails_after(*messages):
         versions = history.update_history(frame(spark, "flight_updates", messages), str(tmp_path))
@@ -69,24 +85,38 @@ def test_a_late_message_revises_periods_already_written(spark, tmp_path):
 
 
 def test_history_picks_up_the_messages_of_a_stopped_run(odd_tables, batches, tmp_path, monkeypatch):
-    history.update_history(batches[0], str(tmp_path))
-    stop_before_publishing(monkeypatch, lambda: history.update_history(batches[1], str(tmp_path)))
-    versions = history.update_history(batches[2], str(tmp_path))
+    update = partial(history.update_history, folder=str(tmp_path))
+    update(batches[0])
+    stop_before(monkeypatch, UpsertTable, "upsert", lambda: update(batches[1]))
+    versions = update(batches[2])
     assert_matches_definition(versions, "flight_record_history", odd_tables)
 
 
-def test_the_summary_bears_batches_repeats_and_stops(spark, odd_tables, batches, tmp_path, monkeypatch):
-    flights, airlines = read_tables(spark, odd_tables, "flights", "airlines")
-    summary = DelaySummary(flights, str(tmp_path))
+@pytest.mark.parametrize(
+    "job", ["refresh_top_airports", "refresh_average_delay", "refresh_popular_aircraft"]
+)
+def test_a_summary_bears_repeats_and_stops(spark, odd_tables, batches, tmp_path, monkeypatch, job):
+    flights, airlines, aircraft = read_tables(spark, odd_tables, "flights", "airlines", "aircraft")
+    totals, compare, *registers = {
+        "refresh_top_airports": (refreshing.DEPARTURES, refreshing.compare_top_airports),
+        "refresh_average_delay": (refreshing.DELAYS, refreshing.compare_mean_delays, airlines),
+        "refresh_popular_aircraft": (
+            refreshing.TAIL_USE,
+            refreshing.compare_leading_types,
+            airlines,
+            aircraft,
+        ),
+    }[job]
+    summary = FlightSummary(flights, totals, str(tmp_path))
     summary.build()
     summary.apply(batches[0])
-    stop_before_publishing(monkeypatch, lambda: summary.apply(batches[1]))
+    stop_before(monkeypatch, SnapshotTable, "publish", lambda: summary.apply(batches[1]))
 
-    reopened = DelaySummary(flights, str(tmp_path))
+    reopened = FlightSummary(flights, totals, str(tmp_path))
     reopened.build()
     reopened.apply(batches[2])
     reopened.apply(batches[0])
-    assert_matches_definition(reopened.compare(airlines), "refresh_average_delay", odd_tables)
+    assert_matches_definition(compare(reopened, *registers), job, odd_tables)
 
 
 def test_applying_a_register_edition_again_keeps_its_types(spark, odd_tables, tmp_path):

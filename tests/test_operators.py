@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import intervals, joins, sequences
+from skyledger.operators.iteration import passes
 from skyledger.operators.quantiles import with_percentiles
 from skyledger.operators.ranking import number_rows
 from skyledger.operators.spelling import correct_slips
@@ -80,9 +81,10 @@ def test_percentiles_are_actual_values_at_exact_places(spark, chance):
 def test_neighbours_are_found_within_and_across_blocks(cramped, chance):
     values = [(chance.choice(KEYS), at) for at in chance.sample(range(-1000, 1000), 300)]
     rows = cramped.createDataFrame(values, "key string, at int")
-    pairs = sequences.consecutive_pairs(rows, "key", ["at"], F.floor(F.col("at") / 25))
-    assert rows_of(pairs.select("key", "previous.at", "at")) == [
-        (key, before, at) for (other, before), (key, at) in pairwise(sorted(values)) if other == key
+    linked = sequences.with_previous(rows, "key", ["at"], F.floor(F.col("at") / 25))
+    assert rows_of(linked.select("key", "at", "previous.at")) == [
+        (key, at, before if other == key else None)
+        for (other, before), (key, at) in pairwise([(None, None), *sorted(values)])
     ]
 
 
@@ -162,3 +164,8 @@ def test_slips_give_way_only_to_much_more_common_names(spark):
     assert dict(corrected.collect()) == {
         name: "Nordwind" if name.startswith("N") else name.title() for name in uses
     }
+
+
+def test_a_loop_that_does_not_converge_fails():
+    with pytest.raises(RuntimeError, match="trial did not converge in 3 passes"):
+        list(passes("trial", limit=3))

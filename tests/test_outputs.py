@@ -6,7 +6,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.cli import main
 from skyledger.operators.sampling import number_copies, stratified_sample
 from skyledger.plans.delays.backfill import average_delay_all_years
 from skyledger.plans.loading.csv_tables import load_flights
@@ -126,12 +125,3 @@ def test_many_copies_are_numbered_in_chunks(spark):
         (None, 2),
         *[("hot", copy) for copy in range(1, 26)],
     ]
-
-
-def test_command_line_lists_and_runs_jobs(spark, odd_tables, tmp_path, capsys):
-    main(["jobs"])
-    assert "airport_peak_hour" in capsys.readouterr().out
-    main(["run", "filter_year", "--tables", odd_tables, "--year", "2010", "--save", f"{tmp_path}/r"])
-    assert {row.flight_date for row in spark.read.parquet(f"{tmp_path}/r").collect()} == {"2010-06-01"}
-    with pytest.raises(SystemExit):
-        main(["run", "airport_pagerank", "--tables", odd_tables, "--year", "2010"])

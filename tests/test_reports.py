@@ -141,9 +141,19 @@ def test_the_suite_resumes_with_only_the_unfinished_reports(spark, tmp_path):
 
 
 def test_the_suite_can_be_told_to_start_over(spark, tmp_path):
+    write_report_suite(spark, 2007, *deliver(tmp_path, FLIGHTS.replace("ATL", "OLD")))
+    write_report_suite(spark, 2007, *deliver(tmp_path), resume=False)
+    assert reports_in(tmp_path) == EXPECTED
+
+
+def test_the_suite_does_not_take_another_years_reports_as_finished(spark, tmp_path):
     paths = deliver(tmp_path)
+    write_report_suite(spark, 2006, *paths)
+    write_report_suite(spark, 2007, *paths)
+    assert reports_in(tmp_path) == EXPECTED
+
     write_top_airports(spark, 2006, *paths)
-    write_report_suite(spark, 2007, *paths, resume=False)
+    write_report_suite(spark, 2007, *paths)
     assert reports_in(tmp_path) == EXPECTED
 
 

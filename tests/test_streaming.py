@@ -18,6 +18,7 @@ from skyledger.streaming import (
 )
 from skyledger.streaming.runner import await_all
 from tests.builders import FEED_START, airline, csv_line, flight, frame, message, plane, rows_of
+from tests.comparison import assert_matches_definition
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,15 @@ def test_a_crash_neither_loses_nor_repeats_departures(session, folder, deliver,
     assert rows_of(ranking.read()) == [(1999, 1, "", 1), (2007, 1, "B", 4), (2007, 2, "A", 1)]
 
 
+@pytest.mark.parametrize(
+    "job", [flight_board.stream_flight_board, ingestion.stream_flight_files], ids=["rows", "files"]
+)
+def test_a_stopped_replay_resumes_from_its_output(session, odd_tables, folder, crash_around, job):
+    crash_around(AppendTable, "append", lambda: job(session, odd_tables, output=folder))
+    for _ in range(2):
+        assert_matches_definition(job(session, odd_tables, output=folder), job.__name__, odd_tables)
+
+
 def test_only_changed_airlines_are_upserted(session, folder, deliver):
     airlines = frame(session, "airlines", [airline("AA", "Alpha"), airline("BB", "Beta")])
     start = partial(live_reports.start_average_delay, airlines=airlines, year=2007)
