@@ -18,7 +18,6 @@ from skyledger.plans.reports.airports import write_top_airports
 from skyledger.plans.reports.delays import write_average_delay
 from skyledger.plans.reports.suite import write_report_suite
 from skyledger.session import build_session
-from skyledger.sinks.tables import write_table
 from skyledger.streaming.following import FILE_INGESTION, LIVE_JOBS, follow
 from skyledger.streaming.runner import await_all
 
@@ -63,7 +62,7 @@ def _run(
             raise SystemExit(f"skyledger: {job} does not take {name}={text}") from None
     result = function(_session(), tables, **arguments)
     if save:
-        write_table(result, save)
+        result.write.mode("errorifexists").parquet(save)
     else:
         result.show(truncate=False)
 
@@ -104,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--year", help="for jobs about one year")
     option("--output", help="for jobs that keep tables or files of their own")
     option("--set", action="append", dest="parameters", metavar="NAME=VALUE", help="any other")
-    option("--save", help="write the result here as Parquet instead of showing its start")
+    option("--save", help="write the result to this new Parquet folder instead of showing it")
 
     option = command("follow", _follow, "keep a result current as files arrive in a folder")
     option("name", choices=[*LIVE_JOBS, FILE_INGESTION])

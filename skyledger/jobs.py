@@ -26,6 +26,7 @@ def all_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
+                is_own = inspect.isfunction(member) and member.__module__ == found.name
+                if is_own and _is_job(member):
                     jobs[name] = member
     return jobs

@@ -18,7 +18,7 @@ STEPS_PER_PASS = 8
 def _contract(
     links: DataFrame, scope: Sequence[str], seed: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Label each node with a nearby node; return the labels and the links between labels, if any."""
+    """Label each node with a nearby node; return the labels and any links between them."""
     spark = links.sparkSession
     edges = links.selectExpr(
         *scope, "stack(4, a, b, b, a, a, a, b, b) AS (node, target)"

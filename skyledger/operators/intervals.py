@@ -113,7 +113,8 @@ def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) ->
     }
     numbered = (
         events.withColumn("_day", _blocks_reaching("x", reach))
-        .withColumns({"probes": F.when(own_day, F.col("probes")), "is_point": F.expr("int(points > 0)")})
+        .withColumn("probes", F.when(own_day, F.col("probes")))
+        .withColumn("is_point", F.expr("int(points > 0)"))
         .withColumns(numbering)
         .where(f"(probes > 0 AND high > low) OR (points > 0 AND x - last_probe <= {reach})")
         .withColumn("widest", F.expr("high - if(points > 0, lowest, low)"))

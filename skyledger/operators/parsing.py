@@ -21,7 +21,9 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(costly)).alias(name))
 
 
-def with_clocks(flights: DataFrame, clocks: Sequence[str] = CLOCKS) -> DataFrame:
+def with_clocks(
+    flights: DataFrame, clocks: Sequence[str] = CLOCKS
+) -> DataFrame:
     """Add ``<clock>_s`` for each named clock: seconds since midnight, null if unreadable."""
     for clock in clocks:
         flights = with_computed(flights, f"{clock}_s", clock_seconds(clock))

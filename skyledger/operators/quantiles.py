@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,13 @@ def with_percentiles(
         for name, percent in percents.items()
     }
     return placed.withColumns(percentiles).drop("_up_to")
+
+
+def without_spikes(count: Column, group: Sequence[str], times: int = 5) -> Column:
+    """A count per period, limited to ``times`` the median of its group's periods; null stays null.
+
+    It keeps one record that was filed in bulk from outweighing a model's other training data.
+    The window holds one row per period, which the calendar bounds.
+    """
+    limit = (times * F.median(count).over(Window.partitionBy(*group))).cast("long")
+    return F.when(count > limit, limit).otherwise(count)

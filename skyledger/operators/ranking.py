@@ -24,7 +24,9 @@ def first_places(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def first_places_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:
+def first_places_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, n: int
+) -> DataFrame:
     """The first ``n`` rows of every group, with their ``place``. Ties do not extend the list.
 
     Spark cuts each group to ``n`` rows per task before it shuffles them.

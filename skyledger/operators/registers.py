@@ -48,7 +48,9 @@ def totals_by_register(
     return totals.join(count_entries(register), key).groupBy(*groups).agg(*sums)
 
 
-def with_airline(flights: DataFrame, airlines: DataFrame, country: str = UNITED_STATES) -> DataFrame:
+def with_airline(
+    flights: DataFrame, airlines: DataFrame, country: str = UNITED_STATES
+) -> DataFrame:
     """Add the airline's name to every flight of the country's carriers; drop other flights."""
     return join_lookup(flights, airline_names(airlines, country), ["carrier_code"])
 

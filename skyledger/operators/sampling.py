@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import MAX_LANES, join_lookup
 from skyledger.operators.ranking import count_by
 from skyledger.workspace import checkpoint, checkpoint_and_measure
 
@@ -17,15 +17,18 @@ COPIES_PER_CHUNK = 100_000
 def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Add ``_copy``, which numbers identical rows from 1 and so makes every row distinct.
 
-    Copies are counted and then produced again, a chunk per task if there are very many.
+    Copies are counted and then produced again. Those beyond a row's first ``chunk`` are produced
+    by other tasks.
     """
     counted, measured = checkpoint_and_measure(
         count_by(rows, rows.columns, "_copies"), most="coalesce(max(_copies), 0)"
     )
-    chunks = counted.withColumn("_first", F.expr(f"explode(sequence(1, _copies, {chunk}))"))
+    chunks = counted.withColumn("_first", F.lit(1).cast("long"))
     if measured["most"] > chunk:
-        spread = max(measured["most"] // chunk, counted.rdd.getNumPartitions())
-        chunks = chunks.repartition(spread, *rows.columns, "_first")
+        starts = F.expr(f"explode(sequence({chunk + 1}, _copies, {chunk}))")
+        further = counted.where(F.col("_copies") > chunk).withColumn("_first", starts)
+        tasks = min(measured["most"] // chunk, MAX_LANES)
+        chunks = chunks.union(further.repartition(tasks, *further.columns))
     copy = F.expr(f"explode(sequence(_first, least(_first + {chunk - 1}, _copies)))")
     return chunks.select(*rows.columns, copy.alias("_copy"))
 

@@ -65,7 +65,8 @@ def state_versions(
     )
 
     forward = Window.partitionBy(key).orderBy(SLICE)
-    later = Window.partitionBy(key).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy(key).orderBy(F.desc(SLICE))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("first.state").eqNullSafe(F.lag("last_state").over(forward))
     summaries = (
         starts.groupBy(key, SLICE)

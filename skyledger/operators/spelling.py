@@ -22,15 +22,19 @@ def correct_slips(names: DataFrame, dominance: int, min_length: int = 5) -> Data
     positions = f"explode(sequence(0, if(length(name) < {min_length}, 0, length(name))))"
     deletion = "xxhash64(if(at = 0, name, overlay(name PLACING '' FROM at FOR 1)))"
     standing = F.expr("struct(-uses AS rank, name, label)")
+    gives_way = F.expr(f"-best.rank >= {dominance} * uses AND length(name) >= {min_length}")
     # A group holds the names that are one letter longer than its key, which bounds its size.
     pointers = (
         names.withColumn("at", F.expr(positions))
         .withColumn("best", F.min(standing).over(Window.partitionBy(F.expr(deletion))))
         .groupBy("name", "uses", "label")
         .agg(F.min("best").alias("best"))
-        .withColumn("moved", F.expr(f"-best.rank >= {dominance} * uses AND length(name) >= {min_length}"))
+        .withColumn("moved", gives_way)
         .selectExpr(
-            "name", "if(moved, best.name, name) AS goal", "if(moved, best.label, label) AS label", "moved"
+            "name",
+            "if(moved, best.name, name) AS goal",
+            "if(moved, best.label, label) AS label",
+            "moved",
         )
     )
     # The name given way to may give way itself, so the pointers are followed to their end.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import or_empty, type_label
@@ -11,6 +11,7 @@ from skyledger.operators import registers
 from skyledger.operators.filters import non_empty
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
+from skyledger.operators.ranking import number_rows
 from skyledger.operators.registers import UNITED_STATES, count_entries
 from skyledger.plans.reports.aircraft import flights_per_tail, most_flown_first
 from skyledger.sinks.tables import write_table
@@ -41,25 +42,23 @@ def typed_flights(
 def type_ranking(
     flights: DataFrame, airlines: DataFrame, aircraft: DataFrame, country: str = UNITED_STATES
 ) -> DataFrame:
-    """Every type of each airline, with its flights, aircraft, share of flights and place.
-
-    The window holds one row per type that an airline flies.
-    """
+    """Every type of each airline, with its flights, aircraft, share of flights and place."""
     names = count_entries(registers.airline_names(airlines, country))
     per_tail = join_lookup(flights_per_tail(flights), names, ["carrier_code"]).selectExpr(
         "airline", "tail_number", "flights * entries AS flights"
     )
-    airline = Window.partitionBy("airline")
-    return (
+    per_type = (
         per_tail.join(count_entries(registers.aircraft_types(aircraft)), "tail_number")
         .groupBy("airline", "manufacturer", "model")
         .agg(
             F.expr("sum(flights * entries) AS flights"),
             F.count_distinct("tail_number").alias("tails"),
         )
-        .withColumn("share", F.col("flights") / F.sum("flights").over(airline))
-        .withColumn("place", F.row_number().over(airline.orderBy(*most_flown_first())))
     )
+    ranked = number_rows(per_type, most_flown_first(), within=["airline"])
+    totals = ranked.groupBy("airline").agg(F.sum("flights").alias("total"))
+    share = (F.col("flights") / F.col("total")).alias("share")
+    return join_lookup(ranked, totals, ["airline"]).select(*per_type.columns, share, "place")
 
 
 def delay_by_age(flights: DataFrame, aircraft: DataFrame) -> DataFrame:

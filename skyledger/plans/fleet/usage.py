@@ -106,5 +106,5 @@ def aircraft_operator_spells(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def carrier_peak_traffic(spark: SparkSession, tables: str) -> DataFrame:
-    """Find each carrier's most simultaneous flights per day, the least fleet that could fly them."""
+    """Find each carrier's most simultaneous flights per day, the least fleet that it needs."""
     return daily_peaks(read_table(spark, tables, "flights"))

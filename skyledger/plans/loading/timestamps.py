@@ -9,6 +9,7 @@ from skyledger.functions.clocks import is_readable_clock
 from skyledger.functions.dates import strict_date
 from skyledger.functions.timing import actual_in, actual_off, due_in, due_off
 from skyledger.operators.parsing import with_clocks, with_readable_clocks, with_valid_day
+from skyledger.operators.partitioning import grouped_for_writing
 from skyledger.session import run_together
 from skyledger.sinks.tables import write_table
 from skyledger.sources.schemas import ACTUAL_CLOCKS, SCHEDULED_CLOCKS
@@ -48,11 +49,11 @@ def untimed(flights: DataFrame) -> DataFrame:
 def load_months(flights: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Replace the months that occur in ``flights``, keep all others and return the whole table.
 
-    ``quarantine`` receives this load's untimed rows, so give each load its own. The rebalance
-    gathers a small month into one file and cuts a large one into several.
+    ``quarantine`` receives this load's untimed rows, so give each load its own.
     """
     months = dict(zip(MONTH_COLUMNS, (F.year("flight_day"), F.month("flight_day"))))
-    timed = with_timestamps(flights).withColumns(months).hint("rebalance", *MONTH_COLUMNS)
+    by_month = grouped_for_writing(flights, F.trunc(strict_date(), "month"))
+    timed = with_timestamps(by_month).withColumns(months)
     stored, _ = run_together(
         flights.sparkSession,
         lambda: write_table(timed, table, MONTH_COLUMNS, keep_other_partitions=True),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup
 from skyledger.operators.messages import latest_messages, not_withdrawn
 from skyledger.sinks.tables import UpsertTable
 from skyledger.sources.schemas import FLIGHT_UPDATES, FLIGHTS

@@ -76,7 +76,9 @@ def _solve(graph: Graph, nodes: DataFrame, penalty: float, tolerance: float) ->
     return nodes
 
 
-def delay_effects(flights: DataFrame, penalty: float = 100.0, tolerance_s: float = 0.5) -> DataFrame:
+def delay_effects(
+    flights: DataFrame, penalty: float = 100.0, tolerance_s: float = 0.5
+) -> DataFrame:
     """``(factor, code, flights, effect_s)`` for every carrier and every airport."""
     if penalty <= 0 or tolerance_s <= 0:
         raise ValueError("penalty and tolerance must be positive")

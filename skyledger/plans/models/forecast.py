@@ -2,7 +2,8 @@
 
 A single airport's days are noisy, but their sum is smooth and its share of the sum is stable.
 So the network's total is forecast from its recent level, its weekly pattern and the way the same
-weeks went in earlier years, and each airport gets its recent share of that.
+weeks went in earlier years, and each airport gets its recent share of that. A day with
+many times an airport's usual departures is taken for a filing error and counts for less.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.filters import departed, non_empty
 from skyledger.operators.parsing import with_valid_day
+from skyledger.operators.quantiles import without_spikes
 from skyledger.operators.ranking import count_by
 from skyledger.sinks.tables import write_table
 from skyledger.sources.tables import read_table
@@ -66,7 +68,8 @@ def forecast_departures(flights: DataFrame, start: datetime.date, horizon: int =
     daily = checkpoint(
         count_by(left, ["origin", day], "n")
         .where(f"day < {horizon}")
-        .selectExpr("*", f"if(day < 0, cast(n * {recency} AS DECIMAL(28, 9)), NULL) AS weight")
+        .withColumn("credible", without_spikes(F.expr("if(day < 0, n, NULL)"), ["origin"]))
+        .withColumn("weight", F.expr(f"cast(credible * {recency} AS DECIMAL(28, 9))"))
     )
 
     # Days too old for the outlook are lumped together, which bounds the rows brought back.
@@ -74,7 +77,7 @@ def forecast_departures(flights: DataFrame, start: datetime.date, horizon: int =
     history = (
         daily.where("day < 0")
         .groupBy(F.greatest("day", F.lit(too_old)).alias("day"))
-        .agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+        .agg(F.sum("credible").alias("n"), F.sum("weight").alias("weight"))
         .collect()
     )
     outlook = network_outlook({row.day: row.n for row in history if row.day > too_old}, horizon)

@@ -14,6 +14,7 @@ from skyledger.functions.clocks import HOUR, period_index, within_a_day
 from skyledger.functions.timing import LATE_FROM, arrival_delay
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
+from skyledger.operators.quantiles import without_spikes
 from skyledger.sinks.tables import write_table
 from skyledger.sources.schemas import ARRIVAL_CLOCKS
 from skyledger.sources.tables import read_table
@@ -32,6 +33,7 @@ def _features() -> dict[str, Column]:
         "origin": F.col("origin"),
         "destination": F.col("destination"),
         "arrival_hour": period_index(within_a_day(F.col("scheduled_arrival_s")), HOUR),
+        "weekday": F.weekday("flight_day"),
         "month": F.month("flight_day"),
     }
     return {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in values.items()}
@@ -47,16 +49,26 @@ def train(examples: DataFrame, smoothing: float = 200.0) -> DataFrame:
     """Learn ``(feature, value, flights, late, weight)`` from :func:`labelled` flights.
 
     Every value starts out with ``smoothing`` flights of average punctuality, so rare values get
-    small weights.
+    small weights. A week with many times a value's usual flights is taken for a filing error: the
+    larger it is, the less it counts.
     """
     pairs = [
         F.struct(F.lit(name).alias("feature"), value.alias("value"))
         for name, value in _features().items()
     ]
+    week = F.floor(F.unix_date("flight_day") / 7).alias("week")
+    credible = without_spikes(F.col("filed"), ["feature", "value"])
+    weekly = (
+        examples.select("late", week, F.inline(F.array(*pairs)))
+        .groupBy("feature", "value", "week")
+        .agg(F.count("*").alias("filed"), F.count_if("late").alias("late"))
+        .withColumn("trust", (credible / F.col("filed")) ** 2)
+    )
     counts, overall = checkpoint_and_measure(
-        examples.select("late", F.inline(F.array(*pairs)))
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("flights"), F.count_if("late").alias("late")),
+        weekly.groupBy("feature", "value").agg(
+            F.expr("sum(bigint(rint(filed * trust))) AS flights"),
+            F.expr("sum(bigint(rint(late * trust))) AS late"),
+        ),
         share=f"coalesce(max(if(feature = '{BASE}', (late + 1) / (flights + 2), NULL)), 0.5D)",
     )
 

@@ -37,7 +37,10 @@ def _flown_tails(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
         flights_per_tail(flights)
         .withColumn("carrier_code", F.expr("nullif(carrier_code, '')"))
         .groupBy("tail_number")
-        .agg(F.sum("flights").alias("flights"), most_frequent("carrier_code", "flights").alias("main"))
+        .agg(
+            F.sum("flights").alias("flights"),
+            most_frequent("carrier_code", "flights").alias("main"),
+        )
         .join(registered, "tail_number", "left")
     )
 
@@ -45,7 +48,8 @@ def _flown_tails(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
 def _winner_without_own_vote(candidates: Column) -> Column:
     def standing(candidate: Column) -> Column:
         own_vote = candidate["maker"].eqNullSafe(F.col("registered")).cast("long")
-        return F.struct((own_vote - candidate["votes"]).alias("rank"), candidate["maker"].alias("maker"))
+        rank = own_vote - candidate["votes"]
+        return F.struct(rank.alias("rank"), candidate["maker"].alias("maker"))
 
     best = F.array_min(F.transform(candidates, standing))
     return F.when(best["rank"] < 0, best["maker"])

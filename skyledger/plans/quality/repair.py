@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import strict_date
 from skyledger.functions.text import tidy_key
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.parsing import with_computed
 from skyledger.plans.quality.register_keys import find_unmatched_keys
 from skyledger.sinks.tables import write_table
 from skyledger.sources.schemas import CLOCKS
@@ -67,17 +68,19 @@ def mend(flights: DataFrame, airlines: DataFrame, aircraft: DataFrame) -> DataFr
         rows = join_lookup(rows, near.toDF(name, f"near_{name}"), [name], "left")
         mended[name] = F.col(f"near_{name}")
 
+    for name, value in mended.items():
+        rows = with_computed(rows, f"mended_{name}", value)
+
     def change(name: str) -> Column:
-        was, now = F.col(name), F.col(f"mended_{name}")
-        entry = F.struct(F.lit(name).alias("column_name"), was.alias("was"), now.alias("now"))
-        return F.when(was != now, entry)
-
-    return rows.withColumns({f"mended_{name}": value for name, value in mended.items()}).select(
-        *[
-            F.coalesce(f"mended_{name}", name).alias(name) if name in mended else name
-            for name in flights.columns
-        ],
-        F.array_compact(F.array(*map(change, mended))).alias("repairs"),
+        was, now = F.col(name).alias("was"), F.col(f"mended_{name}").alias("now")
+        return F.struct(F.lit(name).alias("column_name"), was, now)
+
+    changes = F.filter(F.array(*map(change, mended)), lambda entry: entry["was"] != entry["now"])
+    is_sound = F.coalesce(*[f"mended_{name}" for name in mended]).isNull()
+    return (
+        rows.withColumn("repairs", F.when(is_sound, F.array()).otherwise(changes))
+        .withColumns({name: F.coalesce(f"mended_{name}", name) for name in mended})
+        .select(*flights.columns, "repairs")
     )
 
 

@@ -34,7 +34,7 @@ def departures_by_airport(flights: DataFrame, year: int | str) -> DataFrame:
 
 
 def leading_airports(counts: DataFrame, k: int = 3) -> DataFrame:
-    """Turn :func:`departures_by_airport` into the first ``k`` of ``(place, origin, departures)``."""
+    """``(place, origin, departures)`` for the first ``k`` of :func:`departures_by_airport`."""
     return first_places(counts, busiest_first(), k).select("place", "origin", "departures")
 
 

@@ -55,7 +55,9 @@ def shared_totals(flights: DataFrame, year: int | str) -> DataFrame:
     )
 
 
-def _publish(report: str, totals: DataFrame, input_prefix: str, path: str) -> None:
+def _publish(
+    report: str, totals: DataFrame, input_prefix: str, path: str
+) -> None:
     """Finish one report from the :func:`shared_totals` and the registers."""
     spark = totals.sparkSession
     if report == "top_airports":

@@ -57,6 +57,8 @@ def sort_multi_key(spark: SparkSession, tables: str) -> DataFrame:
     return count_by_composite_key(spark, tables).orderBy("airline", *aircraft.most_flown_first())
 
 
-def top_k(spark: SparkSession, tables: str, year: int | str = DEFAULT_YEAR, k: int = 3) -> DataFrame:
+def top_k(
+    spark: SparkSession, tables: str, year: int | str = DEFAULT_YEAR, k: int = 3
+) -> DataFrame:
     """Keep the archive's three busiest airports of the year, without sorting the rest."""
     return airports.busiest_airports(read_table(spark, tables, "flights"), year, k)

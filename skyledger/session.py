@@ -19,6 +19,10 @@ DEFAULT_SETTINGS: Settings = {
     "spark.sql.adaptive.enabled": True,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
     "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # Spark's default of 100 makes a stream or an iteration compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": 1000,
+    # The JVM only interprets longer methods, which is slower than not fusing their steps.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
     "spark.ui.enabled": False,
 }
 

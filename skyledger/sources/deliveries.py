@@ -87,9 +87,10 @@ def unpacked_delivery(spark: SparkSession, tables: str, *line_tables: str) -> It
 def land_files(
     lines: DataFrame, layout: StructType, folder: str, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Write the files of a line table to a folder, each under ``file_id=<id>``.
+    """Add the files of a line table to a folder, each under ``file_id=<id>``.
 
-    A long file lands as several parts, and every part starts with a header.
+    A long file lands as several parts, and every part starts with a header. Landing a part again
+    replaces it.
     """
     parts = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
     headers = (
@@ -103,7 +104,7 @@ def land_files(
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
         .select("file_id", "part", stored_line())
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", 0)
         .partitionBy("file_id", "part")
         .text(folder)

@@ -21,7 +21,9 @@ from skyledger.streaming.runner import (
 )
 from skyledger.workspace import new_folder
 
-SESSIONS = "tail_number string, first_at timestamp, last_at timestamp, messages long, departures long"
+SESSIONS = (
+    "tail_number string, first_at timestamp, last_at timestamp, messages long, departures long"
+)
 
 
 def start_sessions(

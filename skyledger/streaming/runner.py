@@ -67,7 +67,9 @@ def start_batches(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_appending(rows: DataFrame, table: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, table: str, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
     """Append every row to a Parquet table, exactly once."""
     writer = rows.writeStream.format("parquet")
     with temporary_settings(rows.sparkSession, STATE_SETTINGS):
@@ -80,7 +82,9 @@ def read_state(spark: SparkSession, checkpoint: str, **options: str) -> DataFram
     return in_session(reader.load(checkpoint).select("value.*"), spark)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(
+    queries: Sequence[StreamingQuery]
+) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     try:
         for query in queries:

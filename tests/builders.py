@@ -54,11 +54,15 @@ def message(
     }
 
 
-def airline(code: str | None = "AA", name: str | None = "Alpha Air", country: str | None = "United States") -> dict:
+def airline(
+    code: str | None = "AA", name: str | None = "Alpha Air", country: str | None = "United States"
+) -> dict:
     return {"carrier_code": code, "airline": name, "country": country}
 
 
-def plane(tail: str | None, manufacturer: str | None = "ACME", model: str | None = "M1", **more: object) -> dict:
+def plane(
+    tail: str | None, manufacturer: str | None = "ACME", model: str | None = "M1", **more: object
+) -> dict:
     return {"tail_number": tail, "manufacturer": manufacturer, "model": model, **more}
 
 

@@ -21,8 +21,8 @@ DATES = [
     *("2007-03-25", "2007-10-28", "2008-02-29", "2008-11-27", "2008-12-04", "2010-06-01"),
 ]
 ODD_DATES = [
-    *("2007/01/03", "03-01-2007", "2007-1-3", "2007-02-30", "2007", "-", " 2007-01-01", "20071-01-01"),
-    *("2007-01-01 10:00:00", "2007-01-01\n", "2007\n", "٢٠٠٧-01-01", "+007-01-01"),
+    *("2007/01/03", "03-01-2007", "2007-1-3", "2007-02-30", "2007", "-", " 2007-01-01"),
+    *("20071-01-01", "2007-01-01 10:00:00", "2007-01-01\n", "2007\n", "٢٠٠٧-01-01", "+007-01-01"),
     *("1969-12-31", "1582-10-10", "0007-01-01", "9999-12-30", "2007-01-04", "2007-01-05"),
 ]
 ODD_CLOCKS = [
@@ -97,7 +97,8 @@ def _flight(chance: random.Random) -> dict:
 
 def _flight_line(chance: random.Random) -> str:
     row = _flight(chance)
-    row["flight_id"] = chance.choice([row["flight_id"], chance.randrange(900, 1100), "007", "x", "9" * 19])
+    unseen_id = chance.randrange(900, 1100)
+    row["flight_id"] = chance.choice([row["flight_id"], unseen_id, "007", "x", "9" * 19])
     row["distance"] = chance.choice([row["distance"], "12.5", " 1", "9" * 10])
     # An unreadable clock in the year of the mean delay report would rightly make it fail.
     unreadable = any(row[name] in UNREADABLE_CLOCKS for name in CLOCKS)
@@ -109,7 +110,8 @@ def _flight_line(chance: random.Random) -> str:
 
 
 def _message(chance: random.Random, update_id: int) -> dict:
-    kinds = ["departed", "arrived"] * 3 + ["filed", "cancelled", "corrected", "withdrawn", "Withdrawn"]
+    kinds = ["departed", "arrived"] * 3
+    kinds += ["filed", "cancelled", "corrected", "withdrawn", "Withdrawn"]
     values = _flight(chance)
     values["flight_id"] = 7 if chance.random() < 0.3 else chance.randrange(850, 950)
     hour = chance.randrange(800) / 4
@@ -134,6 +136,8 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
 
     header = ",".join(FLIGHTS.names)
     new_aircraft = [*AIRCRAFT[2:9], plane("N7", "ACME", "M9"), plane("N9"), plane("N9"), plane("")]
+    airline_lines = [csv_line("airlines", row) for row in AIRLINES]
+    aircraft_lines = [csv_line("aircraft", row) for row in new_aircraft]
     return {
         "flights": flights,
         "airlines": AIRLINES,
@@ -146,9 +150,9 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
             *file_lines(5, [header]),
             *file_lines(-8, lines[500:], first_line_no=3),
         ],
-        "airline_lines": file_lines(1, ["", *(csv_line("airlines", row) for row in AIRLINES), "GG,Short"]),
+        "airline_lines": file_lines(1, ["", *airline_lines, "GG,Short"]),
         "aircraft_lines": [
-            *file_lines(1, ["tail", *(csv_line("aircraft", row) for row in new_aircraft), "N10,,ACME,"]),
+            *file_lines(1, ["tail", *aircraft_lines, "N10,,ACME,"]),
             *file_lines(2, ["N8,,SKIPPED,,M1", "N10,,ACME,,"]),
         ],
     }

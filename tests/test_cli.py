@@ -19,6 +19,8 @@ def test_jobs_are_listed_and_run(spark, odd_tables, tmp_path, capsys):
     saved = f"{tmp_path}/saved"
     main(["run", "filter_year", "--tables", odd_tables, "--year", "2010", "--save", saved])
     assert {row.flight_date for row in spark.read.parquet(saved).collect()} == {"2010-06-01"}
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["run", "filter_year", "--tables", odd_tables, "--save", saved])
 
 
 @pytest.mark.parametrize(

@@ -79,8 +79,8 @@ def test_busiest_routes(spark, tables):
 
 def test_a_route_at_the_threshold_survives_a_flood_of_rare_ones(spark):
     flights = spark.range(100_000, numPartitions=9).selectExpr(
-        "CASE WHEN id % 500 = 0 THEN 'SPREAD' WHEN id <= 200 THEN 'EARLY' WHEN id <= 399 THEN 'SHORT'"
-        " ELSE string(id) END AS origin",
+        "CASE WHEN id % 500 = 0 THEN 'SPREAD' WHEN id <= 200 THEN 'EARLY'"
+        " WHEN id <= 399 THEN 'SHORT' ELSE string(id) END AS origin",
         "'HUB' AS destination",
         "'10:00:00' AS actual_departure",
     )

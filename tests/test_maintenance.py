@@ -45,7 +45,9 @@ def test_appending_twice_adds_nothing_twice(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("line_no")) == [(6,), (7,)]
 
 
-def test_merging_in_any_batches_and_twice_gives_the_same_table(spark, odd_tables, batches, tmp_path):
+def test_merging_in_any_batches_and_twice_gives_the_same_table(
+    spark, odd_tables, batches, tmp_path
+):
     table = flight_merge.merged_table(spark, str(tmp_path))
     flight_merge.store_archive(table, read_table(spark, odd_tables, "flights"))
     for batch in [*batches, batches[0]]:

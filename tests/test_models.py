@@ -25,6 +25,36 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def filed_in_bulk(spark, sample_tables):
+    """The sample flights, with half as many again that are all copies of one late flight."""
+    flights = read_table(spark, sample_tables, "flights")
+    [(flight_id,)] = query(
+        sample_tables,
+        "SELECT min(flight_id) FROM parsed_flights"
+        " WHERE year(flight_day) = 2007 AND month(flight_day) = 12 AND arrival_delay >= 900"
+        " AND origin = (SELECT mode(origin) FROM flights)",
+    )
+    copies = F.explode(F.array_repeat(F.lit(0), flights.count() // 2))
+    repeated = flights.where(F.col("flight_id") == flight_id).distinct().withColumn("copy", copies)
+    return flights.union(repeated.drop("copy"))
+
+
+def test_a_bulk_filing_does_not_mislead_the_late_arrival_model(filed_in_bulk):
+    examples = late_arrivals.labelled(filed_in_bulk)
+    model = late_arrivals.train(examples.where("year(flight_day) < 2008"))
+    scores = late_arrivals.score(examples.where("year(flight_day) >= 2008"), model)
+    quality = late_arrivals.quality(scores).first()
+    assert quality.roc_area >= 0.6
+    assert quality.mean_probability == pytest.approx(quality.late_share, abs=0.02)
+
+
+def test_a_bulk_filing_does_not_mislead_the_forecast(filed_in_bulk):
+    forecasts = forecast.forecast_departures(filed_in_bulk, forecast.DEFAULT_START)
+    errors = dict(forecast.forecast_errors(forecasts).select("method", "squared_error").collect())
+    assert errors["forecast"] <= 0.8 * errors["baseline"]
+
+
 def test_regression_recovers_a_known_law_and_skips_fits_that_are_not_unique(spark):
     def fleet(code, distance_of, size=40):
         return [
@@ -54,7 +84,7 @@ def test_delay_effects_solve_the_normal_equations(spark, tables):
         "SELECT carrier_code, origin, departure_delay FROM parsed_flights"
         " WHERE carrier_code <> '' AND origin <> '' AND departure_delay IS NOT NULL",
     )
-    sizes = Counter(key for code, origin, _ in used for key in (("carrier", code), ("airport", origin)))
+    sizes = Counter(key for row in used for key in zip(("carrier", "airport"), row))
     index = {key: i for i, key in enumerate(sorted(sizes))}
     mean = np.mean([delay for *_, delay in used])
     matrix, target = 100 * np.eye(len(index)), np.zeros(len(index))
@@ -97,7 +127,8 @@ def test_scores_ignore_what_happened_to_the_scored_flights(spark, tmp_path, past
     def probabilities(name, actual_arrival):
         later = {"flight_date": "2008-05-01", "actual_arrival": actual_arrival}
         flights = [flight(0)] * past + [flight(1, **later), flight(2, **later, origin=None)]
-        scores = late_arrivals.late_arrival_model(spark, write_tables(tmp_path / name, flights=flights))
+        folder = write_tables(tmp_path / name, flights=flights)
+        scores = late_arrivals.late_arrival_model(spark, folder)
         return rows_of(scores.drop("late"))
 
     punctual = probabilities("punctual", "12:00:00")
@@ -110,8 +141,8 @@ def test_clusters_are_stable_and_repeatable(spark, cramped, tables, tmp_path):
     found = members.toPandas().sort_values("origin")
     bands = query(
         tables,
-        "SELECT origin, (scheduled_departure_s % 86400 + 86400) % 86400 // 10800 FROM parsed_flights"
-        " WHERE origin <> '' AND scheduled_departure_s IS NOT NULL"
+        "SELECT origin, (scheduled_departure_s % 86400 + 86400) % 86400 // 10800"
+        " FROM parsed_flights WHERE origin <> '' AND scheduled_departure_s IS NOT NULL"
         " QUALIFY count(*) OVER (PARTITION BY origin) >= 20",
     )
     counts = pd.crosstab(*map(np.array, zip(*bands))).reindex(columns=range(8), fill_value=0)
@@ -161,10 +192,12 @@ def test_the_forecast_covers_every_known_airport_and_day(spark, tables):
 
 def test_the_forecast_beats_last_week_without_seeing_the_future(spark, sample_tables, tmp_path):
     found = forecast.airport_departure_forecast(spark, sample_tables, output=str(tmp_path))
-    errors = dict(spark.read.parquet(f"{tmp_path}/errors").select("method", "squared_error").collect())
+    reported = spark.read.parquet(f"{tmp_path}/errors")
+    errors = dict(reported.select("method", "squared_error").collect())
     rows = found.collect()
     for method in ("forecast", "baseline"):
-        assert errors[method] == pytest.approx(sum((row[method] - row.departures) ** 2 for row in rows))
+        squared_error = sum((row[method] - row.departures) ** 2 for row in rows)
+        assert errors[method] == pytest.approx(squared_error)
     assert errors["forecast"] <= 0.8 * errors["baseline"]
 
     past = read_table(spark, sample_tables, "flights").where("flight_date < '2008-12'")
@@ -200,14 +233,16 @@ def test_every_flown_tail_gets_the_manufacturer_of_some_other_tail(cramped, odd_
         " FROM flights f WHERE tail_number <> '' GROUP BY 1 ORDER BY 1",
     )
     for tail, _, _, predicted in found:
-        assert predicted in {registered for other, _, registered, _ in found if other != tail} - {None}
+        others = {registered for other, _, registered, _ in found if other != tail}
+        assert predicted in others - {None}
 
 
 def test_an_aircraft_has_no_vote_on_itself(spark):
     flights = frame(spark, "flights", [flight(tail_number=f"N{n}") for n in range(3)])
 
     def predicted(*makers):
-        register = frame(spark, "aircraft", [plane(f"N{n}", maker) for n, maker in enumerate(makers)])
+        planes = [plane(f"N{n}", maker) for n, maker in enumerate(makers)]
+        register = frame(spark, "aircraft", planes)
         return [row[3] for row in rows_of(predict_manufacturers(flights, register))]
 
     assert predicted("ZED", "ZED", "ABE")[0] == predicted("ABE", "ZED", "ABE")[0] == "ABE"

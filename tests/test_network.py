@@ -77,7 +77,8 @@ def test_fewest_legs_and_fewest_miles_take_different_paths(spark):
         *along(["A29", "END", "FAR"], distance=2_000_000_000),
         *along(["OUT", "A00"]),
     ]
-    found = {row.airport: row[1:] for row in shortest_routes(frame(spark, "flights", flights)).collect()}
+    routes = shortest_routes(frame(spark, "flights", flights))
+    found = {row.airport: row[1:] for row in routes.collect()}
     assert found == {
         **{airport: (number, number) for number, airport in enumerate(chain)},
         **{"A28": (1, 28), "A29": (2, 29), "END": (3, 2_000_000_029), "FAR": (4, 4_000_000_029)},

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import intervals, joins, sequences
 from skyledger.operators.iteration import passes
+from skyledger.operators.partitioning import grouped_for_writing
 from skyledger.operators.quantiles import with_percentiles
 from skyledger.operators.ranking import number_rows
 from skyledger.operators.spelling import correct_slips
@@ -53,6 +54,18 @@ def test_outer_joins_on_the_lookup_side_are_refused(spark):
         joins.join_lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
+def test_rows_are_shuffled_for_writing_only_if_they_are_out_of_order(cramped):
+    rows = cramped.range(3200, numPartitions=32)
+    assert grouped_for_writing(rows, F.expr("id div 150")) is rows
+
+    folder = F.expr("if(id % 3 = 0, -1, id % 20)")
+    grouped = grouped_for_writing(rows, folder)
+    files = grouped.groupBy(folder.alias("folder"), F.spark_partition_id()).count().collect()
+    per_folder = Counter(file.folder for file in files)
+    assert per_folder.pop(-1) > 1 and set(per_folder.values()) == {1}
+    assert rows_of(grouped) == rows_of(rows)
+
+
 def test_rows_are_numbered_across_slices(cramped, chance):
     values = [(chance.choice([*KEYS, None]), n) for n in chance.sample(range(10_000), 600)]
     rows = cramped.createDataFrame(values, "key string, n int")
@@ -68,7 +81,8 @@ def test_rows_are_numbered_across_slices(cramped, chance):
 
 
 def test_percentiles_are_actual_values_at_exact_places(spark, chance):
-    samples = {size: sorted(chance.choices(range(-20, 20), k=size)) for size in (1, 2, 10, 100, 101)}
+    sizes = (1, 2, 10, 100, 101)
+    samples = {size: sorted(chance.choices(range(-20, 20), k=size)) for size in sizes}
     counted = [(size, *item) for size in samples for item in Counter(samples[size]).items()]
     histogram = spark.createDataFrame(counted, "size int, value int, n long")
     found = with_percentiles(histogram, ["size"], "value", "n", {"p50": 50, "p99": 99})
@@ -160,7 +174,8 @@ def test_slips_give_way_only_to_much_more_common_names(spark):
         **{"SUEDWIND": 10, "SUEDWAND": 8, "ATR": 50, "ATP": 1},
     }
     names = [(name, count, name.title()) for name, count in uses.items()]
-    corrected = correct_slips(spark.createDataFrame(names, "name string, uses long, label string"), 3)
+    rows = spark.createDataFrame(names, "name string, uses long, label string")
+    corrected = correct_slips(rows, 3)
     assert dict(corrected.collect()) == {
         name: "Nordwind" if name.startswith("N") else name.title() for name in uses
     }

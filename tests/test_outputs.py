@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.sampling import number_copies, stratified_sample
@@ -39,13 +38,15 @@ def test_a_load_replaces_the_earlier_one(spark, odd_tables, tmp_path):
 def test_rejected_lines_are_separated_by_scan(spark, odd_tables, tmp_path):
     rejected_lines(spark, odd_tables, str(tmp_path))
     scans = {"top_airports", "average_delay", "popular_aircraft", "airlines", "aircraft"}
-    assert {part.name for part in tmp_path.glob("quarantine/scan=*")} == {f"scan={s}" for s in scans}
+    folders = {part.name for part in tmp_path.glob("quarantine/scan=*")}
+    assert folders == {f"scan={scan}" for scan in scans}
 
 
 def test_every_flight_is_either_timed_or_quarantined(spark, odd_tables, tmp_path):
     timed = timed_flights(spark, odd_tables, str(tmp_path)).select("flight_id")
     untimed = spark.read.parquet(f"{tmp_path}/quarantine").select("flight_id")
-    assert rows_of(timed.union(untimed)) == sorted(query(odd_tables, "SELECT flight_id FROM flights"))
+    everything = query(odd_tables, "SELECT flight_id FROM flights")
+    assert rows_of(timed.union(untimed)) == sorted(everything)
 
 
 def test_reloading_a_month_replaces_only_that_month(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_reloading_a_month_replaces_only_that_month(spark, tmp_path):
         return sorted(row.flight_id for row in stored.select("flight_id").collect())
 
     days = ["2007-01-01", "2007-01-31", "2007-02-01", "2008-01-01"]
-    assert load(*[flight(number, flight_date=day) for number, day in enumerate(days)]) == [0, 1, 2, 3]
+    assert load(*[flight(n, flight_date=day) for n, day in enumerate(days)]) == [0, 1, 2, 3]
     assert load(flight(9, flight_date="2007-01-15")) == [2, 3, 9]
 
 
@@ -104,7 +105,8 @@ def test_values_that_csv_cannot_hold_are_quarantined(spark, tmp_path):
 
 
 def test_a_sample_depends_on_the_seed_alone_and_is_unbiased(spark, sample_tables):
-    flights = read_table(spark, sample_tables, "flights").select("flight_id", "carrier_code", "origin")
+    columns = ["flight_id", "carrier_code", "origin"]
+    flights = read_table(spark, sample_tables, "flights").select(columns)
 
     def draw(rows, seed):
         return rows_of(stratified_sample(rows, F.col("carrier_code"), 10, seed))

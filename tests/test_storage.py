@@ -60,7 +60,8 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path
 def test_upserts_and_deletes_hold_across_compactions(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], compact_after=2)
     expected = {}
-    for version, change in enumerate([{"a": 1, "b": 1}, {"a": None}, {"b": None, "c": 3}, {"a": 4}, {}]):
+    changes = [{"a": 1, "b": 1}, {"a": None}, {"b": None, "c": 3}, {"a": 4}, {}]
+    for version, change in enumerate(changes):
         rows = spark.createDataFrame(list(change.items()), "key string, value int")
         table.upsert(rows, version, delete_when="value IS NULL")
         expected = {key: value for key, value in {**expected, **change}.items() if value}

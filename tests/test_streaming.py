@@ -55,9 +55,10 @@ def crash_around(request, monkeypatch):
                 write(*arguments)
             raise InterruptedError("simulated crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        with monkeypatch.context() as patch:
             patch.setattr(table_type, method, crash)
-            action()
+            with pytest.raises(StreamingQueryException, match="simulated"):
+                action()
 
     return run
 
@@ -173,7 +174,8 @@ def test_a_delayed_message_joins_two_sessions(session, folder, deliver):
 
     def sessions(**options):
         found = aircraft_sessions.read_sessions(aircraft, folder, **options)
-        return rows_of(found.selectExpr(hours("first_at"), hours("last_at"), "messages", "departures"))
+        ends = hours("first_at"), hours("last_at")
+        return rows_of(found.selectExpr(*ends, "messages", "departures"))
 
     send(message(1, 1, "departed", 0), message(2, 2, "departed", 12))
     assert sessions() == [(0, 0, 1, 1), (12, 12, 1, 1)]
