@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import DAY, HOUR, period_index
+from skyledger.operators.joins import pairing_join
 from skyledger.workspace import checkpoint
 
 
@@ -70,10 +71,10 @@ def overlapping_periods(periods: DataFrame, key: str, bucket: int = HOUR) -> Dat
     suspects = checkpoint(_touching_another(periods, key))
     first = period_index(F.col("start"), bucket)
     last = period_index(F.col("end") - 1, bucket)
-    running = suspects.withColumn("bucket", F.explode(F.sequence(first, last))).alias("a")
-    starting = suspects.withColumn("bucket", first).alias("b")
+    running = suspects.withColumn("bucket", F.explode(F.sequence(first, last)))
+    starting = suspects.withColumn("bucket", first)
     return (
-        running.join(starting, [key, "bucket"])
+        pairing_join(running, starting, [key, "bucket"], by="id")
         .where("a.id <> b.id AND (a.start, a.id) < (b.start, b.id) AND b.start < a.end")
         .selectExpr(
             key,

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.workspace import checkpoint
+from skyledger.workspace import checkpoint_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -51,31 +51,34 @@ class HotKeys:
 
     keys: Sequence[str]
     lanes: DataFrame
+    total_lanes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows per key, reading nothing but the key columns."""
-        needed = f"int(least(ceil(count(*) / {rows_per_task(rows.sparkSession)}), {MAX_LANES}))"
-        lanes = (
+    def of(cls, rows: DataFrame, keys: Sequence[str], load: str = "count(*)") -> HotKeys:
+        """Weigh each key by the aggregate ``load``, reading nothing but the key columns."""
+        needed = f"int(least(ceil({load} / {rows_per_task(rows.sparkSession)}), {MAX_LANES}))"
+        lanes, measured = checkpoint_and_measure(
             rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
             .agg(F.expr(needed).alias("_lanes"))
             .where("_lanes > 1")
             .orderBy(F.desc("_lanes"), "_key_hash")
-            .limit(MAX_HOT_KEYS)
+            .limit(MAX_HOT_KEYS),
+            total="coalesce(sum(_lanes), 0)",
         )
-        return cls(keys, checkpoint(lanes))
+        return cls(keys, lanes, measured["total"])
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that tells whether a row's key is heavy."""
         return self._with_lanes(rows).withColumn(name, F.isnotnull("_lanes")).drop("_lanes")
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one lane of its key.
+    def scatter(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Put each row in one lane of its key, by a hash of the column ``by``.
 
-        The lane follows from the input partition, which a retried task sees again and which,
-        unlike a hash of the row, also separates identical copies.
+        By default the lane follows from the input partition, which a retried task sees again and
+        which, unlike a hash, also separates identical copies.
         """
-        lane = F.expr("spark_partition_id() % coalesce(_lanes, 1)")
+        lot = F.spark_partition_id() if by is None else F.hash(by)
+        lane = F.pmod(lot, F.coalesce("_lanes", F.lit(1)))
         return self._with_lanes(rows).withColumn(LANE, lane).drop("_lanes")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -96,13 +99,30 @@ def salted_join(
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, LANE], how).drop(LANE)
 
 
+def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Inner join, of ``a`` and ``b``, for results that hold pairs of a key's rows.
+
+    The load is then the output, which Spark cannot foresee from the size of the input. A key
+    whose pairs would overload one task is split by a column that tells its ``right`` rows apart.
+    """
+    hot = HotKeys.of(left, keys, load="pow(count(*), 2)")
+    if hot.total_lanes:
+        keys = [*keys, LANE]
+        configured = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(configured, min(hot.total_lanes, MAX_LANES))
+        left = hot.replicate(left).repartition(tasks, *keys)
+        right = hot.scatter(right, by).repartition(tasks, *keys)
+    return left.alias("a").join(right.alias("b"), list(keys))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Equi-join that broadcasts ``lookup`` if it is small enough and salts the join otherwise.
 
     Null keys never match and repeated keys multiply, as in any join. Only the join types that
-    are decided row by row on the left can be salted, so only those are accepted.
+    are decided row by row on the left can be salted, so only those are accepted. Measuring takes
+    a pass over ``lookup`` and salting one over ``rows``, so checkpoint what is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")

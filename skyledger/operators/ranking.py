@@ -62,8 +62,10 @@ def number_rows(
     sliced = ordered_slices(rows, [*within, *order]).withColumns(
         {"_row_id": F.monotonically_increasing_id(), "_run": F.struct(SLICE, *within)}
     )
-    if not within and sliced.rdd.getNumPartitions() == 1:
-        return sliced.select(*rows.columns, F.expr("int(_row_id + 1)").alias(name))
+    if sliced.rdd.getNumPartitions() == 1:
+        in_group = F.row_number().over(Window.partitionBy(*within).orderBy("_row_id"))
+        number = in_group if within else F.expr("int(_row_id + 1)")
+        return sliced.select(*rows.columns, number.alias(name))
 
     up_to_here = Window.partitionBy(*[f"_run.{key}" for key in within]).orderBy(f"_run.{SLICE}")
     shifts = (

@@ -17,7 +17,7 @@ from skyledger.plans.reports.aircraft import flights_per_tail, most_flown_first
 from skyledger.sinks.tables import write_table
 from skyledger.sources.schemas import DEPARTURE_CLOCKS
 from skyledger.sources.tables import read_tables
-from skyledger.workspace import new_folder
+from skyledger.workspace import checkpoint, new_folder
 
 PLAUSIBLE_YEAR = r"^[1-9][0-9]{3}\z"
 
@@ -44,7 +44,8 @@ def type_ranking(
 ) -> DataFrame:
     """Every type of each airline, with its flights, aircraft, share of flights and place."""
     names = count_entries(registers.airline_names(airlines, country))
-    per_tail = join_lookup(flights_per_tail(flights), names, ["carrier_code"]).selectExpr(
+    counted = checkpoint(flights_per_tail(flights))
+    per_tail = join_lookup(counted, names, ["carrier_code"]).selectExpr(
         "airline", "tail_number", "flights * entries AS flights"
     )
     per_type = (

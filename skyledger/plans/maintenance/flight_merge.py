@@ -40,6 +40,7 @@ def apply_updates(table: UpsertTable, updates: DataFrame) -> None:
     mentioned = updates.select("flight_id").distinct()
     rivals = applied.join(mentioned, "flight_id", "left_semi")
     table.upsert(latest_messages(rivals.union(updates.select(*rivals.columns))))
+    table.compact_if_large()
 
 
 def current_flights(table: UpsertTable) -> DataFrame:

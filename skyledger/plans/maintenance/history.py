@@ -48,6 +48,7 @@ def update_history(messages: DataFrame, folder: str) -> DataFrame:
         touched = log.read_versions(*range(included + 1, entry + 1)).select("flight_id").distinct()
         logged = join_lookup(log.read(), touched, ["flight_id"], "left_semi")
         history.upsert(record_versions(logged), entry)
+        history.compact_if_large()
     return history.read()
 
 

@@ -23,11 +23,14 @@ def fit_arrival_delay(flights: DataFrame, min_flights: int = 30) -> DataFrame:
     moments = [f"avg({name}) AS mean_{name}" for name in "xyz"] + [
         f"covar_pop({a}, {b}) AS {a}{b}" for a, b in ("xx", "xz", "zz", "xy", "zy", "yy")
     ]
+    # Rounding can leave a constant with a tiny variance, so constants are told by their range.
+    varies = F.expr("min(x) < max(x) AND min(z) < max(z) AS varies")
     return (
         with_readable_clocks(non_empty(flights, "carrier_code").where("distance > 0"))
         .withColumns({"x": departure_delay(), "y": arrival_delay(), "z": F.col("distance")})
         .groupBy("carrier_code")
-        .agg(F.count("*").alias("flights"), *map(F.expr, moments))
+        .agg(F.count("*").alias("flights"), varies, *map(F.expr, moments))
+        .where("varies")
         .withColumn("determinant", F.expr("xx * zz - xz * xz"))
         .where(f"flights >= {min_flights} AND determinant > {COLLINEARITY_TOLERANCE} * xx * zz")
         .selectExpr(

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.clocks import MINUTE
 from skyledger.functions.timing import due_in, due_off
 from skyledger.operators.filters import departed, on_a_route
-from skyledger.operators.graphs import Graph, open_graph, own
+from skyledger.operators.graphs import Graph, open_graph
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
+from skyledger.operators.paths import shortest_paths
 from skyledger.session import in_session
 from skyledger.sources.schemas import SCHEDULED_CLOCKS
 from skyledger.sources.tables import read_table
 from skyledger.workspace import checkpoint_and_measure
 
-STEPS_PER_PASS = 6
-
 
 def _hub(graph: Graph) -> Column:
     """The airport whose edges hold the most ``flights``, the smallest if tied; null if none."""
@@ -28,8 +27,7 @@ def _hub(graph: Graph) -> Column:
 def shortest_routes(flights: DataFrame) -> DataFrame:
     """The fewest ``legs`` and the fewest ``miles`` to every airport that the hub reaches.
 
-    The two minima may belong to different paths. Both are relaxed together (Bellman-Ford) until
-    a step improves neither anywhere.
+    A route is as long as the smallest distance filed for it.
     """
     routes = (
         departed(on_a_route(flights))
@@ -45,20 +43,8 @@ def shortest_routes(flights: DataFrame) -> DataFrame:
         ) AS (node, target, hop, length, flights)"""
     )
     with open_graph(with_loops.distinct()) as graph:
-        hub_loop = graph.edges.where(F.col("node") == _hub(graph)).where("hop = 0")
-        reached = hub_loop.selectExpr("node", "0 AS legs", "0L AS miles")
-        improving = True
-        while improving:
-            for _ in range(STEPS_PER_PASS):
-                reached = graph.gather(
-                    reached, legs="min(legs + hop)", miles="min(miles + length)", was=own("miles")
-                )
-            # An airport has its fewest legs from the step that first reaches it.
-            reached, measured = checkpoint_and_measure(
-                reached, improved="count_if(miles IS DISTINCT FROM was)"
-            )
-            improving = measured["improved"] > 0
-    return in_session(reached.selectExpr("node AS airport", "legs", "miles"), flights.sparkSession)
+        reached = shortest_paths(graph, _hub(graph))
+    return in_session(reached.toDF("airport", "legs", "miles"), flights.sparkSession)
 
 
 def earliest_arrivals(flights: DataFrame, layover_s: int = 45 * MINUTE) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.timing import arrival_delay
 from skyledger.operators.filters import departed, non_empty, on_a_route
+from skyledger.operators.joins import join_lookup, pairing_join
 from skyledger.operators.parsing import with_readable_clocks
-from skyledger.operators.ranking import count_by
 from skyledger.sources.schemas import ARRIVAL_CLOCKS
 from skyledger.sources.tables import read_table
+from skyledger.workspace import checkpoint
 
 
 def delay_against_rivals(flights: DataFrame) -> DataFrame:
@@ -32,33 +33,42 @@ def delay_against_rivals(flights: DataFrame) -> DataFrame:
     )
 
 
+def _line_ups(flights: DataFrame) -> DataFrame:
+    """``(route, carrier_code, routes)``, with one route standing for all with the same carriers.
+
+    Sets of carriers are compared by a 128-bit checksum, so none is ever gathered in one place.
+    """
+    ends = F.struct(
+        F.least("origin", "destination").alias("one_end"),
+        F.greatest("origin", "destination").alias("other_end"),
+    )
+    flown = departed(on_a_route(non_empty(flights, "carrier_code")))
+    served = checkpoint(flown.select(ends.alias("route"), "carrier_code").distinct())
+    checksum = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "carrier_code")) for half in (0, 1)])
+    standing_in = (
+        served.groupBy("route")
+        .agg(checksum.alias("line_up"))
+        .groupBy("line_up")
+        .agg(F.min("route").alias("route"), F.count("*").alias("routes"))
+    )
+    return checkpoint(served.join(standing_in, "route").drop("line_up"))
+
+
 def network_overlap(flights: DataFrame) -> DataFrame:
     """The Jaccard similarity of the undirected route sets of every two carriers that share one.
 
-    Routes are first grouped by their line-up, the set of carriers on them, and each distinct
-    line-up is expanded once for all its routes. A line-up holds one code per carrier, and any
-    two of them make a row of the result, so it is far smaller than what the job must return.
+    Carriers are paired once per distinct line-up, not once per route, and every pair that is
+    formed is a row of the result.
     """
-    ends = [F.least("origin", "destination"), F.greatest("origin", "destination")]
-    line_ups = (
-        departed(on_a_route(non_empty(flights, "carrier_code")))
-        .select("carrier_code", ends[0].alias("one_end"), ends[1].alias("other_end"))
-        .distinct()
-        .groupBy("one_end", "other_end")
-        .agg(F.sort_array(F.collect_list("carrier_code")).alias("carriers"))
-    )
-    # A carrier shares all its routes with itself, which gives the size of its network.
-    own_routes = F.expr("max(if(carrier_a = carrier_b, shared_routes, NULL))")
+    members = _line_ups(flights)
+    sizes = members.groupBy("carrier_code").agg(F.sum("routes").alias("network"))
+    sized = join_lookup(members, sizes, ["carrier_code"])
     return (
-        count_by(line_ups, ["carriers"], "routes")
-        .selectExpr("*", "posexplode(carriers) AS (nth, carrier_a)")
-        .selectExpr("*", "explode(slice(carriers, nth + 1, size(carriers))) AS carrier_b")
-        .groupBy("carrier_a", "carrier_b")
-        .agg(F.sum("routes").alias("shared_routes"))
-        .withColumn("routes_a", own_routes.over(Window.partitionBy("carrier_a")))
-        .withColumn("routes_b", own_routes.over(Window.partitionBy("carrier_b")))
-        .where("carrier_a < carrier_b")
-        .select("carrier_a", "carrier_b", "routes_a", "routes_b", "shared_routes")
+        pairing_join(sized, sized, ["route"], by="carrier_code")
+        .where("a.carrier_code < b.carrier_code")
+        .groupBy("a.carrier_code", "b.carrier_code", "a.network", "b.network")
+        .agg(F.sum("a.routes"))
+        .toDF("carrier_a", "carrier_b", "routes_a", "routes_b", "shared_routes")
         .withColumn("overlap", F.expr("shared_routes / (routes_a + routes_b - shared_routes)"))
     )
 

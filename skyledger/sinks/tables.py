@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.joins import join_lookup
-from skyledger.sources.filesystem import MARK_SUCCESS, finished_subfolders, is_finished
+from skyledger.operators.joins import fits_broadcast, join_lookup
+from skyledger.sources.filesystem import MARK_SUCCESS, is_finished, names_in
 
 
 def write_table(
@@ -43,14 +43,13 @@ class _VersionedFolder:
         self.path = path
         self._schema = schema
 
-    def versions(self) -> list[int]:
+    def versions(self, after: int = -1) -> list[int]:
         """The numbers of the finished writes, in ascending order."""
-        names = finished_subfolders(self.spark, self.path)
-        return sorted(int(name) for name in names if name.isdigit())
+        return [number for number in self._started() if number > after and self._finished(number)]
 
     def latest_version(self) -> int:
         """The number of the last finished write, or -1 if there is none."""
-        return max(self.versions(), default=-1)
+        return next(filter(self._finished, reversed(self._started())), -1)
 
     def read_versions(self, *versions: int) -> DataFrame:
         """The rows of the given writes."""
@@ -62,11 +61,17 @@ class _VersionedFolder:
     def _write(self, rows: DataFrame, version: int | None) -> int:
         if version is None:
             version = self.latest_version() + 1
-        if not is_finished(self.spark, self._folder(version)):
+        if not self._finished(version):
             rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(version))
             self._schema = rows.schema
         return version
 
+    def _started(self) -> list[int]:
+        return sorted(int(name) for name in names_in(self.spark, self.path) if name.isdigit())
+
+    def _finished(self, version: int) -> bool:
+        return is_finished(self.spark, self._folder(version))
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version:010d}"
 
@@ -80,7 +85,8 @@ class SnapshotTable(_VersionedFolder):
 
     def read(self) -> DataFrame:
         """The newest finished version."""
-        return self.read_versions(*self.versions()[-1:])
+        latest = self.latest_version()
+        return self.read_versions(latest) if latest >= 0 else self.read_versions()
 
 
 class AppendTable(_VersionedFolder):
@@ -133,6 +139,12 @@ class UpsertTable:
         """Fold all changes into a new snapshot, which any Parquet reader can use as it is."""
         self._snapshots.publish(self.read(), self.latest_version())
 
+    def compact_if_large(self) -> None:
+        """Compact once the changed keys cannot be broadcast, so that no read has to shuffle."""
+        pending = self._pending()
+        if pending and not fits_broadcast(self._changes.read_versions(*pending).select(self._key)):
+            self.compact()
+
     def read(self) -> DataFrame:
         """The current rows of every key."""
         pending = self._pending()
@@ -151,5 +163,4 @@ class UpsertTable:
         return changed.unionByName(kept)
 
     def _pending(self) -> list[int]:
-        folded = self._snapshots.latest_version()
-        return [version for version in self._changes.versions() if version > folded]
+        return self._changes.versions(after=self._snapshots.latest_version())

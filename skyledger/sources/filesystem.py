@@ -29,10 +29,12 @@ def mark_finished(spark: SparkSession, folder: str, marker: str) -> None:
     filesystem.create(located).close()
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders that have been written to their end."""
-    filesystem, pattern = locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or ()]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and subfolders in a folder; none if it does not exist."""
+    filesystem, located = locate(spark, folder)
+    if not filesystem.exists(located):
+        return []
+    return [found.getPath().getName() for found in filesystem.listStatus(located)]
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -37,12 +37,15 @@ def _kind(arrow_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """Dates and timestamps become numbers, since some lie beyond the year 9999."""
+    if pa.types.is_temporal(column.type):
+        column = column.cast(pa.int32() if pa.types.is_date32(column.type) else pa.int64())
+    return column.to_pylist()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows in a fixed order, with timestamps as numbers since some lie beyond the year 9999."""
-    columns = [
-        (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
-    ]
+    columns = map(_values, table.columns)
     exact = [i for i, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
     return sorted(zip(*columns), key=lambda row: [(row[i] is None, row[i]) for i in exact])
 

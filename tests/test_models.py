@@ -78,6 +78,15 @@ def test_regression_recovers_a_known_law_and_skips_fits_that_are_not_unique(spar
     assert fit[2:] == pytest.approx((300, 2, -0.6, 0), abs=1e-4)
 
 
+def test_rounding_between_tasks_does_not_make_a_constant_input_vary(spark):
+    flights = [
+        flight(carrier_code=f"C{distance}", distance=distance, actual_departure=clock(600 + n))
+        for distance in range(1, 40)
+        for n in range(147)
+    ]
+    assert fit_arrival_delay(frame(spark, "flights", flights).repartition(3)).collect() == []
+
+
 def test_delay_effects_solve_the_normal_equations(spark, tables):
     used = query(
         tables,

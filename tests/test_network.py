@@ -1,11 +1,14 @@
 """Graph jobs on the shapes that iterations find hard: long chains, one-way loops, dead ends."""
 
+import heapq
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from skyledger.operators import paths
 from skyledger.plans.network.components import network_pieces
 from skyledger.plans.network.importance import airport_pagerank
 from skyledger.plans.network.journeys import earliest_arrivals, shortest_routes
@@ -85,6 +88,37 @@ def test_fewest_legs_and_fewest_miles_take_different_paths(spark):
     }
 
 
+def test_long_chains_and_rings_are_crossed_exactly_and_in_few_passes(spark, monkeypatch):
+    chance = random.Random(4)
+    chain, ring = [f"C{n}" for n in range(500)], [f"R{n}" for n in range(301)]
+    routes = [
+        *[("HUB", airport) for airport in ("C0", "C2", "C70", "X", "Y")],
+        *pairwise(chain),
+        *pairwise(reversed(chain)),
+        *pairwise([chain[-1], *ring, ring[0]]),
+    ]
+    miles = {route: chance.randint(1, 50) for route in routes} | {("C200", "C300"): 9000}
+    legs = dict.fromkeys(miles, 1)
+
+    def least(costs):
+        best, queue = {}, [(0, "HUB")]
+        while queue:
+            total, airport = heapq.heappop(queue)
+            if airport not in best:
+                best[airport] = total
+                queue += [(total + cost, b) for (a, b), cost in costs.items() if a == airport]
+                heapq.heapify(queue)
+        return best
+
+    relax = Mock(wraps=paths._relax)
+    monkeypatch.setattr(paths, "_relax", relax)
+    flights = [flight(origin=a, destination=b, distance=cost) for (a, b), cost in miles.items()]
+    found = shortest_routes(frame(spark, "flights", flights)).collect()
+    assert {row.airport: row.legs for row in found} == least(legs)
+    assert {row.airport: row.miles for row in found} == least(miles)
+    assert relax.call_count <= 12
+
+
 def test_a_journey_needs_its_layovers_and_stays_within_one_timetable(spark):
     def leg(origin, destination, leaves, lands, **changes):
         times = {"scheduled_departure": clock(leaves), "scheduled_arrival": clock(lands)}

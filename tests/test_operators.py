@@ -42,6 +42,15 @@ def test_identical_copies_of_a_hot_key_are_spread_over_tasks(cramped):
     assert max(row["count"] for row in per_task) <= 1500
 
 
+def test_the_pairs_of_a_hot_key_are_formed_by_many_tasks(spark):
+    session = tuned_session(spark, {joins.ROWS_PER_TASK_SETTING: 500})
+    rows = session.range(300, numPartitions=1).selectExpr("if(id < 100, 0, id) AS key", "id")
+    pairs = joins.pairing_join(rows, rows, ["key"], by="id")
+    per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) <= 3000
+    assert rows_of(pairs.select("key", "a.id", "b.id")) == rows_of(rows.join(rows, "key"))
+
+
 def test_broadcasting_depends_on_uncompressed_bytes(spark):
     limited = tuned_session(spark, {joins.BROADCAST_BYTES_SETTING: 100_000})
     assert joins.fits_broadcast(limited.range(100).selectExpr("repeat('x', 10) AS text"))

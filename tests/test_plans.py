@@ -5,12 +5,23 @@ import re
 import pytest
 
 from skyledger.jobs import all_jobs
+from skyledger.session import tuned_session
 
 JOBS = all_jobs()
 
 
 @pytest.fixture
-def plan_of(sample_tables, capsys):
+def plan_of(spark, sample_tables, capsys, monkeypatch):
+    """The plans of everything that a job checkpoints, followed by the plan of its result."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def explain_and_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
+
     def explain(session, name):
         JOBS[name](session, sample_tables).explain("formatted")
         return capsys.readouterr().out
@@ -29,6 +40,11 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(cramped, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(cramped, "format_list"))
 
 
+def test_the_suite_reads_the_flight_files_once_for_all_reports(spark, plan_of):
+    session = tuned_session(spark, {"spark.sql.maxMetadataStringLength": 1000})
+    assert plan_of(session, "report_suite").count("_flights_full.csv") == 1
+
+
 def test_each_clock_is_parsed_once(spark, plan_of):
     plan = plan_of(spark, "midnight_corrected_delay")
     assert plan.count("regexp_extract(actual_arrival") == 3
@@ -55,6 +71,12 @@ def test_a_register_is_broadcast_only_while_it_is_small(spark, cramped, plan_of,
         "delay_by_aircraft_age",
         "carrier_route_overlap",
         "unmatched_keys",
+        "aircraft_type_ranking",
+        "airport_ranking_by_year",
+        "airport_departure_forecast",
+        "route_changes",
+        "carrier_peak_traffic",
+        "schedule_padding",
     ],
 )
 def test_flights_are_read_once_and_aggregated_before_any_shuffle(cramped, plan_of, name):

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from skyledger import workspace
+from skyledger.operators.joins import BROADCAST_BYTES_SETTING
 from skyledger.session import run_together, temporary_settings, tuned_session
 from skyledger.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from tests.builders import rows_of
@@ -69,6 +70,17 @@ def test_upserts_and_deletes_hold_across_compactions(spark, tmp_path):
     assert SnapshotTable(spark, f"{tmp_path}/snapshots").versions() == [1, 3]
 
 
+def test_changes_are_folded_in_once_they_outgrow_a_broadcast(spark, tmp_path):
+    session = tuned_session(spark, {BROADCAST_BYTES_SETTING: 1000})
+    table = UpsertTable(session, str(tmp_path), ["id"])
+    table.create(session.range(500).selectExpr("id", "0 AS size"))
+    for size in (10, 100):
+        table.upsert(session.range(size).selectExpr("id", f"{size} AS size"))
+        table.compact_if_large()
+    assert SnapshotTable(spark, f"{tmp_path}/snapshots").versions() == [0, 2]
+    assert rows_of(table.read().groupBy("size").count()) == [(0, 400), (100, 100)]
+
+
 def test_a_scratch_folder_is_in_the_configured_place_and_alone_is_removed(spark, tmp_path):
     session = Mock(wraps=spark, conf=Mock(get=Mock(return_value=str(tmp_path))))
     session.configure_mock(sparkContext=spark.sparkContext, _jvm=spark._jvm)
