@@ -95,6 +95,8 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Shuffle join in which no task receives the whole of a heavy key of ``rows``."""
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
     hot = HotKeys.of(rows, keys)
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, LANE], how).drop(LANE)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +16,12 @@ BUCKET_BITS = 12
 COPIES_PER_CHUNK = 100_000
 
 
-def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Add ``_copy``, which numbers identical rows from 1 and so makes every row distinct.
+def number_copies(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Turn each row into as many as its ``_copies`` says, numbered from 1 in ``_copy``.
 
-    Copies are counted and then produced again. Those beyond a row's first ``chunk`` are produced
-    by other tasks.
+    The copies beyond a row's first ``chunk`` are produced by other tasks.
     """
-    counted, measured = checkpoint_and_measure(
-        count_by(rows, rows.columns, "_copies"), most="coalesce(max(_copies), 0)"
-    )
+    counted, measured = checkpoint_and_measure(counted, most="coalesce(max(_copies), 0)")
     chunks = counted.withColumn("_first", F.lit(1).cast("long"))
     if measured["most"] > chunk:
         starts = F.expr(f"explode(sequence({chunk + 1}, _copies, {chunk}))")
@@ -30,7 +29,30 @@ def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
         tasks = min(measured["most"] // chunk, MAX_LANES)
         chunks = chunks.union(further.repartition(tasks, *further.columns))
     copy = F.expr(f"explode(sequence(_first, least(_first + {chunk - 1}, _copies)))")
-    return chunks.select(*rows.columns, copy.alias("_copy"))
+    return chunks.withColumn("_copy", copy).drop("_copies", "_first")
+
+
+def _ticket(columns: Sequence[str], copy: Column, seed: int) -> Column:
+    # The hash skips nulls, so their places are hashed too.
+    content = [value for name in columns for value in (F.col(name), F.isnull(name))]
+    return F.xxhash64(F.lit(seed), copy.cast("long"), *content)
+
+
+def _shortlist(rows: DataFrame, stratum: Column, one_in: int, seed: int) -> DataFrame:
+    """The distinct rows that stand a chance, with their ``_copies``, ``_stratum`` and ``_quota``.
+
+    Tickets are spread evenly, so a ticket tells roughly what place it has in its stratum. A row
+    without copies is ruled out if that lies ten standard deviations beyond the quota.
+    """
+    # A struct lets a null stratum join.
+    key = F.struct(stratum).alias("_stratum")
+    quota = F.expr(f"(_rows + {one_in - 1}) div {one_in}")
+    strata = checkpoint(count_by(rows, [key], "_rows").withColumn("_quota", quota))
+    counted = count_by(rows, rows.columns, "_copies").select("*", key)
+
+    likely_place = (_ticket(rows.columns, F.lit(1), seed) / 2.0**64 + 0.5) * F.col("_rows")
+    in_reach = likely_place <= F.expr("_quota + 10 * sqrt(_quota) + 100")
+    return join_lookup(counted, strata, ["_stratum"]).where(in_reach | (F.col("_copies") > 1))
 
 
 def stratified_sample(rows: DataFrame, stratum: Column, one_in: int, seed: int) -> DataFrame:
@@ -40,21 +62,19 @@ def stratified_sample(rows: DataFrame, stratum: Column, one_in: int, seed: int)
     Strata are never sorted: a count of tickets per bucket tells which buckets win outright, and
     only the one bucket in which the quota runs out is ranked.
     """
-    # The hash skips nulls, so their places are hashed too. A struct lets a null stratum join.
-    content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
     tickets = (
-        number_copies(rows)
-        .withColumn("_stratum", F.struct(stratum))
-        .withColumn("_ticket", F.expr(f"xxhash64({seed}, _copy, {content})"))
+        number_copies(_shortlist(rows, stratum, one_in, seed))
+        .withColumn("_ticket", _ticket(rows.columns, F.col("_copy"), seed))
         .withColumn("_bucket", F.shiftright("_ticket", 64 - BUCKET_BITS))
     )
 
     whole = Window.partitionBy("_stratum")
-    quota = F.ceil(F.sum("_size").over(whole) / one_in)
+    too_few = F.raise_error("the shortlist of a stratum fell short; draw with another seed")
+    quota = F.when(F.sum("_size").over(whole) < F.col("_quota"), too_few).otherwise(F.col("_quota"))
     taken_before = F.sum("_size").over(whole.orderBy("_bucket")) - F.col("_size")
     winning_buckets = checkpoint(
-        count_by(tickets, ["_stratum", "_bucket"], "_size")
-        .withColumn("_wanted", quota - taken_before)
+        count_by(tickets, ["_stratum", "_quota", "_bucket"], "_size")
+        .select("_stratum", "_bucket", "_size", (quota - taken_before).alias("_wanted"))
         .where("_wanted > 0")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import HOUR, period_index, within_a_day
 from skyledger.functions.timing import LATE_FROM, arrival_delay
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import fits_broadcast, join_lookup
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
 from skyledger.operators.quantiles import without_spikes
 from skyledger.sinks.tables import write_table
@@ -84,11 +84,15 @@ def train(examples: DataFrame, smoothing: float = 200.0) -> DataFrame:
 def score(flights: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``probability`` to flights that have ``flight_day`` and ``scheduled_arrival_s``."""
     scored = flights.withColumn("log_odds", F.lit(0.0))
+    is_small = fits_broadcast(model)
     for name, value in _features().items():
         weights = model.where(F.col("feature") == name).select("value", "weight")
-        scored = join_lookup(scored.withColumn("value", value), weights, ["value"], "left").select(
-            *flights.columns, F.expr("log_odds + coalesce(weight, 0) AS log_odds")
-        )
+        keyed = scored.withColumn("value", value)
+        if is_small:
+            weighted = keyed.join(F.broadcast(weights), "value", "left")
+        else:
+            weighted = join_lookup(keyed, weights, ["value"], "left")
+        scored = weighted.selectExpr(*flights.columns, "log_odds + coalesce(weight, 0) AS log_odds")
     return scored.select(*flights.columns, F.expr("1 / (1 + exp(-log_odds)) AS probability"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ DEFAULT_SETTINGS: Settings = {
     "spark.sql.codegen.hugeMethodLimit": 8000,
     "spark.ui.enabled": False,
 }
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Settings | None = None) -> SparkSession:
@@ -55,18 +57,22 @@ def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and restore the previous ones after it."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply SQL settings inside a ``with`` block and restore the previous ones after it.
+
+    Threads take turns, or one could restore what another had set only for a while.
+    """
+    with _SETTINGS_LOCK:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -10,7 +10,7 @@ from skyledger.streaming.following import LIVE_JOBS, follow
 from skyledger.streaming.live_reports import means_table, ranking_table
 from skyledger.streaming.runner import await_all
 from tests.builders import airline, flight, frame, rows_of, write_tables
-from tests.test_reports import FLIGHTS, deliver
+from tests.small_delivery import FLIGHTS, deliver
 
 
 def test_jobs_are_listed_and_run(spark, odd_tables, tmp_path, capsys):

@@ -121,7 +121,7 @@ def test_a_sample_depends_on_the_seed_alone_and_is_unbiased(spark, sample_tables
 
 
 def test_many_copies_are_numbered_in_chunks(spark):
-    rows = spark.createDataFrame([("hot",)] * 25 + [(None,)] * 2, "value string")
+    rows = spark.createDataFrame([("hot", 25), (None, 2)], "value string, _copies long")
     assert rows_of(number_copies(rows, chunk=10)) == [
         (None, 1),
         (None, 2),
