@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import DAY, HOUR, period_index
-from skyledger.operators.joins import pairing_join
-from skyledger.workspace import checkpoint
+from skyledger.operators.joins import HotKeys, pairing_join, rows_per_task
+from skyledger.workspace import checkpoint, checkpoint_and_measure
 
 
 def _blocks_reaching(moment: str, reach: int) -> Column:
@@ -85,26 +85,11 @@ def overlapping_periods(periods: DataFrame, key: str, bucket: int = HOUR) -> Dat
     )
 
 
-def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Count pairs of a probe and a point per key, without forming the pairs.
-
-    ``events`` has one row per key and position ``(x, y)``, with the number of ``probes`` and of
-    ``points`` there. The result has, for each key with a pair,
-
-    * ``pairs``: those with ``probe.x <= point.x <= probe.x + reach``, and
-    * ``pairs_below``: those among them with ``point.y < probe.y``.
-
-    A day's points are numbered along x, which makes a probe's reach a range of numbers. Any such
-    range is the union of a few aligned cells of 1, 2, 4, ... numbers, at most two of each size.
-    Probes go to their cells and points to the one cell of each size that holds them; within a
-    cell every point is in reach of every probe, and a running sum along y does the rest. That
-    is O(n log n) rows however dense a key is.
-    """
-    day = [*keys, "_day"]
+def _numbered_by_rank(days: DataFrame, day: Sequence[str], reach: int) -> DataFrame:
+    """Number each day's points 0, 1, 2, ..., so that a quiet day needs few sizes of cell."""
     timeline = Window.partitionBy(*day).orderBy("x")
-    own_day = F.col("_day") == period_index(F.col("x"), DAY)
-    # A probe covers the numbers [low, high). Any probe that reaches a point lies within
-    # [lowest, high) of that point, which limits the sizes of cell that the point is needed in.
+    # Any probe that reaches a point lies within [lowest, high) of that point, which limits the
+    # sizes of cell that the point is needed in.
     numbering = {
         "number": F.sum("is_point").over(timeline.rowsBetween(Window.unboundedPreceding, 0)) - 1,
         "lowest": _total_up_to("is_point", timeline, -reach - 1),
@@ -112,15 +97,25 @@ def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) ->
         "high": _total_up_to("is_point", timeline, reach),
         "last_probe": F.expr("max(if(probes > 0, x, NULL))").over(timeline),
     }
-    numbered = (
-        events.withColumn("_day", _blocks_reaching("x", reach))
-        .withColumn("probes", F.when(own_day, F.col("probes")))
-        .withColumn("is_point", F.expr("int(points > 0)"))
+    return (
+        days.withColumn("is_point", F.expr("int(points > 0)"))
         .withColumns(numbering)
         .where(f"(probes > 0 AND high > low) OR (points > 0 AND x - last_probe <= {reach})")
         .withColumn("widest", F.expr("high - if(points > 0, lowest, low)"))
     )
-    in_cells = (
+
+
+def _numbered_by_second(days: DataFrame, reach: int) -> DataFrame:
+    """Number the points by their second of the day, which needs no look at the other rows."""
+    second = F.col("x") - F.col("_day") * DAY
+    return days.withColumns(
+        {"number": second, "low": second, "high": second + reach + 1, "widest": F.lit(reach + 1)}
+    )
+
+
+def _in_cells(numbered: DataFrame, day: Sequence[str]) -> DataFrame:
+    """Send probes to the cells that make up [low, high), and points to those with their number."""
+    return (
         numbered.withColumn("level", F.expr("explode(sequence(0, length(bin(widest)) - 1))"))
         .selectExpr("*", "-shiftright(-low, level) AS head", "shiftright(high, level) AS tail")
         .selectExpr(
@@ -135,10 +130,47 @@ def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) ->
         )
         .where("probes > 0 OR points > 0")
     )
+
+
+def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Count pairs of a probe and a point per key, without forming the pairs.
+
+    ``events`` has one row per key and position ``(x, y)``, with the number of ``probes`` and of
+    ``points`` there. The result has, for each key with a pair,
+
+    * ``pairs``: those with ``probe.x <= point.x <= probe.x + reach``, and
+    * ``pairs_below``: those among them with ``point.y < probe.y``.
+
+    A day's points are numbered along x, which makes a probe's reach a range of numbers. Any such
+    range is the union of a few aligned cells of 1, 2, 4, ... numbers, at most two of each size.
+    Probes go to their cells and points to the one cell of each size that holds them; within a
+    cell every point is in reach of every probe, and a running sum along y does the rest. That
+    is O(n log n) rows however dense a key is. A day too crowded for one task never meets in one:
+    its cells are first reduced to a row per y.
+    """
+    day = [*keys, "_day"]
+    own_day = F.col("_day") == period_index(F.col("x"), DAY)
+    in_days = events.withColumn("_day", _blocks_reaching("x", reach))
+    days, measured = checkpoint_and_measure(
+        in_days.withColumn("probes", F.when(own_day, F.col("probes"))), count="count(*)"
+    )
+    is_large = measured["count"] > rows_per_task(events.sparkSession)
+    if is_large and (crowded := HotKeys.of(days, day)).total_lanes:
+        days = crowded.flag(days, "crowded")
+        quiet = _in_cells(_numbered_by_rank(days.where("NOT crowded"), day, reach), day)
+        cells = quiet.unionByName(
+            _in_cells(_numbered_by_second(days.where("crowded"), reach), day)
+            .groupBy(*day, "level", "cell", "y")
+            .agg(F.sum("probes").alias("probes"), F.sum("points").alias("points"))
+        )
+    else:
+        cells = _in_cells(_numbered_by_rank(days, day, reach), day)
+
     upward = Window.partitionBy(*day, "level", "cell").orderBy("y")
     in_cell = _total_up_to("points", upward, Window.unboundedFollowing)
     return (
-        in_cells.withColumns({"in_cell": in_cell, "below": _total_up_to("points", upward, -1)})
+        cells.withColumns({"in_cell": in_cell, "below": _total_up_to("points", upward, -1)})
         .groupBy(*keys)
         .agg(F.expr("sum(probes * in_cell) AS pairs"), F.expr("sum(probes * below) AS pairs_below"))
+        .where("pairs > 0")
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,11 @@ def build_session(master: str | None = None, settings: Settings | None = None) -
 def tuned_session(spark: SparkSession, settings: Settings) -> SparkSession:
     """Return a copy of the session with other SQL settings, leaving the caller's untouched."""
     copy = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
-    for name, value in {**inherited, **settings}.items():
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # A builder may have left settings of the application in the session. They cannot be set.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
+    for name, value in settings.items():
         copy.conf.set(name, value)
     return copy
 

@@ -157,7 +157,9 @@ def test_overlaps_equal_a_comparison_of_all_pairs(cramped, chance):
 
 
 @pytest.mark.parametrize("reach", [0, 8100])
-def test_pair_counts_equal_a_comparison_of_all_pairs(cramped, chance, reach):
+@pytest.mark.parametrize("crowded_from", [1, 200, 10_000])
+def test_pair_counts_equal_a_comparison_of_all_pairs(cramped, chance, reach, crowded_from):
+    session = tuned_session(cramped, {joins.ROWS_PER_TASK_SETTING: crowded_from})
     positions = {
         (chance.choice(KEYS), chance.randrange(-15_000, 15_000, 20), chance.randrange(12))
         for _ in range(1500)
@@ -171,7 +173,7 @@ def test_pair_counts_equal_a_comparison_of_all_pairs(cramped, chance, reach):
                 pairs[key] += probes * points
                 below[key] += probes * points * (point_y < y)
 
-    rows = cramped.createDataFrame(events, "key string, x long, y long, probes long, points long")
+    rows = session.createDataFrame(events, "key string, x long, y long, probes long, points long")
     assert rows_of(intervals.count_pairs_in_reach(rows, ["key"], reach)) == sorted(
         (key, pairs[key], below[key]) for key in +pairs
     )

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 from skyledger import workspace
 from skyledger.operators.joins import BROADCAST_BYTES_SETTING
@@ -111,6 +112,14 @@ def test_settings_do_not_leak_into_the_callers_session(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_session_copy_inherits_what_a_session_can_set(spark, cramped):
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    assert spark.conf.get("spark.executor.memory") == "3g"
+    zone = "spark.sql.session.timeZone"
+    assert tuned_session(spark, {}).conf.get(zone) == spark.conf.get(zone)
+    assert tuned_session(cramped, {}).conf.get(BROADCAST_BYTES_SETTING) == "-1"
+
+
 def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
