@@ -95,7 +95,7 @@ def flight_star(spark: SparkSession, tables: str, output: str | None = None) ->
     """Write the wide table of US flights with their airline names and aircraft types."""
     output = output or new_folder(spark, "flight_star")
     wide = typed_flights(*read_tables(spark, tables, "flights", "airlines", "aircraft"))
-    return write_table(wide, f"{output}/flights")
+    return write_table(wide, f"{output}/star")
 
 
 def aircraft_type_ranking(spark: SparkSession, tables: str) -> DataFrame:

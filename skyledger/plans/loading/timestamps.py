@@ -66,4 +66,4 @@ def timed_flights(spark: SparkSession, tables: str, output: str | None = None) -
     """Store the flights by month with real timestamps, and quarantine those that have none."""
     output = output or new_folder(spark, "timed_flights")
     flights = read_table(spark, tables, "flights")
-    return load_months(flights, f"{output}/flights", f"{output}/quarantine").drop(*MONTH_COLUMNS)
+    return load_months(flights, f"{output}/timed", f"{output}/quarantine").drop(*MONTH_COLUMNS)

@@ -50,6 +50,6 @@ def append_new_flights(spark: SparkSession, tables: str, output: str | None = No
     """Add the delivery's unseen flight records to a copy of the archive, safely repeatable."""
     output = output or new_folder(spark, "append_new_flights")
     flights, lines = read_tables(spark, tables, "flights", "flight_lines")
-    archive = AppendTable(spark, f"{output}/flights")
+    archive = AppendTable(spark, f"{output}/archive")
     archive.append(flights, version=0)
     return append_delivery(archive, lines, f"{output}/quarantine")

@@ -32,4 +32,4 @@ def latest_filings(flights: DataFrame) -> DataFrame:
 def dedupe_flights(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write a table with one record per flight, keeping the latest filing."""
     output = output or new_folder(spark, "dedupe_flights")
-    return write_table(latest_filings(read_table(spark, tables, "flights")), f"{output}/flights")
+    return write_table(latest_filings(read_table(spark, tables, "flights")), f"{output}/deduped")

@@ -52,7 +52,7 @@ def merge_flight_updates(spark: SparkSession, tables: str, output: str | None =
     """Apply new, corrected and withdrawn records from the feed to a copy of the archive."""
     output = output or new_folder(spark, "merge_flight_updates")
     flights, updates = read_tables(spark, tables, "flights", "flight_updates")
-    table = merged_table(spark, f"{output}/flights")
+    table = merged_table(spark, f"{output}/merged")
     store_archive(table, flights)
     apply_updates(table, updates)
     return current_flights(table)

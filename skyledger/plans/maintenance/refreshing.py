@@ -76,10 +76,11 @@ def compare_leading_types(
 
 
 def _refreshed(
-    spark: SparkSession, tables: str, totals: Totals, output: str | None
+    spark: SparkSession, tables: str, totals: Totals, name: str, output: str | None
 ) -> FlightSummary:
     flights, updates = read_tables(spark, tables, "flights", "flight_updates")
-    summary = FlightSummary(flights, totals, output or new_folder(spark, "summary"))
+    output = output or new_folder(spark, "summaries")
+    summary = FlightSummary(flights, totals, f"{output}/{name}")
     summary.build()
     summary.apply(updates)
     return summary
@@ -87,12 +88,12 @@ def _refreshed(
 
 def refresh_top_airports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Update every year's three busiest airports from the changed flights alone."""
-    return compare_top_airports(_refreshed(spark, tables, DEPARTURES, output))
+    return compare_top_airports(_refreshed(spark, tables, DEPARTURES, "departures", output))
 
 
 def refresh_average_delay(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Update the stored yearly mean delays of US airlines from the changed flights alone."""
-    summary = _refreshed(spark, tables, DELAYS, output)
+    summary = _refreshed(spark, tables, DELAYS, "delays", output)
     return compare_mean_delays(summary, read_table(spark, tables, "airlines"))
 
 
@@ -100,5 +101,5 @@ def refresh_popular_aircraft(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Update each US airline's five most flown types from the changed flights alone."""
-    summary = _refreshed(spark, tables, TAIL_USE, output)
+    summary = _refreshed(spark, tables, TAIL_USE, "tail_use", output)
     return compare_leading_types(summary, *read_tables(spark, tables, "airlines", "aircraft"))

@@ -88,4 +88,4 @@ def repair_flights(spark: SparkSession, tables: str, output: str | None = None)
     """Write the archive with misspelt dates, clocks and codes mended, and list every change."""
     output = output or new_folder(spark, "repair_flights")
     mended = mend(*read_tables(spark, tables, "flights", "airlines", "aircraft"))
-    return write_table(mended, f"{output}/flights").select("flight_id", F.inline("repairs"))
+    return write_table(mended, f"{output}/repaired").select("flight_id", F.inline("repairs"))

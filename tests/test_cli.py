@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException
 from skyledger.cli import main
 from skyledger.session import tuned_session
 from skyledger.sources.tables import read_table
-from skyledger.streaming.following import LIVE_JOBS, follow
+from skyledger.streaming.following import FILE_INGESTION, LIVE_JOBS, follow
+from skyledger.streaming.ingestion import read_load_log
 from skyledger.streaming.live_reports import means_table, ranking_table
 from skyledger.streaming.runner import await_all
 from tests.builders import airline, flight, frame, rows_of, write_tables
@@ -79,6 +80,22 @@ def test_a_running_job_takes_up_files_as_they_arrive(spark, tmp_path):
         query.stop()
 
 
+def test_file_ingestion_can_start_before_the_first_file(spark, tmp_path):
+    landing, folder = tmp_path / "in", f"{tmp_path}/out"
+    landing.mkdir()
+    [query] = follow(spark, FILE_INGESTION, str(landing), folder, every="1 second")
+    try:
+        query.processAllAvailable()
+        prepared = tmp_path / "file_id=7"
+        prepared.mkdir()
+        (prepared / "flights.csv").write_text(FLIGHTS)
+        prepared.rename(landing / prepared.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(read_load_log(spark, folder)) == [(7, 17, 2, 16)]
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_every_live_job_reads_its_source(spark, odd_tables, tmp_path, name):
     job = LIVE_JOBS[name]

@@ -121,6 +121,11 @@ def test_a_summary_bears_repeats_and_stops(spark, odd_tables, batches, tmp_path,
     assert_matches_definition(compare(reopened, *registers), job, odd_tables)
 
 
+def test_summaries_can_share_an_output_folder(spark, odd_tables, tmp_path):
+    for job in (refreshing.refresh_top_airports, refreshing.refresh_average_delay):
+        assert_matches_definition(job(spark, odd_tables, str(tmp_path)), job.__name__, odd_tables)
+
+
 def test_applying_a_register_edition_again_keeps_its_types(spark, odd_tables, tmp_path):
     first = register_merge.merge_aircraft_register(spark, odd_tables, str(tmp_path))
     second = register_merge.merge_aircraft_register(spark, odd_tables, str(tmp_path))

@@ -41,7 +41,7 @@ def test_only_values_with_one_possible_meaning_are_mended(spark):
 def test_repairs_can_be_undone_and_need_no_second_run(spark, odd_tables, tmp_path):
     flights, *registers = read_tables(spark, odd_tables, "flights", "airlines", "aircraft")
     repair_flights(spark, odd_tables, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/flights")
+    stored = spark.read.parquet(f"{tmp_path}/repaired")
 
     undone = [
         {**row.asDict(), **{change.column_name: change.was for change in row.repairs}}
