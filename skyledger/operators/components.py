@@ -16,7 +16,7 @@ STEPS_PER_PASS = 8
 
 
 def _contract(
-    links: DataFrame, scope: Sequence[str], seed: int
+    links: DataFrame, scope: Sequence[str], steps: int, seed: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """Label each node with a nearby node; return the labels and any links between them."""
     spark = links.sparkSession
@@ -27,7 +27,7 @@ def _contract(
         nodes = graph.edges.where("node = target").selectExpr(
             *graph.keys, f"struct(xxhash64(node, {seed}) AS lot, node AS label) AS best"
         )
-        for _ in range(STEPS_PER_PASS):
+        for _ in range(steps):
             nodes = graph.gather(nodes, best="min(best)", worst="max(best)")
         nodes, measured = checkpoint_and_measure(nodes, disputed="count_if(best <> worst)")
         labels = nodes.select(*graph.keys, "best.label")
@@ -43,17 +43,19 @@ def _contract(
     return in_session(labels, spark), in_session(links, spark) if measured["count"] else None
 
 
-def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def connected_components(
+    links: DataFrame, scope: Sequence[str] = (), steps: int = STEPS_PER_PASS
+) -> DataFrame:
     """``(*scope, node, label)`` for undirected links ``(*scope, a, b)``; one label per component.
 
-    Every node draws a lot and takes the name of the lowest lot within a few links. Nodes with
+    Every node draws a lot and takes the name of the lowest lot within ``steps`` links. Nodes with
     the same name then merge into one, and the smaller graph is treated likewise. Each pass
     shrinks it several times over, so the number of passes grows with the logarithm of the
     longest chain, not with its length.
     """
     levels = []
     while links is not None:
-        labels, links = _contract(links, scope, seed=len(levels))
+        labels, links = _contract(links, scope, steps, seed=len(levels))
         levels.append(labels)
 
     components = levels.pop()

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.sieve import Sieve
 from skyledger.workspace import checkpoint_and_measure
 
 logger = logging.getLogger(__name__)
@@ -29,6 +30,8 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 10_000
 MAX_LANES = 10_000
 LANE = "_lane"
+# A key that just fills a task shows this often in the sample, which gives its size to a tenth.
+_SAMPLED_PER_TASK = 100
 _BYTES_PER_VALUE = 16
 
 
@@ -54,11 +57,19 @@ class HotKeys:
     total_lanes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], load: str = "count(*)") -> HotKeys:
-        """Weigh each key by the aggregate ``load``, reading nothing but the key columns."""
-        needed = f"int(least(ceil({load} / {rows_per_task(rows.sparkSession)}), {MAX_LANES}))"
+    def of(cls, rows: DataFrame, keys: Sequence[str], power: int = 1) -> HotKeys:
+        """Weigh each key by its number of rows to the given power, reading only the key columns.
+
+        The numbers are estimated from a sample just large enough to show every heavy key, so
+        next to nothing is shuffled. They decide where rows are processed, never the result.
+        """
+        limit = rows_per_task(rows.sparkSession)
+        share = min(1.0, _SAMPLED_PER_TASK / limit ** (1 / power))
+        needed = f"int(least(ceil(pow(count(*) / {share:e}, {power}) / {limit}), {MAX_LANES}))"
         lanes, measured = checkpoint_and_measure(
-            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            rows.select(F.xxhash64(*keys).alias("_key_hash"))
+            .sample(share, seed=0)
+            .groupBy("_key_hash")
             .agg(F.expr(needed).alias("_lanes"))
             .where("_lanes > 1")
             .orderBy(F.desc("_lanes"), "_key_hash")
@@ -87,27 +98,53 @@ class HotKeys:
         return self._with_lanes(lookup).withColumn(LANE, lane).drop("_lanes")
 
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        if not self.total_lanes:
+            return rows.withColumn("_lanes", F.lit(None).cast("int"))
         same_key = F.xxhash64(*self.keys) == F.col("_key_hash")
         return rows.join(F.broadcast(self.lanes), same_key, "left").drop("_key_hash")
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Shuffle join in which no task receives the whole of a heavy key of ``rows``."""
+    """Shuffle join in which no task receives the whole of a heavy key of ``rows``.
+
+    Pass ``hot`` if the heavy keys can be had from a table that is cheaper to read than ``rows``.
+    """
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
-    hot = HotKeys.of(rows, keys)
+    hot = hot or HotKeys.of(rows, keys)
+    if not hot.total_lanes:
+        return rows.join(lookup, list(keys), how)
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, LANE], how).drop(LANE)
 
 
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Salted join for a ``lookup`` that matches few rows. The other rows are not shuffled."""
+    possible, others = Sieve.of(lookup, keys).split(rows)
+    joined = salted_join(possible, lookup, keys, how, hot)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Inner join, of ``a`` and ``b``, for results that hold pairs of a key's rows.
 
     The load is then the output, which Spark cannot foresee from the size of the input. A key
     whose pairs would overload one task is split by a column that tells its ``right`` rows apart.
     """
-    hot = HotKeys.of(left, keys, load="pow(count(*), 2)")
+    hot = HotKeys.of(left, keys, power=2)
     if hot.total_lanes:
         keys = [*keys, LANE]
         configured = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
