@@ -57,13 +57,16 @@ class HotKeys:
     total_lanes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], power: int = 1) -> HotKeys:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], power: int = 1, limit: int | None = None
+    ) -> HotKeys:
         """Weigh each key by its number of rows to the given power, reading only the key columns.
 
         The numbers are estimated from a sample just large enough to show every heavy key, so
         next to nothing is shuffled. They decide where rows are processed, never the result.
+        ``limit`` is the weight of a lane, by default the session's rows per task.
         """
-        limit = rows_per_task(rows.sparkSession)
+        limit = limit or rows_per_task(rows.sparkSession)
         share = min(1.0, _SAMPLED_PER_TASK / limit ** (1 / power))
         needed = f"int(least(ceil(pow(count(*) / {share:e}, {power}) / {limit}), {MAX_LANES}))"
         lanes, measured = checkpoint_and_measure(
@@ -132,7 +135,13 @@ def sparse_join(
 ) -> DataFrame:
     """Salted join for a ``lookup`` that matches few rows. The other rows are not shuffled."""
     possible, others = Sieve.of(lookup, keys).split(rows)
-    joined = salted_join(possible, lookup, keys, how, hot)
+    if how in ("left_semi", "left_anti"):
+        # Spark would move a semi or an anti join in front of the sieve.
+        marks = lookup.select(*keys, F.lit(True).alias("_found")).distinct()
+        marked = salted_join(possible, marks, keys, "left", hot)
+        joined = marked.where(F.isnull("_found") == (how == "left_anti")).drop("_found")
+    else:
+        joined = salted_join(possible, lookup, keys, how, hot)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(others, allowMissingColumns=True)
@@ -155,17 +164,22 @@ def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sparse: bool = False,
 ) -> DataFrame:
     """Equi-join that broadcasts ``lookup`` if it is small enough and salts the join otherwise.
 
     Null keys never match and repeated keys multiply, as in any join. Only the join types that
     are decided row by row on the left can be salted, so only those are accepted. Measuring takes
     a pass over ``lookup`` and salting one over ``rows``, so checkpoint what is costly to compute.
+    Say ``sparse`` if few rows will match, to keep the others out of the shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     logger.info("the lookup on %s is too large to broadcast and is shuffled", ", ".join(keys))
-    return salted_join(rows, lookup, keys, how)
+    return (sparse_join if sparse else salted_join)(rows, lookup, keys, how)

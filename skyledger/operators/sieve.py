@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.workspace import checkpoint
@@ -15,6 +15,16 @@ SIEVE_WORDS_SETTING = "spark.skyledger.sieveWords"
 # Ten million keys let about one row in twenty through by mistake.
 DEFAULT_SIEVE_WORDS = 1 << 20
 _BITS_PER_KEY = 4
+_KEYS_PER_WORD = 10
+
+
+def _words(spark: SparkSession) -> int:
+    return int(spark.conf.get(SIEVE_WORDS_SETTING, str(DEFAULT_SIEVE_WORDS)))
+
+
+def sieve_capacity(spark: SparkSession) -> int:
+    """How many keys a sieve can hold and still rule out nearly all other rows."""
+    return _KEYS_PER_WORD * _words(spark)
 
 
 @dataclass(frozen=True)
@@ -32,7 +42,7 @@ class Sieve:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Sieve:
         """Enter the keys of ``rows``. Rows to be tested need the same columns."""
-        size = int(rows.sparkSession.conf.get(SIEVE_WORDS_SETTING, str(DEFAULT_SIEVE_WORDS)))
+        size = _words(rows.sparkSession)
         digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         word = F.pmod(F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY), F.lit(size))
         places = [F.shiftright(digest, 6 * nth).bitwiseAND(63) for nth in range(_BITS_PER_KEY)]

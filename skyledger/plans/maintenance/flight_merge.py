@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.messages import latest_messages, not_withdrawn
-from skyledger.sinks.tables import UpsertTable
+from skyledger.sinks.ranged_tables import RangedUpsertTable
 from skyledger.sources.schemas import FLIGHT_UPDATES, FLIGHTS
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import new_folder
@@ -19,31 +19,31 @@ from skyledger.workspace import new_folder
 PROVENANCE = ("update_id", "issued_at", "kind")
 
 
-def merged_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The stored archive. Applying a batch of the feed writes only the flights that it mentions."""
-    return UpsertTable(spark, path, ["flight_id"])
+def merged_table(spark: SparkSession, path: str) -> RangedUpsertTable:
+    """The stored archive. A batch reads only the id ranges, and writes the flights, it mentions."""
+    return RangedUpsertTable(spark, path, "flight_id")
 
 
-def store_archive(table: UpsertTable, flights: DataFrame) -> None:
+def store_archive(table: RangedUpsertTable, flights: DataFrame) -> None:
     """Start the table as a copy of the archive, unless it has been started already."""
     no_message = {name: F.lit(None).cast(FLIGHT_UPDATES[name].dataType) for name in PROVENANCE}
     table.create(flights.withColumns(no_message))
 
 
-def apply_updates(table: UpsertTable, updates: DataFrame) -> None:
+def apply_updates(table: RangedUpsertTable, updates: DataFrame) -> None:
     """Give every flight in ``updates`` its newest message as its only row.
 
     Readers see the table as it was until all of the change has been written.
     """
     # Parquet skips the archive's own rows, whose update_id is null throughout.
-    applied = table.read().where("update_id IS NOT NULL")
+    applied = table.rows_near(updates).where("update_id IS NOT NULL")
     mentioned = updates.select("flight_id").distinct()
-    rivals = applied.join(mentioned, "flight_id", "left_semi")
+    rivals = applied.join(mentioned, "flight_id")
     table.upsert(latest_messages(rivals.union(updates.select(*rivals.columns))))
     table.compact_if_large()
 
 
-def current_flights(table: UpsertTable) -> DataFrame:
+def current_flights(table: RangedUpsertTable) -> DataFrame:
     """The flights of the table, each with the ``update_id`` it came from, if any."""
     return not_withdrawn(table.read()).select(*FLIGHTS.names, "update_id")
 

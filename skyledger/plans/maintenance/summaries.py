@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.messages import MESSAGE_ORDER, latest_messages, not_withdrawn
+from skyledger.sinks.ranged_tables import RangedTable
 from skyledger.sinks.tables import AppendTable, SnapshotTable
+from skyledger.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -29,17 +31,20 @@ class Totals:
 class FlightSummary:
     """The ``totals`` of ``archive``, stored in ``folder`` with a log of the messages applied.
 
-    Version 0 is the archive itself. Version n includes the log's entries 1 to n.
+    Version 0 is the archive itself. Version n includes the log's entries 1 to n. The columns that
+    the totals read are kept by ranges of ``flight_id``, so a refresh never scans the archive.
     """
 
     def __init__(self, archive: DataFrame, totals: Totals, folder: str):
         self._archive = archive
         self._totals = totals
+        self._by_id = RangedTable(archive.sparkSession, f"{folder}/flights", "flight_id")
         self._stored = SnapshotTable(archive.sparkSession, f"{folder}/totals")
         self._log = AppendTable(archive.sparkSession, f"{folder}/messages")
 
     def build(self) -> None:
         """Summarise the archive, unless that has been done already."""
+        self._by_id.publish(self._archive.select("flight_id", *self._totals.reads))
         self._stored.publish(self._totals.of(self._archive), version=0)
 
     def apply(self, updates: DataFrame) -> None:
@@ -68,13 +73,14 @@ class FlightSummary:
     def _changed_rows(self, applied: int, entry: int) -> tuple[DataFrame, DataFrame]:
         """The flight rows that leave and those that enter between two log entries."""
         pending = self._log.read_versions(*range(applied + 1, entry + 1))
-        touched = pending.select("flight_id")
-        earlier = self._log.read_versions(*range(1, applied + 1)) if applied else pending.limit(0)
-        superseded = latest_messages(earlier.join(touched, "flight_id", "left_semi"))
-        current = latest_messages(superseded.union(pending))
-        first_changed = touched.join(superseded, "flight_id", "left_anti")
-        archived = join_lookup(self._archive, first_changed, ["flight_id"], "left_semi")
-
-        reads = self._totals.reads
+        touched, reads = pending.select("flight_id"), self._totals.reads
+        superseded, first_changed = pending.limit(0), touched
+        if applied:
+            earlier = self._log.read_versions(*range(1, applied + 1))
+            earlier = join_lookup(earlier, touched, ["flight_id"], "left_semi", sparse=True)
+            superseded = checkpoint(latest_messages(earlier))
+            first_changed = checkpoint(touched.join(superseded, "flight_id", "left_anti"))
+
+        archived = self._by_id.rows_of(first_changed)
         leaving = archived.select(*reads).union(not_withdrawn(superseded).select(*reads))
-        return leaving, not_withdrawn(current)
+        return leaving, not_withdrawn(latest_messages(superseded.union(pending)))

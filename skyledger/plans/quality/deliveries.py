@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import salted_join
+from skyledger.operators.sieve import Sieve
 from skyledger.sources.csv_files import field_count
 from skyledger.sources.deliveries import INPUTS, delivered_ids, flight_records
 from skyledger.sources.schemas import FLIGHTS
@@ -49,31 +50,34 @@ def file_summaries(lines: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
-def _as_text(flights: DataFrame) -> DataFrame:
-    """``(flight_id, record)``, the record as an array of text, since CSV has no nulls."""
+def _values(flights: DataFrame, is_filed: bool) -> DataFrame:
+    """``(flight_id, is_filed, column_name, value)``, as text and, like CSV, without nulls."""
     values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in COMPARED_COLUMNS]
-    return flights.select("flight_id", F.array(*values).alias("record"))
+    named = F.inline(F.arrays_zip(F.lit(COMPARED_COLUMNS), F.array(*values)))
+    return flights.select(
+        "flight_id", F.lit(is_filed).alias("is_filed"), named.alias("column_name", "value")
+    )
 
 
 def contradictions(lines: DataFrame, archive: DataFrame) -> DataFrame:
     """The values in which delivered records contradict the archive's flight of the same id.
 
-    A record that equals any archived filing of its id is a harmless repeat. Every other one is
-    compared with one filing only, the greatest as text, so much-filed ids make no pairs.
+    A value contradicts only if no archived filing of the id holds it. ``archived`` is the greatest
+    of the values that they do hold, so much-filed ids make no pairs.
     """
-    key = ["flight_id"]
-    restated = join_lookup(archive, checkpoint(delivered_ids(lines)), key, "left_semi")
-    filings = checkpoint(_as_text(restated).distinct())
-    greatest = filings.groupBy(*key).agg(F.max("record").alias("filed"))
-    side_by_side = F.arrays_zip(F.lit(COMPARED_COLUMNS), "filed", "record")
-    return (
-        join_lookup(_as_text(flight_records(lines)), greatest, key)
-        .distinct()
-        .join(filings, [*key, "record"], "left_anti")
-        .select(*key, F.inline(side_by_side).alias("column_name", "archived", "delivered"))
-        .where("archived <> delivered")
-        .distinct()
+    field = ["flight_id", "column_name"]
+    restated, _ = Sieve.of(delivered_ids(lines), ["flight_id"]).split(archive)
+    restated = checkpoint(restated)
+    restating, _ = Sieve.of(restated, ["flight_id"]).split(flight_records(lines))
+    values = checkpoint(
+        _values(restated, is_filed=True)
+        .union(_values(restating, is_filed=False))
+        .groupBy(*field, "value")
+        .agg(F.max("is_filed").alias("is_filed"))
     )
+    filed = values.where("is_filed").groupBy(field).agg(F.max("value").alias("archived"))
+    unfiled = values.where("NOT is_filed")
+    return salted_join(unfiled, filed, field).selectExpr(*field, "archived", "value AS delivered")
 
 
 def delivery_manifest(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.joins import fits_broadcast, join_lookup
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.sieve import sieve_capacity
 from skyledger.sources.filesystem import MARK_SUCCESS, is_finished, names_in
 
 
@@ -35,7 +36,7 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-class _VersionedFolder:
+class VersionedFolder:
     """Numbered writes under one path. With a ``schema``, a table without any reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
@@ -53,10 +54,13 @@ class _VersionedFolder:
 
     def read_versions(self, *versions: int) -> DataFrame:
         """The rows of the given writes."""
-        if not versions and self._schema is None:
+        return self._read([self._folder(version) for version in versions])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders and self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*map(self._folder, versions))
+        return reader.parquet(*folders)
 
     def _write(self, rows: DataFrame, version: int | None) -> int:
         if version is None:
@@ -76,7 +80,7 @@ class _VersionedFolder:
         return f"{self.path}/{version:010d}"
 
 
-class SnapshotTable(_VersionedFolder):
+class SnapshotTable(VersionedFolder):
     """A table whose every write holds all of its rows."""
 
     def publish(self, rows: DataFrame, version: int | None = None) -> int:
@@ -89,16 +93,31 @@ class SnapshotTable(_VersionedFolder):
         return self.read_versions(latest) if latest >= 0 else self.read_versions()
 
 
-class AppendTable(_VersionedFolder):
+class AppendTable(VersionedFolder):
     """A table whose every write adds rows."""
 
     def append(self, rows: DataFrame, version: int | None = None) -> int:
         """Add ``rows``, as the given or the next version, and return that."""
         return self._write(rows, version)
 
+    def bundle(self) -> None:
+        """Copy the writes since the last bundle into one folder.
+
+        :meth:`read` then takes that folder in their place, which spares it a look into each.
+        """
+        bundles = self._bundles()
+        if loose := self.versions(after=bundles.latest_version()):
+            bundles._write(self.read_versions(*loose), loose[-1])
+
     def read(self) -> DataFrame:
         """The rows of all finished writes."""
-        return self.read_versions(*self.versions())
+        bundles = self._bundles()
+        bundled = bundles.versions()
+        loose = self.versions(after=max(bundled, default=-1))
+        return self._read([*map(bundles._folder, bundled), *map(self._folder, loose)])
+
+    def _bundles(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/bundles")
 
 
 class UpsertTable:
@@ -140,27 +159,32 @@ class UpsertTable:
         self._snapshots.publish(self.read(), self.latest_version())
 
     def compact_if_large(self) -> None:
-        """Compact once the changed keys cannot be broadcast, so that no read has to shuffle."""
+        """Compact once a sieve cannot hold the changed keys, so that no read shuffles all rows."""
         pending = self._pending()
-        if pending and not fits_broadcast(self._changes.read_versions(*pending).select(self._key)):
+        changes = self._changes.read_versions(*pending).count() if pending else 0
+        if changes > sieve_capacity(self._changes.spark):
             self.compact()
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
-        pending = self._pending()
-        if not pending:
+        if not self._pending():
             return self._snapshots.read()
+        has_snapshot = self._snapshots.latest_version() >= 0
+        return self._changed(self._snapshots.read() if has_snapshot else None)
 
+    def _changed(self, stored: DataFrame | None) -> DataFrame:
+        """Apply the pending changes, of which there must be some, to rows of the snapshot."""
+        pending = self._pending()
         changes = self._changes.read_versions(*pending)
         columns = changes.drop("_version", "_deleted").columns
         newest = changes.groupBy(*self._key).agg(F.max("_version").alias("_version"))
+        keys = changes.select(self._key)
         if len(pending) > 1:
             changes = join_lookup(changes, newest, newest.columns, "left_semi")
         changed = changes.where("NOT _deleted").select(*columns)
-        if self._snapshots.latest_version() < 0:
+        if stored is None:
             return changed
-        kept = join_lookup(self._snapshots.read(), newest.drop("_version"), self._key, "left_anti")
-        return changed.unionByName(kept)
+        return changed.unionByName(join_lookup(stored, keys, self._key, "left_anti", sparse=True))
 
     def _pending(self) -> list[int]:
         return self._changes.versions(after=self._snapshots.latest_version())

@@ -45,10 +45,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def delivered_ids(lines: DataFrame) -> DataFrame:
-    """The distinct numeric ids that data lines start with, found without splitting the lines."""
+    """The numeric ids that data lines start with, found without splitting the lines."""
     with_id = data_lines(lines).where(F.col("line").rlike(STARTS_WITH_ID))
     flight_id = F.substring_index("line", ",", 1).try_cast("long")
-    return with_id.select(flight_id.alias("flight_id")).distinct()
+    return with_id.select(flight_id.alias("flight_id"))
 
 
 def flight_records(lines: DataFrame, keep_short: bool = False) -> DataFrame:

@@ -34,10 +34,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     filesystem, located = locate(spark, folder)
     if not filesystem.exists(located):
         return []
-    return [found.getPath().getName() for found in filesystem.listStatus(located)]
+    # One text for all entries spares a call into the JVM for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(located))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of everything in a folder."""
     filesystem, located = locate(spark, path)
     return filesystem.getContentSummary(located).getLength()
+
+
+def files_stamp(spark: SparkSession, *paths: str) -> str:
+    """A text that changes with the name, size or time of any file in or at these paths."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])

@@ -24,13 +24,14 @@ def chance():
     return random.Random(5)
 
 
+@pytest.mark.parametrize("sparse", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(cramped, chance, how):
+def test_a_salted_join_equals_a_plain_one(cramped, chance, how, sparse):
     facts = [(chance.choice([*KEYS, None, None]), n % 3) for n in range(3000)]
     rows = cramped.createDataFrame(facts, "key string, n int")
     entries = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)]
     lookup = cramped.createDataFrame(entries, "key string, value int")
-    salted = joins.join_lookup(rows, lookup, ["key"], how)
+    salted = joins.join_lookup(rows, lookup, ["key"], how, sparse)
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 

@@ -74,3 +74,10 @@ def test_a_repeat_of_any_archived_filing_contradicts_nothing(spark):
     lines = file_lines(1, ["header", *(csv_line("flights", row) for row in delivered)])
     found = contradictions(frame(spark, "flight_lines", lines), frame(spark, "flights", archive))
     assert rows_of(found) == [(3, "distance", "500", "7")]
+
+
+def test_only_a_value_that_no_filing_holds_is_flagged(spark):
+    archive = frame(spark, "flights", [flight(1), flight(1, origin="ZZZ")])
+    lines = file_lines(1, ["header", csv_line("flights", flight(1, distance=7))])
+    found = contradictions(frame(spark, "flight_lines", lines), archive)
+    assert rows_of(found) == [(1, "distance", "500", "7")]

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 from skyledger import workspace
 from skyledger.operators.joins import BROADCAST_BYTES_SETTING
+from skyledger.operators.sieve import SIEVE_WORDS_SETTING
 from skyledger.session import run_together, temporary_settings, tuned_session
+from skyledger.sinks.ranged_tables import RangedUpsertTable
 from skyledger.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from tests.builders import rows_of
 
@@ -71,8 +73,8 @@ def test_upserts_and_deletes_hold_across_compactions(spark, tmp_path):
     assert SnapshotTable(spark, f"{tmp_path}/snapshots").versions() == [1, 3]
 
 
-def test_changes_are_folded_in_once_they_outgrow_a_broadcast(spark, tmp_path):
-    session = tuned_session(spark, {BROADCAST_BYTES_SETTING: 1000})
+def test_changes_are_folded_in_once_they_outgrow_a_sieve(spark, tmp_path):
+    session = tuned_session(spark, {SIEVE_WORDS_SETTING: 5})
     table = UpsertTable(session, str(tmp_path), ["id"])
     table.create(session.range(500).selectExpr("id", "0 AS size"))
     for size in (10, 100):
@@ -82,6 +84,28 @@ def test_changes_are_folded_in_once_they_outgrow_a_broadcast(spark, tmp_path):
     assert rows_of(table.read().groupBy("size").count()) == [(0, 400), (100, 100)]
 
 
+def test_bundled_writes_are_read_once_and_from_one_folder(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    for number in range(4):
+        table.append(spark.range(number, number + 1))
+        if number == 2:
+            table.bundle()
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_compacting_rewrites_only_the_touched_ranges_and_can_empty_one(cramped, tmp_path):
+    table = RangedUpsertTable(cramped, str(tmp_path), "id")
+    table.create(cramped.range(40_000).selectExpr("id", "'old' AS value"))
+    changes = cramped.range(-5, 9000).selectExpr("id", "'new' AS value")
+    table.upsert(changes, delete_when="id < 8990")
+    table.compact()
+
+    reopened = RangedUpsertTable(cramped, str(tmp_path), "id")
+    assert rows_of(reopened.read().groupBy("value").count()) == [("new", 10), ("old", 31_000)]
+    assert cramped.read.parquet(f"{tmp_path}/snapshots/0000000001").count() < 8000
+
+
 def test_a_scratch_folder_is_in_the_configured_place_and_alone_is_removed(spark, tmp_path):
     session = Mock(wraps=spark, conf=Mock(get=Mock(return_value=str(tmp_path))))
     session.configure_mock(sparkContext=spark.sparkContext, _jvm=spark._jvm)
