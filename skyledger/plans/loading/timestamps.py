@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import is_readable_clock
@@ -11,7 +11,9 @@ from skyledger.functions.timing import actual_in, actual_off, due_in, due_off
 from skyledger.operators.parsing import with_clocks, with_readable_clocks, with_valid_day
 from skyledger.operators.partitioning import grouped_for_writing
 from skyledger.session import run_together
+from skyledger.sinks.quarantine import rejects_of
 from skyledger.sinks.tables import write_table
+from skyledger.sources.filesystem import names_in
 from skyledger.sources.schemas import ACTUAL_CLOCKS, SCHEDULED_CLOCKS
 from skyledger.sources.tables import read_table
 from skyledger.workspace import new_folder
@@ -49,17 +51,35 @@ def untimed(flights: DataFrame) -> DataFrame:
 def load_months(flights: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Replace the months that occur in ``flights``, keep all others and return the whole table.
 
-    ``quarantine`` receives this load's untimed rows, so give each load its own.
+    ``quarantine`` is divided into parts. A month's part is replaced with the month, and the rows
+    without a valid date go to a part of their load, which only a repeat of that load replaces.
     """
+    spark = flights.sparkSession
     months = dict(zip(MONTH_COLUMNS, (F.year("flight_day"), F.month("flight_day"))))
     by_month = grouped_for_writing(flights, F.trunc(strict_date(), "month"))
+    seen = Observation()
     timed = with_timestamps(by_month).withColumns(months)
-    stored, _ = run_together(
-        flights.sparkSession,
+    timed = timed.observe(seen, F.collect_set(F.struct(*MONTH_COLUMNS)).alias("months"))
+    _, (rejected, load) = run_together(
+        spark,
         lambda: write_table(timed, table, MONTH_COLUMNS, keep_other_partitions=True),
-        lambda: write_table(untimed(flights), quarantine),
+        lambda: rejects_of(flights, untimed),
     )
-    return stored
+    part = F.when(F.col("reason") == "bad_date", load).otherwise(F.left("flight_date", F.lit(7)))
+    write_table(rejected.withColumn("part", part), quarantine, ["part"], keep_other_partitions=True)
+
+    # A month of this load that has rows in only one of the two tables must be emptied in the other.
+    timed_months = set(map(tuple, seen.get["months"]))
+    rejected_months = with_valid_day(rejected).select(*months.values()).distinct().collect()
+    for year, month in timed_months ^ set(map(tuple, rejected_months)):
+        if (year, month) in timed_months:
+            layout, folder = rejected, f"{quarantine}/part={year:04d}-{month:02d}"
+        else:
+            layout = with_timestamps(flights)
+            folder = f"{table}/flight_year={year}/flight_month={month}"
+        if names_in(spark, folder):
+            write_table(layout.limit(0), folder)
+    return spark.read.schema(timed.schema).parquet(table)
 
 
 def timed_flights(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

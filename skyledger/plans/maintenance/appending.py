@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.sieve import Sieve
 from skyledger.session import run_together
+from skyledger.sinks.quarantine import rejects_of
 from skyledger.sinks.tables import AppendTable, write_table
 from skyledger.sources.csv_files import field_count
 from skyledger.sources.deliveries import STARTS_WITH_ID, data_lines, delivered_ids, flight_records
@@ -24,11 +26,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def unseen_records(lines: DataFrame, archive: DataFrame) -> DataFrame:
     """The distinct records of a line table whose ``flight_id`` is not in the archive.
 
-    Only the archive's ids are read, and they are not shuffled as long as the delivery is small.
+    Only the archive's ids are read, once, and only those that may be restated are shuffled.
     """
     key = ["flight_id"]
-    delivered = checkpoint(delivered_ids(lines))
-    restated = checkpoint(join_lookup(archive.select(key), delivered, key, "left_semi").distinct())
+    restated, _ = Sieve.of(delivered_ids(lines), key).split(archive.select(key))
+    restated = checkpoint(restated.distinct())
     return join_lookup(flight_records(lines), restated, key, "left_anti").distinct()
 
 
@@ -36,12 +38,16 @@ def append_delivery(archive: AppendTable, lines: DataFrame, quarantine: str) ->
     """Append a line table's unseen records and return them.
 
     They become visible all at once, so a repeated or restarted run finds either all of them or
-    none in the archive, and adds nothing twice.
+    none in the archive, and adds nothing twice. ``quarantine`` gets a part for each delivery,
+    which only a repeat of that delivery replaces.
     """
+
+    def set_aside() -> None:
+        malformed, name = rejects_of(lines, malformed_lines)
+        write_table(malformed, f"{quarantine}/delivery={name}")
+
     version, _ = run_together(
-        archive.spark,
-        lambda: archive.append(unseen_records(lines, archive.read())),
-        lambda: write_table(malformed_lines(lines), quarantine),
+        archive.spark, lambda: archive.append(unseen_records(lines, archive.read())), set_aside
     )
     return archive.read_versions(version)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from skyledger.plans.reports import aircraft, airports, delays
 from skyledger.session import run_together
 from skyledger.sinks.text_files import read_report
 from skyledger.sources.csv_files import read_aircraft, read_airlines, read_flights
-from skyledger.sources.deliveries import FULL_SIZE, LINE_TABLES, unpacked_delivery
-from skyledger.sources.filesystem import is_finished, mark_finished
+from skyledger.sources.deliveries import FULL_SIZE, INPUTS, LINE_TABLES, unpacked_delivery
+from skyledger.sources.filesystem import files_stamp, is_finished, mark_finished
 from skyledger.sources.schemas import CLOCKS
+from skyledger.sources.tables import table_path
 from skyledger.workspace import checkpoint, new_folder
 
 logger = logging.getLogger(__name__)
@@ -55,9 +57,7 @@ def shared_totals(flights: DataFrame, year: int | str) -> DataFrame:
     )
 
 
-def _publish(
-    report: str, totals: DataFrame, input_prefix: str, path: str
-) -> None:
+def _publish(report: str, totals: DataFrame, input_prefix: str, path: str) -> None:
     """Finish one report from the :func:`shared_totals` and the registers."""
     spark = totals.sparkSession
     if report == "top_airports":
@@ -88,43 +88,64 @@ def _read_back(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, lines)
 
 
-def write_report_suite(
+def _complete_reports(
     spark: SparkSession,
     year: int | str,
     size: str,
-    input_prefix: str,
+    sources: Sequence[str],
+    delivery: AbstractContextManager[str],
     output_prefix: str,
-    resume: bool = True,
-    delivery: str | None = None,
+    resume: bool,
 ) -> DataFrame:
-    """Write the three reports and return ``(report, line_no, line)`` as read back.
+    """Write the reports that lack the mark of this year and these source files as they are now.
 
-    A finished report is marked with its year and ``delivery``, by default the input prefix. A
-    resumed run leaves the reports with its own mark alone and replaces all others. Pass
-    ``resume=False`` if the files of a delivery have changed under the same name.
+    ``delivery`` gives the input prefix. It is entered only if a report has to be written.
     """
     paths = {name: output_prefix + file.format(size=size) for name, file in REPORT_FILES.items()}
-    run = hashlib.sha256(f"{year} {delivery or input_prefix}".encode()).hexdigest()
+    run = hashlib.sha256(f"{year} {files_stamp(spark, *sources)}".encode()).hexdigest()
     marker = f"_FINISHED_{run[:16]}"
     pending = [name for name in paths if not (resume and is_finished(spark, paths[name], marker))]
     logger.info("reports to produce: %s", ", ".join(pending) or "none")
 
+    def produce(report: str) -> None:
+        _publish(report, totals, input_prefix, paths[report])
+        mark_finished(spark, paths[report], marker)
+
     if pending:
-        flights = read_flights(spark, input_prefix, size, keep_short=True)
-        totals = checkpoint(shared_totals(flights, year))
+        with delivery as input_prefix:
+            flights = read_flights(spark, input_prefix, size, keep_short=True)
+            totals = checkpoint(shared_totals(flights, year))
+            run_together(spark, *(partial(produce, report) for report in pending))
+    return _read_back(spark, paths)
 
-        def produce(report: str) -> None:
-            _publish(report, totals, input_prefix, paths[report])
-            mark_finished(spark, paths[report], marker)
 
-        run_together(spark, *(partial(produce, report) for report in pending))
-    return _read_back(spark, paths)
+def write_report_suite(
+    spark: SparkSession,
+    year: int | str,
+    size: str,
+    input_prefix: str,
+    output_prefix: str,
+    resume: bool = True,
+) -> DataFrame:
+    """Write the three reports and return ``(report, line_no, line)`` as read back.
+
+    A finished report is marked with its year and with the names, sizes and times of the input
+    files. A resumed run leaves the reports with its own mark alone and replaces all others.
+    """
+    sources = [input_prefix + file.format(size=size) for file, _ in INPUTS.values()]
+    delivery = nullcontext(input_prefix)
+    return _complete_reports(spark, year, size, sources, delivery, output_prefix, resume)
 
 
 def report_suite(
-    spark: SparkSession, tables: str, year: int | str = DEFAULT_YEAR, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    year: int | str = DEFAULT_YEAR,
+    output: str | None = None,
+    resume: bool = True,
 ) -> DataFrame:
     """Produce all three text reports in one run, which resumes if given the same output again."""
     output = output or new_folder(spark, "report_suite")
-    with unpacked_delivery(spark, tables, *LINE_TABLES) as prefix:
-        return write_report_suite(spark, year, FULL_SIZE, prefix, f"{output}/", delivery=tables)
+    sources = [table_path(tables, name) for name in LINE_TABLES]
+    delivery = unpacked_delivery(spark, tables, *LINE_TABLES)
+    return _complete_reports(spark, year, FULL_SIZE, sources, delivery, f"{output}/", resume)

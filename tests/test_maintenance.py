@@ -45,6 +45,16 @@ def test_appending_twice_adds_nothing_twice(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("line_no")) == [(6,), (7,)]
 
 
+def test_each_delivery_keeps_its_rejected_lines(spark, tmp_path):
+    archive = AppendTable(spark, f"{tmp_path}/flights")
+    archive.append(frame(spark, "flights", [flight(1)]))
+    for line in ("first", "second", "first"):
+        delivery = frame(spark, "flight_lines", file_lines(1, ["header", line]))
+        appending.append_delivery(archive, delivery, f"{tmp_path}/quarantine")
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert rows_of(rejected.select("line")) == [("first",), ("second",)]
+
+
 def test_merging_in_any_batches_and_twice_gives_the_same_table(
     spark, odd_tables, batches, tmp_path
 ):

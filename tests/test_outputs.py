@@ -59,6 +59,20 @@ def test_reloading_a_month_replaces_only_that_month(spark, tmp_path):
     assert load(flight(9, flight_date="2007-01-15")) == [2, 3, 9]
 
 
+def test_a_load_replaces_only_its_own_part_of_the_quarantine(spark, tmp_path):
+    def load(*flights):
+        timed = load_months(frame(spark, "flights", flights), f"{tmp_path}/t", f"{tmp_path}/q")
+        tables = timed, spark.read.parquet(f"{tmp_path}/q")
+        return [[number for number, in rows_of(table.select("flight_id"))] for table in tables]
+
+    january = [flight(1), flight(2, scheduled_arrival="noon"), flight(3, flight_date="January")]
+    february = [flight(4, flight_date="2007-02-01"), flight(5, flight_date="2007-02-30")]
+    assert load(*january) == [[1], [2, 3]]
+    assert load(*february) == load(*february[::-1]) == [[1, 4], [2, 3, 5]]
+    assert load(flight(1), flight(2)) == [[1, 2, 4], [3, 5]]
+    assert load(january[1]) == [[4], [2, 3, 5]]
+
+
 def test_the_backfill_sets_unreadable_flights_aside_and_replaces_all_years(spark, tmp_path):
     flights = [
         flight(1, flight_date="2006-01-01"),

@@ -1,6 +1,7 @@
 """The three standard reports, from CSV files to the bytes of their text."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -9,11 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from skyledger.cli import main
+from skyledger.plans.reports import suite
 from skyledger.plans.reports.aircraft import popular_types, write_popular_aircraft
 from skyledger.plans.reports.airports import busiest_airports, write_top_airports
 from skyledger.plans.reports.delays import mean_delays, write_average_delay
 from skyledger.plans.reports.suite import write_report_suite
-from tests.builders import airline, flight, frame, plane, rows_of, text_of
+from tests.builders import airline, file_lines, flight, frame, plane, rows_of, text_of, write_tables
 from tests.small_delivery import FLIGHTS, deliver
 
 # Made up for the test: the scheduled departure lacks its seconds.
@@ -71,14 +73,16 @@ def test_an_unknown_size_label_fails_the_job(spark, tmp_path):
         write_top_airports(spark, 2007, "huge", input_prefix, output_prefix)
 
 
-def test_the_suite_resumes_with_only_the_unfinished_reports(spark, tmp_path):
-    with pytest.raises(PySparkException, match="unreadable clock"):
-        write_report_suite(spark, 2007, *deliver(tmp_path, FLIGHTS + UNREADABLE_FLIGHT))
+def test_the_suite_resumes_with_only_the_unfinished_reports(spark, tmp_path, monkeypatch):
+    paths = deliver(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(suite.delays, "publish", Mock(side_effect=InterruptedError))
+        write_report_suite(spark, 2007, *paths)
     finished = set((tmp_path / TOP_AIRPORTS).iterdir())
     (tmp_path / AVERAGE_DELAY).mkdir()
     (tmp_path / AVERAGE_DELAY / "part-00000").write_text("half a rep")
 
-    lines = write_report_suite(spark, 2007, *deliver(tmp_path))
+    lines = write_report_suite(spark, 2007, *paths)
 
     assert reports_in(tmp_path) == EXPECTED
     assert set((tmp_path / TOP_AIRPORTS).iterdir()) == finished
@@ -90,11 +94,37 @@ def test_the_suite_resumes_with_only_the_unfinished_reports(spark, tmp_path):
 
 
 def test_the_suite_can_be_told_to_start_over(spark, tmp_path):
-    write_report_suite(spark, 2007, *deliver(tmp_path, FLIGHTS.replace("ATL", "OLD")))
-    write_report_suite(spark, 2007, *deliver(tmp_path), resume=False)
+    paths = deliver(tmp_path)
+    write_report_suite(spark, 2007, *paths)
+    first = set((tmp_path / TOP_AIRPORTS).iterdir())
+    write_report_suite(spark, 2007, *paths, resume=False)
+    assert set((tmp_path / TOP_AIRPORTS).iterdir()) != first
+
+
+def test_a_mended_delivery_replaces_even_the_finished_reports(spark, tmp_path):
+    faulty = FLIGHTS.replace("ATL", "OLD") + UNREADABLE_FLIGHT
+    with pytest.raises(PySparkException, match="unreadable clock"):
+        write_report_suite(spark, 2007, *deliver(tmp_path, faulty))
+    write_report_suite(spark, 2007, *deliver(tmp_path))
     assert reports_in(tmp_path) == EXPECTED
 
 
+def test_a_stored_delivery_is_unpacked_only_when_it_has_changed(spark, tmp_path, monkeypatch):
+    tables = write_tables(tmp_path / "tables", airline_lines=[], aircraft_lines=[])
+
+    def first_line():
+        return rows_of(suite.report_suite(spark, tables, output=f"{tmp_path}/out"))[0][2]
+
+    for busiest in ("OLD", "ATL"):
+        lines = file_lines(1, FLIGHTS.replace("ATL", busiest).splitlines())
+        frame(spark, "flight_lines", lines).write.parquet(
+            f"{tables}/flight_lines.parquet", mode="overwrite"
+        )
+        assert first_line() == f"{busiest}\t4"
+    monkeypatch.setattr("skyledger.sources.deliveries.write_csv_lines", None)
+    assert first_line() == "ATL\t4"
+
+
 def test_the_suite_does_not_take_another_years_reports_as_finished(spark, tmp_path):
     paths = deliver(tmp_path)
     write_report_suite(spark, 2006, *paths)
