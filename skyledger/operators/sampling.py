@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import MAX_LANES, join_lookup
 from skyledger.operators.ranking import count_by
+from skyledger.operators.sieve import Sieve
 from skyledger.workspace import checkpoint, checkpoint_and_measure
 
 # Tickets are counted in 2**12 buckets by their leading bits.
@@ -39,20 +40,28 @@ def _ticket(columns: Sequence[str], copy: Column, seed: int) -> Column:
 
 
 def _shortlist(rows: DataFrame, stratum: Column, one_in: int, seed: int) -> DataFrame:
-    """The distinct rows that stand a chance, with their ``_copies``, ``_stratum`` and ``_quota``.
+    """The rows that stand a chance, with their ``_stratum``, ``_quota`` and number of ``_copy``.
 
     Tickets are spread evenly, so a ticket tells roughly what place it has in its stratum. A row
-    without copies is ruled out if that lies ten standard deviations beyond the quota.
+    without copies is ruled out if that lies ten standard deviations beyond the quota. Copies are
+    found from the tickets alone, and they are the only whole rows that are shuffled.
     """
     # A struct lets a null stratum join.
     key = F.struct(stratum).alias("_stratum")
     quota = F.expr(f"(_rows + {one_in - 1}) div {one_in}")
     strata = checkpoint(count_by(rows, [key], "_rows").withColumn("_quota", quota))
-    counted = count_by(rows, rows.columns, "_copies").select("*", key)
+    keyed = rows.select("*", key, _ticket(rows.columns, F.lit(1), seed).alias("_ticket"))
+    repeated = Sieve.of(count_by(keyed, ["_ticket"], "_copies").where("_copies > 1"), ["_ticket"])
 
-    likely_place = (_ticket(rows.columns, F.lit(1), seed) / 2.0**64 + 0.5) * F.col("_rows")
+    likely_place = (F.col("_ticket") / 2.0**64 + 0.5) * F.col("_rows")
     in_reach = likely_place <= F.expr("_quota + 10 * sqrt(_quota) + 100")
-    return join_lookup(counted, strata, ["_stratum"]).where(in_reach | (F.col("_copies") > 1))
+    listed = checkpoint(
+        repeated.flag(join_lookup(keyed, strata, ["_stratum"]), "_may_repeat")
+        .where(in_reach | F.col("_may_repeat"))
+        .drop("_rows", "_ticket")
+    )
+    copies = number_copies(count_by(listed.where("_may_repeat"), listed.columns, "_copies"))
+    return listed.where("NOT _may_repeat").withColumn("_copy", F.lit(1)).unionByName(copies)
 
 
 def stratified_sample(rows: DataFrame, stratum: Column, one_in: int, seed: int) -> DataFrame:
@@ -63,7 +72,7 @@ def stratified_sample(rows: DataFrame, stratum: Column, one_in: int, seed: int)
     only the one bucket in which the quota runs out is ranked.
     """
     tickets = (
-        number_copies(_shortlist(rows, stratum, one_in, seed))
+        _shortlist(rows, stratum, one_in, seed)
         .withColumn("_ticket", _ticket(rows.columns, F.col("_copy"), seed))
         .withColumn("_bucket", F.shiftright("_ticket", 64 - BUCKET_BITS))
     )
