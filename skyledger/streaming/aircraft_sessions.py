@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.filters import non_empty
-from skyledger.operators.registers import registered_summaries
+from skyledger.operators.registers import of_registered_aircraft
 from skyledger.sources.tables import read_table
-from skyledger.streaming.feed import replay_feed, start_setting_aside, timely_messages
+from skyledger.streaming.feed import replay_feed, start_in_event_time
 from skyledger.streaming.runner import (
     AVAILABLE_NOW,
     DELIVERIES,
@@ -36,28 +35,32 @@ def start_sessions(
     """Append each session of a registered aircraft once no message can extend it any more.
 
     Until then it is held in the state, where a delayed message may still join it to another.
+    Other tails, such as placeholders, are dropped before they reach any state.
     """
-    sessions = (
-        timely_messages(non_empty(updates, "tail_number"), ["departed", "arrived"], "tail_number")
-        .groupBy("tail_number", F.session_window("issued_at", longest_gap))
-        .agg(
-            F.min("issued_at").alias("first_at"),
-            F.max("issued_at").alias("last_at"),
-            F.count("*").alias("messages"),
-            F.expr("sum(int(kind = 'departed')) AS departures"),
+
+    def movements(batch: DataFrame) -> DataFrame:
+        moved = batch.where("kind IN ('departed', 'arrived')")
+        columns = ["update_id", "issued_at", "kind", "tail_number"]
+        return of_registered_aircraft(moved.select(columns), aircraft)
+
+    def catch_up(messages: DataFrame) -> StreamingQuery:
+        sessions = (
+            messages.groupBy("tail_number", F.session_window("issued_at", longest_gap))
+            .agg(
+                F.min("issued_at").alias("first_at"),
+                F.max("issued_at").alias("last_at"),
+                F.count("*").alias("messages"),
+                F.expr("sum(int(kind = 'departed')) AS departures"),
+            )
+            .drop("session_window")
         )
-        .drop("session_window")
-    )
-    registered = registered_summaries(sessions, aircraft)
-    return [
-        start_appending(registered, f"{folder}/sessions", f"{folder}/checkpoint", trigger),
-        start_setting_aside(updates, folder, trigger),
-    ]
+        return start_appending(sessions, f"{folder}/sessions", f"{folder}/checkpoint")
+
+    return start_in_event_time(updates, movements, catch_up, folder, trigger)
 
 
-def read_sessions(aircraft: DataFrame, folder: str, include_open: bool = True) -> DataFrame:
+def read_sessions(spark: SparkSession, folder: str, include_open: bool = True) -> DataFrame:
     """The finished sessions, and on request the open ones as far as they have come."""
-    spark = aircraft.sparkSession
     finished = spark.read.schema(SESSIONS).parquet(f"{folder}/sessions")
     if not include_open:
         return finished
@@ -65,7 +68,7 @@ def read_sessions(aircraft: DataFrame, folder: str, include_open: bool = True) -
     held = read_state(spark, f"{folder}/checkpoint").selectExpr(
         "tail_number", "min AS first_at", "max AS last_at", "count AS messages", "sum AS departures"
     )
-    return finished.unionByName(registered_summaries(held, aircraft))
+    return finished.unionByName(held)
 
 
 def stream_aircraft_sessions(
@@ -75,4 +78,4 @@ def stream_aircraft_sessions(
     folder = output or new_folder(spark, "stream_aircraft_sessions")
     aircraft = read_table(spark, tables, "aircraft")
     replay_feed(spark, tables, folder, partial(start_sessions, aircraft=aircraft), deliveries)
-    return read_sessions(aircraft, folder)
+    return read_sessions(spark, folder)

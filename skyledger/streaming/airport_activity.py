@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.filters import non_empty
 from skyledger.sinks.tables import UpsertTable
-from skyledger.streaming.feed import replay_feed, start_setting_aside, timely_messages
+from skyledger.streaming.feed import replay_feed, start_in_event_time
 from skyledger.streaming.runner import AVAILABLE_NOW, DELIVERIES, Trigger, start_batches
 from skyledger.workspace import new_folder
 
@@ -31,17 +31,21 @@ def start_airport_windows(
 
     A window appears with its first message and is updated until the watermark closes it.
     """
-    counts = (
-        timely_messages(non_empty(updates, "origin"), KINDS, "origin")
-        .groupBy("origin", F.window("issued_at", length, slide))
-        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS])
-        .select("origin", F.col("window.start").alias("window_start"), *KINDS)
-    )
     table = windows_table(updates.sparkSession, folder)
-    return [
-        start_batches(counts, "update", table.upsert, f"{folder}/checkpoint", trigger),
-        start_setting_aside(updates, folder, trigger),
-    ]
+
+    def from_airports(batch: DataFrame) -> DataFrame:
+        counted = non_empty(batch, "origin").where(F.col("kind").isin(*KINDS))
+        return counted.select("update_id", "issued_at", "kind", "origin")
+
+    def catch_up(messages: DataFrame) -> StreamingQuery:
+        counts = (
+            messages.groupBy("origin", F.window("issued_at", length, slide))
+            .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS])
+            .select("origin", F.col("window.start").alias("window_start"), *KINDS)
+        )
+        return start_batches(counts, "update", table.upsert, f"{folder}/checkpoint")
+
+    return start_in_event_time(updates, from_airports, catch_up, folder, trigger)
 
 
 def stream_airport_windows(

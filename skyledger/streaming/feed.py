@@ -2,21 +2,23 @@
 
 Jobs that work in event time take a message only if it was received within six hours after it was
 issued, and set the others aside. That is a property of the message, not of the batch it lands
-in. As long as the feed comes in order of receipt, the watermark then never drops anything, and
-results do not depend on where batches begin and end.
+in. As long as the feed comes in order of receipt, results do not depend on where batches begin
+and end. If a file lands out of order, its messages that the watermark has passed are set aside too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clocks import HOUR
+from skyledger.session import run_together
+from skyledger.sinks.tables import AppendTable, write_table
 from skyledger.sources.tables import read_table
-from skyledger.streaming.runner import Start, Trigger, replay, start_appending
+from skyledger.streaming.runner import Start, Trigger, arriving_files, await_all, replay
 
 ALLOWED_LAG_S = 6 * HOUR
 # Spark treats a row exactly at the watermark as late, hence the extra second.
@@ -29,23 +31,51 @@ def is_timely() -> Column:
     return F.expr(f"{lag} BETWEEN 0 AND {ALLOWED_LAG_S * 1_000_000}")
 
 
-def timely_messages(updates: DataFrame, kinds: Sequence[str], *columns: str) -> DataFrame:
-    """Every timely message of these kinds once, with a watermark on ``issued_at``.
+def start_in_event_time(
+    updates: DataFrame,
+    wanted: Callable[[DataFrame], DataFrame],
+    catch_up: Callable[[DataFrame], StreamingQuery],
+    folder: str,
+    trigger: Trigger,
+) -> list[StreamingQuery]:
+    """Screen each batch of the feed, and then let a stateful query catch up with what was admitted.
 
-    A redelivery repeats the whole row, so ids need to be remembered only up to the watermark.
+    ``wanted`` picks the job's messages and columns from a batch. Redeliveries within the batch are
+    combined before any shuffle, so only distinct wanted messages ever reach the state.
+    ``catch_up`` starts the query on them, as a stream with each message once and a watermark on
+    ``issued_at`` that drops nothing. What is not admitted in time goes to the table ``set_aside``,
+    with the ``reason``. Every write carries the batch's number, so a batch can be repeated.
     """
-    return (
-        updates.where(is_timely() & F.col("kind").isin(*kinds))
-        .select("update_id", "issued_at", "kind", *columns)
-        .withWatermark("issued_at", WATERMARK_DELAY)
-        .dropDuplicates(["update_id", "issued_at"])
-    )
-
-
-def start_setting_aside(updates: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
-    """Append every delivery of an untimely message to the table ``set_aside`` in ``folder``."""
-    table = f"{folder}/set_aside"
-    return start_appending(updates.where(~is_timely()), table, f"{table}_checkpoint", trigger)
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        admitted = AppendTable(spark, f"{folder}/admitted")
+        horizons = AppendTable(spark, f"{folder}/horizons", "micros long")
+        horizon = horizons.read_versions(batch_id - 1).first().micros if batch_id else None
+        issued = F.unix_micros("issued_at")
+        reason = F.when(~is_timely().eqNullSafe(True), "untimely")
+        judged = batch.withColumn("reason", reason.when(issued < F.lit(horizon), "landed_late"))
+        in_time = judged.where("reason IS NULL")
+        messages = wanted(in_time).distinct()
+        moved = F.greatest(F.max(issued) - ALLOWED_LAG_S * 1_000_000, F.lit(horizon))
+        run_together(
+            spark,
+            lambda: admitted.append(messages, batch_id),
+            lambda: horizons.append(in_time.select(moved.alias("micros")), batch_id),
+            lambda: write_table(
+                judged.where("reason IS NOT NULL"), f"{folder}/set_aside/batch={batch_id}"
+            ),
+        )
+        stream = (
+            arriving_files(spark, messages.schema)
+            .parquet(admitted.path, recursiveFileLookup=True)
+            .withWatermark("issued_at", WATERMARK_DELAY)
+            .dropDuplicates(["update_id", "issued_at", "kind"])
+        )
+        await_all([catch_up(stream)])
+
+    writer = updates.writeStream.foreachBatch(admit).trigger(**trigger)
+    return [writer.option("checkpointLocation", f"{folder}/intake_checkpoint").start()]
 
 
 def replay_feed(

@@ -16,7 +16,7 @@ from skyledger.streaming.airport_activity import start_airport_windows
 from skyledger.streaming.flight_board import start_flight_board
 from skyledger.streaming.ingestion import start_file_ingestion
 from skyledger.streaming.movement_matching import start_matching
-from skyledger.streaming.runner import AVAILABLE_NOW, Start
+from skyledger.streaming.runner import AVAILABLE_NOW, Start, arriving_files
 
 
 @dataclass(frozen=True)
@@ -70,5 +70,5 @@ def follow(
     arguments = {register: read_table(spark, tables, register) for register in job.registers}
     if job.needs_year:
         arguments["year"] = year
-    rows = spark.readStream.schema(TABLES[job.source]).parquet(landing, recursiveFileLookup=True)
+    rows = arriving_files(spark, TABLES[job.source]).parquet(landing, recursiveFileLookup=True)
     return job.start(rows, folder=output, trigger=trigger, **arguments)

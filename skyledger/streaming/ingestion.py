@@ -11,16 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.session import run_together
+from skyledger.session import temporary_settings
 from skyledger.sinks.tables import AppendTable
 from skyledger.sources import csv_files
 from skyledger.sources.deliveries import land_files
 from skyledger.sources.schemas import FLIGHTS
 from skyledger.sources.tables import read_table
-from skyledger.streaming.runner import AVAILABLE_NOW, DELIVERIES, Trigger, replay_files
-from skyledger.workspace import checkpoint, new_folder
+from skyledger.streaming.runner import (
+    AVAILABLE_NOW,
+    DELIVERIES,
+    Trigger,
+    arriving_files,
+    replay_files,
+)
+from skyledger.workspace import new_folder
 
 MAX_FILES_PER_BATCH = 10_000
+BATCHES_PER_BUNDLE = 1000
+# Pricing each file at a whole split gives a task one split, whose first line may be a header.
+_ONE_SPLIT_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": csv_files.MAX_SPLIT_BYTES,
+    "spark.sql.files.openCostInBytes": csv_files.MAX_SPLIT_BYTES,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
 TABLES = ("flights", "quarantine", "log")
 LOG = "file_id long, accepted long, rejected long, departures long"
 FIELDS_NEEDED = csv_files.fields_needed(FLIGHTS, csv_files.REPORT_FLIGHT_COLUMNS)
@@ -29,38 +42,37 @@ FIELDS_NEEDED = csv_files.fields_needed(FLIGHTS, csv_files.REPORT_FLIGHT_COLUMNS
 def _load_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
     """Append a batch's records and rejected lines, and then log what has been stored.
 
-    All three writes carry the batch's number, so a repeated batch only completes them.
+    The files are read and split once, into a cache from which each write takes its columns. All
+    three writes carry the batch's number, so a repeated batch only completes them.
     """
     spark = batch.sparkSession
-    flights, quarantine, log = (AppendTable(spark, f"{folder}/{name}") for name in TABLES)
-    lines = batch.withColumn("row_id", F.monotonically_increasing_id())
-    headers = checkpoint(
-        lines.where("file_block_start = 0")
-        .groupBy("file_id", "file_hash")
-        .agg(F.min("row_id").alias("row_id"))
-    )
-    # There is one header per file, and MAX_FILES_PER_BATCH bounds those.
-    body = lines.join(F.broadcast(headers), "row_id", "left_anti")
-
-    accepted = (
-        csv_files.with_fields(body, len(FLIGHTS))
-        .where(F.size("fields") >= FIELDS_NEEDED)
-        .select("file_id", *csv_files.named_fields(FLIGHTS, FLIGHTS.names))
-    )
-    rejected = body.where(csv_files.field_count() < FIELDS_NEEDED).select("file_id", "line")
-    run_together(
-        spark,
-        lambda: flights.append(accepted, batch_id),
-        lambda: quarantine.append(rejected, batch_id),
+    flights, quarantine, log = tables = [AppendTable(spark, f"{folder}/{name}") for name in TABLES]
+    is_data = (F.col("file_block_start") > 0) | (csv_files.row_in_task() > 0)
+    is_short = F.size("fields") < FIELDS_NEEDED
+    lines = csv_files.with_fields(batch.withColumn("is_data", is_data), len(FLIGHTS)).select(
+        "file_id",
+        (F.col("is_data") & ~is_short).alias("is_record"),
+        F.when(F.col("is_data") & is_short, F.col("line")).alias("line"),
+        *csv_files.named_fields(FLIGHTS, FLIGHTS.names),
     )
-
-    departed = "if(actual_departure <> '', 1, 0)"
-    tallies = (
-        headers.selectExpr("file_id", "0 AS accepted", "0 AS rejected", "0 AS departures")
-        .union(flights.read_versions(batch_id).selectExpr("file_id", "1", "0", departed))
-        .union(quarantine.read_versions(batch_id).selectExpr("file_id", "0", "1", "0"))
+    accepted = lines.where("is_record").select("file_id", *FLIGHTS.names)
+    rejected = lines.where("line IS NOT NULL").select("file_id", "line")
+    tallies = lines.selectExpr(
+        "file_id",
+        "int(is_record) AS accepted",
+        "int(line IS NOT NULL) AS rejected",
+        "int(is_record AND actual_departure <> '') AS departures",
     )
-    log.append(_per_file(tallies), batch_id)
+    lines.persist()
+    try:
+        flights.append(accepted, batch_id)
+        quarantine.append(rejected, batch_id)
+        log.append(_per_file(tallies), batch_id)
+    finally:
+        lines.unpersist()
+    if (batch_id + 1) % BATCHES_PER_BUNDLE == 0:
+        for table in tables:
+            table.bundle()
 
 
 def _per_file(tallies: DataFrame) -> DataFrame:
@@ -73,18 +85,14 @@ def start_file_ingestion(
 ) -> list[StreamingQuery]:
     """Append new files to the tables ``flights``, ``quarantine`` and ``log`` in ``folder``."""
     lines = (
-        spark.readStream.schema("value string, file_id long")
+        arriving_files(spark, "value string, file_id long")
         .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         .text(landing, lineSep="\n")
-        .select(
-            "file_id",
-            csv_files.line_text(),
-            F.xxhash64("_metadata.file_path").alias("file_hash"),
-            "_metadata.file_block_start",
-        )
+        .select("file_id", csv_files.line_text(), "_metadata.file_block_start")
     )
     writer = lines.writeStream.foreachBatch(partial(_load_batch, folder)).trigger(**trigger)
-    return [writer.option("checkpointLocation", f"{folder}/checkpoint").start()]
+    with temporary_settings(spark, _ONE_SPLIT_PER_TASK):
+        return [writer.option("checkpointLocation", f"{folder}/checkpoint").start()]
 
 
 def read_load_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The three standard reports, kept current as flight records arrive.
 
 A record counts however late it is, so there is no watermark. The state holds only running totals
-per airport, carrier or aircraft. The registers are joined to those totals when a batch is
+per airport, carrier or aircraft type. Airline names are joined to those totals when a batch is
 published, with the very functions that the batch reports use.
 """
 
@@ -11,17 +11,24 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.text import type_label
 from skyledger.operators.filters import in_year
 from skyledger.operators.ranking import first_places_per_group
-from skyledger.operators.registers import UNITED_STATES, airline_names
+from skyledger.operators.registers import (
+    UNITED_STATES,
+    aircraft_types,
+    airline_names,
+    totals_by_register,
+)
 from skyledger.plans import DEFAULT_YEAR
 from skyledger.plans.airports.traffic import yearly_departures
 from skyledger.plans.reports import aircraft as aircraft_report
 from skyledger.plans.reports import airports as airport_report
 from skyledger.plans.reports import delays as delay_report
+from skyledger.session import in_session
 from skyledger.sinks.tables import SnapshotTable, UpsertTable
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.streaming.runner import (
@@ -88,17 +95,33 @@ def start_popular_aircraft(
     country: str = UNITED_STATES,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> list[StreamingQuery]:
-    """Publish each airline's ``n`` most flown types after each batch."""
-    table = ranking_table(flights.sparkSession, folder)
+    """Publish each airline's ``n`` most flown types after each batch.
 
-    def publish(per_tail: DataFrame, batch_id: int) -> None:
-        per_type = aircraft_report.flights_per_type(per_tail, airlines, aircraft, country)
+    A batch is counted per tail, and only those counts meet the aircraft register. They are added
+    to a table of totals per carrier and type, which is all the state that the job keeps.
+    """
+    table = ranking_table(flights.sparkSession, folder)
+    totals = SnapshotTable(flights.sparkSession, f"{folder}/totals")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        per_tail = aircraft_report.flights_per_tail(in_session(batch, flights.sparkSession))
+        typed = totals_by_register(per_tail, aircraft_types(aircraft), "tail_number", ["flights"])
+        if batch_id:
+            typed = (
+                typed.unionByName(totals.read_versions(batch_id - 1))
+                .groupBy("carrier_code", "manufacturer", "model")
+                .agg(F.sum("flights").alias("flights"))
+            )
+        totals.publish(typed, batch_id)
+
+        names = airline_names(airlines, country)
+        per_type = totals_by_register(totals.read(), names, "carrier_code", ["flights"])
         leaders = aircraft_report.leading_types(per_type, n)
         label = type_label().alias("aircraft_type")
         table.publish(leaders.select("airline", "place", label, "flights"), batch_id)
 
-    per_tail = aircraft_report.flights_per_tail(flights)
-    return [start_batches(per_tail, "complete", publish, f"{folder}/checkpoint", trigger)]
+    writer = flights.select(*aircraft_report.FLIGHT_COLUMNS).writeStream.foreachBatch(publish)
+    return [writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()]
 
 
 def _replay_flights(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clocks import HOUR, period_index
-from skyledger.streaming.feed import replay_feed, start_setting_aside, timely_messages
+from skyledger.streaming.feed import replay_feed, start_in_event_time
 from skyledger.streaming.runner import (
     AVAILABLE_NOW,
     DELIVERIES,
@@ -18,44 +18,63 @@ from skyledger.streaming.runner import (
 from skyledger.workspace import new_folder
 
 MATCHES = "flight_id long, departure_update_id long, arrival_update_id long, elapsed_s long"
+LANES = 4
 
 
-def start_matching(
-    updates: DataFrame, folder: str, longest_s: int = 12 * HOUR, trigger: Trigger = AVAILABLE_NOW
-) -> list[StreamingQuery]:
-    """Append each match at once, and a departure alone once no arrival can come any more.
+def paired_movements(messages: DataFrame, longest_s: int, lanes: int) -> DataFrame:
+    """Join each departure to every arrival of its flight issued up to ``longest_s`` after it.
 
-    A departure matches every arrival of its flight issued up to ``longest_s`` after it. The join
-    key includes the departure's period of that length, so a flight with very many messages is
-    spread over the partitions, and a message is compared only with those close to it in time.
+    The join key holds a period of time and one of several ``lanes``. A departure takes one lane by
+    its id, and an arrival is copied to every lane of the periods that it can concern. So a flight
+    with very many messages is spread over tasks, whether they come in one hour or over months.
     """
-    period = period_index(F.unix_seconds("issued_at"), longest_s)
-    departures = timely_messages(updates, ["departed"], "flight_id").select(
+
+    def period(seconds_before: int) -> Column:
+        return period_index(F.unix_seconds("issued_at") - seconds_before, 2 * longest_s)
+
+    departures = messages.where("kind = 'departed'").select(
         "flight_id",
         F.col("update_id").alias("departure_update_id"),
         F.col("issued_at").alias("departed_at"),
-        period.alias("period"),
+        (period(0) * lanes + F.pmod(F.hash("update_id"), F.lit(lanes))).alias("slot"),
     )
-    arrivals = timely_messages(updates, ["arrived"], "flight_id").select(
+    slots = F.sequence(period(longest_s) * lanes, (period(0) + 1) * lanes - 1)
+    arrivals = messages.where("kind = 'arrived'").select(
         F.col("flight_id").alias("arrived_flight"),
         F.col("update_id").alias("arrival_update_id"),
         F.col("issued_at").alias("arrived_at"),
-        F.explode(F.array(period - 1, period)).alias("sought_period"),
+        F.explode(slots).alias("sought_slot"),
     )
     belongs = F.expr(
-        "flight_id = arrived_flight AND period = sought_period AND arrived_at >= departed_at"
+        "flight_id = arrived_flight AND slot = sought_slot AND arrived_at >= departed_at"
         f" AND arrived_at <= departed_at + INTERVAL {longest_s} SECONDS"
     )
-    matches = departures.join(arrivals, belongs, "left").selectExpr(
+    return departures.join(arrivals, belongs, "left").selectExpr(
         "flight_id",
         "departure_update_id",
         "arrival_update_id",
         "(unix_micros(arrived_at) - unix_micros(departed_at)) div 1000000 AS elapsed_s",
     )
-    return [
-        start_appending(matches, f"{folder}/matches", f"{folder}/checkpoint", trigger),
-        start_setting_aside(updates, folder, trigger),
-    ]
+
+
+def start_matching(
+    updates: DataFrame,
+    folder: str,
+    longest_s: int = 12 * HOUR,
+    lanes: int = LANES,
+    trigger: Trigger = AVAILABLE_NOW,
+) -> list[StreamingQuery]:
+    """Append each match at once, and a departure alone once no arrival can come any more."""
+
+    def movements(batch: DataFrame) -> DataFrame:
+        moved = batch.where("kind IN ('departed', 'arrived')")
+        return moved.select("update_id", "issued_at", "kind", "flight_id")
+
+    def catch_up(messages: DataFrame) -> StreamingQuery:
+        matches = paired_movements(messages, longest_s, lanes)
+        return start_appending(matches, f"{folder}/matches", f"{folder}/checkpoint")
+
+    return start_in_event_time(updates, movements, catch_up, folder, trigger)
 
 
 def read_matches(spark: SparkSession, folder: str, include_waiting: bool = True) -> DataFrame:

@@ -9,7 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from skyledger.session import in_session, temporary_settings, tuned_session
 from skyledger.sinks.tables import SnapshotTable, write_table
@@ -39,12 +40,20 @@ _LANDED = "_LANDED"
 _PROCESSED = "_PROCESSED"
 
 
+def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of every file that lands, however old its modification time.
+
+    By default Spark passes over files a week older than the newest, such as a copied backfill.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def start_batches(
     rows: DataFrame,
     mode: str,
     handle: Callable[[DataFrame, int], object],
     checkpoint: str,
-    trigger: Trigger,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Pass every batch to ``handle``, which must tolerate getting the last one again.
 
@@ -67,13 +76,11 @@ def start_batches(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_appending(
-    rows: DataFrame, table: str, checkpoint: str, trigger: Trigger
-) -> StreamingQuery:
-    """Append every row to a Parquet table, exactly once."""
+def start_appending(rows: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Append every row that is available now to a Parquet table, exactly once."""
     writer = rows.writeStream.format("parquet")
     with temporary_settings(rows.sparkSession, STATE_SETTINGS):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(table)
+        return writer.option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start(table)
 
 
 def read_state(spark: SparkSession, checkpoint: str, **options: str) -> DataFrame:
@@ -82,9 +89,7 @@ def read_state(spark: SparkSession, checkpoint: str, **options: str) -> DataFram
     return in_session(reader.load(checkpoint).select("value.*"), spark)
 
 
-def await_all(
-    queries: Sequence[StreamingQuery]
-) -> None:
+def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     try:
         for query in queries:
@@ -138,12 +143,12 @@ def replay_files(
     spark = rows.sparkSession
     plan = SnapshotTable(spark, f"{folder}/deliveries")
     parts, total = _cut_into_deliveries(rows, order, deliveries, plan)
-    settings = {
-        "spark.sql.shuffle.partitions": _state_partitions(spark, total),
-        # What a watermark has closed can wait for the next delivery, which follows at once.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
     for number, part in enumerate(parts, 1):
+        settings = {
+            "spark.sql.shuffle.partitions": _state_partitions(spark, total),
+            # What a watermark has closed can wait for the next delivery, if one follows.
+            "spark.sql.streaming.noDataMicroBatches.enabled": number == len(parts),
+        }
         delivery = f"{folder}/landing/delivery={number}"
         if is_finished(spark, delivery, _PROCESSED):
             continue
@@ -163,7 +168,7 @@ def replay(
     """:func:`replay_files` as Parquet, for a job that is started on a stream and ``folder``."""
 
     def watch(landing: str) -> Sequence[StreamingQuery]:
-        reader = rows.sparkSession.readStream.schema(rows.schema)
+        reader = arriving_files(rows.sparkSession, rows.schema)
         return start(reader.parquet(landing, recursiveFileLookup=True), folder=folder)
 
     replay_files(rows, order, folder, write_table, watch, deliveries)

@@ -1,9 +1,13 @@
 """Streams across batch boundaries, failures and restarts."""
 
+import os
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skyledger.session import tuned_session
 from skyledger.sinks.tables import AppendTable, SnapshotTable
@@ -15,9 +19,21 @@ from skyledger.streaming import (
     ingestion,
     live_reports,
     movement_matching,
+    runner,
 )
+from skyledger.streaming.following import follow
 from skyledger.streaming.runner import await_all
-from tests.builders import FEED_START, airline, csv_line, flight, frame, message, plane, rows_of
+from tests.builders import (
+    FEED_START,
+    airline,
+    csv_line,
+    flight,
+    frame,
+    message,
+    plane,
+    rows_of,
+    write_tables,
+)
 from tests.comparison import assert_matches_definition
 
 
@@ -173,7 +189,7 @@ def test_a_delayed_message_joins_two_sessions(session, folder, deliver):
     send = partial(deliver, "flight_updates", start)
 
     def sessions(**options):
-        found = aircraft_sessions.read_sessions(aircraft, folder, **options)
+        found = aircraft_sessions.read_sessions(session, folder, **options)
         ends = hours("first_at"), hours("last_at")
         return rows_of(found.selectExpr(*ends, "messages", "departures"))
 
@@ -211,3 +227,75 @@ def test_each_file_is_loaded_exactly_once(session, folder, tmp_path, crash_aroun
     loaded = AppendTable(session, f"{folder}/flights").read()
     assert rows_of(loaded.select("file_id", "flight_id")) == [(1, "1"), (1, "2"), (3, "1")]
     assert rows_of(AppendTable(session, f"{folder}/quarantine").read()) == [(1, ""), (3, "3,AA")]
+
+
+def backdate(folder, days=30):
+    for file in Path(folder).rglob("*"):
+        os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
+def test_a_csv_file_with_an_old_time_is_loaded_once(session, folder, tmp_path):
+    for file_id in (1, 2, 3):
+        target = tmp_path / "landing" / f"file_id={file_id}"
+        target.mkdir(parents=True)
+        (target / "flights.csv").write_text(f"header\n{csv_line('flights', flight())}\n")
+        if file_id == 2:
+            backdate(target)
+        await_all(follow(session, "flight-files", f"{tmp_path}/landing", folder))
+    assert rows_of(ingestion.read_load_log(session, folder)) == [(n, 1, 0, 1) for n in (1, 2, 3)]
+
+
+def test_a_parquet_file_with_an_old_time_is_counted(session, folder, tmp_path):
+    for days in (0, 30):
+        backdate(write_tables(tmp_path / "landing" / str(days), flights=[flight()]), days)
+        await_all(follow(session, "top-airports", f"{tmp_path}/landing", folder))
+    assert rows_of(live_reports.ranking_table(session, folder).read()) == [(2007, 1, "AAA", 2)]
+
+
+def test_a_timely_message_in_a_late_file_is_set_aside(session, folder, deliver, crash_around):
+    send = partial(deliver, "flight_updates", airport_activity.start_airport_windows)
+    crash_around(AppendTable, "append", lambda: send(message(1, 1, "departed", 50)))
+    send(message(2, 2, "departed", 43.9), *[message(3, 3, "departed", 44)] * 500)
+
+    windows = airport_activity.windows_table(session, folder).read()
+    assert rows_of(windows.select("departed")) == [(1,)] * 8
+    set_aside = session.read.parquet(f"{folder}/set_aside")
+    assert rows_of(set_aside.select("update_id", "reason")) == [(2, "landed_late")]
+    assert AppendTable(session, f"{folder}/admitted").read().count() == 2
+
+
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_a_replay_writes_all_that_its_last_delivery_closes(
+    session, tmp_path, monkeypatch, deliveries
+):
+    monkeypatch.setattr(runner, "ROWS_PER_STATE_PARTITION", 2)
+    updates = [message(n, n, "departed", 20 * n) for n in range(6)]
+    updates.append(message(9, 0, "arrived", 1, tail_number="UNKNOWN"))
+    tables = write_tables(tmp_path / "tables", flight_updates=updates, aircraft=[plane("N1")])
+
+    aircraft_sessions.stream_aircraft_sessions(session, tables, deliveries, f"{tmp_path}/s")
+    assert session.read.parquet(f"{tmp_path}/s/sessions").count() == 5
+    assert AppendTable(session, f"{tmp_path}/s/admitted").read().count() == 6
+    movement_matching.stream_departure_arrival_match(session, tables, deliveries, f"{tmp_path}/m")
+    written = session.read.parquet(f"{tmp_path}/m/matches").select("flight_id", "elapsed_s")
+    assert rows_of(written) == [(0, 3600), *[(overdue, None) for overdue in range(1, 5)]]
+
+
+def test_a_burst_of_one_flight_is_matched_by_several_tasks(spark, tmp_path, folder):
+    burst = [message(n, 1, "departed", n / 2000) for n in range(2000)]
+    landing = write_tables(tmp_path / "in", flight_updates=[*burst, message(-1, 1, "arrived", 2)])
+    await_all(follow(spark, "movement-matches", landing, folder))
+    per_task = spark.read.parquet(f"{folder}/matches").groupBy(F.input_file_name()).count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1200
+
+
+def test_the_totals_of_popular_types_do_not_grow_with_the_tails(session, folder, deliver):
+    tails = [f"N{number}" for number in range(300)]
+    start = partial(
+        live_reports.start_popular_aircraft,
+        airlines=frame(session, "airlines", [airline()]),
+        aircraft=frame(session, "aircraft", [plane(tail) for tail in tails]),
+    )
+    deliver("flights", start, *[flight(tail_number=tail) for tail in [*tails, "UNKNOWN"]])
+    assert rows_of(SnapshotTable(session, f"{folder}/totals").read().select("flights")) == [(300,)]
