@@ -32,6 +32,11 @@ def tidy_key(column: str) -> Column:
     return F.translate(F.trim(column), string.ascii_lowercase, string.ascii_uppercase)
 
 
+def tidied(column: str) -> Column:
+    """The :func:`tidy_key` of a column under its own name, with null read as the empty string."""
+    return F.coalesce(tidy_key(column), F.lit("")).alias(column)
+
+
 def matching_key(text: Column) -> Column:
     """Only the letters and digits of a name, in upper case and without accents."""
     plain = F.translate(F.upper(text), _ACCENTED, _UNACCENTED)

@@ -1,5 +1,7 @@
 WITH periods AS (
-    SELECT carrier_code, actual_off AS began, actual_off + block_time AS ended
+    SELECT DISTINCT carrier_code, actual_off AS began, actual_off + block_time AS ended,
+           translate(trim(COLUMNS('^(tail_number|origin|destination)$'), ' '),
+                     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS '\0'
     FROM parsed_flights
     WHERE carrier_code <> '' AND ended IS NOT NULL
 ), moments AS (

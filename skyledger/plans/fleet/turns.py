@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import timing
-from skyledger.functions.clocks import HOUR, MINUTE, period_index
-from skyledger.functions.text import filled, or_empty
+from skyledger.functions.clocks import DAY, HOUR, MINUTE, period_index
+from skyledger.functions.text import filled, or_empty, tidied
 from skyledger.operators.joins import HotKeys
-from skyledger.operators.parsing import with_readable_clocks, with_valid_day
+from skyledger.operators.parsing import with_clocks, with_readable_clocks, with_valid_day
 from skyledger.operators.registers import of_registered_aircraft
 from skyledger.operators.sequences import with_previous
+from skyledger.plans.quality.repair import mended_date
 from skyledger.sources.tables import read_tables
 
 # A tail with too many legs for one task, such as a placeholder, is cut into stretches this long.
@@ -19,26 +20,27 @@ STRETCH_S = 10 * MINUTE
 SAME_AIRPORT = "origin <> '' AND origin = previous.destination"
 
 
+def _in_flying_order(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """The distinct legs ``(tail_number, left_at, ...)``, each with the one before."""
+    flagged = HotKeys.of(flights, ["tail_number"]).flag(legs.distinct(), "is_heavy")
+    stretch = F.when(F.col("is_heavy"), period_index(F.col("left_at"), STRETCH_S))
+    return with_previous(flagged, "tail_number", legs.columns[1:], stretch).drop("is_heavy")
+
+
 def flown_legs(flights: DataFrame, aircraft: DataFrame, *details: Column) -> DataFrame:
     """Each aircraft's distinct legs, each with the leg flown before it as ``previous``.
 
     A leg is ``(left_at, landed_at, origin, destination, *details)``, and legs are ordered so.
     """
-    legs = (
-        with_readable_clocks(with_valid_day(of_registered_aircraft(flights, aircraft)))
-        .select(
-            "tail_number",
-            timing.actual_off().alias("left_at"),
-            timing.actual_in().alias("landed_at"),
-            or_empty("origin"),
-            or_empty("destination"),
-            *details,
-        )
-        .distinct()
+    legs = with_readable_clocks(with_valid_day(of_registered_aircraft(flights, aircraft))).select(
+        "tail_number",
+        timing.actual_off().alias("left_at"),
+        timing.actual_in().alias("landed_at"),
+        or_empty("origin"),
+        or_empty("destination"),
+        *details,
     )
-    flagged = HotKeys.of(flights, ["tail_number"]).flag(legs, "is_heavy")
-    stretch = F.when(F.col("is_heavy"), period_index(F.col("left_at"), STRETCH_S))
-    return with_previous(flagged, "tail_number", legs.columns[1:], stretch).drop("is_heavy")
+    return _in_flying_order(legs, flights)
 
 
 def ground_times(flights: DataFrame, aircraft: DataFrame, longest_s: int = 6 * HOUR) -> DataFrame:
@@ -66,15 +68,36 @@ def rotation_gaps(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
 
     Between the two lies a ferry flight or a missing record. If ``gap_s`` is too short for a
     flight, or negative, one of the legs has the wrong tail number.
+
+    Leaving a leg out would make a gap, so every leg with an actual clock counts, readable or not,
+    if it can be placed: by its date, mended if need be, and the best clock that it has. Codes are
+    compared tidied. ``landed_at`` and ``gap_s`` are null where a clock that they need is not known.
     """
+    codes = {name: tidied(name) for name in ("tail_number", "origin", "destination")}
+    flown = flights.where(filled("actual_departure") | filled("actual_arrival")).withColumns(
+        {**codes, "flight_date": F.coalesce(mended_date(), "flight_date")}
+    )
+    registered = of_registered_aircraft(flown, aircraft.select(tidied("tail_number")))
+    best_clock = F.coalesce(
+        "scheduled_departure_s", "actual_departure_s", "scheduled_arrival_s", "actual_arrival_s"
+    )
+    roughly = F.unix_date("flight_day").cast("long") * DAY + best_clock
+    legs = with_clocks(with_valid_day(registered)).select(
+        "tail_number",
+        F.coalesce(timing.actual_off(), roughly).alias("left_at"),
+        timing.actual_in().alias("landed_at"),
+        "origin",
+        "destination",
+        timing.actual_off().isNotNull().alias("is_timed"),
+    )
     return (
-        flown_legs(flights, aircraft)
+        _in_flying_order(legs.where("left_at IS NOT NULL"), flown)
         .select(
             "tail_number",
             F.col("previous.destination").alias("last_airport"),
             F.timestamp_seconds("previous.landed_at").alias("landed_at"),
             F.col("origin").alias("next_airport"),
-            F.expr("left_at - previous.landed_at AS gap_s"),
+            F.expr("if(is_timed, left_at - previous.landed_at, NULL) AS gap_s"),
         )
         .where(filled("last_airport", "next_airport") & F.expr("last_airport <> next_airport"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.aggregates import most_frequent
 from skyledger.functions.clocks import DAY, period_index, utc_day
+from skyledger.functions.text import tidied
 from skyledger.functions.timing import actual_off, block_time
 from skyledger.operators.filters import non_empty
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
@@ -65,14 +66,16 @@ def daily_peaks(flights: DataFrame) -> DataFrame:
 
     A flight is under way from its actual departure until just before its arrival. One that
     crosses midnight starts anew in the next day, so days are independent of each other and a
-    window holds at most a row per second.
+    window holds at most a row per second. A leg counts once, however often it was filed.
     """
     clocks = ["scheduled_departure", *ACTUAL_CLOCKS]
     end = actual_off() + block_time()
+    leg = map(tidied, ("tail_number", "origin", "destination"))
     changes = (
         with_readable_clocks(with_valid_day(non_empty(flights, "carrier_code")), clocks)
-        .select("carrier_code", actual_off().alias("start"), end.alias("end"))
+        .select("carrier_code", *leg, actual_off().alias("start"), end.alias("end"))
         .where("end > start")
+        .distinct()
         .withColumn("midnight", period_index(F.col("end"), DAY) * DAY)
         .selectExpr(
             "carrier_code",

@@ -45,6 +45,21 @@ def test_a_gap_lies_between_two_different_airports(day_of_one_aircraft):
     assert rows_of(rotation_gaps(*day_of_one_aircraft).drop("landed_at")) == [("N1", "D", "E", 600)]
 
 
+def test_damaged_legs_and_other_spellings_make_no_gap(spark):
+    # The damage is made up for the test.
+    legs = [
+        leg("AB", 0, 60),
+        leg("BC", 100, 160) | {"actual_departure": "n/a"},
+        leg("cD", 200, 260) | {"scheduled_departure": "0320"},
+        leg("DE", 300, 360, tail_number=" n1", flight_date="2007/01/01"),
+        leg(["E ", "F"], 400, 460) | {"actual_arrival": ""},
+        leg("FG", 500, 560) | {"actual_departure": "", "actual_arrival": None},
+        leg("GA", 600, 660),
+    ]
+    gaps = rotation_gaps(frame(spark, "flights", legs), frame(spark, "aircraft", [plane("N1")]))
+    assert rows_of(gaps) == [("N1", "F", None, "G", None)]
+
+
 def test_delay_is_inherited_only_beyond_the_slack_of_a_turn(day_of_one_aircraft):
     assert rows_of(inherited_share(*day_of_one_aircraft)) == [
         ("AA", 4, 205 * 60, 40 * 60, pytest.approx(40 / 205))
@@ -58,8 +73,11 @@ def test_the_longest_filing_of_an_id_decides_its_overlap(spark):
     assert rows_of(clashes) == [("N1", 1, 2, 30 * 60)]
 
 
-def test_flights_across_midnight_count_on_both_days(spark):
-    legs = [leg("AB", 0, 60), leg("BA", 60, 120), leg("AB", 1400, 1440), *[leg("AC", 1430, 9)] * 2]
+@pytest.mark.parametrize("filings", [1, 2])
+def test_legs_count_once_and_across_midnight_on_both_days(spark, filings):
+    legs = [leg("AB", 0, 60), leg("BA", 60, 120), leg("AB", 1400, 1440)]
+    legs += [leg("AC", 1430, 9, tail_number=tail) for tail in ("N2", "N3")]
+    legs *= filings
     peaks = daily_peaks(frame(spark, "flights", legs)).selectExpr(
         "string(traffic_day)", "peak_flights", "unix_seconds(peak_at) % 86400 div 60"
     )
