@@ -17,12 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.balance import balanced_join
 from skyledger.llm.batches import Batches, bounds_of
 from skyledger.llm.cells import fit_centres, matrix_of, unit_blocks
 from skyledger.llm.groups import group_labels, with_component
 from skyledger.llm.staging import Store, scratch_tables, ship_package
 from skyledger.llm.tiles import TILE, deal_into_tiles, sides_of
-from skyledger.operators.joins import salted_join
 from skyledger.workspace import checkpoint
 
 MIN_COSINE = 0.95
@@ -49,26 +49,24 @@ def _place(
         is_near = best[:, None] - cosines <= width * between + 1e-12
         cells = pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)), is_near.nonzero()[1])
         is_core = best > math.sqrt((1 + min_cosine) / 2) + 1e-9
-        yield pa.record_batch(
-            {"node": block["node"], "home": homes, "cells": cells, "is_core": is_core}
-        )
+        given = {name: block[name] for name in ("node", "copies")}
+        yield pa.record_batch(given | {"home": homes, "cells": cells, "is_core": is_core})
 
 
 def _placed(nodes: DataFrame, min_cosine: float, border: float, store: Store) -> DataFrame:
-    """``(node, home, cells, is_core)``. Each length but the commonest has one cell of its own."""
+    """``(node, copies, home, cells, is_core)``. Each length but the commonest is one cell."""
     length = F.size("embedding")
     lengths = nodes.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length")
     dimensions, count = lengths.first() or (0, 0)
     cell = -length.cast("long")
-    placed = nodes.where(length != dimensions).select(
-        "node", cell.alias("home"), F.array(cell).alias("cells"), F.lit(False).alias("is_core")
-    )
+    apart = {"home": cell, "cells": F.array(cell), "is_core": F.lit(False)}
+    placed = nodes.where(length != dimensions).withColumns(apart).select("node", "copies", *apart)
     if count:
-        usual = nodes.where(length == dimensions).select("node", "embedding")
+        usual = nodes.where(length == dimensions).select("node", "copies", "embedding")
         centres = fit_centres(usual, count, dimensions, min_cosine, store)
         shared = nodes.sparkSession.sparkContext.broadcast(centres)
         place = partial(_place, shared, min_cosine, border)
-        schema = "node long, home long, cells array<long>, is_core boolean"
+        schema = "node long, copies long, home long, cells array<long>, is_core boolean"
         placed = placed.union(usual.mapInArrow(place, schema))
     return store(placed)
 
@@ -119,9 +117,9 @@ def _findings(nodes: DataFrame, placed: DataFrame, min_cosine: float, block: int
         .groupBy(*TILE)
         .applyInArrow(lambda tile: _compare(tile, min_cosine), schema)
     )
-    core = placed.where("is_core").join(nodes, "node").select("node", "home", "copies")
+    core = placed.where("is_core").select("node", "home", "copies")
     totals = core.groupBy("home").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
-    counted = salted_join(core, totals, ["home"]).selectExpr("node", "total - copies", "root")
+    counted = balanced_join(core, totals, ["home"]).selectExpr("node", "total - copies", "root")
     return compared.union(counted)
 
 
@@ -169,7 +167,7 @@ def embedding_duplicates(
         named = with_component(nodes.drop("embedding").join(partners, "node", "left"), labels)
         rows = store(keyed.drop("embedding"))
         return checkpoint(
-            salted_join(rows, named, ["key"], "left").selectExpr(
+            balanced_join(rows, named, ["key"], "left").selectExpr(
                 "vec_id",
                 "coalesce(partners, 0) + coalesce(copies - 1, 0) AS n_links",
                 "coalesce(component_id, vec_id) AS component_id",

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.balance import balanced_join
 from skyledger.llm.corpus import one_per_group, packed, text_digest, text_of
-from skyledger.operators.joins import salted_join
 from skyledger.operators.sieve import Sieve
 from skyledger.workspace import checkpoint
 
@@ -58,7 +58,7 @@ def exact_duplicates(
     unique = hashed.where("digest IS NULL").selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
     columns = ["doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept"]
     return (
-        salted_join(survivors, groups, ["digest"])
+        balanced_join(survivors, groups, ["digest"])
         .unionByName(unique)
         .selectExpr([*columns, "carried.*"] if carry else columns)
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.balance import balanced_join, crowded_keys
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import HotKeys, salted_join
 
 # Copies gather around an original, so a few links cross most groups. Chains take further passes.
 _STEPS_PER_PASS = 5
@@ -33,4 +33,4 @@ def with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     components = labelled.groupBy("label").agg(
         F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
     )
-    return salted_join(labelled, components, ["label"], hot=HotKeys.of(labels, ["label"]))
+    return balanced_join(labelled, components, ["label"], crowded=crowded_keys(labels, ["label"]))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import salted_join
+from skyledger.llm.balance import balanced_join
 
 TILE = ("bucket", "left_block", "right_block")
 _BLOCKS_PER_KIND = 1 << 40
@@ -44,7 +44,7 @@ def deal_into_tiles(
 
     own = F.col("kind") * _BLOCKS_PER_KIND + F.pmod(F.xxhash64("node"), blocks(F.col("kind")))
     return (
-        salted_join(members, totals, ["bucket"])
+        balanced_join(members, totals, ["bucket"])
         .withColumn("own", own)
         .withColumn("other", F.explode(F.concat(*map(blocks_met, kinds))))
         .selectExpr(
