@@ -30,14 +30,14 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
 
 
-def text_spans(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into chunks of a few megabytes. No text is ever divided."""
-    return spans(byte_lengths(texts) + _BYTES_PER_ROW, CHUNK_BYTES)
+def text_spans(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut texts into chunks of about ``limit`` bytes. No text is ever divided."""
+    return spans(byte_lengths(texts) + _BYTES_PER_ROW, limit)
 
 
-def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cut batches into chunks with a few megabytes of ``text`` each."""
-    return (batch[span] for batch in batches for span in text_spans(batch["text"]))
+def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into chunks with about ``limit`` bytes of ``text`` each."""
+    return (batch[span] for batch in batches for span in text_spans(batch["text"], limit))
 
 
 def joined_bytes(values: pa.Array) -> np.ndarray:

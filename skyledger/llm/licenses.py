@@ -34,6 +34,8 @@ _WINDOW_GRAMS = 4
 # Share of a template's fingerprints that a place must have. Edits destroy more of them than words.
 _MIN_SEEDS = 0.15
 _CHARS_PER_WORD = 5
+# Every character gets a 64-bit hash, so chunks are small enough for the processor's cache.
+_CHUNK_BYTES = 256 << 10
 _WORD = re.compile("[0-9A-Za-z]+")
 _IGNORED = bytes(code for code in range(256) if not _WORD.match(chr(code)))
 _MATCHES = "array<struct<license: string, coverage: double, start: long, stop: long>>"
@@ -178,7 +180,7 @@ def scan_licenses(
     index = LicenseIndex(templates, min_coverage, band_words)
 
     def scan(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             found = index.scan(chunk["text"].fill_null("").to_pylist())
             matches = pa.array(found, pa.list_(pa.struct(_MATCH_FIELDS)))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "matches": matches})
