@@ -7,7 +7,8 @@
 4. Members of a bucket that are still in different groups are compared in tiles. Pairs within a
    group could not change the result, so nothing is lost by passing over them.
 
-A comparison first tests the sketches by likelihood, and then intersects the full sets.
+A comparison first tests the sketches by likelihood. Only for the pairs that pass are the texts
+fetched and the full sets intersected.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from skyledger.llm.balance import balanced_join, crowded_keys
 from skyledger.llm.batches import (
     Batches,
     Words,
+    bounds_of,
     byte_lengths,
     cut_bytes,
     joined_bytes,
@@ -36,13 +39,17 @@ from skyledger.llm.groups import group_labels, with_component, with_label
 from skyledger.llm.set_sketch import REGISTER, SetSketch
 from skyledger.llm.staging import Store, scratch_tables, ship_package
 from skyledger.llm.tiles import TILE, deal_into_tiles, sides_of
-from skyledger.operators.joins import HotKeys, salted_join, sparse_join
+from skyledger.operators.joins import salted_join
 from skyledger.operators.sieve import Sieve
 from skyledger.workspace import checkpoint
 
 # A text counts once more toward its block for each so many bytes.
 _BYTES_PER_WEIGHT = 4096
 _ANY_BAND = -1
+_SHORTLIST = (
+    "bucket long, left_block long, right_block long, "
+    "node long, label long, text_key binary, partners array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -93,7 +100,7 @@ def _sketch_texts(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def _plausible_pairs(similarity: Similarity, tile: pa.Table) -> np.ndarray:
-    """Row numbers of the pairs across groups whose sketches do not rule out a link.
+    """Left and right rows of the pairs across groups whose sketches do not rule out a link.
 
     A pair that shares several buckets is left to the first of them.
     """
@@ -114,25 +121,33 @@ def _plausible_pairs(similarity: Similarity, tile: pa.Table) -> np.ndarray:
         a, b = pairs = pairs[:, ~(earlier[pairs[0]] == earlier[pairs[1]]).all(axis=2).any(axis=1)]
         compared = similarity.sketch.compare(registers[a], registers[b], sizes[a], sizes[b])
         plausible.append(pairs[:, compared.may_reach(similarity.threshold)])
-    return np.concatenate(plausible, axis=1).T
+    return np.concatenate(plausible, axis=1)
 
 
-def _shingle_set(text: str, size: int) -> set[tuple[bytes, ...]]:
-    words = text.encode().lower().split()
-    return set(zip(*[words[ahead:] for ahead in range(min(size, len(words)))]))
+def _shortlist(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """The members of a tile that are in a plausible pair. The left one lists the other's node."""
+    a, b = _plausible_pairs(similarity, tile)
+    bounds = bounds_of(np.bincount(a, minlength=len(tile)))
+    partners = pa.ListArray.from_arrays(bounds, tile["node"].to_numpy()[b])
+    members = tile.select([*TILE, "node", "label", "text_key"]).append_column("partners", partners)
+    return members.take(np.union1d(a, b))
 
 
-def _confirmed_links(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` that hold on the full sets; from each tile, only enough to connect it."""
+def _confirm(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """The shortlisted pairs that hold on the full sets; only enough to connect their groups."""
     threshold = Fraction(str(similarity.threshold))
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        @cache
-        def shingles(row: int) -> set[tuple[bytes, ...]]:
-            return _shingle_set(tile["text"][row].as_py(), similarity.shingle_words)
-
-        labels, links = tile["label"].to_numpy().copy(), []
-        for a, b in _plausible_pairs(similarity, tile).tolist():
+    nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
+    row_of = {node: row for row, node in enumerate(nodes.tolist())}
+
+    @cache
+    def shingles(row: int) -> set[bytes]:
+        words = tile["text"][row].as_py().encode().lower().split()
+        shifted = [words[ahead:] for ahead in range(min(similarity.shingle_words, len(words)))]
+        return set(map(b" ".join, zip(*shifted)))
+
+    links = []
+    for a, partners in enumerate(tile["partners"].to_pylist()):
+        for b in map(row_of.get, partners):
             if labels[a] == labels[b]:
                 continue
             common = len(shingles(a) & shingles(b))
@@ -140,85 +155,85 @@ def _confirmed_links(tiles: DataFrame, suspects: DataFrame, similarity: Similari
             if common * threshold.denominator >= union * threshold.numerator:
                 labels[labels == labels[b]] = labels[a]
                 links.append((a, b))
-        nodes = tile["node"].to_numpy()[np.array(links, int).reshape(-1, 2)]
-        return pa.table({"a": nodes[:, 0], "b": nodes[:, 1]})
-
-    return tiles.join(suspects, "node").groupBy(*TILE).applyInArrow(confirm, "a long, b long")
-
-
-def _bucket_members(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """``(bucket, band, node, weight, pivot)`` for every member of a bucket but its pivot."""
-    width = similarity.band_size * REGISTER.itemsize
-    buckets = [
-        F.xxhash64(F.lit(band), F.substring("registers", 1 + band * width, width))
-        for band in range(similarity.bands)
-    ]
-    members = nodes.select("node", "weight", F.posexplode(F.array(buckets)).alias("band", "bucket"))
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-        .where("size > 1")
-        .drop("size")
-    )
-    return store(sparse_join(members, store(shared), ["bucket"]).where("node <> pivot"))
+    ends = nodes[np.array(links, int).reshape(-1, 2)]
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
-def _suspects(docs: DataFrame, nodes: DataFrame, members: DataFrame, store: Store) -> DataFrame:
-    """The sketch and one text of each node that shares a bucket. Other texts are not moved."""
-    involved = members.selectExpr("explode(array(node, pivot)) AS node").distinct()
-    wanted = nodes.join(involved, "node").select("node", "text_key", "n_shingles", "registers")
-    wanted = store(wanted)
-    keyed = docs.select(text_digest().alias("text_key"), "text")
-    texts, _ = Sieve.of(wanted, ["text_key"]).split(keyed)
-    return store(wanted.join(texts.dropDuplicates(["text_key"]), "text_key").drop("text_key"))
-
-
-def _pivot_tiles(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Tiles in which each pivot meets all nodes that share one of its buckets."""
-    stars = members.selectExpr(
-        "pivot AS bucket", "stack(2, 0, pivot, 1L, 1, node, weight) AS (kind, node, weight)"
-    )
-    tiles = deal_into_tiles(store(stars.distinct()), [(0, 1)], similarity.block_texts)
-    return tiles.withColumns({"label": F.col("node"), "band": F.lit(_ANY_BAND)})
-
-
-def _remaining_tiles(
-    members: DataFrame, suspects: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """Tiles for the buckets whose members have several labels, less the hopeless members.
-
-    The largest group of a bucket meets only the outsiders. Sketches alone travel to these tiles,
-    so that texts need follow only for the members that have a plausible partner.
-    """
-    mixed = (
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(count, label)).label AS largest"), F.expr("count(*) AS labels"))
-        .where("labels > 1")
-    )
-    unsettled = salted_join(members, mixed, ["bucket"]).selectExpr(
-        "bucket", "int(label <> largest) AS kind", "node", "weight", "label", "band"
-    )
-    tiles = deal_into_tiles(store(unsettled), [(0, 1), (1, 1)], similarity.block_texts)
-    columns = tiles.columns
-
-    def shortlist(tile: pa.Table) -> pa.Table:
-        return tile.select(columns).take(np.unique(_plausible_pairs(similarity, tile)))
-
-    sketched = tiles.join(suspects.drop("text"), "node")
-    return store(sketched.groupBy(*TILE).applyInArrow(shortlist, tiles.schema))
-
-
-def _labels(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    members = _bucket_members(nodes, similarity, store)
-    suspects = _suspects(docs, nodes, members, store)
-    links = store(_confirmed_links(_pivot_tiles(members, similarity, store), suspects, similarity))
-    labels = group_labels(links)
-
-    tiles = _remaining_tiles(store(with_label(members, labels)), suspects, similarity, store)
-    further = store(_confirmed_links(tiles, suspects, similarity))
-    return labels if further.isEmpty() else group_labels(links.union(further))
+@dataclass(frozen=True)
+class _Search:
+    """The steps from sketched nodes to their groups."""
+
+    docs: DataFrame
+    nodes: DataFrame
+    similarity: Similarity
+    store: Store
+
+    def labels(self) -> DataFrame:
+        """``(node, label)`` for every node that has a link."""
+        members = self._bucket_members()
+        links = self._links(self._pivot_tiles(members))
+        labels = group_labels(links)
+        further = self._links(self._remaining_tiles(self.store(with_label(members, labels))))
+        return labels if further.isEmpty() else group_labels(links.union(further))
+
+    def _bucket_members(self) -> DataFrame:
+        """``(bucket, band, node, weight, pivot)`` for every member of a bucket but its pivot."""
+        width = self.similarity.band_size * REGISTER.itemsize
+        buckets = [
+            F.xxhash64(F.lit(band), F.substring("registers", 1 + band * width, width))
+            for band in range(self.similarity.bands)
+        ]
+        banded = F.posexplode(F.array(buckets)).alias("band", "bucket")
+        members = self.nodes.select("node", "weight", banded)
+        shared = self.store(
+            members.groupBy("bucket")
+            .agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+            .where("size > 1")
+            .drop("size")
+        )
+        sharing, _ = Sieve.of(shared, ["bucket"]).split(members)
+        led = balanced_join(self.store(sharing), shared, ["bucket"])
+        return self.store(led.where("node <> pivot"))
+
+    def _pivot_tiles(self, members: DataFrame) -> DataFrame:
+        """Tiles in which each pivot meets all nodes that share one of its buckets."""
+        stars = members.selectExpr(
+            "pivot AS bucket", "stack(2, 0, pivot, 1L, 1, node, weight) AS (kind, node, weight)"
+        )
+        tiles = deal_into_tiles(self.store(stars.distinct()), [(0, 1)], self.similarity.block_texts)
+        return tiles.withColumns({"label": F.col("node"), "band": F.lit(_ANY_BAND)})
+
+    def _remaining_tiles(self, members: DataFrame) -> DataFrame:
+        """Tiles for the buckets with several labels. The largest group meets only outsiders."""
+        mixed = (
+            members.groupBy("bucket", "label")
+            .count()
+            .groupBy("bucket")
+            .agg(F.expr("max(struct(count, label)).label AS largest"), F.expr("count(*) AS labels"))
+            .where("labels > 1")
+        )
+        unsettled = balanced_join(members, mixed, ["bucket"]).selectExpr(
+            "bucket", "int(label <> largest) AS kind", "node", "weight", "label", "band"
+        )
+        return deal_into_tiles(self.store(unsettled), [(0, 1), (1, 1)], self.similarity.block_texts)
+
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        """Links ``(a, b)`` within tiles. Sieves keep other sketches and texts where they are."""
+        similarity, tiles = self.similarity, self.store(tiles)
+        sketches = self.nodes.select("node", "text_key", "n_shingles", "registers")
+        sketches, _ = Sieve.of(tiles, ["node"]).split(sketches)
+        shortlist = self.store(
+            tiles.join(sketches, "node")
+            .groupBy(*TILE)
+            .applyInArrow(lambda tile: _shortlist(similarity, tile), _SHORTLIST)
+        )
+        texts = self.docs.select(text_digest().alias("text_key"), "text")
+        texts, _ = Sieve.of(shortlist, ["text_key"]).split(texts)
+        return self.store(
+            shortlist.join(texts.dropDuplicates(["text_key"]), "text_key")
+            .groupBy(*TILE)
+            .applyInArrow(lambda tile: _confirm(similarity, tile), "a long, b long")
+        )
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -242,11 +257,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .select("set_key", "first_id", "copies", "lightest.*")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        labels = _labels(docs, nodes, similarity, store)
+        labels = _Search(docs, nodes, similarity, store).labels()
         named = with_component(nodes.select("set_key", "node", "first_id", "copies"), labels)
         rows = sketches.select("doc_id", "text_key", "set_key", "n_shingles")
         return checkpoint(
-            salted_join(rows, named, ["set_key"], "left").selectExpr(
+            balanced_join(rows, named, ["set_key"], "left").selectExpr(
                 "doc_id",
                 "n_shingles",
                 "coalesce(component_id, doc_id) AS component_id",
@@ -278,7 +293,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     grouped = _components(docs, similarity).where("component_size > 1")
     verdicts = grouped.select("text_key", "label", "component_id").distinct()
     possible, alone = Sieve.of(grouped, ["text_key"]).split(packed(docs, text_key=text_digest()))
-    hot = HotKeys.of(grouped, ["text_key"])
+    hot = crowded_keys(grouped, ["text_key"])
     judged = salted_join(possible, verdicts, ["text_key"], "left", hot)
     judged = checkpoint(judged.where("label IS NULL OR row.doc_id <=> component_id"))
     return (
