@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +22,7 @@ from skyledger.llm.batches import Batches, bounds_of, byte_lengths, joined_bytes
 logger = logging.getLogger(__name__)
 
 SYMBOL = np.dtype("<u2")
-SLAB_SYMBOLS = 500_000
+SLAB_SYMBOLS = 400_000
 _CACHED_SYMBOLS = 8192
 # Made-up sightings that keep every probability above zero: of each transition, and, for each
 # state, of the symbols in their overall proportions.
@@ -56,6 +57,12 @@ def _bundles(sequences: pa.Array) -> Iterator[tuple[np.ndarray, list[_Slab]]]:
         yield rows, slabs
 
 
+@lru_cache(maxsize=1)
+def _workspace(symbols: int, states: int, precision: np.dtype) -> np.ndarray:
+    """Room for any slab, kept per worker: fresh memory can cost more than the arithmetic in it."""
+    return np.empty((symbols, states), precision)
+
+
 def _normalized(counts: np.ndarray, axis: int) -> np.ndarray:
     return counts / counts.sum(axis=axis, keepdims=True)
 
@@ -76,20 +83,23 @@ class HiddenMarkovModel:
         transitions = 0.99 * np.eye(states) + 0.01 / states
         return cls(np.full(states, 1 / states), transitions, _normalized(emissions, 0))
 
-    def _forward(self, slab: _Slab, belief: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(
+        self, slab: _Slab, belief: np.ndarray, states: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Scaled forward recursion from the ``belief`` about each sequence's next state.
 
-        Gives the state probabilities after each symbol, each symbol's probability given those
-        before, and the belief for the next slab.
+        Gives each symbol's probability given those before, and the belief for the next slab.
+        ``states``, if given, receives the state probabilities after each symbol.
         """
-        states = self.emissions.take(slab.symbols, axis=0)
-        scales, ones = np.empty((len(states), 1), states.dtype), np.ones_like(self.initial)[:, None]
+        ones = np.ones_like(self.initial)[:, None]
+        scales = np.empty((len(slab.symbols), 1), ones.dtype)
         for start, stop in slab.steps:
-            step = states[start:stop]
+            room = None if states is None else states[start:stop]
+            step = self.emissions.take(slab.symbols[start:stop], axis=0, out=room, mode="clip")
             step *= belief[: stop - start]
-            step /= np.dot(step, ones, out=scales[start:stop])
+            step /= step.dot(ones, out=scales[start:stop])
             belief = step.dot(self.transitions)
-        return states, scales, belief
+        return scales, belief
 
     def log10_likelihoods(self, sequences: pa.Array) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all paths of states."""
@@ -97,7 +107,7 @@ class HiddenMarkovModel:
         for rows, slabs in _bundles(sequences):
             belief = self.initial[None]
             for slab in slabs:
-                _, scales, belief = self._forward(slab, belief)
+                scales, belief = self._forward(slab, belief)
                 totals[rows] += np.bincount(slab.owners, np.log10(scales[:, 0]), len(rows))
         return totals
 
@@ -110,13 +120,15 @@ class HiddenMarkovModel:
         starts, moves = np.zeros(self.initial.shape), np.zeros(self.transitions.shape)
         emitted = np.zeros(self.emissions.shape[::-1])
         backward = self.transitions.T.copy()
+        workspace = _workspace(3 * SLAB_SYMBOLS, len(starts), backward.dtype)
         for rows, slabs in _bundles(sequences):
             beliefs = [self.initial[None]]
             for slab in slabs[:-1]:
-                beliefs.append(self._forward(slab, beliefs[-1])[2])
-            later = np.zeros((0, len(starts)))
+                beliefs.append(self._forward(slab, beliefs[-1])[1])
+            later = workspace[:0]
             for slab, belief in zip(slabs[::-1], beliefs[::-1]):
-                states, scales, _ = self._forward(slab, belief)
+                states = workspace[: len(slab.symbols)]
+                scales, _ = self._forward(slab, belief, states)
                 for start, stop in reversed(slab.steps):
                     going_on = slice(start, start + len(later))
                     moves += states[going_on].T.dot(later)
