@@ -81,14 +81,18 @@ def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """``(node, partners, root)``: the rows linked with each node here, and a node it reaches."""
+def _linked_rows(tile: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     left, right, is_pair = sides_of(tile)
     vectors = matrix_of(tile["embedding"].combine_chunks())
     lengths = np.linalg.norm(vectors, axis=1)
     cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
     rows, columns = np.nonzero(is_pair & (cosines >= min_cosine))
-    a, b = left[rows], right[columns]
+    return left[rows], right[columns]
+
+
+def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """``(node, partners, root)``: the rows linked with each node here, and a node it reaches."""
+    a, b = _linked_rows(tile, min_cosine)
 
     # Guests stand on the right. Two nodes that visit each other count in the lower cell alone.
     homes, cells = tile["home"].to_numpy(), tile["cells"].combine_chunks()
@@ -174,3 +178,31 @@ def embedding_duplicates(
                 "coalesce(component_id, vec_id) <=> vec_id AS kept",
             )
         )
+
+
+def link_recall(
+    vectors: DataFrame, found: DataFrame, min_cosine: float = MIN_COSINE, every: int = 50
+) -> float:
+    """The share of the true links that :func:`embedding_duplicates` has ``found``; 1 without any.
+
+    The rows whose id is divisible by ``every`` are compared with all rows, tile by tile.
+    """
+    ship_package(vectors.sparkSession)
+    is_query = F.col("vec_id") % every == 0
+    usable = vectors.select("vec_id", "embedding").where(_IS_USABLE)
+    members = usable.select(
+        F.size("embedding").alias("bucket"),
+        F.explode(F.when(is_query, F.lit([0, 1])).otherwise(F.lit([1]))).alias("kind"),
+        F.xxhash64("vec_id", "embedding").alias("node"),
+        F.lit(1).alias("weight"),
+        "embedding",
+    )
+
+    def count(tile: pa.Table) -> pa.Table:
+        return pa.table({"links": [len(_linked_rows(tile, min_cosine)[0])]})
+
+    tiles = deal_into_tiles(members, [(0, 1)], BLOCK_VECTORS).groupBy(*TILE)
+    (with_own,) = tiles.applyInArrow(count, "links long").agg(F.sum("links")).first()
+    true_links = (with_own or 0) - usable.where(is_query).count()
+    (found_links,) = found.where(is_query).agg(F.sum("n_links")).first()
+    return found_links / true_links if true_links else 1.0

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from skyledger.llm.embedding_duplicates import embedding_duplicates
+from skyledger.llm.embedding_duplicates import embedding_duplicates, link_recall
 from tests.llm.corpora import bag, smallest_ids
 
 SCHEMA = "vec_id long, embedding array<double>, node string, key string, kept string"
@@ -38,9 +38,12 @@ def test_recall_is_high_even_for_links_at_the_threshold(spark):
     vectors = np.vstack([originals, turned(chance, originals, 0.9501)])
     vectors = np.vstack([vectors, turned(chance, originals[:500], 0.9499)])
     expected = [links for _, links, *_ in by_all_pairs(range(len(vectors)), vectors)]
-    found = sorted(embedding_duplicates(table(spark, enumerate(vectors.tolist()))).collect())
+    given = table(spark, enumerate(vectors.tolist()))
+    result = embedding_duplicates(given)
+    found = sorted(result.collect())
     assert all(row.n_links <= links for row, links in zip(found, expected, strict=True))
-    assert sum(row.n_links for row in found) >= 0.97 * sum(expected)
+    recall = sum(row.n_links for row in found) / sum(expected)
+    assert link_recall(given, result, every=1) == recall >= 0.97
 
 
 def test_wide_borders_find_every_link_among_crowds_chains_and_odd_rows(crowded):
