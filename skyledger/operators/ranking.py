@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.workspace import checkpoint
+from skyledger.workspace import checkpoint_and_measure
 
 Order = Sequence[Column | str]
 SLICE = "_slice"
@@ -41,6 +41,13 @@ def ranked_list(places: DataFrame, group: Sequence[str], item: Column, name: str
     return places.groupBy(*group).agg(F.sort_array(entries)["item"].alias(name))
 
 
+def _sliced(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The :func:`ordered_slices`, and the number of the last one that has rows."""
+    numbered = rows.orderBy(*order).withColumn(SLICE, F.spark_partition_id())
+    sliced, measured = checkpoint_and_measure(numbered, last=f"coalesce(max({SLICE}), 0)")
+    return sliced, measured["last"]
+
+
 def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows into slices of about equal size, numbered in order in the column ``_slice``.
 
@@ -48,7 +55,7 @@ def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
     summary row per slice carried across. The bounds come from a sample, so the result is
     checkpointed to keep them the same for every reader.
     """
-    return checkpoint(rows.orderBy(*order)).withColumn(SLICE, F.spark_partition_id())
+    return _sliced(rows, order)[0]
 
 
 def number_rows(
@@ -59,10 +66,11 @@ def number_rows(
     Unlike ``row_number``, this spreads a large group over many tasks. Without ``within`` the
     result is also sorted.
     """
-    sliced = ordered_slices(rows, [*within, *order]).withColumns(
+    sliced, last_slice = _sliced(rows, [*within, *order])
+    sliced = sliced.withColumns(
         {"_row_id": F.monotonically_increasing_id(), "_run": F.struct(SLICE, *within)}
     )
-    if sliced.rdd.getNumPartitions() == 1:
+    if last_slice == 0:
         in_group = F.row_number().over(Window.partitionBy(*within).orderBy("_row_id"))
         number = in_group if within else F.expr("int(_row_id + 1)")
         return sliced.select(*rows.columns, number.alias(name))
