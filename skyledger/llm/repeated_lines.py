@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import text_of
 from skyledger.llm.staging import Store, scratch_tables
 from skyledger.llm.suffix_array import SLICE_BITS, Suffixes, in_order
-from skyledger.operators.joins import HotKeys, salted_join, sparse_join
+from skyledger.operators.joins import HotKeys, sparse_join
 from skyledger.workspace import checkpoint
 
 MIN_CHARS = 50
