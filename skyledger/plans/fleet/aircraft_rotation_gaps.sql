@@ -3,8 +3,8 @@ WITH flown AS (
                      'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS '\0',
            regexp_extract(flight_date, '^ *([0-9]{4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})(?:[ T]|$)',
                           ['y', 'm', 'd']) AS written,
-           (try_cast(concat_ws('-', written.y, written.m, written.d) AS DATE) - DATE '1970-01-01')
-               * 86400 AS midnight,
+           (try_cast(concat_ws('-', written['y'], written['m'], written['d']) AS DATE)
+               - DATE '1970-01-01') * 86400 AS midnight,
            midnight + clocks[1] + departure_delay AS timed_off,
            coalesce(timed_off, midnight + coalesce(clocks[1], clocks[3], clocks[2], clocks[4])) AS left_at,
            midnight + clocks[1] + scheduled_time + arrival_delay AS timed_in
