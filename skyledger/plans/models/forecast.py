@@ -2,8 +2,8 @@
 
 A single airport's days are noisy, but their sum is smooth and its share of the sum is stable.
 So the network's total is forecast from its recent level, its weekly pattern and the way the same
-weeks went in earlier years, and each airport gets its recent share of that. A day with
-many times an airport's usual departures is taken for a filing error and counts for less.
+weeks went in earlier years, and each airport gets its recent share of that. An airport
+whose last year or quarter shows a share that chance cannot explain has changed, and gets that one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.filters import departed, non_empty
 from skyledger.operators.parsing import with_valid_day
-from skyledger.operators.quantiles import without_spikes
 from skyledger.operators.ranking import count_by
 from skyledger.sinks.tables import write_table
 from skyledger.sources.tables import read_table
@@ -29,6 +28,8 @@ YEAR = 52 * WEEK
 LEVEL_DAYS = 13 * WEEK
 SEASON_YEARS = 3
 SHARE_HALF_LIFE_DAYS = 180
+# How many times the square root of the counts their difference must be to count as a real change.
+CHANGE_DEVIATIONS = 5
 
 
 def _typical(totals: Mapping[int, int], days: range) -> float:
@@ -68,8 +69,7 @@ def forecast_departures(flights: DataFrame, start: datetime.date, horizon: int =
     daily = checkpoint(
         count_by(left, ["origin", day], "n")
         .where(f"day < {horizon}")
-        .withColumn("credible", without_spikes(F.expr("if(day < 0, n, NULL)"), ["origin"]))
-        .withColumn("weight", F.expr(f"cast(credible * {recency} AS DECIMAL(28, 9))"))
+        .withColumn("weight", F.expr(f"cast(if(day < 0, n, NULL) * {recency} AS DECIMAL(28, 9))"))
     )
 
     # Days too old for the outlook are lumped together, which bounds the rows brought back.
@@ -77,16 +77,28 @@ def forecast_departures(flights: DataFrame, start: datetime.date, horizon: int =
     history = (
         daily.where("day < 0")
         .groupBy(F.greatest("day", F.lit(too_old)).alias("day"))
-        .agg(F.sum("credible").alias("n"), F.sum("weight").alias("weight"))
+        .agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
         .collect()
     )
     outlook = network_outlook({row.day: row.n for row in history if row.day > too_old}, horizon)
     all_weight = float(sum(row.weight for row in history)) or 1.0
 
+    share, recent_totals = F.col("weight") / all_weight, []
+    for days in (YEAR, LEVEL_DAYS):
+        recent_totals.append(F.expr(f"sum(if(day BETWEEN -{days} AND -1, n, 0)) AS last_{days}"))
+        network = sum(row.n for row in history if row.day >= -days)
+        seen, usual = F.col(f"last_{days}"), share * network
+        has_changed = F.abs(seen - usual) > CHANGE_DEVIATIONS * F.sqrt(seen + usual)
+        share = F.when(has_changed, seen / max(network, 1)).otherwise(share)
+
     known_days = f"map_from_entries(collect_list(if(day >= -{WEEK}, struct(day, n), NULL)))"
     return (
         daily.groupBy("origin")
-        .agg(F.expr("double(sum(weight)) AS weight"), F.expr(f"{known_days} AS counts"))
+        .agg(
+            F.expr("double(sum(weight)) AS weight"),
+            F.expr(f"{known_days} AS counts"),
+            *recent_totals,
+        )
         .where("weight IS NOT NULL")
         .select("*", F.posexplode(F.lit(outlook)).alias("day", "expected"))
         .select(
@@ -94,7 +106,7 @@ def forecast_departures(flights: DataFrame, start: datetime.date, horizon: int =
             F.date_add(F.lit(start), "day").alias("flight_day"),
             F.expr("coalesce(counts[day], 0) AS departures"),
             F.expr(f"coalesce(counts[day % {WEEK} - {WEEK}], 0) AS baseline"),
-            (F.col("expected") * F.col("weight") / all_weight).alias("forecast"),
+            (F.col("expected") * share).alias("forecast"),
         )
     )
 

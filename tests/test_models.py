@@ -40,19 +40,28 @@ def filed_in_bulk(spark, sample_tables):
     return flights.union(repeated.drop("copy"))
 
 
-def test_a_bulk_filing_does_not_mislead_the_late_arrival_model(filed_in_bulk):
+def test_the_late_arrival_model_counts_every_row_for_every_feature(filed_in_bulk):
     examples = late_arrivals.labelled(filed_in_bulk)
-    model = late_arrivals.train(examples.where("year(flight_day) < 2008"))
-    scores = late_arrivals.score(examples.where("year(flight_day) >= 2008"), model)
-    quality = late_arrivals.quality(scores).first()
-    assert quality.roc_area >= 0.6
-    assert quality.mean_probability == pytest.approx(quality.late_share, abs=0.02)
+    counted = late_arrivals.train(examples).groupBy("feature").sum("flights", "late")
+    expected = (examples.count(), examples.where("late").count())
+    assert rows_of(counted.drop("feature")) == [expected] * 7
 
 
-def test_a_bulk_filing_does_not_mislead_the_forecast(filed_in_bulk):
-    forecasts = forecast.forecast_departures(filed_in_bulk, forecast.DEFAULT_START)
-    errors = dict(forecast.forecast_errors(forecasts).select("method", "squared_error").collect())
-    assert errors["forecast"] <= 0.8 * errors["baseline"]
+@pytest.mark.parametrize("days_since_growth", [450, 100])
+def test_the_forecast_follows_an_airport_that_has_grown(spark, days_since_growth):
+    chance = np.random.default_rng(1)
+    flights = [
+        flight(origin=origin, flight_date=str(forecast.DEFAULT_START + datetime.timedelta(day)))
+        for origin, before, after in [*[(code, 5, 5) for code in "ABCDEFGHIJKL"], ("GROWN", 1, 40)]
+        for day in range(-1060, 28)
+        for _ in range(chance.poisson(after if day > -days_since_growth else before))
+    ]
+    found = forecast.forecast_departures(frame(spark, "flights", flights), forecast.DEFAULT_START)
+    errors = dict(forecast.forecast_errors(found).select("method", "squared_error").collect())
+    assert errors["forecast"] <= 0.9 * errors["baseline"]
+    assert found.where("origin = 'GROWN'").agg(F.avg("forecast")).first()[0] == pytest.approx(
+        40, rel=0.05
+    )
 
 
 def test_regression_recovers_a_known_law_and_skips_fits_that_are_not_unique(spark):
