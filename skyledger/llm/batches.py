@@ -32,7 +32,8 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
 
 def text_spans(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts into chunks of about ``limit`` bytes. No text is ever divided."""
-    return spans(byte_lengths(texts) + _BYTES_PER_ROW, limit)
+    yield from spans(byte_lengths(texts) + _BYTES_PER_ROW, limit)
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import CHUNK_BYTES, Batches, spans, text_chunks
 from skyledger.llm.byte_codec import ByteCodec, check_definition, codec_for
 from skyledger.llm.corpus import text_of
-from skyledger.llm.staging import ship_package
+from skyledger.llm.staging import prepare_workers
 from skyledger.workspace import checkpoint
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -33,7 +33,7 @@ def _shared_definition(spark: SparkSession, path: str | None) -> Broadcast[str]:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")
     check_definition(definition)
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(definition)
 
 

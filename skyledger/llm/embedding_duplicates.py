@@ -21,7 +21,7 @@ from skyledger.llm.balance import balanced_join
 from skyledger.llm.batches import Batches, bounds_of
 from skyledger.llm.cells import fit_centres, matrix_of, unit_blocks
 from skyledger.llm.groups import group_labels, with_component
-from skyledger.llm.staging import Store, scratch_tables, ship_package
+from skyledger.llm.staging import Store, prepare_workers, scratch_tables
 from skyledger.llm.tiles import TILE, deal_into_tiles, sides_of
 from skyledger.workspace import checkpoint
 
@@ -150,7 +150,7 @@ def embedding_duplicates(
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     key = F.when(F.expr(_IS_USABLE), F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
     keyed = vectors.select(F.col("vec_id").cast("long"), "embedding", key.alias("key"))
     with scratch_tables(vectors.sparkSession, "embedding-duplicates") as store:
@@ -187,7 +187,7 @@ def link_recall(
 
     The rows whose id is divisible by ``every`` are compared with all rows, tile by tile.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     is_query = F.col("vec_id") % every == 0
     usable = vectors.select("vec_id", "embedding").where(_IS_USABLE)
     members = usable.select(

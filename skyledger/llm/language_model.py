@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, Words, bounds_of, cut_bytes, hash_strings, text_chunks
 from skyledger.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch
-from skyledger.llm.staging import scratch_tables, ship_package
+from skyledger.llm.staging import prepare_workers, scratch_tables
 from skyledger.operators.joins import salted_join
 from skyledger.workspace import checkpoint
 
@@ -165,7 +165,7 @@ def score_texts(
     if not 0 <= own_symbols <= np.iinfo(SYMBOL).max - _ENDING_SYMBOLS:
         raise ValueError(f"{own_symbols} tokens cannot have symbols of their own")
     context = docs.sparkSession.sparkContext
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     is_held_out = F.lit(held_out).eqNullSafe(True).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), is_held_out, "text")
     with scratch_tables(docs.sparkSession, "language-model") as store:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.alignment import align
 from skyledger.llm.batches import Batches, bounds_of, text_chunks
 from skyledger.llm.license_templates import TEMPLATES
-from skyledger.llm.staging import ship_package
+from skyledger.llm.staging import prepare_workers
 
 MIN_COVERAGE = 0.75
 BAND_WORDS = 12
@@ -185,7 +185,7 @@ def scan_licenses(
             matches = pa.array(found, pa.list_(pa.struct(_MATCH_FIELDS)))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "matches": matches})
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(scan, f"doc_id long, matches {_MATCHES}")

@@ -37,7 +37,7 @@ from skyledger.llm.batches import (
 from skyledger.llm.corpus import one_per_group, packed, text_digest
 from skyledger.llm.groups import group_labels, with_component, with_label
 from skyledger.llm.set_sketch import REGISTER, SetSketch
-from skyledger.llm.staging import Store, scratch_tables, ship_package
+from skyledger.llm.staging import Store, prepare_workers, scratch_tables
 from skyledger.llm.tiles import TILE, deal_into_tiles, sides_of
 from skyledger.operators.joins import salted_join
 from skyledger.operators.sieve import Sieve
@@ -237,7 +237,7 @@ class _Search:
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text", text_digest().alias("text_key"))
     sketches = texts.mapInArrow(
         partial(_sketch_texts, similarity),

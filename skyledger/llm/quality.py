@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, cut_bytes, joined_bytes, text_chunks, text_spans
-from skyledger.llm.staging import ship_package
+from skyledger.llm.staging import prepare_workers
 from skyledger.llm.text_terms import TERMS, term_vectors
 
 MIN_SCORE = 0.7
@@ -61,7 +61,7 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The score of a text column, from 0 to 1."""
-        ship_package(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
@@ -99,7 +99,7 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

@@ -20,6 +20,8 @@ from skyledger.workspace import new_folder, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -49,8 +51,15 @@ def _sources(folder: Path | zipfile.Path, prefix: str) -> Iterator[tuple[str, by
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready the session for tasks that run this package's Python code.
+
+    The executors get the package, whether or not it is installed there. Arrow batches are limited
+    to a few megabytes unless the session has its own limit: a batch is held several times over,
+    outside the heap, and workers keep that memory while they wait for the next job.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _SUPPLIED:
         return
     content = io.BytesIO()
