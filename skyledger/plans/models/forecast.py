@@ -52,7 +52,11 @@ def network_outlook(totals: Mapping[int, int], horizon: int) -> list[float]:
     anniversaries = range(-YEAR, max(first + LEVEL_DAYS, -SEASON_YEARS * YEAR) - 1, -YEAR)
     before = sum(_typical(totals, range(day - LEVEL_DAYS, day)) for day in anniversaries)
     after = sum(_typical(totals, range(day, min(day + horizon, 0))) for day in anniversaries)
-    season = after / before if before and after else 1.0
+    season = 1.0
+    if before and after:
+        # A change that is no larger than the noise of its counts is believed only in part.
+        change, noise = after / before - 1, 1 / (after * horizon) + 1 / (before * LEVEL_DAYS)
+        season += change**3 / (change**2 + noise)
     return [level * season * pattern[day % WEEK] for day in range(horizon)]
 
 
