@@ -21,3 +21,8 @@ def strict_date(column: str = "flight_date") -> Column:
     return F.expr(
         rf"if(`{column}` RLIKE r'^\d\d\d\d-\d\d-\d\d\z', try_cast(`{column}` AS DATE), NULL)"
     )
+
+
+def month_start(column: str = "flight_date") -> Column:
+    """The first day of the :func:`strict_date`'s month, as ``month_start``."""
+    return F.trunc(strict_date(column), "month").alias("month_start")

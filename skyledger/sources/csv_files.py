@@ -132,16 +132,20 @@ def masked_columns(layout: StructType, mask: str) -> list[str]:
 
 
 def parse_lines(
-    lines: DataFrame, layout: StructType, columns: Sequence[str], keep_short: bool = False
+    lines: DataFrame,
+    layout: StructType,
+    columns: Sequence[str],
+    keep_short: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Cut lines into the named text columns.
+    """Cut lines into the named text columns, which follow the columns to ``carry`` along.
 
     Lines that end too early are dropped, or with ``keep_short`` get null for what they lack.
     """
     needed = fields_needed(layout, columns)
     cut = with_fields(lines, needed)
     kept = cut if keep_short else cut.where(F.size("fields") >= needed)
-    return kept.select(*named_fields(layout, columns))
+    return kept.select(*carry, *named_fields(layout, columns))
 
 
 def read_flights(

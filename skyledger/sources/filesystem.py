@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,23 @@ def mark_finished(spark: SparkSession, folder: str, marker: str) -> None:
     filesystem.create(located).close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    filesystem, target = locate(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(target) or not filesystem.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, located = locate(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and subfolders in a folder; none if it does not exist."""
     filesystem, located = locate(spark, folder)
