@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 SYMBOL = np.dtype("<u2")
 SLAB_SYMBOLS = 400_000
-_CACHED_SYMBOLS = 8192
+_CACHED_SYMBOLS = 4096
 # Made-up sightings that keep every probability above zero: of each transition, and, for each
 # state, of the symbols in their overall proportions.
 _TRANSITION_PRIOR = 0.1
@@ -63,6 +63,28 @@ def _workspace(symbols: int, states: int, precision: np.dtype) -> np.ndarray:
     return np.empty((symbols, states), precision)
 
 
+class _EmissionCounts:
+    """Sums of state probabilities per symbol.
+
+    The cost of a scattered sum lies in finding the place, so states go in pairs, as the halves of
+    a complex number, where their number is even.
+    """
+
+    def __init__(self, symbols: int, states: int):
+        shape, kind = (states, np.float64) if states % 2 else (states // 2, np.complex128)
+        self._totals = np.zeros((shape, symbols), kind)
+
+    def add(self, symbols: np.ndarray, states: np.ndarray) -> None:
+        for start in range(0, len(states), _CACHED_SYMBOLS):
+            part = slice(start, start + _CACHED_SYMBOLS)
+            columns = states[part].astype(np.float64).view(self._totals.dtype).T
+            for totals, shares in zip(self._totals, columns):
+                np.add.at(totals, symbols[part], shares)
+
+    def by_symbol(self) -> np.ndarray:
+        return self._totals.T.copy().view(np.float64)
+
+
 def _normalized(counts: np.ndarray, axis: int) -> np.ndarray:
     return counts / counts.sum(axis=axis, keepdims=True)
 
@@ -84,22 +106,29 @@ class HiddenMarkovModel:
         return cls(np.full(states, 1 / states), transitions, _normalized(emissions, 0))
 
     def _forward(
-        self, slab: _Slab, belief: np.ndarray, states: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+        self,
+        slab: _Slab,
+        belief: np.ndarray,
+        states: np.ndarray | None = None,
+        scales: np.ndarray | None = None,
+    ) -> np.ndarray:
         """Scaled forward recursion from the ``belief`` about each sequence's next state.
 
-        Gives each symbol's probability given those before, and the belief for the next slab.
-        ``states``, if given, receives the state probabilities after each symbol.
+        Gives the belief for the next slab. If given, ``states`` receives the state probabilities
+        after each symbol, and ``scales`` each symbol's probability given those before.
         """
-        ones = np.ones_like(self.initial)[:, None]
-        scales = np.empty((len(slab.symbols), 1), ones.dtype)
+        # A square of ones puts a row's sum in every column, which divides faster than a broadcast.
+        ones = np.ones_like(self.transitions)
         for start, stop in slab.steps:
             room = None if states is None else states[start:stop]
             step = self.emissions.take(slab.symbols[start:stop], axis=0, out=room, mode="clip")
             step *= belief[: stop - start]
-            step /= step.dot(ones, out=scales[start:stop])
+            sums = step.dot(ones)
+            step /= sums
+            if scales is not None:
+                scales[start:stop] = sums[:, 0]
             belief = step.dot(self.transitions)
-        return scales, belief
+        return belief
 
     def log10_likelihoods(self, sequences: pa.Array) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all paths of states."""
@@ -107,43 +136,41 @@ class HiddenMarkovModel:
         for rows, slabs in _bundles(sequences):
             belief = self.initial[None]
             for slab in slabs:
-                scales, belief = self._forward(slab, belief)
-                totals[rows] += np.bincount(slab.owners, np.log10(scales[:, 0]), len(rows))
+                scales = np.empty(len(slab.symbols))
+                belief = self._forward(slab, belief, scales=scales)
+                totals[rows] += np.bincount(slab.owners, np.log10(scales, out=scales), len(rows))
         return totals
 
     def expected_counts(self, sequences: pa.Array) -> np.ndarray:
         """How often each start, transition and emission is expected, stacked in that order.
 
-        Only one slab's state probabilities are held at a time. For a sequence of several slabs
-        they are computed again, from the belief at each slab's start, on the way back.
+        On the way back, each step is corrected by the ratio of the next step's final state
+        probabilities to those that it predicted, so no emission is looked up twice. Only one
+        slab's probabilities are held at a time. For a sequence of several slabs they are
+        computed again, from the belief at each slab's start.
         """
         starts, moves = np.zeros(self.initial.shape), np.zeros(self.transitions.shape)
-        emitted = np.zeros(self.emissions.shape[::-1])
+        emitted = _EmissionCounts(*self.emissions.shape)
         backward = self.transitions.T.copy()
         workspace = _workspace(3 * SLAB_SYMBOLS, len(starts), backward.dtype)
-        for rows, slabs in _bundles(sequences):
+        for _, slabs in _bundles(sequences):
             beliefs = [self.initial[None]]
             for slab in slabs[:-1]:
-                beliefs.append(self._forward(slab, beliefs[-1])[1])
+                beliefs.append(self._forward(slab, beliefs[-1]))
             later = workspace[:0]
             for slab, belief in zip(slabs[::-1], beliefs[::-1]):
                 states = workspace[: len(slab.symbols)]
-                scales, _ = self._forward(slab, belief, states)
+                self._forward(slab, belief, states)
                 for start, stop in reversed(slab.steps):
-                    going_on = slice(start, start + len(later))
-                    moves += states[going_on].T.dot(later)
-                    future = later.dot(backward)
-                    states[going_on] *= future
-                    later = self.emissions.take(slab.symbols[start:stop], axis=0)
-                    later /= scales[start:stop]
-                    later[: len(future)] *= future
-                for start in range(0, len(states), _CACHED_SYMBOLS):
-                    part = slice(start, start + _CACHED_SYMBOLS)
-                    for totals, shares in zip(emitted, states[part].T):
-                        np.add.at(totals, slab.symbols[part], shares.astype(float))
-                if slab is slabs[0]:
-                    starts += states[: len(rows)].sum(axis=0)
-        return np.vstack([starts, moves * self.transitions, emitted.T])
+                    going_on = states[start : start + len(later)]
+                    ratios = later / going_on.dot(self.transitions)
+                    moves += going_on.T.dot(ratios)
+                    going_on *= ratios.dot(backward)
+                    later = states[start:stop]
+                later = later.copy()
+                emitted.add(slab.symbols, states)
+            starts += later.sum(axis=0)
+        return np.vstack([starts, moves * self.transitions, emitted.by_symbol()])
 
 
 def _total_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:

@@ -106,7 +106,10 @@ def _encode(shared: Broadcast[_Vocabulary], batches: Batches) -> Batches:
     vocabulary = shared.value
     for chunk in text_chunks(batches):
         tokens = _Tokens.of(chunk["text"])
-        places = np.searchsorted(vocabulary.hashes, tokens.hashes)
+        # Searching in ascending order keeps the vocabulary in the processor's cache.
+        ascending = np.argsort(tokens.hashes)
+        places = np.empty_like(ascending)
+        places[ascending] = np.searchsorted(vocabulary.hashes, tokens.hashes[ascending])
         is_listed = places < len(vocabulary.hashes)
         is_listed[is_listed] = vocabulary.hashes[places[is_listed]] == tokens.hashes[is_listed]
         symbols, log_counts = tokens.endings.astype(SYMBOL), np.zeros(len(places))
