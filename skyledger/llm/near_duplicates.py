@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,16 +39,17 @@ from skyledger.llm.corpus import one_per_group, packed, text_digest
 from skyledger.llm.groups import group_labels, with_component, with_label
 from skyledger.llm.set_sketch import REGISTER, SetSketch
 from skyledger.llm.staging import Store, prepare_workers, scratch_tables
-from skyledger.llm.tiles import TILE, deal_into_tiles, sides_of
+from skyledger.llm.tiles import TILE, deal_into_tiles, map_tiles, pairs_of, tile_bounds
 from skyledger.operators.joins import salted_join
 from skyledger.operators.sieve import Sieve
 from skyledger.workspace import checkpoint
 
 # A text counts once more toward its block for each so many bytes.
 _BYTES_PER_WEIGHT = 4096
+_PAIRS_PER_STEP = 1024
 _ANY_BAND = -1
 _SHORTLIST = (
-    "bucket long, left_block long, right_block long, "
+    "bucket long, left_block long, right_block long, side int, "
     "node long, label long, text_key binary, partners array<long>"
 )
 
@@ -99,63 +101,65 @@ def _sketch_texts(similarity: Similarity, batches: Batches) -> Batches:
         )
 
 
-def _plausible_pairs(similarity: Similarity, tile: pa.Table) -> np.ndarray:
+def _plausible_pairs(similarity: Similarity, tiles: pa.Table) -> np.ndarray:
     """Left and right rows of the pairs across groups whose sketches do not rule out a link.
 
     A pair that shares several buckets is left to the first of them.
     """
-    left, right, is_pair = sides_of(tile)
-    labels, sizes = tile["label"].to_numpy(), tile["n_shingles"].to_numpy()
-    ratio = sizes[left, None] / sizes[right]
-    is_pair &= labels[left, None] != labels[right]
-    is_pair &= np.minimum(ratio, 1 / ratio) > similarity.threshold - 1e-9
-    rows, columns = np.nonzero(is_pair)
-
-    registers = joined_bytes(tile["registers"].combine_chunks()).view(REGISTER)
-    registers = registers.reshape(len(tile), -1)
-    band = tile["band"][0].as_py()
-    earlier = registers[:, : max(band, 0) * similarity.band_size]
-    earlier = earlier.reshape(len(tile), -1, similarity.band_size)
+    labels, sizes, band = (tiles[name].to_numpy() for name in ("label", "n_shingles", "band"))
+    a, b = met = pairs_of(tiles)
+    ratio = np.minimum(sizes[a], sizes[b]) / np.maximum(sizes[a], sizes[b])
+    met = met[:, (labels[a] != labels[b]) & (ratio > similarity.threshold - 1e-9)]
+
+    registers = joined_bytes(tiles["registers"].combine_chunks()).view(REGISTER)
+    values = cut_bytes(registers, np.arange(0, len(registers) + 1, similarity.band_size))
+    buckets = values.dictionary_encode().indices.to_numpy().reshape(len(tiles), -1)
+    is_earlier = np.arange(similarity.bands) < band[:, None]
+    registers = registers.reshape(len(tiles), -1)
     plausible = []
-    for pairs in np.array_split(np.stack([left[rows], right[columns]]), 1 + len(rows) // 4096, 1):
-        a, b = pairs = pairs[:, ~(earlier[pairs[0]] == earlier[pairs[1]]).all(axis=2).any(axis=1)]
+    for pairs in np.array_split(met, 1 + met.shape[1] // _PAIRS_PER_STEP, axis=1):
+        a, b = pairs
+        a, b = pairs = pairs[:, ~((buckets[a] == buckets[b]) & is_earlier[a]).any(axis=1)]
         compared = similarity.sketch.compare(registers[a], registers[b], sizes[a], sizes[b])
         plausible.append(pairs[:, compared.may_reach(similarity.threshold)])
     return np.concatenate(plausible, axis=1)
 
 
-def _shortlist(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """The members of a tile that are in a plausible pair. The left one lists the other's node."""
-    a, b = _plausible_pairs(similarity, tile)
-    bounds = bounds_of(np.bincount(a, minlength=len(tile)))
-    partners = pa.ListArray.from_arrays(bounds, tile["node"].to_numpy()[b])
-    members = tile.select([*TILE, "node", "label", "text_key"]).append_column("partners", partners)
-    return members.take(np.union1d(a, b))
+def _shortlist(similarity: Similarity, tiles: pa.Table) -> pa.Table:
+    """The members of tiles that are in a plausible pair. The left one lists the other's node."""
+    a, b = _plausible_pairs(similarity, tiles)
+    bounds = bounds_of(np.bincount(a, minlength=len(tiles)))
+    partners = pa.ListArray.from_arrays(bounds, tiles["node"].to_numpy()[b])
+    members = tiles.select([*TILE, "side", "node", "label", "text_key"])
+    return members.append_column("partners", partners).take(np.union1d(a, b))
 
 
-def _confirm(similarity: Similarity, tile: pa.Table) -> pa.Table:
+def _confirm(similarity: Similarity, tiles: pa.Table) -> pa.Table:
     """The shortlisted pairs that hold on the full sets; only enough to connect their groups."""
-    threshold = Fraction(str(similarity.threshold))
-    nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
-    row_of = {node: row for row, node in enumerate(nodes.tolist())}
+    shared, out_of = Fraction(str(similarity.threshold)).as_integer_ratio()
+    nodes, partners = tiles["node"].to_pylist(), tiles["partners"].combine_chunks()
+    texts, labels = tiles["text"].combine_chunks(), tiles["label"].to_numpy().copy()
 
     @cache
     def shingles(row: int) -> set[bytes]:
-        words = tile["text"][row].as_py().encode().lower().split()
+        words = texts[row].as_buffer().to_pybytes().lower().split()
         shifted = [words[ahead:] for ahead in range(min(similarity.shingle_words, len(words)))]
         return set(map(b" ".join, zip(*shifted)))
 
+    def is_link(a: int, b: int) -> bool:
+        common = len(shingles(a) & shingles(b))
+        return common * out_of >= (len(shingles(a)) + len(shingles(b)) - common) * shared
+
     links = []
-    for a, partners in enumerate(tile["partners"].to_pylist()):
-        for b in map(row_of.get, partners):
-            if labels[a] == labels[b]:
-                continue
-            common = len(shingles(a) & shingles(b))
-            union = len(shingles(a)) + len(shingles(b)) - common
-            if common * threshold.denominator >= union * threshold.numerator:
-                labels[labels == labels[b]] = labels[a]
-                links.append((a, b))
-    ends = nodes[np.array(links, int).reshape(-1, 2)]
+    for start, stop in pairwise(tile_bounds(tiles).tolist()):
+        row_of, groups = {nodes[row]: row for row in range(start, stop)}, labels[start:stop]
+        for a in range(start, stop):
+            for b in map(row_of.get, partners[a].values.to_numpy().tolist()):
+                if labels[a] != labels[b] and is_link(a, b):
+                    groups[groups == labels[b]] = labels[a]
+                    links.append((nodes[a], nodes[b]))
+        shingles.cache_clear()
+    ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
@@ -222,18 +226,12 @@ class _Search:
         similarity, tiles = self.similarity, self.store(tiles)
         sketches = self.nodes.select("node", "text_key", "n_shingles", "registers")
         sketches, _ = Sieve.of(tiles, ["node"]).split(sketches)
-        shortlist = self.store(
-            tiles.join(sketches, "node")
-            .groupBy(*TILE)
-            .applyInArrow(lambda tile: _shortlist(similarity, tile), _SHORTLIST)
-        )
+        sketched = tiles.join(sketches, "node")
+        shortlist = self.store(map_tiles(sketched, partial(_shortlist, similarity), _SHORTLIST))
         texts = self.docs.select(text_digest().alias("text_key"), "text")
         texts, _ = Sieve.of(shortlist, ["text_key"]).split(texts)
-        return self.store(
-            shortlist.join(texts.dropDuplicates(["text_key"]), "text_key")
-            .groupBy(*TILE)
-            .applyInArrow(lambda tile: _confirm(similarity, tile), "a long, b long")
-        )
+        spelled = shortlist.join(texts.dropDuplicates(["text_key"]), "text_key")
+        return self.store(map_tiles(spelled, partial(_confirm, similarity), "a long, b long"))
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:

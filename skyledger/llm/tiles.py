@@ -6,7 +6,7 @@ independently, so a crowded bucket is shared by many, and pairs exist only insid
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.balance import balanced_join
+from skyledger.llm.batches import Batches
 
 TILE = ("bucket", "left_block", "right_block")
 _BLOCKS_PER_KIND = 1 << 40
@@ -61,3 +62,47 @@ def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     side = tile["side"].to_numpy()
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     return left, right, (left[:, None] < right) | side.any()
+
+
+def tile_bounds(tiles: pa.Table) -> np.ndarray:
+    """The row at which each of some consecutive tiles starts, and where the last one ends."""
+    names = np.column_stack([tiles[name].to_numpy() for name in TILE])
+    changes = 1 + np.flatnonzero((names[1:] != names[:-1]).any(axis=1))
+    return np.concatenate([[0], changes, [len(tiles)]])
+
+
+def pairs_of(tiles: pa.Table) -> np.ndarray:
+    """The left and the right row of each pair that meets in a run from :func:`map_tiles`.
+
+    The partners of a row are always the last so many rows of its tile.
+    """
+    bounds, side, rows = tile_bounds(tiles), tiles["side"].to_numpy(), np.arange(len(tiles))
+    stops = np.repeat(bounds[1:], np.diff(bounds))
+    on_right = np.repeat(np.add.reduceat(side > 0, bounds[:-1]), np.diff(bounds))
+    partners = np.select([side < 0, side == 0], [on_right, stops - rows - 1])
+    left = np.repeat(rows, partners)
+    return np.stack([left, np.arange(len(left)) + (stops - np.cumsum(partners))[left]])
+
+
+def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*unfinished, batch])
+        if last := tile_bounds(rows)[-2]:
+            yield rows.slice(0, last)
+        unfinished = rows.slice(last).to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def map_tiles(members: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``work`` on runs of whole tiles, each at most an Arrow batch and one more tile.
+
+    Where most tiles hold two or three members, a call for each would cost more than its work.
+    """
+
+    def run(batches: Batches) -> Batches:
+        for tiles in _whole_tiles(batches):
+            yield from work(tiles).to_batches()
+
+    return members.repartition(*TILE).sortWithinPartitions(*TILE, "side").mapInArrow(run, schema)
