@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.clocks import DAY
 from skyledger.functions.timing import due_in, due_off
 from skyledger.operators.filters import non_empty
-from skyledger.operators.joins import join_lookup, pairing_join
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
 from skyledger.operators.sequences import with_previous
+from skyledger.operators.squares import count_in_squares
 from skyledger.sources.schemas import SCHEDULED_CLOCKS
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import checkpoint
@@ -40,38 +41,47 @@ def _holes(legs: DataFrame) -> DataFrame:
     )
 
 
+def _repeats(lost: DataFrame, holes: DataFrame, longest_wait_s: int) -> DataFrame:
+    """For legs that fit several holes of one tail: the holes too many, as negative ``tails``.
+
+    Only a leg that takes no time can, and only if those holes all open or close at that moment.
+    """
+    instants = lost.where("due_off = due_in").select(*_LEG).distinct()
+    ends = F.explode(F.array_distinct(F.array("free_from", "free_until")))
+    short = holes.where(f"free_until - free_from <= {longest_wait_s}").withColumn("due_off", ends)
+    return (
+        join_lookup(short, instants, ["due_off", *_SERVICE], sparse=True)
+        .groupBy(*_LEG)
+        .agg(F.expr("count(DISTINCT tail_number) - count(*) AS tails"))
+    )
+
+
 def fitting_tails(flights: DataFrame, aircraft: DataFrame, longest_wait_s: int = DAY) -> DataFrame:
     """Count the registered tails that could have flown each row that has none, and name a sole one.
 
     A tail fits if, for the same carrier, it was due in at the row's origin and next due off from
-    its destination, with a wait of 0 to ``longest_wait_s`` at both ends. Each distinct leg is
-    tried once, and only against the holes of its carrier and route that opened about then.
+    its destination, with a wait of 0 to ``longest_wait_s`` at both ends. With a hole as the point
+    (opens, closes), those that fit a leg lie in a square, so they are counted without pairing.
     """
     register = checkpoint(non_empty(aircraft, "tail_number").select("tail_number").distinct())
     known = _scheduled(join_lookup(flights, register, ["tail_number"], "left_semi"), "tail_number")
     lost = join_lookup(flights, register, ["tail_number"], "left_anti")
-    lost = checkpoint(_scheduled(lost, "flight_id"))
-
-    keys, period_s = [*_SERVICE, "period"], max(longest_wait_s, 1)
-    period = F.floor(F.col("due_off") / period_s)
-    in_reach = F.explode(F.array(period - 1, period))
-    legs = checkpoint(lost.select(*_LEG).distinct().withColumn("period", in_reach))
-    holes = _holes(known).withColumn("period", F.floor(F.col("free_from") / period_s))
-    holes = join_lookup(holes, legs.select(keys), keys, "left_semi", sparse=True)
-    # Only a leg that takes no time can fit two holes of one tail. The others need no
-    # distinct count, so their matches are added up where they arise.
-    tails = "count_if(due_off < due_in) + count(DISTINCT if(due_off = due_in, tail_number, NULL))"
+    lost, holes = checkpoint(_scheduled(lost, "flight_id")), checkpoint(_holes(known))
+
+    corners = lost.selectExpr(*_SERVICE, f"due_off - {longest_wait_s} AS x", "due_in AS y")
+    points = holes.withColumnsRenamed({"free_from": "x", "free_until": "y", "tail_number": "name"})
+    fitting = count_in_squares(corners, points, _SERVICE, longest_wait_s).selectExpr(
+        *_SERVICE, f"x + {longest_wait_s} AS due_off", "y AS due_in", "points AS tails", "example"
+    )
     fits = checkpoint(
-        pairing_join(legs, holes, keys, by="tail_number")
-        .where(F.expr("due_off - free_from").between(0, longest_wait_s))
-        .where(F.expr("free_until - due_in").between(0, longest_wait_s))
+        fitting.unionByName(_repeats(lost, holes, longest_wait_s), allowMissingColumns=True)
         .groupBy(*_LEG)
-        .agg(F.expr(tails).alias("tails"), F.min("tail_number").alias("first_tail"))
+        .agg(F.sum("tails").alias("tails"), F.min("example").alias("example"))
     )
     return join_lookup(lost, fits, _LEG, "left").selectExpr(
         "flight_id",
         "coalesce(tails, 0) AS candidates",
-        "if(tails = 1, first_tail, NULL) AS recovered_tail",
+        "if(tails = 1, example, NULL) AS recovered_tail",
     )
 
 
