@@ -31,9 +31,11 @@ BLOCK_VECTORS = 1024
 
 _CORE, _RESIDENT, _GUEST = range(3)
 _PAIRINGS = [(_CORE, _RESIDENT), (_CORE, _GUEST), (_RESIDENT, _RESIDENT), (_RESIDENT, _GUEST)]
+# Searching an array that holds a null never gives false, so the first test also rules those out.
 _IS_USABLE = """
-    forall(embedding, value -> value IS NOT NULL AND abs(value) < double('inf'))
-    AND exists(embedding, value -> value <> 0)
+    NOT array_contains(embedding, float('nan'))
+    AND array_min(embedding) > float('-inf') AND array_max(embedding) < float('inf')
+    AND (array_min(embedding) < 0 OR array_max(embedding) > 0)
 """
 
 
@@ -146,12 +148,13 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or holds a null or non-finite value, is linked with
     nothing, and vectors of different lengths are never linked. Each row is judged by its own
-    vector, even if its id is repeated or null.
+    vector, even if its id is repeated or null. Equal vectors are recognized by 128 bits of hash.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
     prepare_workers(vectors.sparkSession)
-    key = F.when(F.expr(_IS_USABLE), F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
+    hashes = [F.hex(F.xxhash64(F.lit(seed), "embedding")) for seed in range(2)]
+    key = F.when(F.expr(_IS_USABLE), F.concat_ws("-", *hashes))
     keyed = vectors.select(F.col("vec_id").cast("long"), "embedding", key.alias("key"))
     with scratch_tables(vectors.sparkSession, "embedding-duplicates") as store:
         nodes = store(
