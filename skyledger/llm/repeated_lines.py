@@ -18,7 +18,7 @@ from skyledger.llm.suffix_array import SLICE_BITS, Suffixes, in_order
 from skyledger.operators.joins import HotKeys, sparse_join
 from skyledger.workspace import checkpoint
 
-MIN_CHARS = 50
+_WHITESPACE = " \t\v\f\r"
 
 
 def _lines() -> Column:
@@ -61,9 +61,11 @@ def _sequences(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     )
     rest = F.max("pos").over(in_sequence) + 1 - F.col("pos")
     rest_chars = F.max(F.col("offset") + F.col("chars")).over(in_sequence) - F.col("offset")
-    shortest = F.greatest(F.count("*").over(opening), F.lit(min_lines)).cast("int")
+    # A line that counts no characters shares its offset with the next, so go by position.
+    opening_lines = F.max("pos").over(opening) + 1 - F.col("pos")
+    shortest = F.greatest(opening_lines, F.lit(min_lines)).cast("int")
     is_enough = (rest_chars >= min_chars) & (rest >= min_lines)
-    following = F.coalesce(F.lead("shortest").over(in_sequence.orderBy("offset")), "rest")
+    following = F.coalesce(F.lead("shortest").over(in_sequence.orderBy("pos")), "rest")
     return (
         placed.withColumns({"rest": rest, "shortest": F.when(is_enough, shortest)})
         .withColumn("longest", F.when(F.isnotnull("shortest"), F.greatest("shortest", following)))
@@ -144,35 +146,42 @@ def _without_runs(rows: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1
+    docs: DataFrame, min_chars: int | None = None, min_lines: int = 1
 ) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed_lines, removed)`` for every row of ``docs``.
 
     A line goes if it lies in a run of consecutive lines that also starts at an earlier place, in
-    a document with a smaller id or in its own, and that has at least ``min_lines`` lines and
-    ``min_chars`` characters, one counted for each line's end. So every line stays where it first
-    occurs, and short lines go only as part of a longer repeat. ``removed`` lists the maximal runs
-    that went as ``(start, stop)``, counted from 0 and without ``stop``.
+    a document with a smaller id or in its own, and that has at least ``min_lines`` lines, not all
+    of them blank. So by default a line with text, however short, stays only where it first occurs,
+    and a blank one, which holds at most ASCII white space, goes only along with repeated text.
+    ``removed`` lists the maximal runs that went as ``(start, stop)``, counted from 0 and without
+    ``stop``.
+
+    To spare short repeats, give ``min_chars``. A run, blank or not, then needs so many characters,
+    one counted for each line's end.
 
     Lines end at line feeds and are compared by length and 96 bits of hash. A null text is one empty
     line and stays null. Null ids come last, and texts that share an id are ordered by their hash.
     Rows that repeat both id and text are one document, and all get its result.
     """
-    if min_chars < 1 or min_lines < 1:
+    if (min_chars is not None and min_chars < 1) or min_lines < 1:
         raise ValueError("a run has at least one line and one character")
 
     def identity(line: Column) -> Column:
+        chars = F.length(line) + 1
+        if min_chars is None:
+            chars = F.when(F.btrim(line, F.lit(_WHITESPACE)) == "", 0).otherwise(chars)
         return F.struct(
             F.xxhash64(line).alias("hash"),
             F.crc32(line).alias("checksum"),
-            (F.length(line) + 1).alias("chars"),
+            chars.alias("chars"),
         )
 
     keyed = docs.select("doc_id", "text", _document_key().alias("key"))
     with scratch_tables(docs.sparkSession, "repeated-lines") as store:
         hashed = store(keyed.select("key", F.transform(_lines(), identity).alias("lines")))
         documents = store(in_order(hashed.dropDuplicates(["key"]), ["key"], "doc"))
-        symbols = _sequences(_repeated_lines(documents, store), min_chars, min_lines)
+        symbols = _sequences(_repeated_lines(documents, store), min_chars or 1, min_lines)
         suffixes = Suffixes.ranked(symbols, store)
         originals = _originals(suffixes.array(carry=["shortest", "longest"]), store)
         cuts = _copied_runs(suffixes.rows, originals).join(documents, "doc")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from skyledger.llm.jobs import texts_without_repeats
-from skyledger.llm.repeated_lines import MIN_CHARS, remove_repeated_lines
+from skyledger.llm.repeated_lines import remove_repeated_lines
 from skyledger.llm.staging import scratch_tables
 from skyledger.llm.suffix_array import Suffixes
 from tests.llm.corpora import bag, documents, stored_rows
@@ -22,7 +22,11 @@ def by_every_run(rows, min_chars, min_lines):
         for start, line in enumerate(lines):
             for other, place in earlier[line]:
                 run = os.path.commonprefix([lines[start:], other[place:]])
-                if len(run) >= min_lines and len(run) + sum(map(len, run)) >= min_chars:
+                if min_chars is None:
+                    is_enough = any(line.encode().strip() for line in run)
+                else:
+                    is_enough = len(run) + sum(map(len, run)) >= min_chars
+                if len(run) >= min_lines and is_enough:
                     removed.update(range(start, start + len(run)))
             earlier[line].append((lines, start))
         kept = "\n".join(line for nth, line in enumerate(lines) if nth not in removed)
@@ -50,10 +54,30 @@ def test_the_arrays_equal_those_of_sorted_suffixes(crowded):
 
 
 def test_the_sample_documents_lose_the_same_lines(spark, sample_tables):
-    expected = by_every_run(stored_rows(sample_tables, "documents", "doc_id", "text"), MIN_CHARS, 1)
+    expected = by_every_run(stored_rows(sample_tables, "documents", "doc_id", "text"), None, 1)
     assert bag(texts_without_repeats(spark, sample_tables), *COLUMNS) == expected
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark, tmp_path):
+    # The pages and their footer of 30 characters are made up for the test.
+    footer = "Thank you for reading our page"
+    bodies = [f"title {nth}\n\nstart {nth}\n \r\n\nend {nth}" for nth in range(300)]
+    docs = documents(spark, enumerate(f"{body}\n{footer}" for body in bodies))
+    docs.select("doc_id", "text", "source").write.parquet(str(tmp_path / "documents.parquet"))
+    first, *later = sorted(texts_without_repeats(spark, str(tmp_path)).collect())
+    assert (first.text, first.removed) == (f"{bodies[0]}\n{footer}", [])
+    assert [(row.text, row.removed) for row in later] == [(body, [(6, 7)]) for body in bodies[1:]]
+
+
+def test_blank_lines_go_only_along_with_repeated_text(crowded):
+    chance = random.Random(3)
+    lines = ["", "", " \t", "\r", "a", "bb"]
+    texts = ["\n".join(chance.choices([*lines, f"own {nth}"], k=7)) for nth in range(150)]
+    rows = list(enumerate([*texts, None, "", "\n\n", "\n\n"]))
+    cleaned = remove_repeated_lines(documents(crowded, rows))
+    assert bag(cleaned, *COLUMNS) == by_every_run(rows, None, 1)
+
+
 @pytest.mark.parametrize("min_chars, min_lines", [(12, 1), (1, 3)])
 def test_overlapping_repeats_and_odd_rows_lose_the_same_lines(crowded, min_chars, min_lines):
     chance = random.Random(min_chars)
