@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.batches import Batches
 from skyledger.llm.staging import Store
@@ -17,6 +18,7 @@ MAX_CENTRE_BYTES = 64 << 20
 SAMPLE_PER_CELL = 32
 PASSES = 4
 _PRODUCTS_PER_BLOCK = 1 << 20
+_SPREAD_VECTORS = 256
 
 
 def matrix_of(vectors: pa.ListArray) -> np.ndarray:
@@ -67,10 +69,50 @@ def _moved(sample: DataFrame, centres: np.ndarray) -> np.ndarray:
     return _unit(np.where(np.linalg.norm(sums, axis=1, keepdims=True) > 1e-9, sums, centres))
 
 
-def fit_centres(
+def _reach(points: np.ndarray, normals: np.ndarray) -> float:
+    """Root mean square share of a step between two of the points that runs along a normal."""
+    steps = points - points.mean(axis=0)
+    total = np.square(steps).sum() * len(normals)
+    return math.sqrt(np.square(steps @ normals.T).sum() / total) if total else 0.0
+
+
+def _spreads(sample: DataFrame, centres: np.ndarray, anywhere: np.ndarray) -> np.ndarray:
+    """For each cell, how far a step of unit length typically leads across its borders.
+
+    The borders are those next to its members. Steps are taken among the members and among vectors
+    from ``anywhere``, as copies may differ in either way, and the larger result counts. It is never
+    less than that of a step in a random direction.
+    """
+    spreads = np.full(len(centres), 1 / math.sqrt(centres.shape[1]))
+    if len(centres) == 1:
+        return spreads
+    shared = sample.sparkSession.sparkContext.broadcast((centres, anywhere))
+
+    def locate(batches: Batches) -> Batches:
+        centres, _ = shared.value
+        for block, directions in unit_blocks(batches, len(centres)):
+            homes, beyond = np.argpartition(-directions @ centres.T, 1, axis=1)[:, :2].T
+            yield pa.record_batch([block[0], homes, beyond], names=["embedding", "home", "beyond"])
+
+    def measure(cell: pa.Table) -> pa.Table:
+        centres, anywhere = shared.value
+        home, members = cell["home"][0].as_py(), cell["embedding"].combine_chunks()
+        normals = _unit(centres[home] - centres[np.unique(cell["beyond"])])
+        spread = max(_reach(_unit(matrix_of(members)), normals), _reach(anywhere, normals))
+        return pa.table({"home": [home], "spread": [spread]})
+
+    schema = StructType([*sample.schema]).add("home", "long").add("beyond", "long")
+    by_cell = sample.mapInArrow(locate, schema).groupBy("home")
+    homes, measured = by_cell.applyInArrow(measure, "home long, spread double").toArrow().columns
+    shared.destroy()
+    np.maximum.at(spreads, homes.to_numpy(), measured.to_numpy())
+    return spreads
+
+
+def fit_cells(
     vectors: DataFrame, count: int, dimensions: int, max_cosine: float, store: Store
-) -> np.ndarray:
-    """Unit centres for ``count`` different vectors in the column ``embedding``.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Unit centres and their spreads for ``count`` different vectors in the column ``embedding``.
 
     There are about twice the square root of ``count``, which balances assigning against comparing,
     and at most ``MAX_CENTRE_BYTES`` of them. They are fitted to about ``SAMPLE_PER_CELL`` vectors
@@ -79,8 +121,9 @@ def fit_centres(
     cells = max(1, min(2 * math.isqrt(count), MAX_CENTRE_BYTES // (8 * dimensions)))
     lot = F.pmod(F.xxhash64("embedding"), F.lit(count))
     sample = store(vectors.where(lot < cells * SAMPLE_PER_CELL).select("embedding"))
-    first = sample.orderBy(F.xxhash64("embedding")).limit(cells).toArrow()
-    centres = _apart(_unit(matrix_of(first["embedding"].combine_chunks())), max_cosine)
+    first = sample.orderBy(F.xxhash64("embedding")).limit(cells + _SPREAD_VECTORS).toArrow()
+    drawn = _unit(matrix_of(first["embedding"].combine_chunks()))
+    centres = _apart(drawn[:cells], max_cosine)
     for _ in range(PASSES):
         centres = _apart(_moved(sample, centres), max_cosine)
-    return centres
+    return centres, _spreads(sample, centres, drawn[-_SPREAD_VECTORS:])

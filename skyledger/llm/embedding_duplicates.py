@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.balance import balanced_join
 from skyledger.llm.batches import Batches, bounds_of
-from skyledger.llm.cells import fit_centres, matrix_of, unit_blocks
+from skyledger.llm.cells import fit_cells, matrix_of, unit_blocks
 from skyledger.llm.groups import group_labels, with_component
 from skyledger.llm.staging import Store, prepare_workers, scratch_tables
 from skyledger.llm.tiles import TILE, deal_into_tiles, sides_of
@@ -40,14 +40,16 @@ _IS_USABLE = """
 
 
 def _place(
-    shared: Broadcast[np.ndarray], min_cosine: float, border: float, batches: Batches
+    shared: Broadcast[tuple[np.ndarray, ...]], min_cosine: float, border: float, batches: Batches
 ) -> Batches:
-    centres = shared.value
-    width = math.sqrt(2 - 2 * min_cosine) * min(0.5, border / math.sqrt(centres.shape[1]))
+    centres, spreads = shared.value
+    # One end of a link is always within half its length of a border that it crosses.
+    widths = math.sqrt(2 - 2 * min_cosine) * np.minimum(0.5, border * spreads)
     for block, directions in unit_blocks(batches, len(centres)):
         cosines = directions @ centres.T
         homes, best = cosines.argmax(axis=1), cosines.max(axis=1)
         between = np.sqrt((2 - 2 * centres[homes] @ centres.T).clip(0))
+        width = np.maximum(widths[homes, None], widths)
         is_near = best[:, None] - cosines <= width * between + 1e-12
         cells = pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)), is_near.nonzero()[1])
         is_core = best > math.sqrt((1 + min_cosine) / 2) + 1e-9
@@ -65,8 +67,8 @@ def _placed(nodes: DataFrame, min_cosine: float, border: float, store: Store) ->
     placed = nodes.where(length != dimensions).withColumns(apart).select("node", "copies", *apart)
     if count:
         usual = nodes.where(length == dimensions).select("node", "copies", "embedding")
-        centres = fit_centres(usual, count, dimensions, min_cosine, store)
-        shared = nodes.sparkSession.sparkContext.broadcast(centres)
+        cells = fit_cells(usual, count, dimensions, min_cosine, store)
+        shared = nodes.sparkSession.sparkContext.broadcast(cells)
         place = partial(_place, shared, min_cosine, border)
         schema = "node long, copies long, home long, cells array<long>, is_core boolean"
         placed = placed.union(usual.mapInArrow(place, schema))
@@ -143,8 +145,9 @@ def embedding_duplicates(
 
     No link is false. One is missed only if a border runs between its ends and neither is a guest
     beyond it. ``border`` says how near a guest must be, in units of how far the longest link
-    reaches along a random direction. The default finds about 99% of links even at the threshold,
-    and ``math.inf`` finds all, with more guests.
+    typically reaches across that border. That is measured on the vectors, so borders widen where
+    these vary in few directions. :func:`link_recall` says how many links the default finds, and
+    ``math.inf`` finds all, with more guests.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, is linked with
     nothing, and vectors of different lengths are never linked. Each row is judged by its own

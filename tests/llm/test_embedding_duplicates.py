@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from skyledger.llm.embedding_duplicates import embedding_duplicates, link_recall
 from tests.llm.corpora import bag, smallest_ids
@@ -23,10 +24,10 @@ def by_all_pairs(ids, vectors):
     return [(own, links, first, own == first) for own, links, first in named]
 
 
-def turned(chance, vectors, cosine):
-    """Vectors at the given cosine from the given ones."""
+def turned(chance, vectors, cosine, scales=1):
+    """Vectors at the given cosine from the given ones, moved along each axis as ``scales`` says."""
     along = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    across = chance.normal(size=vectors.shape)
+    across = chance.normal(size=vectors.shape) * scales
     across -= (across * along).sum(axis=1, keepdims=True) * along
     across /= np.linalg.norm(across, axis=1, keepdims=True)
     return cosine * along + math.sqrt(1 - cosine**2) * across
@@ -46,6 +47,23 @@ def test_recall_is_high_even_for_links_at_the_threshold(spark):
     assert link_recall(given, result, every=1) == recall >= 0.97
 
 
+@pytest.mark.parametrize(
+    "variances",
+    [1 / np.arange(1, 385), 1 / np.arange(1, 769), np.arange(64) < 8, np.arange(384) < 12],
+    ids=["falling over 384", "falling over 768", "8 of 64", "12 of 384"],
+)
+def test_recall_is_high_where_few_directions_vary(spark, record_property, variances):
+    chance, scales = np.random.default_rng(3), np.sqrt(variances, dtype=float)
+    originals = chance.normal(size=(1500, len(scales))) * scales
+    vectors = np.vstack([originals, turned(chance, originals, 0.9501, scales)])
+    expected = [links for _, links, *_ in by_all_pairs(range(len(vectors)), vectors)]
+    found = sorted(embedding_duplicates(table(spark, enumerate(vectors.tolist()))).collect())
+    assert all(row.n_links <= links for row, links in zip(found, expected, strict=True))
+    recall = sum(row.n_links for row in found) / sum(expected)
+    record_property("recall", recall)
+    assert recall >= 0.97
+
+
 def test_wide_borders_find_every_link_among_crowds_chains_and_odd_rows(crowded):
     chance = np.random.default_rng(2)
     scattered = chance.normal(size=(250, 4))
