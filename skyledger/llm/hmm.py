@@ -1,4 +1,4 @@
-"""A hidden Markov model over 16-bit symbols, trained by Baum-Welch on a table of sequences.
+"""A hidden Markov model over 32-bit symbols, trained by Baum-Welch on a table of sequences.
 
 Each task runs the forward and backward recursions over its sequences and adds up the expected
 counts. Spark sums those across tasks, and only the totals, as large as the model, are collected.
@@ -21,7 +21,7 @@ from skyledger.llm.batches import Batches, bounds_of, byte_lengths, joined_bytes
 
 logger = logging.getLogger(__name__)
 
-SYMBOL = np.dtype("<u2")
+SYMBOL = np.dtype("<u4")
 SLAB_SYMBOLS = 400_000
 _CACHED_SYMBOLS = 4096
 # Made-up sightings that keep every probability above zero: of each transition, and, for each

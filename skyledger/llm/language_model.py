@@ -1,10 +1,10 @@
 """Scoring texts with a hidden Markov language model that is learnt from the corpus itself.
 
-A hidden state emits a *symbol*, and the symbol a token. The most frequent tokens are symbols of
-their own; each other one shares a symbol with those that end like it, in proportion to its count.
-So the model has a fixed size, and yet every token is scored by its count in the whole corpus.
-The counts stay a table. Those of a bounded number of frequent tokens are also broadcast, and the
-rest reach the documents through a join.
+A hidden state emits a *symbol*, and the symbol a token. Every token seen often enough to learn from
+is a symbol of its own, so the model grows with the vocabulary. A rarer one shares a symbol with
+those that end like it, in proportion to its count in the whole corpus. The counts stay a table.
+Those of the tokens with their own symbol, and of a bounded number of rarer ones, are also
+broadcast, and the rest reach the documents through a join.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from skyledger.workspace import checkpoint
 
 STATES = 16
 PASSES = 5
-OWN_SYMBOLS = 16_384
 BROADCAST_TOKENS = 1 << 20
 
 # Added to the count of every token, and the count of an unknown one.
@@ -75,11 +74,13 @@ class _Vocabulary:
     distinct: int
 
     @classmethod
-    def of(cls, counts: DataFrame, own_symbols: int, broadcast_tokens: int) -> _Vocabulary:
+    def of(cls, counts: DataFrame, own_symbols: int | None, broadcast_tokens: int) -> _Vocabulary:
         # N tokens have fewer than sqrt(2 N) different counts.
         spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
         levels, types = (column.to_numpy() for column in spectrum.columns)
         min_count = int(levels[np.cumsum(types) > broadcast_tokens].max(initial=0)) + 1
+        if own_symbols is None:
+            min_count = min(min_count, _MIN_OWN_COUNT)
         frequent = counts.where(F.col("n") >= min_count).toArrow().sort_by("token")
         hashes, endings, seen = (frequent[name].to_numpy() for name in ("token", "ending", "n"))
 
@@ -152,7 +153,7 @@ def score_texts(
     held_out: Column | bool = False,
     states: int = STATES,
     passes: int = PASSES,
-    own_symbols: int = OWN_SYMBOLS,
+    own_symbols: int | None = None,
     broadcast_tokens: int = BROADCAST_TOKENS,
 ) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row.
@@ -162,10 +163,13 @@ def score_texts(
     ``score`` is the model's log10 probability of them. ``base_score`` is that of a unigram model
     with half a sighting added to each token and to one unknown token.
 
+    Every token that the model sees at least 20 times gets emissions of its own. To bound the
+    model's size, give ``own_symbols``: only so many of the ``broadcast_tokens`` then do.
+
     A null text has only its end. Repeated rows count as often as they occur, and ids may be null.
     With nothing to learn from, ``base_score`` is 0 and all endings are equally likely.
     """
-    if not 0 <= own_symbols <= np.iinfo(SYMBOL).max - _ENDING_SYMBOLS:
+    if own_symbols is not None and not 0 <= own_symbols <= np.iinfo(SYMBOL).max - _ENDING_SYMBOLS:
         raise ValueError(f"{own_symbols} tokens cannot have symbols of their own")
     context = docs.sparkSession.sparkContext
     prepare_workers(docs.sparkSession)

@@ -87,6 +87,16 @@ def test_word_order_counts_and_odd_rows_are_scored_through_the_join(crowded):
     assert 0 > scores[-1] > scores[-2] > scores[-3] > -math.inf
 
 
+def test_every_frequent_word_has_emissions_of_its_own(spark):
+    # Made-up words, more than 16 bits can number. All end alike and are equally frequent, so
+    # those that shared a symbol would get the same score.
+    words = [f"w{nth}ing" for nth in range(70_000)]
+    texts = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)] * 20
+    docs = documents(spark, [*enumerate(words, -len(words)), *enumerate(texts)])
+    found = score_texts(docs, F.col("doc_id") < 0, states=2, passes=1, broadcast_tokens=4)
+    assert found.where("held_out").select("score").distinct().count() == len(words)
+
+
 def test_texts_are_scored_even_with_nothing_to_learn_from(spark):
     (row,) = score_texts(documents(spark, [(1, "two words")]), held_out=True, passes=1).collect()
     assert row == (1, True, 3, 0, 0, pytest.approx(0), pytest.approx(-3 * math.log10(4096)))
