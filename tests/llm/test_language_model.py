@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.llm import hmm
 from skyledger.llm.jobs import language_model_scores
 from skyledger.llm.language_model import score_texts
+from skyledger.llm.staging import prepare_workers
+from tests.costs import cost_of
 from tests.llm.corpora import documents, random_words, stored_rows, words_of
 
 CHANCE = np.random.default_rng(1)
@@ -66,6 +68,20 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths(monkeypatch, slab_symb
     assert MODEL.expected_counts(packed(sequences)) == pytest.approx(counts)
 
 
+def test_more_partitions_do_not_shuffle_more_copies_of_the_model(spark):
+    symbols, cores, models = 500, spark.sparkContext.defaultParallelism, []
+    sequence = F.lit(np.arange(symbols, dtype=hmm.SYMBOL).tobytes()).alias("symbols")
+
+    def fit(partitions):
+        sequences = spark.range(6 * cores, numPartitions=partitions).select(sequence)
+        models.append(hmm.baum_welch(sequences, np.full(symbols, 1 / symbols), 2, passes=1))
+
+    prepare_workers(spark)
+    assert cost_of(spark, lambda: fit(6 * cores))["shuffled"] < 1.1 * cores * symbols
+    fit(1)
+    assert models[0].emissions == pytest.approx(models[1].emissions)
+
+
 def test_the_model_beats_unigrams_on_held_out_sample_documents(spark, sample_tables):
     found = language_model_scores(spark, sample_tables).collect()
     rows = stored_rows(sample_tables, "documents", "doc_id", "text")

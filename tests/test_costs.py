@@ -1,8 +1,5 @@
 """How many rows the jobs that need only part of a table read and shuffle."""
 
-import uuid
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from skyledger.plans.quality.deliveries import contradictions
 from skyledger.session import tuned_session
 from skyledger.sinks.tables import write_table
 from tests.builders import csv_line, file_lines, flight, frame, message
+from tests.costs import cost_of
 
 ROWS = 200_000
 
@@ -33,25 +31,6 @@ def archive(session, tmp_path_factory):
     return write_table(flights, str(tmp_path_factory.mktemp("archive")))
 
 
-def cost_of(spark, action):
-    """Sums over the stages of an action, as Spark's own status store counts them."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, cost = context.statusTracker(), Counter()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-        cost["read"] += stage.inputRecords()
-        cost["shuffled"] += stage.shuffleWriteRecords()
-        cost["shuffled_bytes"] += stage.shuffleWriteBytes()
-    return cost
-
-
 def corrections(session, ids):
     return frame(session, "flight_updates", [message(n, n, "corrected", 0) for n in ids])
 
