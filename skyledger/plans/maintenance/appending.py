@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.sieve import Sieve
-from skyledger.session import run_together
+from skyledger.session import in_session, run_together
 from skyledger.sinks.quarantine import rejects_of
 from skyledger.sinks.tables import AppendTable, write_table
+from skyledger.sizing import sized_session
 from skyledger.sources.csv_files import field_count
 from skyledger.sources.deliveries import STARTS_WITH_ID, data_lines, delivered_ids, flight_records
 from skyledger.sources.schemas import FLIGHTS
@@ -55,7 +56,8 @@ def append_delivery(archive: AppendTable, lines: DataFrame, quarantine: str) ->
 def append_new_flights(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Add the delivery's unseen flight records to a copy of the archive, safely repeatable."""
     output = output or new_folder(spark, "append_new_flights")
-    flights, lines = read_tables(spark, tables, "flights", "flight_lines")
-    archive = AppendTable(spark, f"{output}/archive")
+    sized = sized_session(spark, tables, "flights", "flight_lines")
+    flights, lines = read_tables(sized, tables, "flights", "flight_lines")
+    archive = AppendTable(sized, f"{output}/archive")
     archive.append(flights, version=0)
-    return append_delivery(archive, lines, f"{output}/quarantine")
+    return in_session(append_delivery(archive, lines, f"{output}/quarantine"), spark)

@@ -17,6 +17,7 @@ from skyledger.plans.quality.validation import split_by_validity
 from skyledger.session import run_together
 from skyledger.sinks.publications import Publication
 from skyledger.sinks.tables import write_table
+from skyledger.sizing import sized_session
 from skyledger.sources.csv_files import FLIGHTS_FILE, read_numbered_lines
 from skyledger.sources.deliveries import FULL_SIZE, STARTS_WITH_ID, unpacked_delivery
 from skyledger.sources.filesystem import files_stamp
@@ -94,9 +95,10 @@ def consolidate_archive(spark: SparkSession, tables: str, output: str | None = N
     publication = Publication(spark, f"{output}/editions")
     stamp = files_stamp(spark, *(table_path(tables, name) for name in _INPUTS))
     if not publication.is_made_from(stamp):
-        archive, updates = read_tables(spark, tables, "flights", "flight_updates")
-        with unpacked_delivery(spark, tables, "flight_lines") as prefix:
-            lines = read_numbered_lines(spark, prefix + FLIGHTS_FILE.format(size=FULL_SIZE))
+        sized = sized_session(spark, tables, *_INPUTS)
+        archive, updates = read_tables(sized, tables, "flights", "flight_updates")
+        with unpacked_delivery(sized, tables, "flight_lines") as prefix:
+            lines = read_numbered_lines(sized, prefix + FLIGHTS_FILE.format(size=FULL_SIZE))
             with publication.new_edition(stamp) as folder:
                 write_edition(archive, lines, updates, folder)
     return publication.read("ledger")[0]

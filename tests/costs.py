@@ -28,3 +28,16 @@ def cost_of(spark, action):
         cost["shuffled"] += stage.shuffleWriteRecords()
         cost["shuffled_bytes"] += stage.shuffleWriteBytes()
     return cost
+
+
+def most_rows_held(spark, action):
+    """The most rows that a task of an action read while it kept a sort or a hash table."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in stages_of(spark, action):
+        if stage.peakExecutionMemory():
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for nth in range(tasks.size()):
+                metrics = tasks.apply(nth).taskMetrics().get()
+                sources = metrics.inputMetrics(), metrics.shuffleReadMetrics()
+                most = max(most, sum(source.recordsRead() for source in sources))
+    return most
