@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.messages import latest_messages, not_withdrawn
 from skyledger.sinks.ranged_tables import RangedUpsertTable
+from skyledger.sizing import sized_session
 from skyledger.sources.schemas import FLIGHT_UPDATES, FLIGHTS
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import new_folder
@@ -49,10 +50,14 @@ def current_flights(table: RangedUpsertTable) -> DataFrame:
 
 
 def merge_flight_updates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Apply new, corrected and withdrawn records from the feed to a copy of the archive."""
+    """Apply new, corrected and withdrawn records from the feed to a copy of the archive.
+
+    Reading the result joins the stored rows to their changes, so it stays in the sized session.
+    """
     output = output or new_folder(spark, "merge_flight_updates")
-    flights, updates = read_tables(spark, tables, "flights", "flight_updates")
-    table = merged_table(spark, f"{output}/merged")
+    sized = sized_session(spark, tables, "flights", "flight_updates")
+    flights, updates = read_tables(sized, tables, "flights", "flight_updates")
+    table = merged_table(sized, f"{output}/merged")
     store_archive(table, flights)
     apply_updates(table, updates)
     return current_flights(table)

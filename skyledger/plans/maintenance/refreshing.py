@@ -19,6 +19,8 @@ from skyledger.plans.maintenance.summaries import FlightSummary, Totals
 from skyledger.plans.reports import aircraft as aircraft_report
 from skyledger.plans.reports import airports as airport_report
 from skyledger.plans.reports import delays as delay_report
+from skyledger.session import in_session
+from skyledger.sizing import sized_session
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import new_folder
 
@@ -78,7 +80,8 @@ def compare_leading_types(
 def _refreshed(
     spark: SparkSession, tables: str, totals: Totals, name: str, output: str | None
 ) -> FlightSummary:
-    flights, updates = read_tables(spark, tables, "flights", "flight_updates")
+    sized = sized_session(spark, tables, "flights", "flight_updates")
+    flights, updates = read_tables(sized, tables, "flights", "flight_updates")
     output = output or new_folder(spark, "summaries")
     summary = FlightSummary(flights, totals, f"{output}/{name}")
     summary.build()
@@ -88,13 +91,14 @@ def _refreshed(
 
 def refresh_top_airports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Update every year's three busiest airports from the changed flights alone."""
-    return compare_top_airports(_refreshed(spark, tables, DEPARTURES, "departures", output))
+    summary = _refreshed(spark, tables, DEPARTURES, "departures", output)
+    return in_session(compare_top_airports(summary), spark)
 
 
 def refresh_average_delay(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Update the stored yearly mean delays of US airlines from the changed flights alone."""
     summary = _refreshed(spark, tables, DELAYS, "delays", output)
-    return compare_mean_delays(summary, read_table(spark, tables, "airlines"))
+    return in_session(compare_mean_delays(summary, read_table(spark, tables, "airlines")), spark)
 
 
 def refresh_popular_aircraft(
@@ -102,4 +106,5 @@ def refresh_popular_aircraft(
 ) -> DataFrame:
     """Update each US airline's five most flown types from the changed flights alone."""
     summary = _refreshed(spark, tables, TAIL_USE, "tail_use", output)
-    return compare_leading_types(summary, *read_tables(spark, tables, "airlines", "aircraft"))
+    airlines, aircraft = read_tables(spark, tables, "airlines", "aircraft")
+    return in_session(compare_leading_types(summary, airlines, aircraft), spark)

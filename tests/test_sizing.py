@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.plans.maintenance.appending import append_new_flights
+from skyledger.plans.maintenance.flight_merge import merge_flight_updates
 from skyledger.session import tuned_session
 from tests.builders import csv_line, file_lines, flight, message, write_tables
 from tests.comparison import assert_matches_definition
@@ -48,3 +49,7 @@ def assert_runs_in_small_tasks(job, session, tables):
 
 def test_a_large_delivery_is_appended_in_small_tasks(session, tables):
     assert_runs_in_small_tasks(append_new_flights, session, tables)
+
+
+def test_a_large_archive_is_merged_in_small_tasks(session, tables):
+    assert_runs_in_small_tasks(merge_flight_updates, session, tables)
