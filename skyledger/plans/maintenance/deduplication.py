@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import filled
+from skyledger.session import in_session
 from skyledger.sinks.tables import write_table
+from skyledger.sizing import sized_session
 from skyledger.sources.schemas import FLIGHTS
 from skyledger.sources.tables import read_table
 from skyledger.workspace import new_folder
@@ -32,4 +34,5 @@ def latest_filings(flights: DataFrame) -> DataFrame:
 def dedupe_flights(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write a table with one record per flight, keeping the latest filing."""
     output = output or new_folder(spark, "dedupe_flights")
-    return write_table(latest_filings(read_table(spark, tables, "flights")), f"{output}/deduped")
+    flights = read_table(sized_session(spark, tables, "flights"), tables, "flights")
+    return in_session(write_table(latest_filings(flights), f"{output}/deduped"), spark)

@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.plans.maintenance.appending import append_new_flights
+from skyledger.plans.maintenance.deduplication import dedupe_flights
 from skyledger.plans.maintenance.flight_merge import merge_flight_updates
 from skyledger.session import tuned_session
 from tests.builders import csv_line, file_lines, flight, message, write_tables
@@ -53,3 +54,7 @@ def test_a_large_delivery_is_appended_in_small_tasks(session, tables):
 
 def test_a_large_archive_is_merged_in_small_tasks(session, tables):
     assert_runs_in_small_tasks(merge_flight_updates, session, tables)
+
+
+def test_a_large_archive_is_deduplicated_in_small_tasks(session, tables):
+    assert_runs_in_small_tasks(dedupe_flights, session, tables)
