@@ -16,7 +16,7 @@ from skyledger.sources.schemas import TABLES
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, "documents"):
         path = Path(tables, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
