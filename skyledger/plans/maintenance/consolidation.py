@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +33,19 @@ class UnbalancedLedger(RuntimeError):
     """Records were lost or gained on the way, so nothing may be published."""
 
 
-def _ledger(**entries: DataFrame) -> DataFrame:
-    """A column per entry: its rows by carrier and month, or the sum of their ``records``."""
-    postings = [
-        rows.select(
-            or_empty("carrier_code"),
-            month_start(),
-            F.lit(entry).alias("entry"),
-            (F.col("records") if "records" in rows.columns else F.lit(1)).alias("records"),
-        )
-        for entry, rows in entries.items()
-    ]
-    totals = [F.expr(f"sum(if(entry = '{entry}', records, 0)) AS {entry}") for entry in entries]
-    return reduce(DataFrame.union, postings).groupBy("carrier_code", "month_start").agg(*totals)
+def _postings(rows: DataFrame, **entries: str) -> DataFrame:
+    """Each row's carrier and month, and what it adds to the named entries, given in SQL."""
+    amounts = [F.expr(f"bigint({amount}) AS {entry}") for entry, amount in entries.items()]
+    return rows.select(or_empty("carrier_code"), month_start(), *amounts)
+
+
+def _ledger(*postings: DataFrame) -> DataFrame:
+    """A column per entry, in the order in which they are posted: its sum by carrier and month."""
+    account = ["carrier_code", "month_start"]
+    posted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), postings)
+    entries = posted.drop(*account).columns
+    totals = [F.expr(f"coalesce(sum({entry}), 0) AS {entry}") for entry in entries]
+    return posted.groupBy(account).agg(*totals)
 
 
 def write_edition(archive: DataFrame, lines: DataFrame, updates: DataFrame, folder: str) -> None:
@@ -61,7 +61,10 @@ def write_edition(archive: DataFrame, lines: DataFrame, updates: DataFrame, fold
         lambda: checkpoint(latest_messages(updates)),
     )
     mentioned = newest.select("flight_id", F.lit(True).alias("mentioned"))
-    held = join_lookup(archive.unionByName(appended), mentioned, ["flight_id"], "left", sparse=True)
+    records = archive.withColumn("is_new", F.lit(False)).unionByName(
+        appended.withColumn("is_new", F.lit(True))
+    )
+    held = join_lookup(records, mentioned, ["flight_id"], "left", sparse=True, reused=True)
     from_feed = not_withdrawn(newest).select(FLIGHTS.names)
     untouched = held.where("mentioned IS NULL").select(FLIGHTS.names)
     clean, faulty = split_by_validity(untouched.union(from_feed))
@@ -74,13 +77,10 @@ def write_edition(archive: DataFrame, lines: DataFrame, updates: DataFrame, fold
         lambda: write_table(rejected, f"{folder}/rejected_lines"),
     )
     ledger = _ledger(
-        opening=archive,
-        appended=appended,
-        superseded=held.where("mentioned"),
-        from_feed=from_feed,
-        quarantined=failed,
-        duplicates=kept.where("copies > 1").withColumn("records", F.col("copies") - 1),
-        closing=kept,
+        _postings(held, opening="NOT is_new", appended="is_new", superseded="mentioned"),
+        _postings(from_feed, from_feed="1"),
+        _postings(failed, quarantined="1"),
+        _postings(kept, duplicates="copies - 1", closing="1"),
     )
     if wrong := write_table(ledger, f"{folder}/ledger").where(f"NOT ({BALANCE})").first():
         raise UnbalancedLedger(f"the ledger in {folder} does not balance, as in {wrong}")

@@ -9,6 +9,7 @@ from skyledger.plans.maintenance.consolidation import UnbalancedLedger, consolid
 from skyledger.plans.maintenance.deduplication import latest_filings
 from skyledger.sinks.publications import Publication
 from tests.builders import csv_line, file_lines, flight, message, rows_of, write_tables
+from tests.costs import cost_of
 
 
 def inputs(folder, *more_flights):
@@ -46,3 +47,27 @@ def test_only_a_changed_input_with_a_balanced_ledger_is_published(spark, tmp_pat
 
     monkeypatch.undo()
     assert rows_of(consolidate_archive(spark, second, output))[1][2:] == (5, 2, 2, 0, 1, 1, 3)
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_repeated_ids_and_missing_keys_count_under_their_own_values(request, session, tmp_path):
+    # The damaged records are made up for the test.
+    damaged = [flight(3, carrier_code=None), flight(8, carrier_code=""), {"flight_id": 9}]
+    tables = inputs(tmp_path / "in", *damaged * 2, flight(2), flight(3))
+    ledger = consolidate_archive(request.getfixturevalue(session), tables, str(tmp_path / "out"))
+    assert rows_of(ledger) == [
+        ("", None, 2, 0, 0, 1, 3, 0, 0),
+        ("", date(2007, 1, 1), 4, 0, 2, 0, 2, 0, 0),
+        ("AA", date(2007, 1, 1), 6, 2, 3, 0, 1, 2, 2),
+    ]
+
+
+@pytest.mark.parametrize(("session", "passes"), [("spark", 6), ("cramped", 8)])
+def test_the_ledger_and_the_feed_add_no_needless_pass(request, session, passes, tmp_path):
+    """The passes are for the size, the ids, the clean and the failed records, and the ledger over
+    the archive and the new table. A feed too large to broadcast adds two for its one join."""
+    spark, size = request.getfixturevalue(session), 2000
+    archive = [flight(nth, flight_number=str(nth)) for nth in range(10, 10 + size)]
+    tables = inputs(tmp_path / "in", *archive)
+    cost = cost_of(spark, lambda: consolidate_archive(spark, tables, str(tmp_path / "out")))
+    assert size < cost["read"] < (passes + 0.5) * size
