missed_connections: shuffle arrivals and departures once

Symptom: The job shuffled 351 MB for 58 MB of flights.
Evidence: Seven million events crossed two exchanges: 142 MB to merge equal times, which removed under 1% of them, then 207 MB to gather each airport's day.
Fix: Events go straight to their day, with times counted from its midnight and partitions that follow their number. Only very busy days have their repeats merged first, and they no longer make the other days shuffle again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 996 s, shuffle 3.97 -> 2.03 GB, spill 0.00 -> 2.30 GB, read 0.34 -> 0.34 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 940 -> 1175 MB; at 6 GB of input CPU 8292 -> 5914 s, shuffle 21.62 -> 8.40 GB, spill 22.25 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 1040 -> 872 MB; with hot keys, at 1 GB of input CPU 1185 -> 1008 s, shuffle 3.94 -> 1.92 GB, spill 0.00 -> 1.80 GB, read 0.34 -> 0.34 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 906 -> 1175 MB.

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import DAY, HOUR, period_index
 from skyledger.operators.joins import HotKeys, pairing_join, rows_per_task
+from skyledger.sizing import DEFAULT_ROWS_IN_MEMORY, ROWS_IN_MEMORY_SETTING
 from skyledger.workspace import checkpoint, checkpoint_and_measure
 
+# A day with more than this share of a task's rows has its repeats merged before it is shuffled.
+# The share is small because a row is later copied into cells of a dozen sizes or more.
+_BUSY_DAY_SHARE = 0.005
+
 
 def _blocks_reaching(moment: str, reach: int) -> Column:
     """One row for the moment's own day, and one for each earlier day that ends within reach."""
@@ -85,6 +92,33 @@ def overlapping_periods(periods: DataFrame, key: str, bucket: int = HOUR) -> Dat
     )
 
 
+def _in_days(events: DataFrame, reach: int) -> DataFrame:
+    """Put probes into their day, and points also into each earlier day that reaches them.
+
+    Positions then count from that day's midnight, as small numbers compress better in a shuffle.
+    """
+    own_day = F.col("_day") == period_index(F.col("x"), DAY)
+    return (
+        events.withColumn("_day", _blocks_reaching("x", reach))
+        .withColumn("probes", F.when(own_day, F.col("probes")))
+        .withColumns({axis: F.col(axis) - F.col("_day") * DAY for axis in ("x", "y")})
+    )
+
+
+def _merged(rows: DataFrame, *place: str) -> DataFrame:
+    """One row per place, with all of its probes and points."""
+    return rows.groupBy(*place).agg(*[F.sum(name).alias(name) for name in ("probes", "points")])
+
+
+def _in_enough_tasks(days: DataFrame, day: Sequence[str], rows: int) -> DataFrame:
+    """Use more shuffle partitions than the session has where so many rows would overfill those."""
+    conf = days.sparkSession.conf
+    tasks = math.ceil(rows / int(conf.get(ROWS_IN_MEMORY_SETTING, str(DEFAULT_ROWS_IN_MEMORY))))
+    if tasks <= int(conf.get("spark.sql.shuffle.partitions")):
+        return days
+    return days.repartition(tasks, *day)
+
+
 def _numbered_by_rank(days: DataFrame, day: Sequence[str], reach: int) -> DataFrame:
     """Number each day's points 0, 1, 2, ..., so that a quiet day needs few sizes of cell."""
     timeline = Window.partitionBy(*day).orderBy("x")
@@ -107,7 +141,7 @@ def _numbered_by_rank(days: DataFrame, day: Sequence[str], reach: int) -> DataFr
 
 def _numbered_by_second(days: DataFrame, reach: int) -> DataFrame:
     """Number the points by their second of the day, which needs no look at the other rows."""
-    second = F.col("x") - F.col("_day") * DAY
+    second = F.col("x")
     return days.withColumns(
         {"number": second, "low": second, "high": second + reach + 1, "widest": F.lit(reach + 1)}
     )
@@ -132,11 +166,18 @@ def _in_cells(numbered: DataFrame, day: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_points_in_cell(cells: DataFrame, day: Sequence[str]) -> DataFrame:
+    """Add the number of points ``in_cell``, and of those among them ``below`` the row."""
+    upward = Window.partitionBy(*day, "level", "cell").orderBy("y")
+    in_cell = _total_up_to("points", upward, Window.unboundedFollowing)
+    return cells.withColumns({"in_cell": in_cell, "below": _total_up_to("points", upward, -1)})
+
+
 def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """Count pairs of a probe and a point per key, without forming the pairs.
 
-    ``events`` has one row per key and position ``(x, y)``, with the number of ``probes`` and of
-    ``points`` there. The result has, for each key with a pair,
+    A row of ``events`` has a key, a position ``(x, y)`` and a number of ``probes`` and of
+    ``points`` there. Rows of the same position add up. The result has, for each key with a pair,
 
     * ``pairs``: those with ``probe.x <= point.x <= probe.x + reach``, and
     * ``pairs_below``: those among them with ``point.y < probe.y``.
@@ -145,31 +186,28 @@ def count_pairs_in_reach(events: DataFrame, keys: Sequence[str], reach: int) ->
     range is the union of a few aligned cells of 1, 2, 4, ... numbers, at most two of each size.
     Probes go to their cells and points to the one cell of each size that holds them; within a
     cell every point is in reach of every probe, and a running sum along y does the rest. That
-    is O(n log n) rows however dense a key is. A day too crowded for one task never meets in one:
-    its cells are first reduced to a row per y.
+    is O(n log n) rows however dense a key is.
+
+    An ordinary day is shuffled once. A busy one is first reduced to a row per position. If it is
+    still too crowded for one task, it never meets in one: its cells are reduced to a row per y.
     """
     day = [*keys, "_day"]
-    own_day = F.col("_day") == period_index(F.col("x"), DAY)
-    in_days = events.withColumn("_day", _blocks_reaching("x", reach))
-    days, measured = checkpoint_and_measure(
-        in_days.withColumn("probes", F.when(own_day, F.col("probes"))), count="count(*)"
-    )
-    is_large = measured["count"] > rows_per_task(events.sparkSession)
-    if is_large and (crowded := HotKeys.of(days, day)).total_lanes:
-        days = crowded.flag(days, "crowded")
-        quiet = _in_cells(_numbered_by_rank(days.where("NOT crowded"), day, reach), day)
-        cells = quiet.unionByName(
-            _in_cells(_numbered_by_second(days.where("crowded"), reach), day)
-            .groupBy(*day, "level", "cell", "y")
-            .agg(F.sum("probes").alias("probes"), F.sum("points").alias("points"))
-        )
-    else:
-        cells = _in_cells(_numbered_by_rank(days, day, reach), day)
-
-    upward = Window.partitionBy(*day, "level", "cell").orderBy("y")
-    in_cell = _total_up_to("points", upward, Window.unboundedFollowing)
+    days, measured = checkpoint_and_measure(_in_days(events, reach), count="count(*)")
+    limit = math.ceil(rows_per_task(events.sparkSession) * _BUSY_DAY_SHARE)
+    cells = []
+    if measured["count"] > limit and (hot := HotKeys.of(days, day, limit=limit)).total_lanes:
+        busy, quiet = hot.split(days)
+        busy = checkpoint(_merged(busy, *day, "x", "y"))
+        crowded, fitting = HotKeys.of(busy, day).split(busy)
+        by_second = _in_cells(_numbered_by_second(crowded, reach), day)
+        cells.append(_merged(by_second, *day, "level", "cell", "y"))
+        days = quiet.unionByName(fitting)
+    days = _in_enough_tasks(days, day, measured["count"])
+    cells.append(_in_cells(_numbered_by_rank(days, day, reach), day))
+
+    # Uniting the cells before their window would shuffle those of the ordinary days as well.
     return (
-        cells.withColumns({"in_cell": in_cell, "below": _total_up_to("points", upward, -1)})
+        reduce(DataFrame.unionByName, [_with_points_in_cell(part, day) for part in cells])
         .groupBy(*keys)
         .agg(F.expr("sum(probes * in_cell) AS pairs"), F.expr("sum(probes * below) AS pairs_below"))
         .where("pairs > 0")

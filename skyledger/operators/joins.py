@@ -85,6 +85,11 @@ class HotKeys:
         """Add a column that tells whether a row's key is heavy."""
         return self._with_lanes(rows).withColumn(name, F.isnotnull("_lanes")).drop("_lanes")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the heavy keys, and all others."""
+        flagged = self.flag(rows, "_heavy")
+        return tuple(flagged.where(test).drop("_heavy") for test in ("_heavy", "NOT _heavy"))
+
     def scatter(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Put each row in one lane of its key, by a hash of the column ``by``.
 

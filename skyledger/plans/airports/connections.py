@@ -38,8 +38,7 @@ def connection_counts(
     events = (
         with_readable_clocks(with_valid_day(on_a_route(non_empty(flights, "carrier_code"))))
         .select("carrier_code", F.inline(F.array(arrival, departure)))
-        .groupBy(*keys, "x", "y")
-        .agg(F.count_if("in").alias("probes"), F.count_if(~F.col("in")).alias("points"))
+        .selectExpr(*keys, "x", "y", "bigint(`in`) AS probes", "bigint(NOT `in`) AS points")
     )
     counts = count_pairs_in_reach(events, keys, longest_layover_s - shortest_layover_s)
     return counts.withColumnsRenamed({"pairs": "connections", "pairs_below": "missed"})
