recover_missing_tails: shuffle known legs once

Symptom: The job wrote 308 MB of shuffle and read 464 MB for 58 MB of input.
Evidence: The legs were shuffled to drop copies (105 MB), then again by tail and month with a struct repeating their columns (156 MB, read twice), and each month's end legs a third time (25 MB).
Fix: An ordinary tail goes through one window, where copies lie side by side and are dropped. Only heavy tails, found from the tail column, are still made distinct first and cut into months. with_previous builds its struct after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1134 -> 966 s, shuffle 4.23 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.70 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 487 -> 336 MB; at 6 GB of input CPU 5116 -> 3904 s, shuffle 29.88 -> 15.32 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 4.19 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 872 -> 487 MB; with hot keys, at 1 GB of input CPU 1151 -> 944 s, shuffle 4.20 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.70 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 487 -> 336 MB.

@@ -4,28 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import SLICE, ordered_slices
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str], block: Column) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], block: Column | None = None
+) -> DataFrame:
     """Add ``previous``, the ``order`` columns of the key's row before; null for its first row.
 
     ``block`` cuts a key's rows into stretches, such as days, and must never decrease along the
     order. Neighbours are found within each stretch; only the first and last row of a stretch
-    take part in the step that sees a whole key.
+    take part in the step that sees a whole key. That takes a second pass, so leave ``block`` out
+    where every key is known to fit into a task.
     """
-    before = F.lag(F.struct(*order))
+
+    def before(window: WindowSpec) -> Column:
+        # A struct inside the lag would be shuffled and sorted beside the columns that it repeats.
+        fields = [F.lag(name).over(window).alias(name) for name in order]
+        return F.when(F.lag(F.lit(True)).over(window), F.struct(*fields))
+
+    in_key = Window.partitionBy(key).orderBy(*order)
+    if block is None:
+        return rows.withColumn("previous", before(in_key))
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
     marked = rows.withColumn("_block", block).withColumns(
-        {"previous": before.over(in_block), "_has_next": F.lead(F.lit(True)).over(in_block)}
+        {"previous": before(in_block), "_has_next": F.lead(F.lit(True)).over(in_block)}
     )
     inside = marked.where("previous IS NOT NULL")
     across = (
         marked.where("previous IS NULL OR _has_next IS NULL")
-        .withColumn("_earlier", before.over(Window.partitionBy(key).orderBy(*order)))
+        .withColumn("_earlier", before(in_key))
         .where("previous IS NULL")
     )
     return inside.select(*rows.columns, "previous").union(across.select(*rows.columns, "_earlier"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import DAY
 from skyledger.functions.timing import due_in, due_off
 from skyledger.operators.filters import non_empty
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import HotKeys, join_lookup, rows_per_task
 from skyledger.operators.parsing import with_readable_clocks, with_valid_day
 from skyledger.operators.sequences import with_previous
 from skyledger.operators.squares import count_in_squares
@@ -18,6 +20,8 @@ from skyledger.workspace import checkpoint
 
 _SERVICE = ("carrier_code", "origin", "destination")
 _LEG = ("due_off", "due_in", *_SERVICE)
+# The share of a task's rows from which a tail is heavy. By default it is some 20 years of flying.
+_HEAVY_TAIL_SHARE = 0.025
 
 
 def _scheduled(flights: DataFrame, identity: str) -> DataFrame:
@@ -25,10 +29,27 @@ def _scheduled(flights: DataFrame, identity: str) -> DataFrame:
     return timed.select(identity, due_off().alias("due_off"), due_in().alias("due_in"), *_SERVICE)
 
 
-def _holes(legs: DataFrame) -> DataFrame:
+def _successive_legs(known: DataFrame) -> DataFrame:
+    """The distinct legs of each tail but its first, each with the ``previous`` one.
+
+    An ordinary tail is shuffled once, since the copies of a leg follow it in the order and are
+    dropped there. A heavy one, such as a placeholder or a record filed in bulk, loses its copies
+    beforehand and is cut into stretches.
+    """
+    limit = math.ceil(rows_per_task(known.sparkSession) * _HEAVY_TAIL_SHARE)
+    hot = HotKeys.of(known, ["tail_number"], limit=limit)
+    heavy, ordinary = (_scheduled(flights, "tail_number") for flights in hot.split(known))
+    legs = with_previous(ordinary, "tail_number", _LEG)
+    if hot.total_lanes:
+        stretch = F.floor(F.col("due_off") / (30 * DAY))
+        legs = legs.unionByName(with_previous(heavy.distinct(), "tail_number", _LEG, stretch))
+    return legs.where(F.col("previous") != F.struct(*_LEG))
+
+
+def _holes(known: DataFrame) -> DataFrame:
     """The way and the time between every two neighbouring legs of a tail for one carrier."""
     return (
-        with_previous(legs.distinct(), "tail_number", _LEG, F.floor(F.col("due_off") / (30 * DAY)))
+        _successive_legs(known)
         .where("previous.carrier_code = carrier_code AND previous.due_in <= due_off")
         .selectExpr(
             "tail_number",
@@ -64,7 +85,7 @@ def fitting_tails(flights: DataFrame, aircraft: DataFrame, longest_wait_s: int =
     (opens, closes), those that fit a leg lie in a square, so they are counted without pairing.
     """
     register = checkpoint(non_empty(aircraft, "tail_number").select("tail_number").distinct())
-    known = _scheduled(join_lookup(flights, register, ["tail_number"], "left_semi"), "tail_number")
+    known = join_lookup(flights, register, ["tail_number"], "left_semi")
     lost = join_lookup(flights, register, ["tail_number"], "left_anti")
     lost, holes = checkpoint(_scheduled(lost, "flight_id")), checkpoint(_holes(known))
 
